@@ -1,5 +1,6 @@
 """Helpers shared by the tests: small tables from a few values, and comparing results."""
 
+import json
 import math
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -89,6 +90,17 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def euro_snapshot(day: str, **quotes: float) -> dict:
+    """A payload row with one day's quotes against the euro."""
+    return {"kind": "snapshot", "base": "EUR", "request_date": day, "body": json.dumps({"rates": quotes})}
+
+
+def chart(prices: dict[str, float], **request) -> dict:
+    """A payload row with bitcoin prices, given by UTC time."""
+    ticks = [[int(_typed(time, "timestamp").timestamp() * 1000), price] for time, price in prices.items()]
+    return {"kind": "chart", "symbol": "bitcoin", "body": json.dumps({"prices": ticks}), **request}
+
+
 def write_folder(folder: Path, **tables: list[dict]) -> str:
     """A folder with all the input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,6 +1,5 @@
 """Dates, months and UTC instants. A month is always the date of its first day."""
 
-import calendar
 import re
 from collections.abc import Collection
 from datetime import date, datetime, timezone
@@ -75,22 +74,18 @@ def month_text(month: ColumnOrName) -> Column:
     return F.date_format(month, "yyyy-MM")
 
 
-def in_months(day: ColumnOrName, months: Collection[date] | None) -> Column:
-    """Whether a date lies in one of the months; ``None`` means any month.
+def in_months(day: str, months: Collection[date] | None) -> Column:
+    """Whether the named date lies in one of the months; ``None`` means any month.
 
-    The enclosing date range is stated too, because Parquet can skip row groups by it.
+    It is stated as date ranges, by which Parquet can skip row groups, also when it is negated.
     """
     if not months:
         return F.lit(months is None)
-    last = max(months)
-    last_day = last.replace(day=calendar.monthrange(last.year, last.month)[1])
-    in_range = column(day).between(date_literal(min(months)), date_literal(last_day))
-    return in_range & F.array_contains(month_list(months), month_of(day))
-
-
-def month_list(months: Collection[date]) -> Column:
-    """One or more months as an array Column."""
-    return F.split(F.lit(",".join(map(str, sorted(months)))), ",").cast("array<date>")
+    firsts = sorted(month for month in set(months) if month == date.min or month_before(month) not in months)
+    followed = {month_before(month) for month in months if month != date.min}
+    lasts = sorted(set(months) - followed)
+    ranges = (f"{day} BETWEEN DATE '{first}' AND last_day(DATE '{last}')" for first, last in zip(firsts, lasts))
+    return F.expr(" OR ".join(ranges))
 
 
 def date_literal(day: date) -> Column:

@@ -10,7 +10,8 @@ from yenbook.operators import typed_entries
 from yenbook.operators.joins import lookup
 from yenbook.operators.months import distinct_months
 from yenbook.operators.periods import control_totals
-from yenbook.operators.running import with_new_ids
+from yenbook.operators.running import highest_id, with_new_ids
+from yenbook.session import side_by_side
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize
 
@@ -28,8 +29,10 @@ def load_requests(books: Books, requests: DataFrame, step: Step | None = None) -
     """
     ledger = books.read("ledger")
     valued = materialize(typed_entries.value_requests(typed_entries.validate_requests(requests), stored_rates(books)))
-    firsts = materialize(typed_entries.first_requests(valued, ledger))
-    created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, ledger)
+    firsts, last_id = side_by_side(
+        books.spark, lambda: materialize(typed_entries.first_requests(valued, ledger)), lambda: highest_id(ledger)
+    )
+    created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, last_id)
     reasons = valued.where(F.isnotnull("reject_reason")).select("as_typed.*", "reject_reason")
     books.commit(
         step,
@@ -65,7 +68,7 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
         step,
         ledger=Replace(edited, months),
         applied_patches=Append(edits.select(*patches.columns)),
-        rejected_patches=Append(judged.where("status != 'applied'").select(*patches.columns, "status"), key=["patch_id"]),
+        rejected_patches=Append(patching.refused(judged).select(*patches.columns, "status"), key=["patch_id"]),
         patch_report=Replace(judged.groupBy("status").agg(F.count("*").alias("patches"))),
     )
     return books.read("patch_report")

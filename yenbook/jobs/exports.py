@@ -1,17 +1,45 @@
-"""Exports of reports for readers outside Spark."""
+"""Reports as JSON lines, for readers outside Spark.
+
+Each export is a complete new folder, which ``Books.folders`` names.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yenbook.operators import dashboard
+from yenbook.functions.dates import month_text
+from yenbook.operators import dashboard, periods
 from yenbook.schemas import ddl
 from yenbook.sources.books import Books, Replace
+from yenbook.vocabulary import ANY_CURRENCY, ANY_SEGMENT
 
 
 def export_dashboard(books: Books) -> DataFrame:
-    """Write the dashboard as one JSON document per month, and return the documents as read back.
-
-    Each export is a complete new folder, which ``books.folders("dashboard_documents")`` names.
-    """
+    """Write ``dashboard_documents``, one per month, and return them as read back."""
     books.commit(dashboard_documents=Replace(dashboard.to_documents(dashboard.summary(books.read("ledger")))))
     reader = books.spark.read.schema(ddl(dashboard.DOCUMENT_LAYOUT))
     return reader.json(books.folders("dashboard_documents"), mode="FAILFAST")
+
+
+def export_entry_screen(
+    books: Books,
+    month: str | None = None,
+    segment: str = ANY_SEGMENT,
+    currency: str = ANY_CURRENCY,
+    exclude_transfer: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``screen_summaries``, one per month, and ``screen_rows``, and return both as read back.
+
+    A month's entries are not nested in its summary, because no single document could hold them all.
+    """
+    selection = (books.read("ledger"), month, segment, currency, exclude_transfer)
+    named_month = month_text("month_start").alias("month")
+    summaries = periods.period_summary(*selection).select(
+        named_month,
+        F.col("segment_filter").alias("segment"),
+        F.col("currency_filter").alias("currency"),
+        F.lit(exclude_transfer).alias("exclude_transfer"),
+        F.struct("in_jpy", "out_jpy", "total_jpy", "prev_total_jpy", "mom_diff_jpy").alias("summary"),
+    )
+    rows = periods.list_entries(*selection).select(named_month, "*").drop("month_start")
+    books.commit(screen_summaries=Replace(summaries), screen_rows=Replace(rows))
+    return books.read("screen_summaries"), books.read("screen_rows")

@@ -95,7 +95,9 @@ def peg_stablecoins(books: Books, months: Months = None) -> DataFrame:
 def revalue_ledger(books: Books, months: Months = None, rate_only: bool = False) -> DataFrame:
     """Revalue the entries of some or all months. Returns ``revaluation_report``, the count per month."""
     revalued = revalue(books.read("ledger", months), stored_rates(books), rate_only=rate_only)
-    report = revalued.groupBy(trade_month()).agg(F.count("*").alias("entries"), F.count_if("revalued").alias("revalued"))
+    report = revalued.groupBy(trade_month()).agg(
+        F.count("*").alias("entries"), F.count_if("revalued").alias("revalued")
+    )
     books.commit(ledger=Replace(revalued, months, regroup=False), revaluation_report=Replace(report))
     return books.read("revaluation_report")
 
@@ -160,7 +162,10 @@ def _sync_report(usage: DataFrame, rates: DataFrame, written: DataFrame, univers
     return (
         revalued.unionByName(written, allowMissingColumns=True)
         .groupBy("month_start")
-        .agg(F.sort_array(F.collect_set("currency")).alias("refreshed"), F.zeroifnull(F.sum("entries")).alias("revalued"))
+        .agg(
+            F.sort_array(F.collect_set("currency")).alias("refreshed"),
+            F.zeroifnull(F.sum("entries")).alias("revalued"),
+        )
         .withColumn("needed", universe.agg(F.sort_array(F.collect_set("code"))).scalar())
         .select("month_start", "refreshed", F.array_except("needed", "refreshed").alias("not_refreshed"), "revalued")
     )

@@ -1,30 +1,32 @@
 """Jobs that take CSV statements into staging and on into the ledger."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.functions.fingerprints import statement_hash
 from yenbook.functions.numbers import yen_sum
 from yenbook.jobs.rates import stored_rates
+from yenbook.operators.joins import broadcast_if_small, likely_matches
 from yenbook.operators.months import distinct_months
-from yenbook.operators.running import with_new_ids
+from yenbook.operators.running import highest_id, with_new_ids
 from yenbook.operators.statements import (
+    booked_entries,
     conform_staging,
     has_real_date,
     latest_copies,
     statement_entries,
     undated_rows,
     value_statements,
-    with_booked_entry,
+    with_hash,
 )
 from yenbook.schemas import STAGED_ROWS
+from yenbook.session import side_by_side
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize
 from yenbook.sources.statements import UPLOAD_COLUMNS, parse_uploads
-from yenbook.sources.tables import empty_table
+from yenbook.sources.tables import spread
 
 # Of two uploads, the later in this order corrects the other.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -40,7 +42,7 @@ def stage_uploads(books: Books, uploads: DataFrame) -> DataFrame:
     if books.has("staged_uploads"):
         uploads = uploads.join(books.read("staged_uploads"), "upload_id", "left_anti")
     parsed = materialize(parse_uploads(uploads))
-    staged = with_new_ids(_records(parsed), _RECORD_ORDER, books.read("staged_rows"))
+    staged = with_new_ids(_records(parsed), _RECORD_ORDER, highest_id(books.read("staged_rows")))
     books.commit(
         staged_rows=Append(staged.withColumnRenamed("uploaded_at", "created")),
         rejected_uploads=_rejected_uploads(parsed),
@@ -52,19 +54,23 @@ def stage_uploads(books: Books, uploads: DataFrame) -> DataFrame:
 def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
     """Merge ``staged_rows`` into the ledger by content hash and, in the same commit, empty them.
 
-    Rows with bad dates go to ``rejected_staged_rows`` and the counts to ``commit_report``. Returns the
-    ``action``, updated or inserted, for each hash written.
+    Rows with bad dates go to ``rejected_staged_rows`` and the counts to ``commit_report``. Returns the new
+    ledger with the ``action`` taken on each entry: kept, updated or inserted.
     """
     staged = books.read("staged_rows")
-    matched = _match(books, latest_copies(staged, ["id"]))
+    hashed = with_hash(spread(staged))
+    matched, last_id = _match(books, latest_copies(hashed, ["id"]), hashed)
     books.commit(
         step,
-        ledger=_merge(books, matched, ["id"]),
+        ledger=_merge(books, _written(matched), ["id"], last_id),
         staged_rows=Replace(staged.limit(0)),
         rejected_staged_rows=Append(undated_rows(staged), key=["id", "source_file", "created"]),
-        commit_report=Replace(_commit_counts(undated_rows(staged), matched, books.read("ledger"))),
+        commit_report=Replace(_commit_counts(matched)),
     )
-    return matched.selectExpr("source_hash", "if(ledger_id IS NULL, 'inserted', 'updated') AS action")
+    ledger = books.read("ledger")
+    action = F.when(F.col("id") > last_id, "inserted").otherwise(F.coalesce("action", F.lit("kept")))
+    updated = _updated_ids(_written(matched)).withColumn("action", F.lit("updated"))
+    return ledger.join(updated, "id", "left").withColumn("action", action)
 
 
 def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) -> DataFrame:
@@ -74,15 +80,17 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) ->
     cannot undo a correction. What is refused goes to ``rejected_uploads`` and ``rejected_records``.
     """
     parsed = materialize(parse_uploads(uploads))
-    winners = latest_copies(_records(parsed), UPLOAD_ORDER)
+    hashed = with_hash(_records(parsed))
+    winners = _written(latest_copies(hashed, UPLOAD_ORDER))
     if books.has("entry_origins"):
         upload = F.struct(*UPLOAD_ORDER)
-        origins = books.read("entry_origins").select(F.col("source_hash").alias("hash"), upload.alias("origin"))
+        origins = likely_matches(books.read("entry_origins"), hashed)
+        origins = origins.select(F.col("source_hash").alias("hash"), upload.alias("origin"))
         winners = winners.join(origins, F.expr("source_hash = hash") & (upload < F.col("origin")), "left_anti")
-    matched = _match(books, winners)
+    matched, last_id = _match(books, winners, hashed)
     books.commit(
         step,
-        ledger=_merge(books, matched, _RECORD_ORDER),
+        ledger=_merge(books, matched, _RECORD_ORDER, last_id),
         entry_origins=Append(matched.select("source_hash", *UPLOAD_ORDER), key=["source_hash", "upload_id"]),
         rejected_uploads=_rejected_uploads(parsed),
         rejected_records=Append(undated_rows(_records(parsed)), key=["upload_id", "row_num"]),
@@ -106,7 +114,7 @@ def migrate_staging(books: Books, generations: Sequence[str]) -> DataFrame:
         )
         for path, rows in stored.items()
     ]
-    conformed = reduce(DataFrame.unionByName, map(conform_staging, stored.values()), empty_table(books.spark, STAGED_ROWS))
+    conformed = reduce(DataFrame.unionByName, map(conform_staging, stored.values()))
     books.commit(staged_rows=Replace(conformed), migration_report=Replace(reduce(DataFrame.unionByName, reports)))
     return books.read("migration_report")
 
@@ -116,37 +124,48 @@ def _records(parsed: DataFrame) -> DataFrame:
 
 
 def _rejected_uploads(parsed: DataFrame) -> Append:
-    rejected = parsed.where(F.isnotnull("upload_fault"))
-    return Append(
-        rejected.selectExpr(*UPLOAD_COLUMNS, "rejected_body AS body", "upload_fault AS reject_reason"), key=["upload_id"]
+    rejected = parsed.selectExpr(*UPLOAD_COLUMNS, "rejected_body AS body", "upload_fault AS reject_reason")
+    return Append(rejected.where(F.isnotnull("reject_reason")), key=["upload_id"])
+
+
+def _match(books: Books, winners: DataFrame, hashed: DataFrame) -> tuple[DataFrame, int]:
+    """Value one row per hash and find the entry it updates, if any. Also finds the ledger's highest id."""
+    ledger = books.read("ledger")
+    valued, booked, last_id = side_by_side(
+        books.spark,
+        partial(value_statements, winners, stored_rates(books), books.read("fx_monthly")),
+        partial(booked_entries, ledger, hashed),
+        partial(highest_id, ledger),
     )
+    return materialize(valued.join(booked, "source_hash", "left")), last_id
 
 
-def _match(books: Books, winners: DataFrame) -> DataFrame:
-    """Value one row per hash and find the entry it updates, if any."""
-    valued = value_statements(winners, stored_rates(books), books.read("fx_monthly"))
-    return materialize(with_booked_entry(valued, books.read("ledger")))
+def _written(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("reject_reason"))
 
 
-def _merge(books: Books, matched: DataFrame, order: Sequence[str]) -> Replace:
-    """Rewrite only the months that hold an updated entry. New entries are simply added to theirs."""
-    months = distinct_months(matched, "ledger_date")
-    updated = matched.where(F.isnotnull("ledger_id")).selectExpr("ledger_id AS id")
-    kept = books.read("ledger", months).join(updated, "id", "left_anti")
-    return Replace(kept.unionByName(statement_entries(matched, books.read("ledger"), order)), months)
+def _updated_ids(matched: DataFrame) -> DataFrame:
+    return broadcast_if_small(matched.selectExpr("ledger_id AS id").dropna())
 
 
-def _commit_counts(rejected: DataFrame, matched: DataFrame, ledger: DataFrame) -> DataFrame:
-    refused = rejected.groupBy(statement_hash().alias("source_hash")).agg(F.count("*").alias("copies"))
-    hashes = matched.selectExpr("copies", "ledger_id", "true AS is_written").unionByName(
-        with_booked_entry(refused, ledger).selectExpr("copies", "ledger_id", "false AS is_written")
+def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int) -> Replace:
+    """Rewrite only the months that hold an updated entry. New entries are simply added to theirs."""
+    months, updated, entries = side_by_side(
+        books.spark,
+        partial(distinct_months, matched, "ledger_date"),
+        partial(_updated_ids, matched),
+        partial(statement_entries, matched, order, last_id),
     )
-    return hashes.selectExpr(
+    return Replace(books.read("ledger", months).join(updated, "id", "left_anti").unionByName(entries), months)
+
+
+def _commit_counts(matched: DataFrame) -> DataFrame:
+    return matched.selectExpr(
         "sum(copies) AS staged",
-        "sum(copies) FILTER (WHERE NOT is_written) AS rejected",
-        "sum(copies - 1) FILTER (WHERE is_written) AS repeated",
+        "sum(copies) FILTER (WHERE reject_reason IS NOT NULL) AS rejected",
+        "sum(copies - 1) FILTER (WHERE reject_reason IS NULL) AS repeated",
         "sum(copies) FILTER (WHERE ledger_id IS NOT NULL) AS already_loaded",
-        "count_if(is_written) AS written",
+        "count_if(reject_reason IS NULL) AS written",
     ).fillna(0)
 
 

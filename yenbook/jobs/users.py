@@ -17,9 +17,10 @@ def apply_user_changes(books: Books, changes: DataFrame) -> DataFrame:
     if books.has("seen_user_changes"):
         changes = changes.distinct().join(books.read("seen_user_changes"), "change_id", "left_anti")
     events = materialize(user_events(books.read("app_users"), changes))
+    rejected = events.where(F.isnotnull("reject_reason")).select(*changes.columns, "reject_reason")
     books.commit(
         app_users=Replace(users_after(events)),
         seen_user_changes=Append(events.select("change_id").dropna()),
-        rejected_user_changes=Append(events.where(F.isnotnull("reject_reason")).select(*changes.columns, "reject_reason")),
+        rejected_user_changes=Append(rejected),
     )
     return books.read("app_users")

@@ -45,7 +45,8 @@ def cluster_accounts(ledger: DataFrame, clusters: int = 6, seed: int = 1) -> Dat
         for name, (mean, deviation) in spreads.asDict().items()
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
+    # Unlike the default solver, this one copes with fewer distinct accounts than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -30,9 +30,10 @@ def audit_valuations(ledger: DataFrame, rates: DataFrame, tolerance_percent: int
         .when(~product_agrees, "product_mismatch")
         .when((month_rate > 0) & (F.abs(rate - month_rate) * 100 > month_rate * tolerance_percent), "off_table")
     )
-    copied = ("trade_date", "currency", "amount", "rate", "jpy_amount")
-    audited = with_month_rate(ledger, rates).select("id", finding.alias("finding"), *copied, month_rate.alias("month_rate"))
-    return audited.where(F.isnotnull("finding"))
+    suspect = with_month_rate(ledger, rates).withColumn("finding", finding).where(F.isnotnull("finding"))
+    return suspect.selectExpr(
+        "id", "finding", "trade_date", "currency", "amount", "rate", "jpy_amount", "jpy_rate AS month_rate"
+    )
 
 
 def double_bookings(ledger: DataFrame) -> DataFrame:

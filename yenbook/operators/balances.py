@@ -17,7 +17,9 @@ BOOKING_ORDER = ("trade_date", "id")
 
 def running_balances(ledger: DataFrame) -> DataFrame:
     """Every movement with the ``balance`` it leaves in its account and currency, starting from 0."""
-    movements = ledger.where(is_movement()).select("id", *HOLDING, "trade_date", signed("amount").alias("signed_amount"))
+    movements = ledger.where(is_movement()).select(
+        "id", *HOLDING, "trade_date", signed("amount").alias("signed_amount")
+    )
     return with_running(movements, HOLDING, BOOKING_ORDER, {"balance": total_so_far("signed_amount")})
 
 

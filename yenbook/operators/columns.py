@@ -1,0 +1,14 @@
+"""Adding costly columns."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but the values are computed once, right here.
+
+    Spark answers a later filter on a computed column by copying the whole computation into the filter.
+    It leaves the output of a generator alone, so the values pass through one that yields a single row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))

@@ -15,10 +15,9 @@ from yenbook.vocabulary import YEN
 def _links(payloads: DataFrame) -> DataFrame:
     """Per month, what one ``currency`` is ``worth`` in each code ``via`` that it is quoted with."""
     quotes = fiat_quotes(payloads.where(F.col("kind") == "snapshot")).where("quote > 0 AND currency != base")
-    keyed = quotes.withColumns(
-        {"month_start": month_of("quote_date"), "one": F.least("base", "currency"), "other": F.greatest("base", "currency")}
-    )
-    latest = last_per_key(keyed.drop("kind"), ["month_start", "one", "other"], ["quote_date", *FETCH_ORDER])
+    pair = F.sort_array(F.array("base", "currency"))
+    keyed = quotes.withColumns({"month_start": month_of("quote_date"), "pair": pair}).drop("kind")
+    latest = last_per_key(keyed, ["month_start", "pair"], ["quote_date", *FETCH_ORDER])
     return latest.selectExpr(
         "month_start", "stack(2, base, currency, quote, currency, base, 1 / quote) AS (currency, via, worth)"
     )

@@ -73,8 +73,9 @@ def frequent_payees(ledger: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(content, {_TRACKED_PAYEES}) AS sketch"), F.expr("count(*) AS seen"))
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_PAYEES}) AS sketch", "sum(seen) AS total_entries"
+    # Merging no sketches at all is an error. With a grouping key, no spending simply gives no rows.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PAYEES}) AS sketch"), F.sum("seen").alias("total_entries")
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_PAYEES})")
     payees = merged.select(F.inline(top).alias("content", "entries"), "total_entries")

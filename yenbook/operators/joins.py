@@ -12,6 +12,8 @@ Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 # What a row costs in a hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 48
+# Salts reach tasks by hash, so each must be small enough for several to meet in one task without harm.
+_SALTS_PER_SHARE = 32
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,9 +28,31 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def join_suited_to(table: DataFrame) -> Join:
     """The join that ``lookup`` would use, for callers that join many tables no larger than this one."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    [(size,)] = table.agg(F.sum(row_bytes)).collect()
-    return _broadcast_join if (size or 0) <= option(table.sparkSession, BROADCAST_BYTES) else _salted_join
+    return _broadcast_join if fits_broadcast(table) else _salted_join
+
+
+def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
+    """Whether the table is small enough to send to every executor. A known row size saves reading the rows."""
+    size = F.octet_length(F.struct("*").cast("string")) if row_bytes is None else F.lit(row_bytes)
+    [(total,)] = table.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).collect()
+    return (total or 0) <= option(table.sparkSession, BROADCAST_BYTES)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if its measured size allows. For joins whose keys cannot be skewed."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def likely_matches(ledger: DataFrame, hashed: DataFrame) -> DataFrame:
+    """At least the entries whose ``source_hash`` occurs in ``hashed``.
+
+    An outer join cannot broadcast the side it preserves, so even a tiny batch would have all the ledger's
+    hashes shuffled. A small batch therefore picks out its entries first; a large one gets the whole ledger.
+    """
+    hashes = hashed.select("source_hash")
+    if not fits_broadcast(hashes, row_bytes=32):
+        return ledger
+    return ledger.join(F.broadcast(hashes), "source_hash", "left_semi")
 
 
 def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -40,7 +64,7 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     shares = facts.groupBy(*keys).agg(F.ceil(F.count("*") / task_share).alias("_shares"))
     # Fewer keys than there are tasks can exceed one task's share, which bounds this broadcast.
     hot = F.broadcast(materialize(shares.where("_shares > 1").select(F.struct(*keys).alias("_hot"), "_shares")))
-    salts = F.coalesce(F.col("_shares") * 4, F.lit(1))
+    salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, F.struct(*keys) == F.col("_hot"), "left")

@@ -1,8 +1,9 @@
 """Proposing a category or a segment for entries that lack one.
 
-The model is naive Bayes over *clues*: short texts such as a word of the description or the account's
-name. It is a table of counts that is joined to the entries, so it can hold as many payees and accounts
-as the ledger does, where a vector model would have to hash them into a fixed width.
+The model is a decision list (Yarowsky, 1994). An entry gives *clues*, such as a word of its description
+or its account. Each clue learns the label it was seen with most often and how reliably, and an entry's
+most reliable clue decides. The model is a table that is joined to the entries, so it can hold as many
+payees and accounts as the ledger does, where a vector model would have to hash them into a fixed width.
 """
 
 from datetime import date
@@ -12,14 +13,13 @@ from pyspark.sql import functions as F
 
 from yenbook.functions.dates import date_literal
 from yenbook.functions.text import ColumnOrName, null_to_empty
-from yenbook.operators.joins import join_suited_to
-from yenbook.session import shuffle_partitions
+from yenbook.operators.joins import lookup
 from yenbook.sources.scratch import materialize
 
-# The clue that every entry has. Its counts are those of the labels themselves.
+# The clue that every entry has, so that even an entry unlike any other gets the commonest label.
 _EVERY_ENTRY = ""
-# How many sightings of a clue weigh as much as the overall label frequencies.
-_PRIOR_STRENGTH = 2.0
+# Misses that every clue is charged with in advance, so that one seen only once or twice is not trusted.
+_ASSUMED_MISSES = 2
 
 
 def _clue(kind: str, *values: ColumnOrName) -> Column:
@@ -37,10 +37,12 @@ def _size_class() -> Column:
 
 def predict_categories(ledger: DataFrame, train_before: date) -> DataFrame:
     """A ``predicted_id`` for each entry that is not learned from. Category texts are not used as clues."""
+    words_with_flow = F.transform(_words(), lambda word: _clue("word", word, "flow_type"))
     facts = F.array(
-        _clue("account", "account_name"), _clue("flow", "flow_type", "currency"), _clue("size", _size_class())
+        _clue("account", "account_name", "flow_type"), _clue("size", "flow_type", "currency", _size_class())
     )
-    return predict_labels(ledger, "category_id", "predicted_id", F.concat(_words(), facts), train_before)
+    clues = F.concat(_words(), words_with_flow, facts)
+    return predict_labels(ledger, "category_id", "predicted_id", clues, train_before)
 
 
 def predict_segments(ledger: DataFrame, train_before: date) -> DataFrame:
@@ -53,44 +55,31 @@ def predict_labels(ledger: DataFrame, label: str, predicted: str, clues: Column,
     """Learn ``label`` from the labelled entries before a date, and predict it for all the others.
 
     ``usage`` is ``test`` for a later entry that has a label and ``fill`` for any entry without one.
-    ``confidence`` is the model's probability for its prediction. Both are null if nothing was learned.
+    ``confidence`` is how often the deciding clue was right in training. It is null, like the prediction,
+    only if there was nothing to learn from.
     """
-    is_example = F.isnotnull(label) & (F.col("trade_date") < date_literal(train_before))
+    is_example = _is_example(label, train_before)
     each_clue = F.explode(F.array_append(clues, _EVERY_ENTRY)).alias("clue")
-    counts = materialize(ledger.where(is_example).select(each_clue, F.col(label).alias("option")).groupBy("clue", "option").count())
-    join = join_suited_to(counts)
-
-    label_counts = counts.where(F.col("clue") == _EVERY_ENTRY)
-    priors = label_counts.select("option", (F.col("count") / label_counts.agg(F.sum("count")).scalar()).alias("prior"))
-    # A label that a clue was never seen with has weight 0, so it needs no row.
-    evidence = F.log1p(F.col("count") / (F.col("prior") * _PRIOR_STRENGTH))
-    weight = F.when(F.col("clue") == _EVERY_ENTRY, F.log("prior")).otherwise(evidence)
-    weights = join(counts, priors, ["option"], "inner").select("clue", "option", weight.alias("weight"))
-
-    # Placing entries by id before their clues multiply them lets a broadcast model score without a shuffle.
-    asked = ledger.where(~is_example).repartition(shuffle_partitions(ledger.sparkSession), "id")
-    scores = (
-        join(asked.select("id", label, each_clue), weights, ["clue"], "left")
-        .groupBy("id", label, "option")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("id", label)
-        .agg(F.max(F.struct("score", "option")).alias("best"), F.collect_list("score").alias("scores"))
-    )
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best.score")))
-    return scores.select(
-        "id",
-        F.when(F.isnull(label), "fill").otherwise("test").alias("usage"),
-        label,
-        F.col("best.option").alias(predicted),
-        F.try_divide(F.lit(1.0), odds).alias("confidence"),
+    sightings = ledger.where(is_example).select(each_clue, label).groupBy("clue", label).count()
+    rules = sightings.groupBy("clue").agg(
+        F.min_by(label, F.struct(F.negative("count"), label)).alias("proposal"),
+        (F.max("count") / (F.sum("count") + _ASSUMED_MISSES)).alias("confidence"),
     )
+    evidence = lookup(ledger.where(~is_example).select("id", label, each_clue), materialize(rules), ["clue"])
+    decided = evidence.groupBy("id", label).agg(F.max(F.struct("confidence", "proposal")).alias("rule"))
+    usage = F.when(F.isnull(label), "fill").otherwise("test").alias("usage")
+    return decided.select("id", usage, label, F.col("rule.proposal").alias(predicted), "rule.confidence")
+
+
+def _is_example(label: str, train_before: date) -> Column:
+    return F.isnotnull(label) & (F.col("trade_date") < date_literal(train_before))
 
 
 def prediction_accuracy(
     predictions: DataFrame, ledger: DataFrame, label: str, predicted: str, train_before: date
 ) -> DataFrame:
     """One row: the ``accuracy`` on the test entries, beside that of always guessing the commonest label."""
-    examples = ledger.where(F.isnotnull(label) & (F.col("trade_date") < date_literal(train_before)))
+    examples = ledger.where(_is_example(label, train_before))
     commonest = examples.groupBy(label).count().agg(F.min_by(label, F.struct(F.negative("count"), label))).scalar()
     tested = predictions.where(F.col("usage") == "test").withColumn("commonest", commonest)
     return tested.selectExpr(

@@ -62,14 +62,15 @@ def previous_month(value: ColumnOrName, keys: Sequence[str], default: int | None
 
 
 def narrowed(rows: DataFrame, day: str, months: Collection[date] | None) -> DataFrame:
-    """The rows whose ``day`` lies in the months, if any are given, plus one blank row in the last of them.
+    """The rows whose ``day`` lies in the months, if any are given, plus one blank row in each of them.
 
-    The blank row adds nothing to any sum, but makes a report show a period that has no rows.
+    A blank row adds nothing to any sum, but makes a report show a month that has no rows.
     """
     if months is None:
         return rows
-    blank = rows.sparkSession.range(0, 1, 1, 1).select(date_literal(max(months)).alias(day))
-    return rows.where(in_months(day, months)).unionByName(blank, allowMissingColumns=True)
+    each_month = F.explode(F.array(*map(date_literal, months)).cast("array<date>"))
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(each_month.alias(day))
+    return rows.where(in_months(day, months)).unionByName(blanks, allowMissingColumns=True)
 
 
 class MonthChoice:

@@ -116,6 +116,11 @@ def applied(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("status") == "applied")
 
 
+def refused(judged: DataFrame) -> DataFrame:
+    """The judged patches that do not."""
+    return judged.where(F.col("status") != "applied")
+
+
 def _last_edit(name: str, where: Column | None = None) -> Column:
     """Aggregate: an entry's last edit of one field; null if the patch that made it fails ``where``."""
     edit = F.col(name) if where is None else F.when(where, F.col(name))

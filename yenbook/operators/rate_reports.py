@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yenbook.functions.codes import parse_symbols
-from yenbook.functions.dates import month_list, month_of, month_text, parse_year, trade_month
+from yenbook.functions.dates import month_of, month_text, parse_year, trade_month
 from yenbook.operators.months import by_month, fill_months, fill_years, month_span, narrowed
 from yenbook.operators.rate_tables import RATE_KEY
 from yenbook.operators.valuation import has_rate, with_month_rate
@@ -136,8 +136,7 @@ def backfill_gaps(
         wanted = F.lit(list(currencies))
         named = F.when(F.isnull("currency"), wanted).otherwise(F.array_intersect(F.array("currency"), wanted))
         if months:
-            unasked = requests.sparkSession.range(0, 1, 1, 1).select(F.explode(month_list(months)).alias("month_start"))
-            asked = asked.unionByName(unasked, allowMissingColumns=True)
+            asked = narrowed(asked, "month_start", months)
         asked = asked.withColumn("currency", F.explode(named))
     found = rates.select(F.explode(F.array("currency", F.lit(None))).alias("code"), F.col("month_start").alias("month"))
     reason = F.expr("decode(bool_or(answered), true, 'no_samples', false, 'fetch_failed', 'not_fetched')")

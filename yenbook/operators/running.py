@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from yenbook.functions.text import ColumnOrName
+from yenbook.operators.columns import with_settled
 from yenbook.session import SLICE_ROWS, option, shuffle_partitions
 
 _SLICES_PER_TASK = 4
@@ -118,7 +119,7 @@ def with_running(
     share one shuffle of the rows. The input is read more than once, so materialize a costly one.
     """
     cuts = _sample_cuts(rows, keys, order)
-    if cuts is None:
+    if not cuts:
         window = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
         for rules in passes:
             rows = rows.withColumns({name: rule.in_slice(window) for name, rule in rules.items()})
@@ -129,11 +130,15 @@ def with_running(
     return rows.drop("_slice", "_straddler")
 
 
-def with_new_ids(rows: DataFrame, order: Sequence[str], table: DataFrame) -> DataFrame:
-    """Number the rows as ``id``, in ``order``, starting above the highest ``id`` in ``table``."""
-    [(highest,)] = table.agg(F.max("id")).collect()
+def highest_id(table: DataFrame) -> int:
+    """The table's highest ``id``; 0 if it is empty."""
+    return table.agg(F.max("id")).first()[0] or 0
+
+
+def with_new_ids(rows: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
+    """Number the rows as ``id``, in ``order`` and without gaps, going on from ``last_id``."""
     numbered = with_running(rows, [], order, {"_number": position()})
-    return numbered.withColumn("id", F.col("_number") + (highest or 0)).drop("_number")
+    return numbered.withColumn("id", F.col("_number") + last_id).drop("_number")
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -142,39 +147,34 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(group.alias("group"), F.struct(*order).alias("order"))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A sorted array of places that cut the rows evenly; ``None`` if they are too few to split.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    """Places that cut the rows evenly, in order and as JSON; none if the rows are too few to split.
 
     The size of the sample follows from the number of slices, not from the number of rows.
     """
     spark, count = rows.sparkSession, rows.count()
     slices = min(count // option(spark, SLICE_ROWS), _SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
     if slices < 2:
-        return None
-    places = rows.select(_place(keys, order).alias("place"))
+        return []
     stride = min(_SAMPLES_PER_SLICE, count // slices)
-    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
-    [(cuts,)] = places.sample(slices * stride / count, seed=1).agg(F.to_json(spaced)).collect()
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(places.schema["place"].dataType)))
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column) -> DataFrame:
-    """Add each row's ``_slice``, found by bisection, and its group as ``_straddler`` if a cut touches it."""
-    place = _place(keys, order)
-    widest = F.floor(F.log2(F.size(cuts) + 1)).cast("int")
-
-    def advance(passed: Column, power: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed)
-
-    group, number = F.col("_place.group"), F.col("_slice")
-    touches_cut = (F.get(cuts, number - 1)["group"] == group) | (F.get(cuts, number)["group"] == group)
-    return (
-        rows.withColumn("_place", place)
-        .withColumn("_slice", F.aggregate(F.sequence(widest, F.lit(0)), F.lit(0), advance))
-        .withColumn("_straddler", F.when(touches_cut, group))
-        .drop("_place")
-    )
+    sample = rows.select(_place(keys, order).alias("place")).sample(slices * stride / count, seed=1)
+    in_order = F.transform(F.sort_array(F.collect_list("place")), lambda place: F.to_json(place))
+    return sample.agg(in_order).first()[0][stride - 1 :: stride]
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
+    """Add each row's ``_slice``, found by bisection, and its group as ``_straddler`` if a cut lies in it."""
+    placed = rows.withColumns({"_place": _place(keys, order), "_slice": F.lit(0), "_is_cut": F.lit(False)})
+    places = ArrayType(placed.schema["_place"].dataType)
+    halved = {
+        "_slice": F.expr("_slice * 2 + if(_pivot <= _place, 1, 0)"),
+        "_is_cut": F.expr("_is_cut OR _pivot.group <=> _place.group"),
+    }
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"), places)
+        placed = placed.withColumn("_pivot", F.get(pivots, "_slice")).withColumns(halved)
+    found = with_settled(placed, _slice=F.col("_slice"), _straddler=F.when(F.col("_is_cut"), F.col("_place.group")))
+    return found.drop("_place", "_pivot", "_is_cut")
 
 
 def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -214,7 +214,7 @@ def with_opening_state(
     """
     steps = rows.withColumns({"_factor": factor.cast("double"), "_term": term.cast("double")})
     cuts = _sample_cuts(rows, keys, order)
-    if cuts is None:
+    if not cuts:
         return _chain_steps(steps, keys, order).select(*rows.columns, F.col("_offset").alias(name))
     local = _chain_steps(_with_slice(steps, keys, order, cuts), [*keys, "_slice"], order)
     straddlers = _with_slice(steps, keys, order, cuts).where(F.isnotnull("_straddler"))

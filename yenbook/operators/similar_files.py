@@ -25,7 +25,9 @@ def similar_files(staged: DataFrame, min_percent: int = 80) -> DataFrame:
     records = materialize(staged.select("source_file", record).distinct())
     join = join_suited_to(records)
     digests = (F.bit_xor(F.xxhash64("record", F.lit(seed))) for seed in (1, 2))
-    files = materialize(records.groupBy("source_file").agg(F.struct(*digests).alias("edition"), F.count("*").alias("size")))
+    files = materialize(
+        records.groupBy("source_file").agg(F.struct(*digests).alias("edition"), F.count("*").alias("size"))
+    )
     editions = files.groupBy("edition", "size").agg(F.min("source_file").alias("source_file"))
     contents = join(records, editions, ["source_file"], "inner").drop("source_file")
     frequencies = contents.groupBy("record").agg(F.count("*").alias("editions")).where("editions > 1")

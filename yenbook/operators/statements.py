@@ -10,10 +10,11 @@ from yenbook.functions.dates import has_statement_date_shape, statement_date
 from yenbook.functions.fingerprints import statement_hash
 from yenbook.functions.numbers import to_jpy
 from yenbook.functions.text import empty_to_null, null_to_empty
-from yenbook.operators.joins import last_per_key, lookup
+from yenbook.operators.joins import last_per_key, likely_matches, lookup
 from yenbook.operators.running import with_new_ids
 from yenbook.operators.valuation import with_month_rate
 from yenbook.schemas import LEDGER, STAGED_ROWS, YEN_VALUE
+from yenbook.sources.tables import spread
 from yenbook.vocabulary import COINS, CURRENCY_ALIASES, DOLLAR, STABLECOINS
 
 AUDIT_COUNTS = ("staged", "bad_date", "already_loaded", "repeats", "to_update", "to_insert")
@@ -98,47 +99,50 @@ def value_statements(staged: DataFrame, rates: DataFrame, fx: DataFrame) -> Data
         F.col("jpy_amount").try_cast(YEN_VALUE)
     )
     valued = rated.withColumns({"rate": rate, "rate_origin": origin, "jpy_amount": value})
-    return valued.select(*entries.drop("spelling", "reject_reason").columns, "rate_origin")
+    return valued.select(*entries.drop("spelling").columns, "rate_origin")
 
 
-def latest_copies(staged: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
-    """Per ``source_hash``, the bookable row that comes last in ``order``, and its number of ``copies``.
+def with_hash(staged: DataFrame) -> DataFrame:
+    """Add each staged row's ``source_hash``."""
+    return staged.withColumn("source_hash", statement_hash())
 
-    ``keep`` names the other columns that are wanted, if not all, so that no more than those are shuffled.
-    """
-    columns = staged.columns if keep is None else [*order, *keep]
-    hashed = staged.where(has_real_date()).select(statement_hash().alias("source_hash"), *columns)
-    return last_per_key(hashed, ["source_hash"], order, F.count("*").alias("copies"))
+
+def latest_copies(hashed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per ``source_hash``, the row that comes last in ``order``, with its ``copies`` and ``reject_reason``."""
+    judged = hashed.withColumn("reject_reason", date_fault())
+    return last_per_key(judged, ["source_hash", "reject_reason"], order, F.count("*").alias("copies"))
 
 
-def with_booked_entry(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``ledger_id``, ``ledger_date`` and ``category_id`` of the entry with the row's hash, or nulls.
+def booked_entries(ledger: DataFrame, hashed: DataFrame) -> DataFrame:
+    """What to join staged rows to by hash: the entries' ``ledger_id``, ``ledger_date`` and ``category_id``.
 
     All months are searched, because an edit can move an entry to another month and keep its hash.
     """
-    booked = ledger.selectExpr("source_hash", "id AS ledger_id", "trade_date AS ledger_date", "category_id")
-    return rows.join(booked, "source_hash", "left")
+    entries = likely_matches(ledger, hashed)
+    return entries.selectExpr("source_hash", "id AS ledger_id", "trade_date AS ledger_date", "category_id")
 
 
-def statement_entries(matched: DataFrame, ledger: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Valued rows from ``with_booked_entry`` as ledger entries. New ones get ids in ``order``."""
+def statement_entries(matched: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
+    """Valued rows, joined to ``booked_entries``, as ledger entries. New ones get ids in ``order``."""
     updates = matched.where(F.isnotnull("ledger_id")).withColumn("id", F.col("ledger_id"))
-    inserts = with_new_ids(matched.where(F.isnull("ledger_id")), order, ledger)
+    inserts = with_new_ids(matched.where(F.isnull("ledger_id")), order, last_id)
     return updates.unionByName(inserts).withColumn("source", F.lit("csv")).select(*LEDGER)
 
 
 def import_audit(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per file name, what a commit would reject, drop as a repeat, update and insert."""
+    hashed = with_hash(spread(staged))
     per_hash = (
-        staged.withColumn("dated_id", F.when(has_real_date(), F.col("id")))
-        .groupBy(statement_hash().alias("source_hash"), "source_file")
+        hashed.withColumn("dated_id", F.when(has_real_date(), F.col("id")))
+        .groupBy("source_hash", "source_file")
         .agg(F.count("*").alias("rows"), F.count("dated_id").alias("dated"), F.max("dated_id").alias("last_id"))
     )
     # A colon in a file name can give rows of two files one hash. Only one of them is kept.
     is_kept = F.col("last_id") == F.max("last_id").over(Window.partitionBy("source_hash"))
     kept, booked = F.col("kept"), F.isnotnull("ledger_id")
     return (
-        with_booked_entry(per_hash.withColumn("kept", is_kept), ledger)
+        per_hash.withColumn("kept", is_kept)
+        .join(booked_entries(ledger, hashed), "source_hash", "left")
         .groupBy("source_file")
         .agg(
             F.sum("rows").alias("staged"),
@@ -161,5 +165,4 @@ def preview_staging(staged: DataFrame, rows_per_file: int = 3) -> DataFrame:
     """The first staged rows of each file, with their ``list_position`` and ``source_hash``."""
     # Spark applies a limit on row_number before the shuffle too, so a large file costs no more than a small.
     place = F.row_number().over(Window.partitionBy("source_file").orderBy("row_num", "id"))
-    first = staged.withColumn("list_position", place).where(F.col("list_position") <= rows_per_file)
-    return first.withColumn("source_hash", statement_hash())
+    return with_hash(staged.withColumn("list_position", place).where(F.col("list_position") <= rows_per_file))

@@ -8,7 +8,8 @@ from yenbook.functions.dates import iso_date
 from yenbook.functions.fingerprints import entry_hash
 from yenbook.functions.numbers import strict_number, to_jpy, to_whole_jpy
 from yenbook.functions.text import empty_to_null, strip
-from yenbook.operators.joins import first_per_key, lookup
+from yenbook.operators.columns import with_settled
+from yenbook.operators.joins import first_per_key, likely_matches, lookup
 from yenbook.operators.valuation import with_month_rate
 from yenbook.schemas import LEDGER, STATED_YEN
 from yenbook.vocabulary import YEN
@@ -39,8 +40,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     passes = {name: F.isnotnull(name) for name in _REQUIRED} | {"amount": F.col("amount") > 0}
     reason = F.coalesce(*(F.when(holds, None).otherwise(name) for name, holds in passes.items()))
-    normalized = requests.distinct().withColumns({**_normalized_fields(), "as_typed": F.struct(*requests.columns)})
-    return normalized.drop("rate").withColumn("reject_reason", reason)
+    distinct = requests.distinct().withColumn("as_typed", F.struct(*requests.columns))
+    return with_settled(distinct, **_normalized_fields()).drop("rate").withColumn("reject_reason", reason)
 
 
 def value_requests(validated: DataFrame, rates: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def first_requests(valued: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per hash, the earliest accepted request, with the ``id`` of the entry already booked or null."""
     accepted = valued.where(F.isnull("reject_reason")).drop("as_typed")
     firsts = first_per_key(accepted, ["source_hash"], REQUEST_ORDER)
-    return firsts.join(ledger.select("source_hash", "id"), "source_hash", "left")
+    return firsts.join(likely_matches(ledger, accepted).select("source_hash", "id"), "source_hash", "left")
 
 
 def as_ledger_entries(created: DataFrame) -> DataFrame:

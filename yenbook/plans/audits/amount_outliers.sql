@@ -7,8 +7,10 @@ WITH centred AS (
     QUALIFY count(*) OVER peers >= 10
 ),
 spread AS (
-    SELECT *, median(abs(jpy_amount - middle)) OVER (PARTITION BY account_name, flow_type, category2_name) AS mad FROM centred
+    SELECT *, median(abs(jpy_amount - middle)) OVER (PARTITION BY account_name, flow_type, category2_name) AS mad
+    FROM centred
 )
-SELECT id, jpy_amount, middle::DOUBLE AS median_jpy, mad::DOUBLE AS mad_jpy, (jpy_amount - middle)::DOUBLE / mad AS score
+SELECT id, jpy_amount, middle::DOUBLE AS median_jpy, mad::DOUBLE AS mad_jpy,
+       (jpy_amount - middle)::DOUBLE / mad AS score
 FROM spread
 WHERE mad > 0 AND abs(jpy_amount - middle) > 10 * mad

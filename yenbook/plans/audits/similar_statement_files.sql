@@ -1,7 +1,8 @@
 -- All pairs of staged files that share four fifths of their records.
 WITH records AS (
     SELECT *, count(*) OVER (PARTITION BY source_file) AS size
-    FROM (SELECT DISTINCT source_file, to_json([trade_date, account_name, amount::VARCHAR, currency, content]) AS record FROM staged_rows)
+    FROM (SELECT DISTINCT source_file, to_json([trade_date, account_name, amount::VARCHAR, currency, content]) AS record
+        FROM staged_rows)
 )
 SELECT a.source_file AS file_a, b.source_file AS file_b, count(*) AS shared_records,
        count(*) / (a.size + b.size - count(*)) AS similarity

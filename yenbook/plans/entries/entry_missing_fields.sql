@@ -2,7 +2,8 @@
 WITH checked AS (
     SELECT *,
            concat_ws(',',
-               if(request_id IN (SELECT request_id FROM entry_requests WHERE trim(trade_date, {{white_space}}) <> ''), NULL, 'trade_date'),
+               if(request_id IN (SELECT request_id FROM entry_requests WHERE trim(trade_date, {{white_space}}) <> ''),
+                   NULL, 'trade_date'),
                if(account_name IS NULL, 'account_name', NULL), if(flow_type IS NULL, 'flow_type', NULL),
                if(amount IS NULL, 'amount', NULL), if(currency IS NULL, 'currency', NULL),
                if(segment IS NULL, 'segment', NULL)

@@ -10,7 +10,8 @@ WITH RECURSIVE steps AS (
         FROM {{read_patches}}
     )
     WHERE sound AND coalesce(
-        content, memo, category_name, category2_name, amount, rate, flow_type, segment, currency, account, new_date::VARCHAR
+        content, memo, category_name, category2_name, amount, rate, flow_type, segment, currency, account,
+        new_date::VARCHAR
     ) IS NOT NULL
 ),
 states AS (

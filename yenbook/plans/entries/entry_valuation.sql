@@ -18,6 +18,7 @@ accepted AS (
     WHERE rate > 0 AND jpy_amount IS NOT NULL
 )
 SELECT request_id,
-       CASE WHEN coalesce(priced.rate, 0) <= 0 THEN 'rate' WHEN jpy_amount IS NULL THEN 'jpy_amount' END AS reject_reason,
+       CASE WHEN coalesce(priced.rate, 0) <= 0 THEN 'rate'
+            WHEN jpy_amount IS NULL THEN 'jpy_amount' END AS reject_reason,
        accepted.rate, rate_origin, jpy_amount, source_hash
 FROM priced LEFT JOIN accepted USING (request_id)

@@ -16,6 +16,7 @@ created AS (
     )
 )
 SELECT request_id,
-       CASE WHEN reject_reason IS NOT NULL THEN 'rejected' WHEN creator = request_id THEN 'created' ELSE 'existing' END AS status,
+       CASE WHEN reject_reason IS NOT NULL THEN 'rejected' WHEN creator = request_id THEN 'created'
+            ELSE 'existing' END AS status,
        reject_reason, coalesce(ledger.id, new_id) AS entry_id, source_hash, requests.rate, requests.jpy_amount
 FROM requests LEFT JOIN ledger USING (source_hash) LEFT JOIN created USING (source_hash)

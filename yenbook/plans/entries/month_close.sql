@@ -10,7 +10,8 @@ synced AS MATERIALIZED (
     WITH ledger AS (FROM with_typed),
     fx_monthly AS MATERIALIZED {{synced_fx_rates}},
     crypto_monthly AS MATERIALIZED {{synced_coin_prices}}
-    SELECT ledger.* REPLACE (revalued.jpy_amount AS jpy_amount) FROM ledger JOIN {{ledger_revalue}} AS revalued USING (id)
+    SELECT ledger.* REPLACE (revalued.jpy_amount AS jpy_amount)
+    FROM ledger JOIN {{ledger_revalue}} AS revalued USING (id)
 )
 SELECT month_start, view_name, coalesce(opening.now_jpy, 0)::DOUBLE AS before_jpy,
        closing.now_jpy::DOUBLE AS after_jpy, closing.prev_jpy::DOUBLE AS prev_jpy

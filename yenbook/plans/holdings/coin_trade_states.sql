@@ -15,7 +15,8 @@ states AS (
            if(sign = 1, 0, least(amount, held)) AS removing,
            if(removing = 0, 0, cost * removing::DOUBLE / held::DOUBLE) AS releasing,
            if(sign = 1, held + amount, held - removing) AS holding,
-           CASE WHEN sign = 1 THEN cost + jpy_amount WHEN holding = 0 THEN 0 ELSE cost * holding::DOUBLE / held::DOUBLE END
+           CASE WHEN sign = 1 THEN cost + jpy_amount WHEN holding = 0 THEN 0
+                ELSE cost * holding::DOUBLE / held::DOUBLE END
     FROM states JOIN trades USING (account_name, currency)
     WHERE trades.step = states.step + 1
 )

@@ -8,7 +8,8 @@ WITH RECURSIVE latest AS (
     ) = 1
 ),
 links AS MATERIALIZED (
-    SELECT month_start, unnest([base, currency]) AS currency, unnest([currency, base]) AS via, unnest([quote, 1 / quote]) AS worth
+    SELECT month_start, unnest([base, currency]) AS currency, unnest([currency, base]) AS via,
+           unnest([quote, 1 / quote]) AS worth
     FROM latest
 ),
 rings AS (

@@ -4,6 +4,7 @@ SELECT code, if(lower(type) IN ('crypto', 'pegged_usd'), lower(type), 'fiat') AS
 FROM mentions
 WHERE place = 'master'
 UNION
-SELECT code, CASE WHEN code IN ('BTC', 'ETH') THEN 'crypto' WHEN code IN ('USDT', 'USDC') THEN 'pegged_usd' ELSE 'fiat' END, false
+SELECT code, CASE WHEN code IN ('BTC', 'ETH') THEN 'crypto' WHEN code IN ('USDT', 'USDC') THEN 'pegged_usd'
+            ELSE 'fiat' END, false
 FROM mentions
 WHERE place IN ('ledger', 'rates') AND code NOT IN (SELECT code FROM mentions WHERE place = 'master')

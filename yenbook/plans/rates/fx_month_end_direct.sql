@@ -1,7 +1,8 @@
 -- Direct month-end yen quotes as of 2025-11-20.
 WITH direct AS (SELECT * FROM rate_payloads WHERE kind = 'snapshot' AND symbol = 'JPY'),
 months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(request_date)), DATE '2025-11-20', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(generate_series(date_trunc('month', min(request_date)), DATE '2025-11-20', INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM direct
 ),
 wanted AS (
@@ -15,4 +16,5 @@ latest AS (
     WHERE kind = 'snapshot' AND symbol = 'JPY' AND quotes.currency = 'JPY' AND quote > 0
     GROUP BY base, quote_date
 )
-SELECT wanted.*, if(currency = 'JPY', 1, quote) AS jpy_rate FROM wanted LEFT JOIN latest USING (currency, effective_date)
+SELECT wanted.*, if(currency = 'JPY', 1, quote) AS jpy_rate FROM wanted
+LEFT JOIN latest USING (currency, effective_date)

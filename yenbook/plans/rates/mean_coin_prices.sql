@@ -1,6 +1,7 @@
 -- Monthly mean dollar prices, up to midnight at the start of the last day.
 WITH latest AS (
-    SELECT symbol, make_timestamp(epoch_us(ts)) AS clock, arg_max(usd_price, (fetched_at, payload_id, element_no)) AS usd_price
+    SELECT symbol, make_timestamp(epoch_us(ts)) AS clock,
+           arg_max(usd_price, (fetched_at, payload_id, element_no)) AS usd_price
     FROM {{landed_ticks}}
     WHERE symbol IS NOT NULL
     GROUP BY ALL

@@ -72,6 +72,13 @@ def fx_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return _rates_as_doubles(jobs.backfill_fx(trial_books(spark, folder, "fx_monthly"), _payloads(spark, folder)))
 
 
+def fx_backfill_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The currency-months that a backfill asks for but cannot fill, telling failed fetches from empty ones."""
+    books = trial_books(spark, folder, "fx_monthly")
+    jobs.backfill_fx(books, _payloads(spark, folder))
+    return books.read("backfill_gaps")
+
+
 def fiat_month_end_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Derive month-end rates from euro snapshots. Returns the fiat table with each row's action."""
     books = trial_books(spark, folder, "fx_monthly")

@@ -1,6 +1,7 @@
 -- Fiat rates with one-month gaps filled.
 WITH months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(generate_series(min(month_start), max(month_start) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE
+               AS month
     FROM fx_monthly
 )
 SELECT codes.currency, month AS month_start, arg_max(rate_month_avg, fx.month_start) AS jpy_rate,

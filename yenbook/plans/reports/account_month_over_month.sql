@@ -1,7 +1,8 @@
 -- Each account's monthly net flow and its change.
 WITH entries AS (SELECT * FROM {{marked_entries}} WHERE segment IS NOT NULL AND NOT is_transfer),
 lives AS (
-    SELECT account_name, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT account_name, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM entries
     GROUP BY account_name
 )

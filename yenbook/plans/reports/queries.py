@@ -1,8 +1,9 @@
 """The dashboard and the other monthly reports. An argument left at ``None`` means every value of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yenbook.jobs.exports import export_dashboard
+from yenbook.jobs.exports import export_dashboard, export_entry_screen
 from yenbook.operators import accounts, categories, dashboard, periods
 from yenbook.sources.books import trial_books
 from yenbook.sources.tables import read_table, read_tables
@@ -14,6 +15,11 @@ def dashboard_summary(spark: SparkSession, folder: str, month: str | None = None
     return dashboard.summary(read_table(spark, folder, "ledger"), month)
 
 
+def dashboard_with_hidden_entries(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """The dashboard summary as it would read if entries without a memo or a segment counted too."""
+    return dashboard.summary(read_table(spark, folder, "ledger"), month, keep_null_memo=True, include_unassigned=True)
+
+
 def dashboard_monthly(
     spark: SparkSession, folder: str, year: int | None = None, view: str | None = None
 ) -> DataFrame:
@@ -66,6 +72,13 @@ def period_summary(
     return periods.period_summary(read_table(spark, folder, "ledger"), month, segment, currency, exclude_transfer)
 
 
+def entry_screen_export(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Export the entry screen as JSON. Returns each month's summary as read back, with its listed entries."""
+    summaries, rows = export_entry_screen(trial_books(spark, folder, "ledger"), month)
+    listed = rows.groupBy("month").agg(F.count("*").alias("listed_entries"))
+    return summaries.select("month", "summary.*").join(listed, "month", "left").fillna({"listed_entries": 0})
+
+
 def flow_breakdown(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """Monthly yen volume by kind of flow, per segment filter, with and without transfers."""
     return periods.flow_breakdown(read_table(spark, folder, "ledger"), month)
@@ -81,6 +94,12 @@ def legacy_category_report(spark: SparkSession, folder: str, month: str | None =
     return categories.totals_by_category_id(*read_tables(spark, folder, "ledger", "entry_categories"), month)
 
 
+def category_report_with_text_fallback(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Monthly totals by category id, where an entry without a known one goes under its own category text."""
+    ledger, names = read_tables(spark, folder, "ledger", "entry_categories")
+    return categories.totals_by_category_id(ledger, names, month, fall_back_to_text=True)
+
+
 def category_path_totals(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """Monthly income and spending per two-level category path."""
     return categories.totals_by_path(read_table(spark, folder, "ledger"), month)

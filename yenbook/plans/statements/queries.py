@@ -1,13 +1,14 @@
 """Queries on CSV statements and staging."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yenbook.jobs.statements import commit_staging, load_uploads, stage_uploads
 from yenbook.operators import statements
 from yenbook.operators.rate_tables import month_rates
 from yenbook.sources.books import trial_books
 from yenbook.sources.statements import RECORD_COLUMNS
-from yenbook.sources.tables import read_table, read_tables
+from yenbook.sources.tables import read_table, read_tables, spread
 
 
 def statement_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +20,7 @@ def statement_import(spark: SparkSession, folder: str) -> DataFrame:
 def statement_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Commit the staged rows. Returns the ledger, each entry marked kept, updated or inserted."""
     books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly")
-    actions = commit_staging(books)
-    ledger = books.read("ledger")
-    return ledger.join(actions, "source_hash", "left").select(*ledger.columns, "action").fillna({"action": "kept"})
+    return commit_staging(books)
 
 
 def statement_files_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +50,10 @@ def statement_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def statement_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Per content hash: the staged row that counts, its number of copies, and the entry already booked."""
     staged, ledger = read_tables(spark, folder, "staged_rows", "ledger")
-    latest = statements.latest_copies(staged, ["id"], ["category2"])
-    return statements.with_booked_entry(latest, ledger).selectExpr(
-        "source_hash", "id AS staged_id", "category2", "copies", "ledger_id"
-    )
+    hashed = statements.with_hash(spread(staged)).select("source_hash", "id", "trade_date", "category2")
+    latest = statements.latest_copies(hashed, ["id"]).where(F.isnull("reject_reason"))
+    matched = latest.join(statements.booked_entries(ledger, hashed), "source_hash", "left")
+    return matched.selectExpr("source_hash", "id AS staged_id", "category2", "copies", "ledger_id")
 
 
 def statement_valuation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ fates AS (
     LEFT JOIN {{statement_dedupe}} AS kept ON staged_id = staged_rows.id
 )
 SELECT upload_id, source_file,
-       CASE WHEN upload_id IN {{rejected_upload_ids}} THEN 'rejected' WHEN count(id) = 0 THEN 'empty' ELSE 'loaded' END AS status,
+       CASE WHEN upload_id IN {{rejected_upload_ids}} THEN 'rejected' WHEN count(id) = 0 THEN 'empty'
+            ELSE 'loaded' END AS status,
        count(id) AS staged,
        count(*) FILTER (fate = 'bad_date') AS bad_date,
        count(*) FILTER (fate = 'superseded') AS superseded,

@@ -3,7 +3,8 @@ WITH pieces AS (
     SELECT upload_id, unnest(found) AS piece, generate_subscripts(found, 1) AS piece_no
     FROM (
         SELECT upload_id,
-               regexp_extract_all(regexp_replace(body, '^\x{FEFF}', '') || chr(10), '("[^"]*"|[^,\r\n])*[,\r\n]') AS found
+               regexp_extract_all(regexp_replace(body, '^\x{FEFF}', '') || chr(10), '("[^"]*"|[^,\r\n])*[,\r\n]')
+                   AS found
         FROM statement_files
     )
 ),

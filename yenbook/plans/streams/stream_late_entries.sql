@@ -4,7 +4,8 @@ WITH requests AS (
            date_diff('month', valid.trade_date, received_day) AS delay
     FROM entry_requests JOIN {{entry_validation}} AS valid USING (request_id)
 )
-SELECT received_day, count(*) AS requests, count(*) - count(delay) AS undated, count(*) FILTER (delay IN (0, 1)) AS open_month,
+SELECT received_day, count(*) AS requests, count(*) - count(delay) AS undated,
+       count(*) FILTER (delay IN (0, 1)) AS open_month,
        count(*) FILTER (delay > 1) AS closed_month, count(*) FILTER (delay < 0) AS future_month
 FROM requests
 GROUP BY received_day

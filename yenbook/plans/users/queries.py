@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.jobs.users import apply_user_changes
-from yenbook.operators.users import list_users
+from yenbook.operators.users import list_users, user_events
 from yenbook.sources.books import trial_books
-from yenbook.sources.tables import read_table
+from yenbook.sources.tables import read_table, read_tables
 
 
 def user_changes_apply(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +13,12 @@ def user_changes_apply(spark: SparkSession, folder: str) -> DataFrame:
     return apply_user_changes(trial_books(spark, folder, "app_users"), read_table(spark, folder, "user_changes"))
 
 
+def user_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request to change a user, with the reason why it is refused, if it is."""
+    events = user_events(*read_tables(spark, folder, "app_users", "user_changes"))
+    return events.dropna(subset=["change_id"]).select("change_id", "user_id", "op", "reject_reason")
+
+
 def user_listing(spark: SparkSession, folder: str) -> DataFrame:
     """All users, numbered in id order, with their last login to the minute."""
     return list_users(read_table(spark, folder, "app_users"))

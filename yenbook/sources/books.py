@@ -15,7 +15,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,7 +31,7 @@ from yenbook.sources.tables import declared, empty_table, read_tables, table_pat
 # The tables that are stored by month, and the date that decides a row's month.
 MONTHLY_TABLES = {"ledger": "trade_date"}
 # The tables that are stored as JSON lines, for readers outside Spark.
-JSON_TABLES = ("dashboard_documents",)
+JSON_TABLES = ("dashboard_documents", "screen_summaries", "screen_rows")
 
 
 class Step(NamedTuple):
@@ -45,7 +45,7 @@ class Step(NamedTuple):
 class Replace:
     """Retire a table's rows, or only those of ``months``, and store ``rows``.
 
-    ``regroup=False`` saves the shuffle by month for rows that are rewritten one by one from the table.
+    ``regroup=False`` saves the shuffle by month for rows that are rewritten one by one from month folders.
     """
 
     rows: DataFrame
@@ -80,6 +80,8 @@ class Books:
         self._version = 0
         self._tables: dict[str, _Table] = {}
         self._steps: dict[str, int] = {}
+        # Written folders never change, so their file listings can be used again.
+        self._load = lru_cache(maxsize=16)(partial(_load, spark))
         self.refresh()
 
     def refresh(self) -> None:
@@ -107,11 +109,11 @@ class Books:
         if not self.has(name) and name not in TABLES:
             raise KeyError(f"the books at {self.root} have no table {name}")
         table = self._tables.get(name) or _Table(TABLES[name])
-        reader = self.spark.read.format(_file_format(name)).schema(ddl(table.layout))
         folders = table.folders if months is None else _folders_of(table, months)
-        parts = [reader.load([f"{self.root}/{folder}" for folder in folders])] if folders else []
+        load = partial(self._load, _file_format(name), ddl(table.layout))
+        parts = [load(*(f"{self.root}/{folder}" for folder in folders))] if folders else []
         if table.adopted:
-            adopted = reader.load(table.adopted).select(*table.layout)
+            adopted = load(table.adopted).select(*table.layout)
             if retired := [date.fromisoformat(month) for month in table.retired_months]:
                 adopted = adopted.where(~in_months(MONTHLY_TABLES[name], retired))
             parts.append(adopted if months is None else adopted.where(in_months(MONTHLY_TABLES[name], months)))
@@ -141,7 +143,7 @@ class Books:
             if change.key and self.has(name):
                 rows = rows.join(self.read(name), list(change.key), "left_anti")
             change = Replace(rows, months=())
-        written = self._write(name, rows, change.regroup)
+        written = self._write(name, rows, change.regroup or before.adopted is not None)
         if change.months is None:
             return _Table(layout, written)
         kept = sorted(set(before.folders) - set(_folders_of(before, change.months)))
@@ -175,6 +177,10 @@ class Books:
         return f"{self.root}/versions/{version:010d}.json"
 
 
+def _load(spark: SparkSession, file_format: str, schema: str, *paths: str) -> DataFrame:
+    return spark.read.load(list(paths), file_format, schema)
+
+
 def _file_format(name: str) -> str:
     return "json" if name in JSON_TABLES else "parquet"
 

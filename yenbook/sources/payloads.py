@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from yenbook.functions.dates import iso_date
 from yenbook.functions.text import mapped
+from yenbook.operators.columns import with_settled
+from yenbook.sources.tables import spread
 from yenbook.vocabulary import COIN_SYMBOLS
 
 QUOTE_KINDS = ("timeseries", "convert", "snapshot")
@@ -34,16 +36,16 @@ def _opened(payloads: DataFrame) -> DataFrame:
         .when(F.to_json(F.try_variant_get("wrapped", "$[0].success", "variant")) == "false", "refused")
     )
     return (
-        payloads.withColumn("wrapped", wrapped)
+        spread(payloads)
+        .withColumn("wrapped", wrapped)
         .withColumn("fault", fault)
         .withColumn("document", F.when(F.isnull("fault"), F.try_variant_get("wrapped", "$[0]", "variant")))
     )
 
 
 def _number(value: Column) -> Column:
-    """A finite JSON number as a double; null for anything else, numbers in quotes included."""
-    number = value.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), number)
+    """A finite JSON number as a double, else null. Texts and infinities print in quotes, and so do not cast."""
+    return F.to_json(value).try_cast("double")
 
 
 def _values_by_day() -> Column:
@@ -93,9 +95,8 @@ def fiat_quotes(payloads: DataFrame) -> DataFrame:
 def snapshot_quotes(payloads: DataFrame) -> DataFrame:
     """The usable snapshots, each with its ``quotes`` as one map, for rates that need two of them."""
     values = F.try_variant_get("document", "$.rates", "map<string,variant>")
-    return _opened(payloads.where(F.col("kind") == "snapshot")).select(
-        *FETCH_ORDER, "base", "request_date", F.explode(F.array(_quotes_of(values))).alias("quotes")
-    )
+    snapshots = with_settled(_opened(payloads.where(F.col("kind") == "snapshot")), quotes=_quotes_of(values))
+    return snapshots.select(*FETCH_ORDER, "base", "request_date", "quotes")
 
 
 def coin_ticks(payloads: DataFrame) -> DataFrame:
@@ -117,8 +118,8 @@ def coin_ticks(payloads: DataFrame) -> DataFrame:
 
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that cannot be used, once each, with their ``reject_reason``."""
-    judged = _opened(payloads).select(*payloads.columns, F.col("fault").alias("reject_reason"))
-    return judged.dropna(subset=["reject_reason"]).dropDuplicates(["payload_id"])
+    judged = with_settled(_opened(payloads), reject_reason=F.col("fault"))
+    return judged.where(F.isnotnull("reject_reason")).select(*payloads.columns, "reject_reason").distinct()
 
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:

@@ -11,17 +11,23 @@ from yenbook.functions.numbers import lenient_number
 from yenbook.functions.text import strip
 from yenbook.schemas import STAGED_ROWS
 from yenbook.session import shuffle_partitions
+from yenbook.sources.tables import spread
 from yenbook.vocabulary import HEADER_ALIASES
 
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
 RECORD_COLUMNS = ("row_num", *HEADER_ALIASES)
+
 _UPLOAD_VERDICT = (*UPLOAD_COLUMNS, "upload_fault", "rejected_body")
 
 # RFC 4180, except that a quoted cell may be padded. Possessive quantifiers keep matching linear.
+_SPACE = r"\p{IsWhite_Space}*+"
 _PADDING = r"[\p{IsWhite_Space}&&[^\r\n]]*+"
 _QUOTED = r'(?:"[^"]*+")++'
-_WELL_QUOTED = rf'\A(?:(?:{_PADDING}{_QUOTED}{_PADDING}|[^",\r\n]*+)[,\r\n])*+\z'
-_RECORD = rf'\p{{IsWhite_Space}}*+((?:[^"\r\n]++|{_QUOTED})*+)'
+_SOUND_CELL = rf'(?:[^",\r\n]*+(?!")|{_PADDING}{_QUOTED}{_PADDING})'
+_WELL_QUOTED = rf"\A(?:{_SOUND_CELL}[,\r\n])*+\z"
+_WELL_QUOTED_WITH_N_COMMAS = rf"\A{_SPACE}(?:(?:{_SOUND_CELL},){{%d}}+{_SOUND_CELL}[\r\n]{_SPACE})*+\z"
+_NEXT_RECORD = rf'{_SPACE}((?:[^"\r\n]++|{_QUOTED})*+)'
+_NEXT_CELL = rf'\G((?:[^",]++|{_QUOTED})*+),'
 
 
 def read_statement_folder(spark: SparkSession, folder: str, pattern: str = "*.[cC][sS][vV]") -> DataFrame:
@@ -30,7 +36,7 @@ def read_statement_folder(spark: SparkSession, folder: str, pattern: str = "*.[c
     A file's ``upload_id`` follows from its path, size and time, so reading the folder again gives the
     same ids, and a corrected file a new one.
     """
-    found = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    found = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
     return found.select(
         F.shiftrightunsigned(F.xxhash64("path", "length", "modificationTime"), 1).alias("upload_id"),
         F.substring_index("path", "/", -1).alias("source_file"),
@@ -45,48 +51,47 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     An upload without records has a single row with a null ``row_num``. So has a rejected upload, whose
     ``upload_fault`` is ``broken_quoting`` or ``cell_count`` and whose text is kept as ``rejected_body``.
     """
-    records = _split_records(uploads)
+    tasks = shuffle_partitions(uploads.sparkSession)
     # A file is cut up by one task, but its records are cleaned by all, however large it is.
-    return _resolve_fields(records.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", "row_num"))
+    return _resolve_fields(_split_records(spread(uploads)).repartition(tasks, "upload_id", "row_num"))
 
 
 def _cells(record: Column) -> Column:
     """A record's cells, unquoted and trimmed."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf'((?:[^",]++|{_QUOTED})*+),'))
 
     def unquote(cell: Column) -> Column:
-        bare = strip(cell)
-        inner = F.replace(bare.substr(F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.contains('"'), strip(inner)).otherwise(bare)
-
-    return F.transform(raw, unquote)
-
+        inner = F.replace(F.regexp_extract(cell, r'(?s)"(.*)"', 1), F.lit('""'), F.lit('"'))
+        return strip(F.when(cell.contains('"'), inner).otherwise(cell))
 
-def _separators(record: Column) -> Column:
-    return F.length(F.regexp_replace(record, rf'[^",]++|{_QUOTED}', ""))
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CELL)), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.transform(F.split(record, ","), strip))
 
 
 def _alias_places(header: Column) -> Column:
-    """Per field, the places of its aliases in the header, best first. Of equal headers the last counts."""
+    """Per field, the places of its aliases, best first. They count from the end, so the last header wins."""
     aliases = F.split(F.lit("\n".join(",".join(names) for names in HEADER_ALIASES.values())), "\n")
 
-    def place_from_end(alias: Column) -> Column:
-        return -F.array_position(F.reverse(header), alias).cast("int")
+    def places(names: Column) -> Column:
+        found = F.transform(F.split(names, ","), lambda name: -F.array_position(F.reverse(header), name))
+        return F.array_remove(found.cast("array<int>"), 0)
 
-    return F.transform(aliases, lambda names: F.array_remove(F.transform(F.split(names, ","), place_from_end), 0))
+    return F.transform(aliases, places)
 
 
 def _split_records(uploads: DataFrame) -> DataFrame:
     text, lines = F.col("text"), F.col("lines")
-    fault = F.when(~text.rlike(_WELL_QUOTED), "broken_quoting").when(
-        F.size(F.array_distinct(F.transform(lines, _separators))) > 1, "cell_count"
+    commas = F.greatest(F.array_size("header") - 1, F.lit(0))
+    fault = (
+        F.when(F.rlike(text, F.format_string(_WELL_QUOTED_WITH_N_COMMAS, commas)), None)
+        .when(text.rlike(_WELL_QUOTED), "cell_count")
+        .otherwise("broken_quoting")
     )
     records = F.when(F.isnull("upload_fault"), F.slice(lines, 2, F.size(lines)))
     return (
-        uploads.withColumn("text", F.concat(F.regexp_replace("body", r"\A\x{FEFF}", ""), F.lit("\n")))
-        .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
-        .withColumns({"upload_fault": fault, "header": _cells(F.get(lines, 0))})
-        .withColumn("places", F.when(F.isnotnull("header"), _alias_places(F.col("header"))))
+        uploads.withColumn("text", F.concat(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n")))
+        .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), ""))
+        .withColumn("header", _cells(F.get(lines, 0)))
+        .withColumns({"upload_fault": fault, "places": _alias_places(F.col("header"))})
         .withColumn("rejected_body", F.when(F.isnotnull("upload_fault"), F.col("body")))
         .select(*_UPLOAD_VERDICT, "places", F.posexplode_outer(records).alias("index", "record"))
         .withColumn("row_num", F.col("index") + 1)
@@ -99,18 +104,14 @@ def _resolve_fields(records: DataFrame) -> DataFrame:
     def first_filled(places: Column) -> Column:
         return F.get(F.array_remove(F.transform(places, lambda place: F.element_at(cells, place)), ""), 0)
 
-    picked = records.withColumn("cells", _cells(F.col("record"))).withColumn(
-        "picked", F.when(F.isnotnull(cells), F.transform("places", first_filled))
-    )
-    fields = picked.select(
-        *_UPLOAD_VERDICT,
-        "row_num",
-        *(F.get("picked", index).alias(name) for index, name in enumerate(HEADER_ALIASES)),
-    )
-    return fields.withColumns(
-        {
-            "flow_type": F.upper(F.coalesce("flow_type", F.lit("IN"))),
-            "currency": F.upper("currency"),
-            **{name: lenient_number(name, STAGED_ROWS[name]) for name in ("amount", "rate", "jpy_amount")},
-        }
+    # Naming the cells a second time keeps Spark from splitting the record anew for every alias.
+    picked = F.when(F.isnotnull(cells), F.transform("places", first_filled))
+    numbers = {name: lenient_number(name, STAGED_ROWS[name]) for name in ("amount", "rate", "jpy_amount")}
+    codes = {"flow_type": F.upper(F.coalesce("flow_type", F.lit("IN"))), "currency": F.upper("currency")}
+    return (
+        records.withColumn("cells", _cells(F.col("record")))
+        .withColumn("picked", picked)
+        .withColumns({name: F.get("picked", index) for index, name in enumerate(HEADER_ALIASES)})
+        .withColumns(numbers | codes)
+        .select(*_UPLOAD_VERDICT, *RECORD_COLUMNS)
     )

@@ -1,8 +1,11 @@
 """Reading input tables under their declared layouts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.schemas import TABLES
+from yenbook.session import side_by_side
 
 
 class LayoutError(ValueError):
@@ -38,10 +41,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several input tables of a folder, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    return side_by_side(spark, *(partial(read_table, spark, folder, name) for name in names))
 
 
 def empty_table(spark: SparkSession, layout: dict[str, str]) -> DataFrame:
     """A table without rows, in a form that the optimizer drops from joins and unions."""
     columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.items())
     return spark.range(1).selectExpr(*columns).limit(0)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows that are costly to decode, dealt out to all cores if they come from fewer files than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if not rows.isStreaming and len(rows.inputFiles()) < cores else rows

@@ -28,7 +28,7 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3)
     table, source = read_table(spark, folder, name), table_path(folder, name)
     files = len(table.inputFiles())
     if files < batches:
-        source, files = scratch_folder(spark, "replay"), batches
+        source, files = scratch_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
         table.repartition(files).write.mode("append").parquet(source)
     return read_feed(spark, source, name, math.ceil(files / batches))
 
