@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import table, tuples
 from yenbook.jobs.entries import publish_ledger
 from yenbook.sources.books import Append, Books, Replace, Step
-from yenbook.sources.scratch import materialize, shared_folder
+from yenbook.sources.scratch import materialize, materialize_all, shared_folder, short_lived_scratch
 from yenbook.sources.tables import LayoutError
 
 JUNE, JULY = date(2025, 6, 1), date(2025, 7, 1)
@@ -72,6 +72,15 @@ def test_append_skips_keys_already_stored(spark, tmp_path):
     assert tuples(books.read("notes")) == [(0,), (1,), (2,), (3,)]
 
 
+def test_compacting_a_month_keeps_its_entries(spark, tmp_path):
+    books = Books(spark, tmp_path)
+    for number, entry in enumerate(ENTRIES, 1):
+        books.commit(ledger=Append(table(spark, "ledger", [{"id": number, **entry}])))
+    books.compact("ledger", [JULY])
+    assert len(books.folders("ledger")) == 2
+    assert tuples(books.read("ledger")) == tuples(table(spark, "ledger", ENTRIES))
+
+
 def test_a_wrong_layout_is_named(spark, tmp_path):
     ledger = table(spark, "ledger", ENTRIES).drop("memo").withColumn("amount", F.col("amount").cast("double"))
     ledger.write.parquet(str(tmp_path / "ledger.parquet"))
@@ -85,6 +94,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert written and all(Path(path.removeprefix("file:")).is_relative_to(shared) for path in written)
 
 
+def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_scratch(spark):
+        passing = [path for rows in materialize_all(lasting, lasting) for path in rows.inputFiles()]
+    assert passing and not any(Path(path.removeprefix("file:")).exists() for path in passing)
+    assert lasting.count() == materialize(lasting).count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

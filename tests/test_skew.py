@@ -1,15 +1,17 @@
 """The building blocks for hot keys give plain results and really do spread the work."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import table, tuples
 from yenbook.operators import running
 from yenbook.operators.components import component_roots
 from yenbook.operators.joins import lookup, upsert
+from yenbook.operators.similar_files import similar_files
 
 
 @pytest.fixture
@@ -92,3 +94,17 @@ def test_components_of_long_chains_and_a_hub(spark):
     roots = component_roots(spark.createDataFrame(links, "one int, other int"), "one", "other")
     nodes = {node for link in links for node in link}
     assert tuples(roots) == sorted((node, node // 1000 * 1000) for node in nodes if node % 1000)
+
+
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_similar_files_are_those_that_comparing_all_pairs_finds(spark, min_percent):
+    draw = random.Random(11)
+    files = {f"{n:03}.csv": {int(draw.expovariate(0.25)) for _ in range(draw.randint(1, 30))} for n in range(150)}
+    rows = [{"source_file": name, "amount": record} for name, records in files.items() for record in records]
+    expected = [
+        (one, other, len(files[one] & files[other]))
+        for one, other in combinations(files, 2)
+        if len(files[one] & files[other]) * 100 >= len(files[one] | files[other]) * min_percent
+    ]
+    found = similar_files(table(spark, "staged_rows", rows), min_percent)
+    assert expected and tuples(found, "file_a", "file_b", "shared_records") == expected

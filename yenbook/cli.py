@@ -165,6 +165,13 @@ def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000)
     return periods.control_totals(books.read("ledger")).orderBy("month_start")
 
 
+@_command
+def compact(books: Books, table: str, months: str = "") -> DataFrame:
+    """Rewrite a table, or a comma list of the ledger's months, into fewer files."""
+    books.compact(table, _months(months))
+    return books.read(table, _months(months)).selectExpr("count(*) AS rows")
+
+
 @_command
 def export(books: Books) -> DataFrame:
     """Write the dashboard as JSON documents."""

@@ -1,4 +1,4 @@
-"""Adding costly columns."""
+"""Helpers for costly per-row work, such as decoding and hashing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,9 @@ def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows dealt out to all cores if they come from fewer files than that; otherwise as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if not rows.isStreaming and len(rows.inputFiles()) < cores else rows

@@ -7,7 +7,7 @@ from yenbook.functions.dates import parse_month
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
-from yenbook.operators.joins import lookup
+from yenbook.operators.joins import likely_matches, lookup
 from yenbook.operators.months import distinct_months
 from yenbook.operators.periods import control_totals
 from yenbook.operators.running import highest_id, with_new_ids
@@ -52,8 +52,9 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
     """
     rules = patching.CLEARING_RULES if clearing else patching.CURRENT_RULES
     log = books.read("applied_patches") if books.has("applied_patches") else None
-    unseen = patches if log is None else patches.distinct().join(log, "patch_id", "left_anti")
-    judged = materialize(patching.judge_patches(unseen, books.read("ledger"), rules))
+    if log is not None:
+        patches = patches.distinct().join(likely_matches(log, patches, "patch_id"), "patch_id", "left_anti")
+    judged = materialize(patching.judge_patches(patches, books.read("ledger"), rules))
     edits = patching.applied(judged)
     months = distinct_months(edits, "booked.trade_date")
     entries = books.read("ledger", months)

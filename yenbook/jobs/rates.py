@@ -11,7 +11,7 @@ from yenbook.operators import quotes, rate_tables
 from yenbook.operators.currencies import currency_universe
 from yenbook.operators.months import fill_months, narrowed
 from yenbook.operators.rate_reports import backfill_gaps
-from yenbook.operators.valuation import has_rate, revalue, with_month_rate
+from yenbook.operators.valuation import has_rate, revaluation_summary, revalue, with_month_rate
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.payloads import QUOTE_KINDS, TICK_KIND, coin_ticks, fiat_quotes, unusable_payloads
 from yenbook.sources.scratch import materialize, materialize_all
@@ -19,6 +19,9 @@ from yenbook.vocabulary import COIN_SYMBOLS, SOURCE_DAILY_AVERAGE, SOURCE_MONTH_
 
 Months = Collection[date] | None
 
+# The tables that a rate sync works on.
+SYNCED_TABLES = ("ledger", "fx_monthly", "crypto_monthly", "currency_master")
+
 
 def stored_rates(books: Books) -> DataFrame:
     """The yen rate per currency and month that the books' rate tables imply."""
@@ -122,6 +125,11 @@ def sync_open_months(books: Books, payloads: DataFrame, run_time: datetime, mont
     return sync_rates(books, fetched, open_months(run_time, month))
 
 
+def synced_totals(books: Books, months: Months = None) -> DataFrame:
+    """The rate and value per month and currency in books whose ``months`` have just been synced."""
+    return revaluation_summary(books.read("ledger"), stored_rates(books), months)
+
+
 def sync_changes(
     books: Books, fiat_rates: DataFrame, coin_prices: DataFrame, months: Months, crypto: DataFrame | None = None
 ) -> dict[str, Replace]:

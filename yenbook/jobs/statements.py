@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.frames import spread
 from yenbook.functions.numbers import yen_sum
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators.joins import broadcast_if_small, likely_matches
@@ -26,7 +27,6 @@ from yenbook.session import side_by_side
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize
 from yenbook.sources.statements import UPLOAD_COLUMNS, parse_uploads
-from yenbook.sources.tables import spread
 
 # Of two uploads, the later in this order corrects the other.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -84,14 +84,14 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) ->
     winners = _written(latest_copies(hashed, UPLOAD_ORDER))
     if books.has("entry_origins"):
         upload = F.struct(*UPLOAD_ORDER)
-        origins = likely_matches(books.read("entry_origins"), hashed)
+        origins = likely_matches(books.read("entry_origins"), hashed, "source_hash")
         origins = origins.select(F.col("source_hash").alias("hash"), upload.alias("origin"))
         winners = winners.join(origins, F.expr("source_hash = hash") & (upload < F.col("origin")), "left_anti")
     matched, last_id = _match(books, winners, hashed)
     books.commit(
         step,
         ledger=_merge(books, matched, _RECORD_ORDER, last_id),
-        entry_origins=Append(matched.select("source_hash", *UPLOAD_ORDER), key=["source_hash", "upload_id"]),
+        entry_origins=Append(matched.select("source_hash", *UPLOAD_ORDER)),
         rejected_uploads=_rejected_uploads(parsed),
         rejected_records=Append(undated_rows(_records(parsed)), key=["upload_id", "row_num"]),
         upload_report=Replace(_upload_report(parsed, matched)),

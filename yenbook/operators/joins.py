@@ -43,16 +43,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def likely_matches(ledger: DataFrame, hashed: DataFrame) -> DataFrame:
-    """At least the entries whose ``source_hash`` occurs in ``hashed``.
+def likely_matches(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a large table whose ``key``, an id or a hash, occurs in the batch.
 
-    An outer join cannot broadcast the side it preserves, so even a tiny batch would have all the ledger's
-    hashes shuffled. A small batch therefore picks out its entries first; a large one gets the whole ledger.
+    An outer or anti join cannot broadcast the side it preserves, so even a tiny batch would have all the
+    table's keys shuffled. A small batch therefore picks out its rows first; a large one gets the whole table.
     """
-    hashes = hashed.select("source_hash")
-    if not fits_broadcast(hashes, row_bytes=32):
-        return ledger
-    return ledger.join(F.broadcast(hashes), "source_hash", "left_semi")
+    keys = batch.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys, row_bytes=32) else table
 
 
 def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

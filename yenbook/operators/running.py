@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from yenbook.frames import with_settled
 from yenbook.functions.text import ColumnOrName
-from yenbook.operators.columns import with_settled
 from yenbook.session import SLICE_ROWS, option, shuffle_partitions
 
 _SLICES_PER_TASK = 4

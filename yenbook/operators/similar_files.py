@@ -1,11 +1,12 @@
 """Staged files that are near copies of each other.
 
-This is an exact set-similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With
-every file's records ordered from rare to common, two similar files must share one of their first few.
-So a record that occurs in many files proposes a pair only for files that have nothing rarer.
+This is an exact set-similarity join by prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008).
+With every file's records ordered from rare to common, two similar files must share one of their rarest.
+So a record that occurs in many files proposes a pair only for files that have next to nothing rarer.
+Every proposed pair is then compared on all its records.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.operators.joins import Join, join_suited_to, lookup
@@ -39,21 +40,19 @@ def similar_files(staged: DataFrame, min_percent: int = 80) -> DataFrame:
     return _name_pairs(materialize(pairs), files)
 
 
-def _least_overlap(size: str, min_percent: int) -> Column:
-    """How many records a file of this size has in common with any file that is similar to it."""
-    return F.expr(f"({size} * {min_percent} + 99) div 100")
-
-
 def _candidates(shared: DataFrame, min_percent: int, join: Join) -> DataFrame:
-    """Pairs of editions of like size that share a record of both their prefixes."""
-    # Counting from the common end spares ranking the records that only one edition has.
-    ranked = with_running(
-        shared.withColumn("rarity", F.negative("editions")), ["edition"], ["rarity", "record"], {"place": position()}
+    """Pairs of editions with a common record from which on both have enough records left to be similar."""
+    # ``remaining`` counts a record and those more common than it. Records of a single edition never matter.
+    by_rarity = shared.select("record", "edition", "size", F.negative("editions").alias("rarity"))
+    ranked = with_running(by_rarity, ["edition"], ["rarity", "record"], {"remaining": position()}).drop("rarity")
+    # Similar files share at least min_percent of the larger one, and an even greater part of the smaller.
+    larger = materialize(ranked.where(f"remaining * 100 >= size * {min_percent}"))
+    smaller = larger.where(f"remaining * {100 + min_percent} >= size * {2 * min_percent}")
+    pairs = (
+        join(larger, smaller.toDF("record", "other", "other_size", "other_remaining"), ["record"], "inner")
+        .where("other_size < size OR (other_size = size AND other < edition)")
+        .where(f"least(remaining, other_remaining) * {100 + min_percent} >= (size + other_size) * {min_percent}")
     )
-    prefixes = ranked.where(F.col("place") >= _least_overlap("size", min_percent)).select("record", "edition", "size")
-    others = prefixes.toDF("record", "other", "other_size")
-    like_size = F.least("size", "other_size") >= _least_overlap("greatest(size, other_size)", min_percent)
-    pairs = join(prefixes, others, ["record"], "inner").where(F.expr("edition < other") & like_size)
     return materialize(pairs.selectExpr("edition", "other", "size + other_size AS sizes").distinct())
 
 

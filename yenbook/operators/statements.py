@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yenbook.frames import spread
 from yenbook.functions.codes import statement_currency, statement_segment, statement_spelling
 from yenbook.functions.dates import has_statement_date_shape, statement_date
 from yenbook.functions.fingerprints import statement_hash
@@ -14,7 +15,6 @@ from yenbook.operators.joins import last_per_key, likely_matches, lookup
 from yenbook.operators.running import with_new_ids
 from yenbook.operators.valuation import with_month_rate
 from yenbook.schemas import LEDGER, STAGED_ROWS, YEN_VALUE
-from yenbook.sources.tables import spread
 from yenbook.vocabulary import COINS, CURRENCY_ALIASES, DOLLAR, STABLECOINS
 
 AUDIT_COUNTS = ("staged", "bad_date", "already_loaded", "repeats", "to_update", "to_insert")
@@ -118,7 +118,7 @@ def booked_entries(ledger: DataFrame, hashed: DataFrame) -> DataFrame:
 
     All months are searched, because an edit can move an entry to another month and keep its hash.
     """
-    entries = likely_matches(ledger, hashed)
+    entries = likely_matches(ledger, hashed, "source_hash")
     return entries.selectExpr("source_hash", "id AS ledger_id", "trade_date AS ledger_date", "category_id")
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.frames import with_settled
 from yenbook.functions.codes import typed_currency, typed_flow, typed_segment
 from yenbook.functions.dates import iso_date
 from yenbook.functions.fingerprints import entry_hash
 from yenbook.functions.numbers import strict_number, to_jpy, to_whole_jpy
 from yenbook.functions.text import empty_to_null, strip
-from yenbook.operators.columns import with_settled
 from yenbook.operators.joins import first_per_key, likely_matches, lookup
 from yenbook.operators.valuation import with_month_rate
 from yenbook.schemas import LEDGER, STATED_YEN
@@ -75,7 +75,8 @@ def first_requests(valued: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per hash, the earliest accepted request, with the ``id`` of the entry already booked or null."""
     accepted = valued.where(F.isnull("reject_reason")).drop("as_typed")
     firsts = first_per_key(accepted, ["source_hash"], REQUEST_ORDER)
-    return firsts.join(likely_matches(ledger, accepted).select("source_hash", "id"), "source_hash", "left")
+    booked = likely_matches(ledger.select("source_hash", "id"), accepted, "source_hash")
+    return firsts.join(booked, "source_hash", "left")
 
 
 def as_ledger_entries(created: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from yenbook.functions.dates import utc_clock
 from yenbook.functions.text import null_to_empty
 from yenbook.operators.running import latest, position, with_running
 from yenbook.schemas import APP_USERS
+from yenbook.sources.scratch import materialize
 from yenbook.vocabulary import USER_DEFAULTS
 
 _CHANGE_ORDER = ("received_at", "change_id")
@@ -25,7 +26,7 @@ def user_events(users: DataFrame, changes: DataFrame) -> DataFrame:
     is_complete = (null_to_empty("name") != "") & (null_to_empty("email") != "")
     leaves_present = F.when(is_stored | ((op == "create") & is_complete), True).when(op == "delete", False)
     ordered = with_running(
-        events, ["user_id"], _CHANGE_ORDER, {"was_present": latest(leaves_present, include_own=False)}
+        materialize(events), ["user_id"], _CHANGE_ORDER, {"was_present": latest(leaves_present, include_own=False)}
     )
     was_present = F.coalesce("was_present", F.lit(False))
     reason = (

@@ -1,6 +1,5 @@
 """Queries on quotes, rate tables and revaluation."""
 
-from collections.abc import Collection
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +11,10 @@ from yenbook.operators import currencies, quotes, rate_reports, valuation
 from yenbook.operators.cross_rates import cross_rates
 from yenbook.operators.rate_tables import carry_forward, month_rates
 from yenbook.schemas import RATE
-from yenbook.sources.books import Books, trial_books
+from yenbook.sources.books import trial_books
 from yenbook.sources.tables import read_table, read_tables
 from yenbook.vocabulary import DEFAULT_PIVOT_SYMBOLS, PLACEHOLDER_USD_PRICES
 
-SYNCED_TABLES = ("ledger", "fx_monthly", "crypto_monthly", "currency_master")
-
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_payloads")
@@ -27,11 +24,6 @@ def _rates_as_doubles(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.col(name).cast("double") for name, kind in table.dtypes if kind == RATE})
 
 
-def synced_totals(books: Books, months: Collection[date] | None = None) -> DataFrame:
-    """The rate and value per month and currency in books whose ``months`` have just been synced."""
-    return valuation.revaluation_summary(books.read("ledger"), jobs.stored_rates(books), months)
-
-
 def fx_quote_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily fiat quotes of the landed responses as one long table, and return it."""
     return jobs.extract_quotes(trial_books(spark, folder), _payloads(spark, folder))
@@ -107,9 +99,9 @@ def ledger_revalue(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole rate sync for all months. Returns the rate and value per month and currency."""
-    books = trial_books(spark, folder, *SYNCED_TABLES)
+    books = trial_books(spark, folder, *jobs.SYNCED_TABLES)
     jobs.sync_rates(books, _payloads(spark, folder))
-    return synced_totals(books)
+    return jobs.synced_totals(books)
 
 
 def rate_sync_daily(
@@ -119,19 +111,19 @@ def rate_sync_daily(
     month: str | None = None,
 ) -> DataFrame:
     """Run the scheduled sync of the open months. Returns the rate and value per month and currency."""
-    books, months = trial_books(spark, folder, *SYNCED_TABLES), open_months(run_time, month)
+    books, months = trial_books(spark, folder, *jobs.SYNCED_TABLES), open_months(run_time, month)
     jobs.sync_open_months(books, _payloads(spark, folder), run_time, month)
-    return synced_totals(books, months).withColumn("is_open", in_months("month_start", months))
+    return jobs.synced_totals(books, months).withColumn("is_open", in_months("month_start", months))
 
 
 def currency_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Every currency that needs a rate, classified as fiat, crypto or dollar-pegged."""
-    return currencies.currency_universe(*read_tables(spark, folder, *SYNCED_TABLES))
+    return currencies.currency_universe(*read_tables(spark, folder, *jobs.SYNCED_TABLES))
 
 
 def unlisted_currencies(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in use that the currency master does not classify."""
-    return currencies.unlisted_currencies(*read_tables(spark, folder, *SYNCED_TABLES))
+    return currencies.unlisted_currencies(*read_tables(spark, folder, *jobs.SYNCED_TABLES))
 
 
 def monthly_jpy_rates(spark: SparkSession, folder: str) -> DataFrame:

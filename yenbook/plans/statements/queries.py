@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yenbook.frames import spread
 from yenbook.jobs.statements import commit_staging, load_uploads, stage_uploads
 from yenbook.operators import statements
 from yenbook.operators.rate_tables import month_rates
 from yenbook.sources.books import trial_books
 from yenbook.sources.statements import RECORD_COLUMNS
-from yenbook.sources.tables import read_table, read_tables, spread
+from yenbook.sources.tables import read_table, read_tables
 
 
 def statement_import(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yenbook.jobs.rates import SYNCED_TABLES, synced_totals
 from yenbook.operators.months import distinct_months
 from yenbook.operators.patches import with_patch_counts
-from yenbook.plans.rates.queries import SYNCED_TABLES, synced_totals
 from yenbook.sources.books import trial_books
 from yenbook.streaming import bookings, rates, totals
 from yenbook.streaming.feeds import catch_up, replay_table

@@ -86,6 +86,8 @@ class Books:
 
     def refresh(self) -> None:
         """Move on to the newest version, which another process may have committed."""
+        if self._version and not files.exists(self.spark, self._version_path(self._version + 1)):
+            return
         if versions := files.list_names(self.spark, f"{self.root}/versions", "*.json"):
             self._version = int(versions[-1].removesuffix(".json"))
             state = json.loads(files.read_text(self.spark, self._version_path(self._version)))
@@ -107,7 +109,9 @@ class Books:
         is empty.
         """
         if not self.has(name) and name not in TABLES:
-            raise KeyError(f"the books at {self.root} have no table {name}")
+            raise ValueError(f"the books at {self.root} have no table {name}")
+        if months is not None and name not in MONTHLY_TABLES:
+            raise ValueError(f"the table {name} is not stored by month")
         table = self._tables.get(name) or _Table(TABLES[name])
         folders = table.folders if months is None else _folders_of(table, months)
         load = partial(self._load, _file_format(name), ddl(table.layout))
@@ -134,6 +138,10 @@ class Books:
         writes = (partial(self._apply, name, change) for name, change in changes.items())
         self._publish(dict(zip(changes, side_by_side(self.spark, *writes))), step)
 
+    def compact(self, name: str, months: Collection[date] | None = None) -> None:
+        """Rewrite a table, or some months of it, that many appends have left in many small folders."""
+        self.commit(**{name: Replace(self.read(name, months), months)})
+
     def _apply(self, name: str, change: Replace | Append) -> _Table:
         """Write one change and say where the table's rows lie once it is published."""
         rows = declared(change.rows, name) if name in TABLES else change.rows

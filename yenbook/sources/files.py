@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's client, so that they work wherever Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
@@ -45,10 +53,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder inside ``parent``. That folder alone goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/yenbook-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return path
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. That folder alone is removed when the application ends."""
+    path = _make_unique_folder(spark, parent)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``. That folder alone is removed when the block ends."""
+    path = _make_unique_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

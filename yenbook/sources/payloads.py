@@ -7,10 +7,9 @@ skipped without spoiling its neighbours.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.frames import spread, with_settled
 from yenbook.functions.dates import iso_date
 from yenbook.functions.text import mapped
-from yenbook.operators.columns import with_settled
-from yenbook.sources.tables import spread
 from yenbook.vocabulary import COIN_SYMBOLS
 
 QUOTE_KINDS = ("timeseries", "convert", "snapshot")

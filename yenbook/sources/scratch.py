@@ -1,12 +1,18 @@
 """Intermediate tables on shared storage, which outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.session import side_by_side
-from yenbook.sources.files import make_temporary_folder
+from yenbook.sources.files import folder_for_block, folder_until_exit
+
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,8 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), f"yenbook-{label}")
+    """An unused path on shared storage. What is written there lasts as long as the application."""
+    parent = _block_folder.get() or folder_until_exit(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders made inside the block last only until its end, as an endless stream must."""
+    with folder_for_block(spark, shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -34,7 +52,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,11 +7,11 @@ as one text and cut into records and cells by regular expressions.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yenbook.frames import spread
 from yenbook.functions.numbers import lenient_number
 from yenbook.functions.text import strip
 from yenbook.schemas import STAGED_ROWS
 from yenbook.session import shuffle_partitions
-from yenbook.sources.tables import spread
 from yenbook.vocabulary import HEADER_ALIASES
 
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
@@ -34,7 +34,7 @@ def read_statement_folder(spark: SparkSession, folder: str, pattern: str = "*.[c
     """The UTF-8 CSV files under a folder as uploads, one per file.
 
     A file's ``upload_id`` follows from its path, size and time, so reading the folder again gives the
-    same ids, and a corrected file a new one.
+    same ids, and a corrected file a new one. Spark does not list files of zero bytes.
     """
     found = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
     return found.select(

@@ -48,9 +48,3 @@ def empty_table(spark: SparkSession, layout: dict[str, str]) -> DataFrame:
     """A table without rows, in a form that the optimizer drops from joins and unions."""
     columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.items())
     return spark.range(1).selectExpr(*columns).limit(0)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows that are costly to decode, dealt out to all cores if they come from fewer files than that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if not rows.isStreaming and len(rows.inputFiles()) < cores else rows

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yenbook.schemas import TABLES, ddl
 from yenbook.sources.books import Books, Step
-from yenbook.sources.scratch import materialize, scratch_folder
+from yenbook.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from yenbook.sources.tables import read_table, table_path
 
 
@@ -23,14 +23,14 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of several batches, to catch up on history with a streaming job.
 
-    A batch is made of whole files, so a table with too few of them is first dealt out into more.
+    A batch is made of whole files, so a table with too few of them is first cut into more, in stored order.
     """
     table, source = read_table(spark, folder, name), table_path(folder, name)
-    files = len(table.inputFiles())
-    if files < batches:
-        source, files = scratch_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
-        table.repartition(files).write.mode("append").parquet(source)
-    return read_feed(spark, source, name, math.ceil(files / batches))
+    if len(table.inputFiles()) < batches:
+        source = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(source)
+        table = spark.read.schema(table.schema).parquet(source)
+    return read_feed(spark, source, name, math.ceil(len(table.inputFiles()) / batches))
 
 
 def into_books(
@@ -43,11 +43,13 @@ def into_books(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # Stored first, a batch advances the stream's state once, however often the job reads it.
-        rows, step = materialize(batch, books.spark), Step(f"stream {name}", batch_id)
-        books.refresh()
-        if not books.has_taken(step):
-            apply_batch(rows, step)
+        step = Step(f"stream {name}", batch_id)
+        with short_lived_scratch(books.spark):
+            # Stored first, a batch advances the stream's state once, however often the job reads it.
+            rows = materialize(batch, books.spark)
+            books.refresh()
+            if not books.has_taken(step):
+                apply_batch(rows, step)
 
     return stream.writeStream.option("checkpointLocation", f"{books.root}/streams/{name}").foreachBatch(apply_once)
 
