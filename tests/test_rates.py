@@ -58,6 +58,28 @@ def test_the_averaging_rules_differ(spark):
     assert found[2:] == pytest.approx((2, 150, 400 / 3, 200))
 
 
+@pytest.mark.parametrize(
+    ("method", "expected"),
+    [
+        ("mean_of_inverse", {"USD": 150}),
+        ("inverse_of_mean", {"USD": Decimal("133.33333333")}),
+        ("three_point", {"USD": 200}),
+        ("tiered", {"USD": 150, "EUR": 160}),
+    ],
+)
+def test_each_averaging_rule_can_fill_the_table(spark, method, expected):
+    conversions = [{"kind": "convert", "symbol": code, "body": '{"result": 0.00625}'} for code in ("USD", "EUR")]
+    payloads = table(spark, "rate_payloads", [_series("USD", 0.005, 0.01), *conversions])
+    assert dict(tuples(quotes.average_rates(payloads, method), "currency", "rate")) == expected
+
+
+def test_a_peg_can_follow_the_mid_rate(make_books):
+    books = make_books(fx_monthly=[{"currency": "USD", "rate_month_avg": 150, "rate_ttm": 151}])
+    jobs.peg_stablecoins(books, mid_rate_only=True)
+    stored = tuples(books.read("fx_monthly"), "currency", "rate_month_avg")
+    assert stored == [("USD", 150), ("USDC", 151), ("USDT", 151)]
+
+
 @pytest.mark.parametrize(("full_last_day", "mean"), [(False, 15), (True, 40)])
 def test_a_coin_month_ends_when_its_last_day_begins(spark, full_last_day, mean):
     payloads = table(spark, "rate_payloads", [chart({"2025-07-01": 10, "2025-07-31": 20, "2025-07-31T12:00": 90})])

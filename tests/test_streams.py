@@ -21,8 +21,7 @@ def deliver(spark, tmp_path):
     inbox.mkdir()
 
     def land_and_run(books: Books, stream, name: str, rows: list[dict]) -> None:
-        if rows:
-            pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
+        pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
         catch_up(stream(Books(spark, books.root), read_feed(spark, inbox, name)))
         books.refresh()
 
@@ -84,6 +83,16 @@ def test_a_request_sent_again_much_later_books_nothing(make_books, deliver, dyin
     assert tuples(books.read("rejected_requests"), "request_id") == [(1,)]
 
 
+def test_a_stream_with_a_new_checkpoint_skips_and_repeats_nothing(make_books, deliver, tmp_path):
+    def from_scratch(*arguments):
+        return bookings.book_requests(*arguments).option("checkpointLocation", str(tmp_path / "new checkpoint"))
+
+    books = make_books()
+    deliver(books, bookings.book_requests, "entry_requests", [{}])
+    deliver(books, from_scratch, "entry_requests", [{"request_id": 2, "amount": "3"}])
+    assert tuples(books.read("ledger"), "id", "amount") == [(1, 2), (2, 3)]
+
+
 def test_a_late_patch_sets_only_what_no_newer_one_has(make_books, deliver):
     books = make_books(ledger=[{"amount": 1, "rate": 1}])
     newer = {"patch_id": 5, "amount": "3", "memo": "newer", "trade_date": "2025-01-05"}

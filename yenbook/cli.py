@@ -15,6 +15,7 @@ from yenbook.functions.codes import parse_symbols
 from yenbook.functions.dates import month_before, parse_month, parse_year
 from yenbook.jobs import closing, entries, exports, rates, statements, users
 from yenbook.operators import accounts, dashboard, periods, rate_reports
+from yenbook.operators import users as user_table
 from yenbook.operators.statements import import_audit, import_audit_totals
 from yenbook.session import build_session
 from yenbook.sources.books import Books
@@ -31,7 +32,9 @@ from yenbook.vocabulary import (
     YEN,
 )
 
-_COMMANDS: dict[str, Callable[..., DataFrame]] = {}
+Command = Callable[..., DataFrame | None]
+
+_COMMANDS: dict[str, Command] = {}
 
 _STREAMS = {
     "statement_files": bookings.book_uploads,
@@ -41,7 +44,7 @@ _STREAMS = {
 }
 
 
-def _command(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def _command(function: Command) -> Command:
     _COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -137,9 +140,12 @@ def sync(books: Books, payloads: str, run_time: str = "", month: str = "", all_m
 
 
 @_command
-def backfill_fx(books: Books, payloads: str, months: str = "", currencies: str = "") -> DataFrame:
+def backfill_fx(
+    books: Books, payloads: str, months: str = "", currencies: str = "", method: str = "mean_of_inverse"
+) -> DataFrame:
     """Backfill monthly average rates, optionally for comma lists of months and currencies. Shows the gaps."""
-    rates.backfill_fx(books, _input(books, payloads, "rate_payloads"), _months(months), parse_symbols(currencies))
+    landed = _input(books, payloads, "rate_payloads")
+    rates.backfill_fx(books, landed, _months(months), parse_symbols(currencies), method)
     return books.read("backfill_gaps")
 
 
@@ -157,12 +163,11 @@ def close(books: Books, name: str, tables: str) -> DataFrame:
 
 
 @_command
-def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000) -> None:
     """Apply the new Parquet files of statement_files, entry_requests, entry_patches or rate_payloads."""
     if table not in _STREAMS:
         raise ValueError(f"the table must be one of {', '.join(_STREAMS)}")
     feeds.catch_up(_STREAMS[table](books, feeds.read_feed(books.spark, folder, table, files_per_batch)))
-    return periods.control_totals(books.read("ledger")).orderBy("month_start")
 
 
 @_command
@@ -236,6 +241,12 @@ def rate_matrix(
     return rate_reports.rate_matrix(fx, crypto, year, symbols, mode, prices).orderBy("year_month")
 
 
+@_command
+def list_users(books: Books) -> DataFrame:
+    """Report all users in id order."""
+    return user_table.list_users(books.read("app_users")).orderBy("list_position")
+
+
 @_command
 def show(books: Books, table: str) -> DataFrame:
     """Report any stored table, such as a quarantine or a job's report."""
@@ -269,6 +280,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = _COMMANDS[command](Books(build_session(), root), **arguments)
     except ValueError as refusal:
         parser.error(str(refusal))
+    if result is None:
+        return
     if output:
         result.write.parquet(output)
     else:

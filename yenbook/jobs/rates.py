@@ -15,7 +15,7 @@ from yenbook.operators.valuation import has_rate, revaluation_summary, revalue,
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.payloads import QUOTE_KINDS, TICK_KIND, coin_ticks, fiat_quotes, unusable_payloads
 from yenbook.sources.scratch import materialize, materialize_all
-from yenbook.vocabulary import COIN_SYMBOLS, SOURCE_DAILY_AVERAGE, SOURCE_MONTH_END, YEN
+from yenbook.vocabulary import COIN_SYMBOLS, SOURCE_DAILY_AVERAGE, SOURCE_MONTH_END
 
 Months = Collection[date] | None
 
@@ -47,17 +47,21 @@ def extract_ticks(books: Books, payloads: DataFrame) -> DataFrame:
 
 
 def backfill_fx(
-    books: Books, payloads: DataFrame, months: Months = None, currencies: Collection[str] | None = None
+    books: Books,
+    payloads: DataFrame,
+    months: Months = None,
+    currencies: Collection[str] | None = None,
+    method: str = "mean_of_inverse",
 ) -> DataFrame:
-    """Upsert monthly averages of the daily time series. Returns the fiat table with each row's ``action``.
+    """Upsert monthly averages of daily quotes. Returns the fiat table with each row's ``action``.
 
     ``backfill_gaps`` lists what was asked for but got no rate, and why.
     """
-    series = payloads.where((F.col("kind") == "timeseries") & (F.col("base") == YEN))
-    rates = quotes.daily_average_rates(series).where(in_months("month_start", months))
+    sources = quotes.average_sources(payloads, method)
+    rates = quotes.average_rates(sources, method).where(in_months("month_start", months))
     rates = materialize(rates.where(F.col("currency").isin(*currencies)) if currencies else rates)
     merged = rate_tables.merge_fx_rates(books.read("fx_monthly"), rates, SOURCE_DAILY_AVERAGE)
-    gaps = backfill_gaps(series.where(in_months("request_date", months)), rates, months, currencies)
+    gaps = backfill_gaps(sources.where(in_months("request_date", months)), rates, months, currencies)
     books.commit(fx_monthly=Replace(merged), backfill_gaps=Replace(gaps))
     return merged
 
@@ -88,9 +92,9 @@ def sync_coin_prices(books: Books, payloads: DataFrame, full_last_day: bool = Fa
     return merged
 
 
-def peg_stablecoins(books: Books, months: Months = None) -> DataFrame:
+def peg_stablecoins(books: Books, months: Months = None, mid_rate_only: bool = False) -> DataFrame:
     """Copy the dollar's rates to the stablecoins. Returns the fiat table with each row's ``action``."""
-    pegged = rate_tables.peg_stablecoins(books.read("fx_monthly"), months)
+    pegged = rate_tables.peg_stablecoins(books.read("fx_monthly"), months, mid_rate_only)
     books.commit(fx_monthly=Replace(pegged))
     return pegged
 

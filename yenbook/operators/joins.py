@@ -14,6 +14,7 @@ Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 _ROW_OVERHEAD_BYTES = 48
 # Salts reach tasks by hash, so each must be small enough for several to meet in one task without harm.
 _SALTS_PER_SHARE = 32
+_SAMPLES_PER_TASK = 200
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,11 +58,21 @@ def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: st
     return facts.join(F.broadcast(table), keys, how)
 
 
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys, as ``_hot``, that have more than one task's share of a sample, and how many ``_shares``.
+
+    The sample holds a fixed number of rows per task, so there are about as many hot keys as tasks at most.
+    It decides only where rows are joined, and is stored so that both sides of the join see the same keys.
+    """
+    count, tasks = facts.count(), shuffle_partitions(facts.sparkSession)
+    sampled = min(count, tasks * _SAMPLES_PER_TASK)
+    shares = F.ceil(F.count("*") / (sampled // tasks + 1)).alias("_shares")
+    sample = facts.select(F.struct(*keys).alias("_hot")).sample(sampled / max(count, 1), seed=1)
+    return materialize(sample.groupBy("_hot").agg(shares).where("_shares > 1"))
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    task_share = facts.count() // shuffle_partitions(facts.sparkSession) + 1
-    shares = facts.groupBy(*keys).agg(F.ceil(F.count("*") / task_share).alias("_shares"))
-    # Fewer keys than there are tasks can exceed one task's share, which bounds this broadcast.
-    hot = F.broadcast(materialize(shares.where("_shares > 1").select(F.struct(*keys).alias("_hot"), "_shares")))
+    hot = F.broadcast(_hot_keys(facts, keys))
     salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -43,15 +43,12 @@ def daily_yen_quotes(payloads: DataFrame, kinds: tuple[str, ...] = ("timeseries"
     return latest.select("kind", "currency", month_of("quote_date").alias("month_start"), "quote_date", "quote")
 
 
-def daily_average_rates(payloads: DataFrame) -> DataFrame:
-    """Each currency's monthly ``rate``: the mean of its daily yen prices in the time series."""
-    months = daily_yen_quotes(payloads).groupBy("currency", "month_start")
-    return months.agg(mean_rate(_yen_per_unit()).alias("rate")).dropna(subset=["rate"])
+def _is_fixed_day() -> Column:
+    return F.dayofmonth("quote_date").isin(1, 15) | _is_month_end("quote_date")
 
 
 def average_methods(payloads: DataFrame) -> DataFrame:
-    """The three ways of averaging a month side by side, to show how much the choice matters."""
-    on_fixed_day = F.dayofmonth("quote_date").isin(1, 15) | _is_month_end("quote_date")
+    """The three ways of averaging a month's time series side by side, to show how much the choice matters."""
     return (
         daily_yen_quotes(payloads)
         .groupBy("currency", "month_start")
@@ -59,7 +56,7 @@ def average_methods(payloads: DataFrame) -> DataFrame:
             F.count("*").alias("days"),
             F.avg(_yen_per_unit()).alias("mean_of_inverse"),
             F.try_divide(F.lit(1), F.avg("quote")).alias("inverse_of_mean"),
-            F.avg(F.when(on_fixed_day, _yen_per_unit())).alias("three_point"),
+            F.avg(F.when(_is_fixed_day(), _yen_per_unit())).alias("three_point"),
         )
     )
 
@@ -78,6 +75,28 @@ def tiered_averages(payloads: DataFrame) -> DataFrame:
     return first_per_key(tiers, ["currency", "month_start"], ["tier"])
 
 
+def average_sources(payloads: DataFrame, method: str) -> DataFrame:
+    """The payloads that ``average_rates`` draws on for a method."""
+    kinds = QUOTE_KINDS if method == "tiered" else ("timeseries",)
+    return payloads.where(F.col("kind").isin(*kinds) & (F.col("base") == YEN))
+
+
+def average_rates(payloads: DataFrame, method: str = "mean_of_inverse") -> DataFrame:
+    """Each currency's monthly ``rate``, ready to store, by one of the ``average_methods`` or ``tiered``."""
+    rules = {
+        "mean_of_inverse": mean_rate(_yen_per_unit()),
+        "inverse_of_mean": F.try_divide(F.lit(1), F.avg("quote")).try_cast(RATE),
+        "three_point": mean_rate(F.when(_is_fixed_day(), _yen_per_unit())),
+    }
+    if method == "tiered":
+        rates = tiered_averages(payloads).withColumn("rate", F.col("jpy_rate").try_cast(RATE))
+    elif method in rules:
+        rates = daily_yen_quotes(payloads).groupBy("currency", "month_start").agg(rules[method].alias("rate"))
+    else:
+        raise ValueError(f"the method must be tiered or one of {', '.join(rules)}, not {method!r}")
+    return rates.select("currency", "month_start", "rate").dropna()
+
+
 def is_euro_snapshot() -> Column:
     """Whether a payload asked for a day's quotes against the euro."""
     return (F.col("kind") == "snapshot") & (F.col("base") == EURO)

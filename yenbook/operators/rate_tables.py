@@ -31,9 +31,14 @@ def merge_coin_prices(crypto: DataFrame, prices: DataFrame) -> DataFrame:
     return upsert(crypto, prices.dropna(subset=["usd_month_avg"]), PRICE_KEY).fillna({"ticks": 0})
 
 
-def peg_stablecoins(fx: DataFrame, months: Collection[date] | None = None) -> DataFrame:
-    """The fiat table with the dollar's rates copied to each stablecoin, and the ``action`` per row."""
+def peg_stablecoins(fx: DataFrame, months: Collection[date] | None = None, mid_rate_only: bool = False) -> DataFrame:
+    """The fiat table with the dollar's rates copied to each stablecoin, and the ``action`` per row.
+
+    ``mid_rate_only`` fills both rate columns from the dollar's bank mid rate.
+    """
     dollars = fx.where((F.col("currency") == DOLLAR) & in_months("month_start", months))
+    if mid_rate_only:
+        dollars = dollars.withColumn("rate_month_avg", F.col("rate_ttm"))
     pegs = dollars.withColumn("currency", F.explode(F.lit(list(STABLECOINS))))
     return upsert(fx, pegs.withColumn("source", F.lit(SOURCE_PEG)), RATE_KEY)
 

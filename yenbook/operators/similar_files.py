@@ -24,16 +24,16 @@ def similar_files(staged: DataFrame, min_percent: int = 80) -> DataFrame:
     """
     record = F.unhex(F.sha2(F.to_json(F.struct(*_RECORD)), 256)).alias("record")
     records = materialize(staged.select("source_file", record).distinct())
-    join = join_suited_to(records)
     digests = (F.bit_xor(F.xxhash64("record", F.lit(seed))) for seed in (1, 2))
     files = materialize(
         records.groupBy("source_file").agg(F.struct(*digests).alias("edition"), F.count("*").alias("size"))
     )
     editions = files.groupBy("edition", "size").agg(F.min("source_file").alias("source_file"))
-    contents = join(records, editions, ["source_file"], "inner").drop("source_file")
+    contents = lookup(records, editions, ["source_file"], "inner").drop("source_file")
     frequencies = contents.groupBy("record").agg(F.count("*").alias("editions")).where("editions > 1")
-    shared = materialize(join(contents, frequencies, ["record"], "inner"))
+    shared = materialize(lookup(contents, materialize(frequencies), ["record"], "inner"))
 
+    join = join_suited_to(shared)
     overlaps = _overlaps(_candidates(shared, min_percent, join), shared, join)
     identical = editions.selectExpr("edition", "edition AS other", "size AS shared_records", "size AS either")
     pairs = overlaps.where(F.col("shared_records") * 100 >= F.col("either") * min_percent).unionByName(identical)

@@ -23,7 +23,7 @@ _MILLIS_UNTIL_YEAR_10000 = 253_402_300_800_000
 
 
 def _opened(payloads: DataFrame) -> DataFrame:
-    """Add the ``fault`` that makes a payload unusable, or else its parsed ``document``."""
+    """Add the ``fault`` that makes a payload unusable, if any, and what ``_member`` needs to read it."""
     # JSON allows a repeated member, and the last one counts. Spark refuses it unless told otherwise.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first JSON value. Inside an array, such a tail is an error.
@@ -34,12 +34,12 @@ def _opened(payloads: DataFrame) -> DataFrame:
         .when(~(is_whole & F.col("body").rlike(r"\A\s*\{")), "bad_json")
         .when(F.to_json(F.try_variant_get("wrapped", "$[0].success", "variant")) == "false", "refused")
     )
-    return (
-        spread(payloads)
-        .withColumn("wrapped", wrapped)
-        .withColumn("fault", fault)
-        .withColumn("document", F.when(F.isnull("fault"), F.try_variant_get("wrapped", "$[0]", "variant")))
-    )
+    return spread(payloads).withColumn("wrapped", wrapped).withColumn("fault", fault)
+
+
+def _member(name: str, data_type: str) -> Column:
+    """A member of a usable payload's body. Whatever part of it does not have this type is null."""
+    return F.when(F.isnull("fault"), F.try_variant_get("wrapped", f"$[0].{name}", data_type))
 
 
 def _number(value: Column) -> Column:
@@ -50,16 +50,16 @@ def _number(value: Column) -> Column:
 def _values_by_day() -> Column:
     """What a fiat payload of any kind holds, as day to currency to value."""
     kind, day = F.col("kind"), F.col("request_date").cast("string")
-    result = F.create_map("symbol", F.try_variant_get("document", "$.result", "variant"))
+    result = F.create_map("symbol", _member("result", "variant"))
     return (
-        F.when(kind == "timeseries", F.try_variant_get("document", "$.rates", "map<string,map<string,variant>>"))
-        .when(kind == "snapshot", F.create_map(day, F.try_variant_get("document", "$.rates", "map<string,variant>")))
+        F.when(kind == "timeseries", _member("rates", "map<string,map<string,variant>>"))
+        .when(kind == "snapshot", F.create_map(day, _member("rates", "map<string,variant>")))
         .when((kind == "convert") & F.isnotnull("symbol"), F.create_map(day, result))
     )
 
 
 def _chart_elements() -> Column:
-    return F.when(F.col("kind") == TICK_KIND, F.try_variant_get("document", "$.prices", "array<array<variant>>"))
+    return F.when(F.col("kind") == TICK_KIND, _member("prices", "array<array<variant>>"))
 
 
 def _instant(millis: Column) -> Column:
@@ -71,12 +71,9 @@ def _quotes_of(values: Column) -> Column:
     return F.transform_values(values, lambda _, value: _number(value))
 
 
-def _ticks() -> Column:
-    """A chart's elements as pairs of numbers, with nulls for whatever is not one."""
-    return F.transform(
-        _chart_elements(),
-        lambda pair: F.struct(_number(F.get(pair, 0)).alias("millis"), _number(F.get(pair, 1)).alias("usd_price")),
-    )
+def _as_numbers(element: Column) -> Column:
+    """A chart element as a pair of numbers, with null for whatever is not one."""
+    return F.struct(_number(F.get(element, 0)).alias("millis"), _number(F.get(element, 1)).alias("usd_price"))
 
 
 def fiat_quotes(payloads: DataFrame) -> DataFrame:
@@ -93,16 +90,17 @@ def fiat_quotes(payloads: DataFrame) -> DataFrame:
 
 def snapshot_quotes(payloads: DataFrame) -> DataFrame:
     """The usable snapshots, each with its ``quotes`` as one map, for rates that need two of them."""
-    values = F.try_variant_get("document", "$.rates", "map<string,variant>")
+    values = _member("rates", "map<string,variant>")
     snapshots = with_settled(_opened(payloads.where(F.col("kind") == "snapshot")), quotes=_quotes_of(values))
     return snapshots.select(*FETCH_ORDER, "base", "request_date", "quotes")
 
 
 def coin_ticks(payloads: DataFrame) -> DataFrame:
     """One row per payload row and chart element that is a tick. ``symbol`` is null for unmapped coins."""
+    pairs = F.transform(_chart_elements(), _as_numbers)
     return (
         _opened(payloads.where(F.col("kind") == TICK_KIND))
-        .select(*FETCH_ORDER, F.col("symbol").alias("coin_id"), F.posexplode(_ticks()).alias("index", "tick"))
+        .select(*FETCH_ORDER, F.col("symbol").alias("coin_id"), F.posexplode(pairs).alias("index", "tick"))
         .select(
             *FETCH_ORDER,
             (F.col("index") + 1).alias("element_no"),
@@ -130,9 +128,10 @@ def payload_outcomes(payloads: DataFrame) -> DataFrame:
     def has_positive_quote(day: Column) -> Column:
         return F.isnotnull(iso_date(day["key"])) & F.exists(F.map_values(day["value"]), lambda v: _number(v) > 0)
 
-    def is_tick(tick: Column) -> Column:
+    def is_tick(element: Column) -> Column:
+        tick = _as_numbers(element)
         return F.isnotnull(_instant(tick["millis"])) & F.isnotnull(tick["usd_price"])
 
-    has_samples = F.exists(F.map_entries(_values_by_day()), has_positive_quote) | F.exists(_ticks(), is_tick)
+    has_samples = F.exists(F.map_entries(_values_by_day()), has_positive_quote) | F.exists(_chart_elements(), is_tick)
     outcome = F.coalesce("fault", F.when(has_samples, "ok").otherwise("no_samples"))
     return _opened(payloads).select(*payloads.drop("body").columns, outcome.alias("outcome"))

@@ -43,7 +43,9 @@ def into_books(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        step = Step(f"stream {name}", batch_id)
+        # A stream that has lost its checkpoint counts from 0 again, but under a new id.
+        query_id = books.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        step = Step(f"stream {name} {query_id}", batch_id)
         with short_lived_scratch(books.spark):
             # Stored first, a batch advances the stream's state once, however often the job reads it.
             rows = materialize(batch, books.spark)
