@@ -111,6 +111,13 @@ def test_strip_agrees_with_the_unicode_white_space_property(spark):
     assert characters.where((text.strip("char") == "") != F.col("char").rlike(r"\p{IsWhite_Space}")).isEmpty()
 
 
+def test_utc_times_ignore_the_session_zone_and_its_skipped_hour(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    instant = F.lit("2025-03-09T02:30:59Z").cast("timestamp")
+    found = spark.range(1).select(dates.utc_minute_text(instant), dates.utc_day(instant)).first()
+    assert found == ("2025-03-09 02:30", date(2025, 3, 9))
+
+
 def test_in_months_with_gaps(spark):
     months = [date(2025, 3, 1), date(2024, 12, 1), date(2025, 1, 1), date.min]
     days = [date.min, *(date(2024, 11, 25) + timedelta(offset) for offset in range(140))]

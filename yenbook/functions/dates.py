@@ -93,9 +93,10 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def utc_clock(instant: ColumnOrName) -> Column:
-    """What a UTC clock showed at the instant, whatever the session's time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+def utc_minute_text(instant: ColumnOrName) -> Column:
+    """An instant as ``YYYY-MM-DD HH:MM`` in UTC, whatever the session's time zone."""
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.substring_index(clock.cast("string"), ":", 2)
 
 
 def utc_day(instant: ColumnOrName) -> Column:

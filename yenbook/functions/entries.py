@@ -70,14 +70,14 @@ def covering_views() -> Column:
     return F.array_compact(F.array(*(F.when(in_view(view), view) for view in VIEW_SEGMENTS)))
 
 
-def passes_segment(wanted: Column) -> Column:
+def passes_segment(wanted: Column | str) -> Column:
     """Whether the entry passes a segment filter. Unlike a view, a filter matches exactly."""
-    return (wanted == ANY_SEGMENT) | (F.col("segment") == wanted)
+    return F.lit(wanted == ANY_SEGMENT) | (F.col("segment") == wanted)
 
 
-def passes_currency(wanted: Column) -> Column:
+def passes_currency(wanted: Column | str) -> Column:
     """Whether the entry passes a currency filter, by exact text."""
-    return (wanted == ANY_CURRENCY) | (F.col("currency") == wanted)
+    return F.lit(wanted == ANY_CURRENCY) | (F.col("currency") == wanted)
 
 
 def net(value: ColumnOrName = "jpy_amount") -> Column:

@@ -65,8 +65,9 @@ def plain_number(text: ColumnOrName) -> Column:
 
 def number_text(number: ColumnOrName) -> Column:
     """A number in plain notation without trailing fractional zeros: ``100``, ``0.5``."""
+    # Outside ANSI mode a plain cast would print 1E-8; try_cast never does.
     digits = column(number).cast("decimal(38,8)").try_cast("string")
-    return F.rtrim(F.rtrim(digits, F.lit("0")), F.lit("."))
+    return F.regexp_replace(digits, r"\.?0++$", "")
 
 
 def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:

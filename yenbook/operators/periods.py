@@ -45,7 +45,7 @@ def list_entries(
 ) -> DataFrame:
     """The entries that pass the filters, with their ``list_position`` in their month by date, then id."""
     entries = MonthChoice(month).entries(ledger).drop("source", "source_hash")
-    entries = entries.where(passes_segment(F.lit(segment)) & passes_currency(F.lit(currency)))
+    entries = entries.where(passes_segment(segment) & passes_currency(currency))
     if exclude_transfer:
         entries = entries.where(~is_transfer())
     numbered = with_running(
@@ -107,7 +107,7 @@ def flow_breakdown(
 ) -> DataFrame:
     """Unsigned yen volume per month: income, spending, cash-flow movements and all entries together."""
     choice, filters = MonthChoice(month), ["segment_filter", "exclude_transfer"]
-    value = F.when(passes_currency(F.lit(currency)), F.col("jpy_amount"))
+    value = F.when(passes_currency(currency), F.col("jpy_amount"))
     is_cash_flow = has_flow("CF_IN", "CF_OUT") & ~F.col("category2_name").eqNullSafe(MONTH_END_BALANCE)
     measures = {"in_jpy": _is_income(), "out_jpy": has_flow("OUT"), "cf_jpy": is_cash_flow, "total_jpy": None}
     totals = (

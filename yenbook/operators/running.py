@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -141,40 +141,50 @@ def with_new_ids(rows: DataFrame, order: Sequence[str], last_id: int) -> DataFra
     return numbered.withColumn("id", F.col("_number") + last_id).drop("_number")
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+def _group(keys: Sequence[str]) -> Column:
+    return F.struct(*keys) if keys else F.lit(0)
+
+
+def _place(group: Column, order: Sequence[str]) -> Column:
     """Where a row stands among all rows: by group, then by order."""
-    group = F.struct(*keys) if keys else F.lit(0)
     return F.struct(group.alias("group"), F.struct(*order).alias("order"))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """Places that cut the rows evenly, in order and as JSON; none if the rows are too few to split.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Places that cut the rows evenly, in order, each as ``json`` with its ``group_hash``.
 
-    The size of the sample follows from the number of slices, not from the number of rows.
+    There are none if the rows are too few to split. The size of the sample follows from the number of
+    slices, not from the number of rows.
     """
     spark, count = rows.sparkSession, rows.count()
     slices = min(count // option(spark, SLICE_ROWS), _SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
     if slices < 2:
         return []
     stride = min(_SAMPLES_PER_SLICE, count // slices)
-    sample = rows.select(_place(keys, order).alias("place")).sample(slices * stride / count, seed=1)
-    in_order = F.transform(F.sort_array(F.collect_list("place")), lambda place: F.to_json(place))
-    return sample.agg(in_order).first()[0][stride - 1 :: stride]
+    sample = rows.select(_place(_group(keys), order).alias("place")).sample(slices * stride / count, seed=1)
+    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
+    cuts = sample.agg(spaced.alias("cuts")).select(F.explode("cuts").alias("cut"))
+    return cuts.selectExpr("to_json(cut) AS json", "xxhash64(cut.group) AS group_hash").collect()
+
 
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> DataFrame:
+    """Add a row's group as ``_straddler`` if a cut lies in it, and its ``_slice``, found by bisection.
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
-    """Add each row's ``_slice``, found by bisection, and its group as ``_straddler`` if a cut lies in it."""
-    placed = rows.withColumns({"_place": _place(keys, order), "_slice": F.lit(0), "_is_cut": F.lit(False)})
+    All other groups stay whole, in slice 0.
+    """
+    hashes = ", ".join({str(cut.group_hash) for cut in cuts})
+    placed = (
+        rows.withColumn("_straddler", _group(keys))
+        .withColumn("_straddler", F.expr(f"if(xxhash64(_straddler) IN ({hashes}), _straddler, NULL)"))
+        .withColumn("_place", F.when(F.isnotnull("_straddler"), _place(F.col("_straddler"), order)))
+        .withColumn("_slice", F.lit(0))
+    )
     places = ArrayType(placed.schema["_place"].dataType)
-    halved = {
-        "_slice": F.expr("_slice * 2 + if(_pivot <= _place, 1, 0)"),
-        "_is_cut": F.expr("_is_cut OR _pivot.group <=> _place.group"),
-    }
     for level in reversed(range(len(cuts).bit_length())):
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"), places)
-        placed = placed.withColumn("_pivot", F.get(pivots, "_slice")).withColumns(halved)
-    found = with_settled(placed, _slice=F.col("_slice"), _straddler=F.when(F.col("_is_cut"), F.col("_place.group")))
-    return found.drop("_place", "_pivot", "_is_cut")
+        pivots = ",".join(cut.json for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
+        is_beyond = F.col("_place") >= F.get(F.from_json(F.lit(f"[{pivots}]"), places), "_slice")
+        placed = placed.withColumn("_slice", F.col("_slice") * 2 + F.when(is_beyond, 1).otherwise(0))
+    return with_settled(placed, _slice=F.col("_slice")).drop("_place")
 
 
 def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.functions.dates import utc_clock
+from yenbook.functions.dates import utc_minute_text
 from yenbook.functions.text import null_to_empty
 from yenbook.operators.running import latest, position, with_running
 from yenbook.schemas import APP_USERS
@@ -59,6 +59,6 @@ def users_after(events: DataFrame) -> DataFrame:
 
 def list_users(users: DataFrame) -> DataFrame:
     """All users, numbered in id order, with their last login in UTC to the minute."""
-    last_login = F.date_format(utc_clock("last_login"), "yyyy-MM-dd HH:mm").alias("last_login_text")
+    last_login = utc_minute_text("last_login").alias("last_login_text")
     numbered = with_running(users, [], ["id"], {"list_position": position()})
     return numbered.select("list_position", "id", "name", "email", "role", last_login)

@@ -80,6 +80,7 @@ def _alias_places(header: Column) -> Column:
 
 def _split_records(uploads: DataFrame) -> DataFrame:
     text, lines = F.col("text"), F.col("lines")
+    has_mark = F.col("body").startswith("\N{BYTE ORDER MARK}")
     commas = F.greatest(F.array_size("header") - 1, F.lit(0))
     fault = (
         F.when(F.rlike(text, F.format_string(_WELL_QUOTED_WITH_N_COMMAS, commas)), None)
@@ -88,7 +89,7 @@ def _split_records(uploads: DataFrame) -> DataFrame:
     )
     records = F.when(F.isnull("upload_fault"), F.slice(lines, 2, F.size(lines)))
     return (
-        uploads.withColumn("text", F.concat(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n")))
+        uploads.withColumn("text", F.concat(F.substr("body", F.when(has_mark, 2).otherwise(1)), F.lit("\n")))
         .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), ""))
         .withColumn("header", _cells(F.get(lines, 0)))
         .withColumns({"upload_fault": fault, "places": _alias_places(F.col("header"))})
