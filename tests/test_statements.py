@@ -121,7 +121,7 @@ def test_loading_uploads_again_loads_nothing_twice(spark, make_books):
     assert tuples(books.read("rejected_records"), "row_num", "trade_date") == [(2, "soon")]
 
 
-def test_older_staging_layouts_are_migrated(spark, tmp_path):
+def test_older_staging_layouts_are_migrated(spark, make_books, tmp_path):
     row = table(spark, "staged_rows", [{"category_name": "one", "category2": "two", "content": ""}])
     generations = {
         str(tmp_path / "first"): row.drop("category_name", "category2", "content"),
@@ -131,10 +131,11 @@ def test_older_staging_layouts_are_migrated(spark, tmp_path):
     }
     for path, rows in generations.items():
         rows.write.parquet(path)
-    books = Books(spark, tmp_path / "books")
-    report = migrate_staging(books, list(generations))
+    books = make_books(staged_rows=[{"id": 9, "category_name": "waiting"}])
+    for _ in range(2):
+        report = migrate_staging(books, list(generations))
     migrated = books.read("staged_rows")
-    expected = [(None, None, None), ("one", None, ""), ("one", "two", "")]
+    expected = [(None, None, None), ("one", None, ""), ("one", "two", ""), ("waiting", None, None)]
     assert tuples(migrated, "category_name", "category2", "content") == expected
     assert tuples(conform_staging(migrated)) == tuples(migrated)
     assert tuples(report) == [

@@ -101,7 +101,7 @@ def load_uploads(books: Books, uploads: str, parquet: bool = False) -> DataFrame
 
 @_command
 def migrate_staging(books: Books, generations: str) -> DataFrame:
-    """Rebuild staging from a comma list of Parquet tables in older layouts."""
+    """Add a comma list of Parquet tables in older layouts to staging."""
     return statements.migrate_staging(books, generations.split(","))
 
 

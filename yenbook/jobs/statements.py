@@ -31,6 +31,8 @@ from yenbook.sources.statements import UPLOAD_COLUMNS, parse_uploads
 # Of two uploads, the later in this order corrects the other.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 _RECORD_ORDER = (*UPLOAD_ORDER, "row_num")
+# Ids start again once staging has been emptied, so an id alone does not name a staged row for good.
+_STAGED_ROW = ("id", "source_file", "created")
 
 
 def stage_uploads(books: Books, uploads: DataFrame) -> DataFrame:
@@ -62,14 +64,14 @@ def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
     matched, last_id = _match(books, latest_copies(hashed, ["id"]), hashed)
     books.commit(
         step,
-        ledger=_merge(books, _written(matched), ["id"], last_id),
+        ledger=_merge(books, _bookable(matched), ["id"], last_id),
         staged_rows=Replace(staged.limit(0)),
-        rejected_staged_rows=Append(undated_rows(staged), key=["id", "source_file", "created"]),
+        rejected_staged_rows=Append(undated_rows(staged), key=_STAGED_ROW),
         commit_report=Replace(_commit_counts(matched)),
     )
     ledger = books.read("ledger")
     action = F.when(F.col("id") > last_id, "inserted").otherwise(F.coalesce("action", F.lit("kept")))
-    updated = _updated_ids(_written(matched)).withColumn("action", F.lit("updated"))
+    updated = _updated_ids(_bookable(matched)).withColumn("action", F.lit("updated"))
     return ledger.join(updated, "id", "left").withColumn("action", action)
 
 
@@ -81,12 +83,9 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) ->
     """
     parsed = materialize(parse_uploads(uploads))
     hashed = with_hash(_records(parsed))
-    winners = _written(latest_copies(hashed, UPLOAD_ORDER))
+    winners = _bookable(latest_copies(hashed, UPLOAD_ORDER))
     if books.has("entry_origins"):
-        upload = F.struct(*UPLOAD_ORDER)
-        origins = likely_matches(books.read("entry_origins"), hashed, "source_hash")
-        origins = origins.select(F.col("source_hash").alias("hash"), upload.alias("origin"))
-        winners = winners.join(origins, F.expr("source_hash = hash") & (upload < F.col("origin")), "left_anti")
+        winners = _unless_superseded(winners, likely_matches(books.read("entry_origins"), hashed, "source_hash"))
     matched, last_id = _match(books, winners, hashed)
     books.commit(
         step,
@@ -100,7 +99,7 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) ->
 
 
 def migrate_staging(books: Books, generations: Sequence[str]) -> DataFrame:
-    """Make ``staged_rows`` from Parquet tables of older layouts, which are left as they are.
+    """Add Parquet tables of older layouts to ``staged_rows``. They are left as they are, and no row is added twice.
 
     Returns ``migration_report``: each generation's rows and its columns before and after.
     """
@@ -115,7 +114,9 @@ def migrate_staging(books: Books, generations: Sequence[str]) -> DataFrame:
         for path, rows in stored.items()
     ]
     conformed = reduce(DataFrame.unionByName, map(conform_staging, stored.values()))
-    books.commit(staged_rows=Replace(conformed), migration_report=Replace(reduce(DataFrame.unionByName, reports)))
+    books.commit(
+        staged_rows=Append(conformed, key=_STAGED_ROW), migration_report=Replace(reduce(DataFrame.unionByName, reports))
+    )
     return books.read("migration_report")
 
 
@@ -128,6 +129,13 @@ def _rejected_uploads(parsed: DataFrame) -> Append:
     return Append(rejected.where(F.isnotnull("reject_reason")), key=["upload_id"])
 
 
+def _unless_superseded(records: DataFrame, origins: DataFrame) -> DataFrame:
+    """The records for whose hash no later upload has been loaded already."""
+    upload = F.struct(*UPLOAD_ORDER)
+    loaded = origins.select(F.col("source_hash").alias("loaded_hash"), upload.alias("origin"))
+    return records.join(loaded, F.expr("source_hash = loaded_hash") & (upload < F.col("origin")), "left_anti")
+
+
 def _match(books: Books, winners: DataFrame, hashed: DataFrame) -> tuple[DataFrame, int]:
     """Value one row per hash and find the entry it updates, if any. Also finds the ledger's highest id."""
     ledger = books.read("ledger")
@@ -140,7 +148,7 @@ def _match(books: Books, winners: DataFrame, hashed: DataFrame) -> tuple[DataFra
     return materialize(valued.join(booked, "source_hash", "left")), last_id
 
 
-def _written(rows: DataFrame) -> DataFrame:
+def _bookable(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("reject_reason"))
 
 

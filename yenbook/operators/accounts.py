@@ -1,10 +1,10 @@
 """Reports per account. An account is whatever exact text its entries carry."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import trade_month
-from yenbook.functions.entries import covering_views, has_flow, in_view, is_transfer, known_view, net
+from yenbook.functions.entries import has_flow, in_view, is_transfer, known_view, net
 from yenbook.functions.numbers import yen_sum
 from yenbook.functions.text import folded_name
 from yenbook.operators.joins import lookup
@@ -12,29 +12,43 @@ from yenbook.operators.months import MonthChoice, fill_months, previous_month
 from yenbook.operators.running import position, with_running
 from yenbook.schemas import YEN_TOTAL
 from yenbook.sources.scratch import materialize
-from yenbook.vocabulary import DOLLAR, SEGMENTS, YEN
+from yenbook.vocabulary import DOLLAR, VIEW_SEGMENTS, YEN
 
 
 def _reported(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.isnotnull("segment") & ~is_transfer())
 
 
+def _view_figures(view: str) -> Column:
+    """Aggregate: an account's figures in one view. Spark computes the parts that views share only once."""
+    segments = VIEW_SEGMENTS[view]
+    parts = [in_view(part) for part in ("corporate", "personal") if view in (part, "total")]
+    outflows = [F.sum(F.when(part, F.col("outflow"))) for part in parts]
+    counts = [F.count_if(F.col("segment") == segment) for segment in segments]
+    most_frequent = F.array_position(F.array(*counts), F.greatest(*counts)).cast("int")
+    return F.struct(
+        F.lit(view).alias("view_name"),
+        F.element_at(F.lit(list(segments)), most_frequent).alias("segment"),
+        F.coalesce(sum(outflows), *outflows).cast(YEN_TOTAL).alias("net_outflow"),
+        sum(counts).alias("cnt"),
+        F.array_max(F.array(*(F.max(F.when(part, F.col("trade_date"))) for part in parts))).alias("last_date"),
+    )
+
+
 def rank_accounts(ledger: DataFrame, month: str | None = None, view: str | None = None) -> DataFrame:
     """Each account's net flow per month and view, with its usual segment, entry count and last date.
 
     ``list_position`` ranks by net flow, highest first. Accounts none of whose entries has a value yet
     head the list, where they get noticed.
     """
-    entries = _reported(MonthChoice(month).entries(ledger))
-    if view is None:
-        entries = entries.withColumn("view_name", F.explode(covering_views()))
-    else:
-        entries = entries.where(in_view(view)).withColumn("view_name", F.lit(known_view(view)))
-    accounts = entries.groupBy(trade_month(), "view_name", "account_name").agg(
-        F.array(*(F.count_if(F.col("segment") == segment) for segment in SEGMENTS)).alias("segment_counts"),
-        F.sum(F.when(has_flow("IN", "OUT"), -net()).otherwise(0)).alias("net_outflow"),
-        F.count("*").alias("cnt"),
-        F.max("trade_date").alias("last_date"),
+    views = list(VIEW_SEGMENTS) if view is None else [known_view(view)]
+    accounts = (
+        _reported(MonthChoice(month).entries(ledger))
+        .withColumn("outflow", F.when(has_flow("IN", "OUT"), -net()).otherwise(0))
+        .groupBy(trade_month(), "account_name")
+        .agg(F.array(*map(_view_figures, views)).alias("views"))
+        .select("month_start", "account_name", F.inline("views"))
+        .where(F.col("cnt") > 0)
     )
     ranked = with_running(
         materialize(accounts),
@@ -42,12 +56,11 @@ def rank_accounts(ledger: DataFrame, month: str | None = None, view: str | None
         ["net_outflow", "account_name"],
         {"list_position": position()},
     )
-    most_frequent = F.array_position("segment_counts", F.array_max("segment_counts")).cast("int")
     return ranked.select(
         "month_start",
         "view_name",
         "account_name",
-        F.element_at(F.lit(list(SEGMENTS)), most_frequent).alias("segment"),
+        "segment",
         F.coalesce(F.negative("net_outflow"), F.lit(0)).cast(YEN_TOTAL).alias("total_jpy"),
         "cnt",
         "last_date",

@@ -109,10 +109,6 @@ def upsert(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame
     A batch row wins whole, nulls included. Columns that only the batch has are null in ``kept`` rows.
     Both sides hold a key at most once.
     """
-    values = [name for name in batch.columns if name not in keys]
-    stored = table.unionByName(batch.limit(0), allowMissingColumns=True)
-    both = stored.select(*keys, F.struct(*values).alias("_old")).join(
-        batch.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
-    )
-    action = F.when(F.isnull("_new"), "kept").when(F.isnull("_old"), "inserted").otherwise("updated")
-    return both.withColumn("_row", F.coalesce("_new", "_old")).select(*keys, "_row.*", action.alias("action"))
+    both = table.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+    action = F.when(F.count("_is_new") == 0, "kept").when(F.count("*") == 1, "inserted").otherwise("updated")
+    return last_per_key(both, keys, ["_is_new"], action.alias("action")).select(*both.columns[:-1], "action")

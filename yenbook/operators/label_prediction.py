@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.frames import spread
 from yenbook.functions.dates import date_literal
 from yenbook.functions.text import ColumnOrName, null_to_empty
 from yenbook.operators.joins import lookup
@@ -60,12 +61,12 @@ def predict_labels(ledger: DataFrame, label: str, predicted: str, clues: Column,
     """
     is_example = _is_example(label, train_before)
     each_clue = F.explode(F.array_append(clues, _EVERY_ENTRY)).alias("clue")
-    sightings = ledger.where(is_example).select(each_clue, label).groupBy("clue", label).count()
+    sightings = spread(ledger.where(is_example)).select(each_clue, label).groupBy("clue", label).count()
     rules = sightings.groupBy("clue").agg(
         F.min_by(label, F.struct(F.negative("count"), label)).alias("proposal"),
         (F.max("count") / (F.sum("count") + _ASSUMED_MISSES)).alias("confidence"),
     )
-    evidence = lookup(ledger.where(~is_example).select("id", label, each_clue), materialize(rules), ["clue"])
+    evidence = lookup(spread(ledger.where(~is_example)).select("id", label, each_clue), materialize(rules), ["clue"])
     decided = evidence.groupBy("id", label).agg(F.max(F.struct("confidence", "proposal")).alias("rule"))
     usage = F.when(F.isnull(label), "fill").otherwise("test").alias("usage")
     return decided.select("id", usage, label, F.col("rule.proposal").alias(predicted), "rule.confidence")

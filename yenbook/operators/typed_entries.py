@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.frames import with_settled
+from yenbook.frames import spread, with_settled
 from yenbook.functions.codes import typed_currency, typed_flow, typed_segment
 from yenbook.functions.dates import iso_date
 from yenbook.functions.fingerprints import entry_hash
@@ -110,7 +110,7 @@ def missing_fields(requests: DataFrame) -> DataFrame:
     value = F.when(F.col("currency") == YEN, F.col("amount").cast(STATED_YEN)).otherwise(
         to_whole_jpy("amount", "supplied_rate").try_cast(STATED_YEN)
     )
-    checked = requests.withColumns(fields).withColumn("lacking", lacking)
+    checked = spread(requests).withColumns(fields).withColumn("lacking", lacking)
     return checked.select(
         "request_id",
         F.array_join("lacking", ",").alias("missing"),
