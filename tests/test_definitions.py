@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -63,14 +64,24 @@ def _check(spark, folder: str, name: str) -> pa.Table:
     return result
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, sample, name):
-    assert _check(spark, sample, name).num_rows > 0
+@pytest.fixture(scope="class")
+def checks(request, spark, sample, awkward):
+    """Start the selected checks of a class a few at a time, since one small query leaves most cores idle."""
+    folders = {"sample": sample, "awkward": awkward}
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(_check, spark, folders[case["tables"]], case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward, name):
-    assert _check(spark, awkward, name).num_rows > 0
+class TestEveryQuery:
+    @pytest.mark.parametrize("tables", ["sample", "awkward"])
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_equals_its_definition(self, checks, name, tables):
+        assert checks[name, tables].result().num_rows > 0
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HUGE)

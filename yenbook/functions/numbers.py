@@ -53,7 +53,7 @@ def lenient_number(text: ColumnOrName, data_type: str = AMOUNT) -> Column:
 def strict_number(text: ColumnOrName) -> Column:
     """A typed number: sign and exponent are allowed, separators and symbols are not."""
     shaped = if_shaped(text, r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
-    # Judging the size as a double first keeps an absurd exponent from being expanded into digits.
+    # Checking the size as a double first keeps an absurd exponent from being expanded into digits.
     size = F.abs(shaped.try_cast("double"))
     return F.when(size < 1e-9, F.lit(0).cast(AMOUNT)).when(size < 1e13, shaped.try_cast(AMOUNT))
 

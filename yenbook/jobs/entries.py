@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import parse_month
+from yenbook.jobs.history import unseen
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
-from yenbook.operators.joins import likely_matches, lookup
+from yenbook.operators.joins import lookup
 from yenbook.operators.months import distinct_months
 from yenbook.operators.periods import control_totals
 from yenbook.operators.running import highest_id, with_new_ids
@@ -51,26 +52,24 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
     each run follows on the last. Refused patches go to ``rejected_patches`` with their status.
     """
     rules = patching.CLEARING_RULES if clearing else patching.CURRENT_RULES
-    log = books.read("applied_patches") if books.has("applied_patches") else None
-    if log is not None:
-        patches = patches.distinct().join(likely_matches(log, patches, "patch_id"), "patch_id", "left_anti")
-    judged = materialize(patching.judge_patches(patches, books.read("ledger"), rules))
-    edits = patching.applied(judged)
+    patches = unseen(books, "applied_patches", patches, "patch_id")
+    checked = materialize(patching.check_patches(patches, books.read("ledger"), rules))
+    edits = patching.applied(checked)
     months = distinct_months(edits, "booked.trade_date")
     entries = books.read("ledger", months)
     if clearing:
         edited = patching.apply_clearing_patches(entries, edits)
-    elif log is None:
-        edited = patching.apply_patches(entries, edits)
-    else:
-        earlier = lookup(log, edits.select("entry_id").distinct(), ["entry_id"], "left_semi")
+    elif books.has("applied_patches"):
+        earlier = lookup(books.read("applied_patches"), edits.select("entry_id").distinct(), ["entry_id"], "left_semi")
         edited = patching.apply_patches(entries, edits, patching.read_edits(earlier))
+    else:
+        edited = patching.apply_patches(entries, edits)
     books.commit(
         step,
         ledger=Replace(edited, months),
         applied_patches=Append(edits.select(*patches.columns)),
-        rejected_patches=Append(patching.refused(judged).select(*patches.columns, "status"), key=["patch_id"]),
-        patch_report=Replace(judged.groupBy("status").agg(F.count("*").alias("patches"))),
+        rejected_patches=Append(patching.refused(checked).select(*patches.columns, "status"), key=["patch_id"]),
+        patch_report=Replace(checked.groupBy("status").agg(F.count("*").alias("patches"))),
     )
     return books.read("patch_report")
 

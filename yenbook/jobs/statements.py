@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yenbook.frames import spread
 from yenbook.functions.numbers import yen_sum
+from yenbook.jobs.history import unseen
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators.joins import broadcast_if_small, likely_matches
 from yenbook.operators.months import distinct_months
@@ -41,9 +42,7 @@ def stage_uploads(books: Books, uploads: DataFrame) -> DataFrame:
     Rejected uploads go to ``rejected_uploads``. ``staged_uploads`` tells how many rows each upload gave,
     and an upload that it already lists is skipped.
     """
-    if books.has("staged_uploads"):
-        uploads = uploads.join(books.read("staged_uploads"), "upload_id", "left_anti")
-    parsed = materialize(parse_uploads(uploads))
+    parsed = materialize(parse_uploads(unseen(books, "staged_uploads", uploads, "upload_id")))
     staged = with_new_ids(_records(parsed), _RECORD_ORDER, highest_id(books.read("staged_rows")))
     books.commit(
         staged_rows=Append(staged.withColumnRenamed("uploaded_at", "created")),

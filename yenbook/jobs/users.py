@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.jobs.history import unseen
 from yenbook.operators.users import user_events, users_after
 from yenbook.sources.books import Append, Books, Replace
 from yenbook.sources.scratch import materialize
@@ -12,11 +13,9 @@ def apply_user_changes(books: Books, changes: DataFrame) -> DataFrame:
     """Apply create, update and delete requests to ``app_users`` in the order received, and return the table.
 
     Refused changes go to ``rejected_user_changes``. ``seen_user_changes`` lets a later run skip changes
-    that were already judged, which could otherwise bring back a deleted user.
+    that were already checked, which could otherwise bring back a deleted user.
     """
-    if books.has("seen_user_changes"):
-        changes = changes.distinct().join(books.read("seen_user_changes"), "change_id", "left_anti")
-    events = materialize(user_events(books.read("app_users"), changes))
+    events = materialize(user_events(books.read("app_users"), unseen(books, "seen_user_changes", changes, "change_id")))
     rejected = events.where(F.isnotnull("reject_reason")).select(*changes.columns, "reject_reason")
     books.commit(
         app_users=Replace(users_after(events)),

@@ -94,7 +94,7 @@ def read_edits(patches: DataFrame, rules: PatchRules = CURRENT_RULES) -> DataFra
     )
 
 
-def judge_patches(patches: DataFrame, ledger: DataFrame, rules: PatchRules = CURRENT_RULES) -> DataFrame:
+def check_patches(patches: DataFrame, ledger: DataFrame, rules: PatchRules = CURRENT_RULES) -> DataFrame:
     """Each patch once, with its edits and its ``status``: empty, invalid, not_found or applied.
 
     ``booked`` holds the entry's date, amount and rate before any of the patches.
@@ -111,14 +111,14 @@ def judge_patches(patches: DataFrame, ledger: DataFrame, rules: PatchRules = CUR
     return read_edits(matched, rules).withColumn("status", status).drop("is_valid")
 
 
-def applied(judged: DataFrame) -> DataFrame:
-    """The judged patches that take effect."""
-    return judged.where(F.col("status") == "applied")
+def applied(checked: DataFrame) -> DataFrame:
+    """The checked patches that take effect."""
+    return checked.where(F.col("status") == "applied")
 
 
-def refused(judged: DataFrame) -> DataFrame:
-    """The judged patches that do not."""
-    return judged.where(F.col("status") != "applied")
+def refused(checked: DataFrame) -> DataFrame:
+    """The checked patches that do not."""
+    return checked.where(F.col("status") != "applied")
 
 
 def _last_edit(name: str, where: Column | None = None) -> Column:

@@ -188,7 +188,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 def payload_health(payloads: DataFrame) -> DataFrame:
     """How many fetches ended in each outcome, per kind and requested month."""
     month = month_of("request_date").alias("month_start")
-    # Judging first means that only these few columns, not the bodies, are shuffled to drop repeats.
+    # Classifying first means that only these few columns, not the bodies, are shuffled to drop repeats.
     outcomes = payload_outcomes(payloads).select("payload_id", "kind", month, "outcome", "fetched_at").distinct()
     return outcomes.groupBy("kind", "month_start", "outcome").agg(
         F.count("*").alias("payloads"), F.max("fetched_at").alias("last_fetched_at")

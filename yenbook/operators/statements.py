@@ -21,7 +21,7 @@ AUDIT_COUNTS = ("staged", "bad_date", "already_loaded", "repeats", "to_update",
 
 
 def conform_staging(generation: DataFrame) -> DataFrame:
-    """Staging rows of any older layout in the current one, judging by their columns alone.
+    """Staging rows of any older layout in the current one, going by their columns alone.
 
     ``category_name`` was once called ``category2_name``. Columns that are still absent become null.
     """
@@ -109,8 +109,8 @@ def with_hash(staged: DataFrame) -> DataFrame:
 
 def latest_copies(hashed: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per ``source_hash``, the row that comes last in ``order``, with its ``copies`` and ``reject_reason``."""
-    judged = hashed.withColumn("reject_reason", date_fault())
-    return last_per_key(judged, ["source_hash", "reject_reason"], order, F.count("*").alias("copies"))
+    checked = hashed.withColumn("reject_reason", date_fault())
+    return last_per_key(checked, ["source_hash", "reject_reason"], order, F.count("*").alias("copies"))
 
 
 def booked_entries(ledger: DataFrame, hashed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def user_events(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Each user as stored, followed by each change to that id once, with its ``reject_reason`` or null.
 
     An id is present after any complete create, accepted or not, and absent after any delete. So whether
-    a change finds its user depends only on the last such event before it, not on earlier verdicts.
+    a change finds its user depends only on the last such event before it, not on which were accepted.
     """
     op, is_stored = F.col("op"), F.isnull("change_id")
     # A stored user has no time, which sorts it before its changes.

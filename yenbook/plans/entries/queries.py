@@ -52,8 +52,8 @@ def manual_entry_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_patch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each edit request applies, or why it is refused."""
-    judged = patches.judge_patches(*read_tables(spark, folder, "entry_patches", "ledger"))
-    return judged.select("patch_id", "entry_id", "status", "fields_set")
+    checked = patches.check_patches(*read_tables(spark, folder, "entry_patches", "ledger"))
+    return checked.select("patch_id", "entry_id", "status", "fields_set")
 
 
 def entry_patch_apply(spark: SparkSession, folder: str, clearing: bool = False) -> DataFrame:
@@ -71,7 +71,7 @@ def entry_patch_clearing(spark: SparkSession, folder: str) -> DataFrame:
 def entry_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The audit trail: every version of each edited entry and the time it was valid."""
     requests, ledger = read_tables(spark, folder, "entry_patches", "ledger")
-    versions = patches.version_history(ledger, patches.applied(patches.judge_patches(requests, ledger)))
+    versions = patches.version_history(ledger, patches.applied(patches.check_patches(requests, ledger)))
     fields = [name for name in LEDGER if name in set(versions.columns) - {"id"}]
     return versions.select("id", "version_no", "patch_id", "valid_from", "valid_to", *fields)
 

@@ -2,7 +2,7 @@
 WITH asked AS (
     SELECT symbol AS currency, date_trunc('month', request_date)::DATE AS month_start,
            if(bool_or(fault IS NULL), 'no_samples', 'fetch_failed') AS reason
-    FROM {{judged_payloads}}
+    FROM {{checked_payloads}}
     WHERE kind = 'timeseries' AND base = 'JPY'
     GROUP BY ALL
 ),

@@ -1,5 +1,5 @@
 -- Every fiat quote, with the request it answered.
-WITH payloads AS {{judged_payloads}},
+WITH payloads AS {{checked_payloads}},
 days AS (
     SELECT payload_id, day.key AS day, day.value AS members
     FROM payloads, json_each(document -> 'rates') AS day

@@ -3,7 +3,7 @@ WITH elements AS (
     SELECT payload_id, fetched_at, try_cast(element.key AS INT) + 1 AS element_no, symbol AS coin_id,
            [if(json_type(n) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(n::VARCHAR AS DOUBLE), NULL)
             FOR n IN [json_extract(element.value, '$[0]'), json_extract(element.value, '$[1]')]] AS pair
-    FROM {{judged_payloads}} AS payloads, json_each(document -> 'prices') AS element
+    FROM {{checked_payloads}} AS payloads, json_each(document -> 'prices') AS element
     WHERE kind = 'chart' AND json_type(document -> 'prices') = 'ARRAY'
 )
 SELECT payload_id, fetched_at, element_no, coin_id, MAP {'bitcoin': 'BTC', 'ethereum': 'ETH'}[coin_id] AS symbol,

@@ -104,6 +104,11 @@ def rate_sync(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.synced_totals(books)
 
 
+def rate_sync_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole rate sync. Returns per month the codes refreshed, those not, and the entries revalued."""
+    return jobs.sync_rates(trial_books(spark, folder, *jobs.SYNCED_TABLES), _payloads(spark, folder))
+
+
 def rate_sync_daily(
     spark: SparkSession,
     folder: str,

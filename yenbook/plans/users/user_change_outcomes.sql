@@ -1,4 +1,4 @@
--- Each change, judged against the state it finds.
+-- Each change, checked against the state it finds.
 WITH changes AS (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY received_at, change_id) AS step
     FROM (SELECT DISTINCT * FROM user_changes)

@@ -115,8 +115,8 @@ def coin_ticks(payloads: DataFrame) -> DataFrame:
 
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that cannot be used, once each, with their ``reject_reason``."""
-    judged = with_settled(_opened(payloads), reject_reason=F.col("fault"))
-    return judged.where(F.isnotnull("reject_reason")).select(*payloads.columns, "reject_reason").distinct()
+    checked = with_settled(_opened(payloads), reject_reason=F.col("fault"))
+    return checked.where(F.isnotnull("reject_reason")).select(*payloads.columns, "reject_reason").distinct()
 
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:

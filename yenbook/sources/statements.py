@@ -17,7 +17,7 @@ from yenbook.vocabulary import HEADER_ALIASES
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
 RECORD_COLUMNS = ("row_num", *HEADER_ALIASES)
 
-_UPLOAD_VERDICT = (*UPLOAD_COLUMNS, "upload_fault", "rejected_body")
+_PER_UPLOAD = (*UPLOAD_COLUMNS, "upload_fault", "rejected_body")
 
 # RFC 4180, except that a quoted cell may be padded. Possessive quantifiers keep matching linear.
 _SPACE = r"\p{IsWhite_Space}*+"
@@ -94,7 +94,7 @@ def _split_records(uploads: DataFrame) -> DataFrame:
         .withColumn("header", _cells(F.get(lines, 0)))
         .withColumns({"upload_fault": fault, "places": _alias_places(F.col("header"))})
         .withColumn("rejected_body", F.when(F.isnotnull("upload_fault"), F.col("body")))
-        .select(*_UPLOAD_VERDICT, "places", F.posexplode_outer(records).alias("index", "record"))
+        .select(*_PER_UPLOAD, "places", F.posexplode_outer(records).alias("index", "record"))
         .withColumn("row_num", F.col("index") + 1)
     )
 
@@ -114,5 +114,5 @@ def _resolve_fields(records: DataFrame) -> DataFrame:
         .withColumn("picked", picked)
         .withColumns({name: F.get("picked", index) for index, name in enumerate(HEADER_ALIASES)})
         .withColumns(numbers | codes)
-        .select(*_UPLOAD_VERDICT, *RECORD_COLUMNS)
+        .select(*_PER_UPLOAD, *RECORD_COLUMNS)
     )

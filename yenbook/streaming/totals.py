@@ -1,4 +1,6 @@
-"""Live totals as stateful aggregations. They have no watermark, so no row is ever too late to count."""
+"""Live totals. They have no watermark, so no row is ever too late to count."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,17 @@ from yenbook.functions.dates import iso_date, months_late, trade_month, utc_day
 from yenbook.functions.entries import has_flow, net, on_dashboard
 from yenbook.functions.numbers import yen_sum
 from yenbook.functions.text import strip
-from yenbook.sources.books import Books, Replace
+from yenbook.jobs.history import unseen, with_stored
+from yenbook.sources.books import Append, Books, Replace, Step
+from yenbook.sources.scratch import materialize
 from yenbook.streaming.feeds import into_books
 
 
 def keep_dashboard_totals(books: Books, entries: DataFrame) -> DataStreamWriter:
-    """Keep ``dashboard_totals``, the income, spending and net flow per month and segment, from new entries."""
+    """Keep ``dashboard_totals``, the income, spending and net flow per month and segment, from new entries.
+
+    The stream's state has four rows per month, so all of it is stored again after each batch.
+    """
     totals = (
         entries.where(has_flow("IN", "OUT") & on_dashboard())
         .groupBy(trade_month(), "segment")
@@ -24,7 +31,11 @@ def keep_dashboard_totals(books: Books, entries: DataFrame) -> DataStreamWriter:
             yen_sum(net()).alias("net_jpy"),
         )
     )
-    return _as_table(books, "dashboard_totals", totals)
+
+    def store(rows: DataFrame, step: Step) -> None:
+        books.commit(step, dashboard_totals=Replace(rows))
+
+    return into_books(totals, books, "dashboard_totals", store).outputMode("complete")
 
 
 def watch_late_entries(books: Books, requests: DataFrame) -> DataStreamWriter:
@@ -32,27 +43,27 @@ def watch_late_entries(books: Books, requests: DataFrame) -> DataStreamWriter:
 
     The daily sync revalues only the open months, so entries for closed ones keep the rate they came with.
     """
+    arrivals = requests.select(
+        "request_id",
+        utc_day("received_at").alias("received_day"),
+        months_late(iso_date(strip("trade_date")), "received_at").alias("delay"),
+    )
+    return into_books(arrivals, books, "late_entries", partial(_count_arrivals, books))
+
+
+def _count_arrivals(books: Books, arrivals: DataFrame, step: Step) -> None:
+    # Ids must be remembered for ever, so they go into a table. Streaming deduplication would hold them all
+    # as state, and would send every copy of a request to one task.
+    new = materialize(unseen(books, "counted_requests", arrivals, "request_id").distinct())
     delay = F.col("delay")
     classes = {
+        "requests": F.lit(True),
         "undated": F.isnull(delay),
         "open_month": delay.between(0, 1),
         "closed_month": delay > 1,
         "future_month": delay < 0,
     }
-    days = (
-        requests.select(
-            "request_id",
-            utc_day("received_at").alias("received_day"),
-            months_late(iso_date(strip("trade_date")), "received_at").alias("delay"),
-        )
-        .dropDuplicates(["request_id"])
-        .groupBy("received_day")
-        .agg(F.count("*").alias("requests"), *(F.count_if(holds).alias(name) for name, holds in classes.items()))
-    )
-    return _as_table(books, "late_entries", days)
-
-
-def _as_table(books: Books, name: str, totals: DataFrame) -> DataStreamWriter:
-    """Store all of an aggregate after each batch. It has a few rows per month or day, so that stays cheap."""
-    writer = into_books(totals, books, name, lambda rows, step: books.commit(step, **{name: Replace(rows)}))
-    return writer.outputMode("complete")
+    counts = new.select("received_day", *(F.when(holds, 1).alias(name) for name, holds in classes.items()))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in classes)
+    days = with_stored(books, "late_entries", counts).groupBy("received_day").agg(*sums)
+    books.commit(step, late_entries=Replace(days), counted_requests=Append(new.select("request_id")))
