@@ -38,6 +38,12 @@ def awkward(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES)
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request) -> str:
+    """Each of the two folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

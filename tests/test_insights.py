@@ -19,11 +19,6 @@ from yenbook.sources.tables import read_table
 JULY, AUGUST = date(2025, 7, 1), date(2025, 8, 1)
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def long_tail(spark):
     """Spending on far more accounts and descriptions than any of the sketches can hold exactly."""
@@ -103,6 +98,18 @@ def test_proposals_beat_guessing_on_later_entries(spark, sample, job, report, fl
     assert scores.accuracy > floor > scores.baseline_accuracy
 
 
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.category_prediction, "category_id"), (queries.segment_prediction, "segment")]
+)
+def test_every_entry_not_learned_from_gets_a_label_that_was(spark, awkward, query, label):
+    entries = tuples(read_table(spark, awkward, "ledger"), "id", label, "trade_date")
+    learned = {entry: value for entry, value, day in entries if value is not None and day < JULY}
+    others = [(entry, "test" if value else "fill", value) for entry, value, _ in entries if entry not in learned]
+    proposals = tuples(query(spark, awkward))
+    assert [proposal[:3] for proposal in proposals] == others
+    assert {proposal[3] for proposal in proposals} <= set(learned.values())
+
+
 def test_later_labels_and_category_texts_do_not_influence_proposals(spark, awkward):
     ledger = read_table(spark, awkward, "ledger")
     relabelled = F.when(F.col("trade_date") < JULY, F.col("category_id")).otherwise(F.col("id"))
@@ -154,6 +161,21 @@ def test_the_forecast_beats_repeating_the_last_month(spark, sample):
     assert errors.forecast_error < 0.85 * errors.naive_error
 
 
+def test_the_forecast_stands_beside_the_true_spending(spark, folder):
+    exact = connect(folder).sql(
+        f"""
+        SELECT account_name, month::DATE, sum(if(month_start = month, yen, 0)),
+               sum(if(month_start = '2025-07-01', yen, 0))
+        FROM ({definition("marked_entries")}), range(DATE '2025-08-01', DATE '2025-11-01', INTERVAL 1 MONTH) AS m(month)
+        WHERE sign = -1 AND yen > 0 AND NOT is_transfer AND NOT is_deleted
+        GROUP BY ALL HAVING min(trade_date) < '2025-08-01' ORDER BY ALL
+        """
+    )
+    forecast = tuples(queries.outflow_forecast(spark, folder))
+    assert [row[:4] for row in forecast] == exact.fetchall()
+    assert all(0 <= row[4] < float("inf") for row in forecast)
+
+
 def test_the_forecast_sees_only_the_past(spark):
     spent = {"2025-06-01": 100, "2025-07-31": 100, "2025-07-02": -5, "2025-07-03": None, "2025-09-01": 9000}
     entries = [{"flow_type": "OUT", "trade_date": day, "jpy_amount": value} for day, value in spent.items()]

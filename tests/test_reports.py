@@ -1,6 +1,8 @@
 """The reports on a twelve-entry ledger whose figures were worked out by hand."""
 
 import json
+import unicodedata
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +12,8 @@ import pytest
 from tests.support import table, tuples
 from yenbook.jobs.exports import export_dashboard
 from yenbook.operators import accounts, dashboard, periods
+from yenbook.plans.audits.queries import account_name_variants
+from yenbook.sources.tables import read_table
 
 _COLUMNS = ("trade_date", "account_name", "flow_type", "segment", "category2_name", "memo", "jpy_amount")
 ENTRIES = [
@@ -123,3 +127,17 @@ def test_name_variants(spark):
         (names[0], "main1", "main 1", 1),
         ("ｶﾞｽ", "ガス", "ガス", 1),
     ]
+
+
+def test_name_variants_equal_folding_every_name_by_hand(spark, folder):
+    entries = Counter(name for (name,) in tuples(read_table(spark, folder, "ledger"), "account_name"))
+    spellings = defaultdict(list)
+    for name in sorted(entries):
+        spellings["".join(unicodedata.normalize("NFKC", name).lower().split())].append(name)
+    expected = [
+        (name, folded, max(names, key=entries.get), entries[name])
+        for folded, names in spellings.items()
+        if folded and len(names) > 1
+        for name in names
+    ]
+    assert expected and tuples(account_name_variants(spark, folder)) == sorted(expected)

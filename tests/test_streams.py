@@ -49,15 +49,15 @@ def dying_after_commit(monkeypatch):
     ("query", "definition"),
     [(queries.stream_statement_commit, "uploaded_ledger"), (queries.stream_manual_entries, "created_entries")],
 )
-def test_streamed_loads_equal_the_batch_apart_from_new_ids(spark, sample, query, definition):
-    last_old_id = pc.max(pq.read_table(f"{sample}/ledger.parquet", columns=["id"])["id"]).as_py()
+def test_streamed_loads_equal_the_batch_apart_from_new_ids(spark, folder, query, definition):
+    last_old_id = pc.max(pq.read_table(f"{folder}/ledger.parquet", columns=["id"])["id"]).as_py()
 
     def without_new_ids(entries):
         return entries.set_column(0, "id", pc.min_element_wise(entries["id"], last_old_id + 1))
 
-    streamed = query(spark, sample).toArrow()
+    streamed = query(spark, folder).toArrow()
     assert len(streamed["id"].unique()) == streamed.num_rows
-    assert differences(without_new_ids(streamed), without_new_ids(defined(sample, definition))) == ""
+    assert differences(without_new_ids(streamed), without_new_ids(defined(folder, definition))) == ""
 
 
 def test_an_older_upload_arriving_late_does_not_undo_a_correction(make_books, deliver, stopped_at_commit):

@@ -15,6 +15,6 @@ def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """The rows dealt out to all cores if they come from fewer files than that; otherwise as they are."""
+    """Rows from fewer files than there are cores, dealt out to as many tasks as their size is worth."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if not rows.isStreaming and len(rows.inputFiles()) < cores else rows
+    return rows.hint("rebalance") if not rows.isStreaming and len(rows.inputFiles()) < cores else rows

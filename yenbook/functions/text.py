@@ -42,6 +42,7 @@ def if_shaped(text: ColumnOrName, pattern: str) -> Column:
 
 def mapped(text: ColumnOrName, table: Mapping[str, str]) -> Column:
     """What a small table of words says for the text; null if it is not listed."""
+    # One text, which Spark folds into a constant map, is far quicker to hand over than a literal per word.
     pairs = "\n".join(f"{word}\t{meaning}" for word, meaning in table.items())
     return F.try_element_at(F.str_to_map(F.lit(pairs), F.lit("\n"), F.lit("\t")), column(text))
 

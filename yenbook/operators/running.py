@@ -18,14 +18,21 @@ from yenbook.frames import with_settled
 from yenbook.functions.text import ColumnOrName
 from yenbook.session import SLICE_ROWS, option, shuffle_partitions
 
+# Slices reach tasks by hash, so there are several per task to even them out.
 _SLICES_PER_TASK = 4
+# This bounds the sample, the cuts and the summaries that are broadcast, however many rows there are.
 _MOST_SLICES = 32_768
 _SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value that depends on a row's place in its group, in the four steps that let it be split."""
+    """A value that depends on a row's place in its group, in the four steps that let it be split.
+
+    ``in_slice`` gives the value over the row's own slice. ``summary`` aggregates a slice, given the order
+    of its rows. ``from_other_slices`` makes a slice's correction from the summaries of its group, and
+    ``combine`` applies that correction, which is null where there is none.
+    """
 
     in_slice: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]

@@ -11,7 +11,6 @@ from yenbook.frames import spread
 from yenbook.functions.numbers import lenient_number
 from yenbook.functions.text import strip
 from yenbook.schemas import STAGED_ROWS
-from yenbook.session import shuffle_partitions
 from yenbook.vocabulary import HEADER_ALIASES
 
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
@@ -51,9 +50,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     An upload without records has a single row with a null ``row_num``. So has a rejected upload, whose
     ``upload_fault`` is ``broken_quoting`` or ``cell_count`` and whose text is kept as ``rejected_body``.
     """
-    tasks = shuffle_partitions(uploads.sparkSession)
     # A file is cut up by one task, but its records are cleaned by all, however large it is.
-    return _resolve_fields(_split_records(spread(uploads)).repartition(tasks, "upload_id", "row_num"))
+    return _resolve_fields(_split_records(spread(uploads)).repartition("upload_id", "row_num"))
 
 
 def _cells(record: Column) -> Column:
