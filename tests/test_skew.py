@@ -82,6 +82,12 @@ def test_no_task_gets_a_whole_hot_key(spark, lopsided, as_if_huge, configure):
     assert _largest_share(running.with_running(lopsided, ["key"], ["place"], {"n": running.position()})) < 0.3
 
 
+def test_rows_of_one_microsecond_are_split_too(lopsided, as_if_huge, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = lopsided.withColumn("at", F.lit("2025-07-01T00:00:00.123456Z").cast("timestamp"))
+    assert _largest_share(running.with_new_ids(rows, ["at", "place"], 0)) < 0.5
+
+
 def test_upsert_lets_a_new_null_win(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "old")], "key int, value string")
     batch = spark.createDataFrame([(2, None), (3, None)], "key int, value string")

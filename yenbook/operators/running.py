@@ -171,7 +171,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     sample = rows.select(_place(_group(keys), order).alias("place")).sample(slices * stride / count, seed=1)
     spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
     cuts = sample.agg(spaced.alias("cuts")).select(F.explode("cuts").alias("cut"))
-    return cuts.selectExpr("to_json(cut) AS json", "xxhash64(cut.group) AS group_hash").collect()
+    to_the_microsecond = F.to_json("cut", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return cuts.select(to_the_microsecond.alias("json"), F.xxhash64("cut.group").alias("group_hash")).collect()
 
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> DataFrame:

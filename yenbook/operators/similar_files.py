@@ -40,6 +40,11 @@ def similar_files(staged: DataFrame, min_percent: int = 80) -> DataFrame:
     return _name_pairs(materialize(pairs), files)
 
 
+def _fanned(rows: DataFrame) -> DataFrame:
+    """Rows that a join may multiply, dealt out to all cores, since Spark sizes tasks by their input."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _candidates(shared: DataFrame, min_percent: int, join: Join) -> DataFrame:
     """Pairs of editions with a common record from which on both have enough records left to be similar."""
     # ``remaining`` counts a record and those more common than it. Records of a single edition never matter.
@@ -49,7 +54,7 @@ def _candidates(shared: DataFrame, min_percent: int, join: Join) -> DataFrame:
     larger = materialize(ranked.where(f"remaining * 100 >= size * {min_percent}"))
     smaller = larger.where(f"remaining * {100 + min_percent} >= size * {2 * min_percent}")
     pairs = (
-        join(larger, smaller.toDF("record", "other", "other_size", "other_remaining"), ["record"], "inner")
+        join(_fanned(larger), smaller.toDF("record", "other", "other_size", "other_remaining"), ["record"], "inner")
         .where("other_size < size OR (other_size = size AND other < edition)")
         .where(f"least(remaining, other_remaining) * {100 + min_percent} >= (size + other_size) * {min_percent}")
     )
@@ -59,7 +64,7 @@ def _candidates(shared: DataFrame, min_percent: int, join: Join) -> DataFrame:
 def _overlaps(candidates: DataFrame, shared: DataFrame, join: Join) -> DataFrame:
     """The true number of records that each candidate pair has in both and in either edition."""
     members = shared.select("edition", "record")
-    asked = lookup(members, candidates, ["edition"], "inner")
+    asked = lookup(_fanned(members), candidates, ["edition"], "inner")
     both = join(asked, members.toDF("other", "record"), ["other", "record"], "left_semi")
     counted = both.groupBy("edition", "other", "sizes").agg(F.count("*").alias("shared_records"))
     return counted.selectExpr("edition", "other", "shared_records", "sizes - shared_records AS either")
@@ -68,7 +73,7 @@ def _overlaps(candidates: DataFrame, shared: DataFrame, join: Join) -> DataFrame
 def _name_pairs(pairs: DataFrame, files: DataFrame) -> DataFrame:
     """Pairs of editions as the pairs of their file names."""
     ones = lookup(files.selectExpr("edition", "source_file AS one"), pairs, ["edition"], "inner")
-    named = lookup(ones, files.selectExpr("edition AS other", "source_file AS two"), ["other"], "inner")
+    named = lookup(_fanned(ones), files.selectExpr("edition AS other", "source_file AS two"), ["other"], "inner")
     return named.where("edition != other OR one < two").selectExpr(
         "least(one, two) AS file_a",
         "greatest(one, two) AS file_b",
