@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import table, tuples
 from yenbook.jobs.entries import publish_ledger
+from yenbook.session import MOST_FOLDERS
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize, materialize_all, shared_folder, short_lived_scratch
 from yenbook.sources.tables import LayoutError
@@ -46,6 +47,18 @@ def test_an_adopted_table_is_never_written_to(make_books, tmp_path):
     assert (tmp_path / "inputs" / "ledger.parquet").read_bytes() == original
 
 
+def test_an_adopted_table_is_not_read_for_months_that_were_rewritten(make_books):
+    def reads_original(months: list[date] | None) -> bool:
+        return any(path.endswith("/ledger.parquet") for path in books.read("ledger", months).inputFiles())
+
+    books = make_books(ledger=ENTRIES)
+    _mark_july(books)
+    assert (reads_original([JUNE]), reads_original([JULY]), reads_original(None)) == (True, False, True)
+    books.compact("ledger", [JUNE])
+    assert not reads_original(None)
+    assert tuples(books.read("ledger"), "id", "memo") == [(1, None), (2, "seen"), (3, "seen")]
+
+
 def test_a_failed_write_hides_the_other_writes_of_its_commit(spark, make_books):
     books = make_books(ledger=ENTRIES)
     failing = spark.range(1).select(F.raise_error("no space left").cast("string").alias("text"))
@@ -81,6 +94,20 @@ def test_compacting_a_month_keeps_its_entries(spark, tmp_path):
     assert tuples(books.read("ledger")) == tuples(table(spark, "ledger", ENTRIES))
 
 
+def test_only_crowded_months_and_tables_are_compacted(spark, tmp_path, configure):
+    configure({MOST_FOLDERS: "1"})
+    books = Books(spark, tmp_path)
+    for number, entry in enumerate(ENTRIES, 1):
+        books.commit(ledger=Append(table(spark, "ledger", [{"id": number, **entry}])), notes=Append(spark.range(1)))
+    june, *crowded = books.folders("ledger") + books.folders("notes")
+    assert books.retired_folders() == []
+    books.compact_crowded()
+    assert books.retired_folders() == sorted(crowded)
+    assert june in books.folders("ledger") and len(books.folders("ledger")) == 2
+    assert tuples(books.read("ledger")) == tuples(table(spark, "ledger", ENTRIES))
+    assert (books.read("notes").count(), len(books.folders("notes"))) == (3, 1)
+
+
 def test_a_wrong_layout_is_named(spark, tmp_path):
     ledger = table(spark, "ledger", ENTRIES).drop("memo").withColumn("amount", F.col("amount").cast("double"))
     ledger.write.parquet(str(tmp_path / "ledger.parquet"))

@@ -24,6 +24,31 @@ def test_a_statement_reaches_the_reports(spark, tmp_path, capsys):
         assert "300.0000" in capsys.readouterr().out
 
 
+def test_an_inbox_is_checked_loaded_and_audited(spark, tmp_path, capsys):
+    def output(*command: str) -> str:
+        main(command)
+        return capsys.readouterr().out
+
+    books, inbox = str(tmp_path / "books"), str(tmp_path / "inbox")
+    (tmp_path / "inbox").mkdir()
+    for name in ("july.csv", "july again.csv"):
+        (tmp_path / "inbox" / name).write_text("date,amount,currency\n2025/7/3,▲2,CHF\n", encoding="utf-8")
+    assert output("check-uploads", books, inbox, "--check", "numbers").count("sign_lost") == 2
+    main(["catch-up-statements", books, inbox])
+    assert output("ledger-report", books, "double-bookings").count("2.0000") == 1
+    assert output("valuation-report", books, "audit").count("default_rate") == 2
+    assert output("retired", books) == ""
+    output("compact", books, "ledger")
+    [folder] = output("retired", books).splitlines()
+    assert folder.endswith("month_start=2025-07-01")
+
+
+def test_an_unknown_report_is_refused_with_the_choices(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["ledger-report", str(tmp_path), "twins"])
+    assert "double-bookings" in capsys.readouterr().err
+
+
 def test_a_malformed_argument_is_refused(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["summary", str(tmp_path), "July"])

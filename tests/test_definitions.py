@@ -10,7 +10,11 @@ import pytest
 
 from tests.support import defined, differences, write_folder
 from yenbook import plans
+from yenbook.jobs.entries import apply_patches
+from yenbook.jobs.statements import commit_staging
 from yenbook.plans.definitions import has_definition
+from yenbook.schemas import LEDGER
+from yenbook.sources.books import trial_books
 
 
 def _all_queries() -> dict:
@@ -29,6 +33,7 @@ QUERIES = {name: query for name, query in _all_queries().items() if has_definiti
 # The queries that have a second way of working for data too large to broadcast or to order in one task.
 SPLIT_WHEN_HUGE = [
     "account_assets",
+    "account_name_variants",
     "account_running_balance",
     "amount_outliers",
     "cross_rate_paths",
@@ -89,6 +94,33 @@ def test_when_hot_keys_are_split(spark, awkward, as_if_huge, name):
     _check(spark, awkward, name)
 
 
+class TestOnALedgerStoredByMonth:
+    """There, a small batch leaves the entries that it does not change out of every shuffle."""
+
+    @pytest.fixture
+    def books(self, spark, awkward):
+        books = trial_books(spark, awkward, "ledger", "staged_rows", "entry_patches", "fx_monthly", "crypto_monthly")
+        books.compact("ledger")
+        return books
+
+    @staticmethod
+    def _check_ledger(books, folder: str, name: str) -> None:
+        assert differences(books.read("ledger").toArrow(), defined(folder, name).select(list(LEDGER))) == ""
+
+    def test_a_commit(self, books, awkward):
+        commit_staging(books)
+        self._check_ledger(books, awkward, "statement_commit")
+
+    @pytest.mark.parametrize(("name", "clearing"), [("entry_patch_apply", False), ("entry_patch_clearing", True)])
+    def test_edits(self, books, awkward, name, clearing):
+        apply_patches(books, books.read("entry_patches"), clearing)
+        self._check_ledger(books, awkward, name)
+
+    def test_too_many_edits_to_broadcast(self, books, awkward, as_if_huge):
+        apply_patches(books, books.read("entry_patches"))
+        self._check_ledger(books, awkward, "entry_patch_apply")
+
+
 @pytest.mark.parametrize("name", SETTING_SENSITIVE)
 def test_in_another_time_zone_without_ansi_mode(spark, awkward, configure, name):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.ansi.enabled": "false"})

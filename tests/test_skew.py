@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import table, tuples
 from yenbook.operators import running
+from yenbook.operators.categories import totals_by_path
 from yenbook.operators.components import component_roots
-from yenbook.operators.joins import lookup, upsert
+from yenbook.operators.joins import lookup, split_by_batch, upsert
 from yenbook.operators.similar_files import similar_files
+from yenbook.session import BROADCAST_BYTES
 
 
 @pytest.fixture
@@ -88,6 +90,22 @@ def test_rows_of_one_microsecond_are_split_too(lopsided, as_if_huge, configure):
     assert _largest_share(running.with_new_ids(rows, ["at", "place"], 0)) < 0.5
 
 
+def test_one_month_of_many_category_paths_is_shared_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    entries = [{"category_name": str(number), "flow_type": "OUT", "jpy_amount": 2} for number in range(500)]
+    totals = totals_by_path(table(spark, "ledger", entries))
+    assert tuples(totals, "out_share") == [(1 / 500,)] * 500
+    assert _largest_share(totals) < 0.5
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "picked"), [(1000, 2), (0, 6)])
+def test_a_table_split_by_a_batch_keeps_each_row_once(spark, configure, broadcast_bytes, picked):
+    configure({BROADCAST_BYTES: str(broadcast_bytes)})
+    matches, others = map(tuples, split_by_batch(spark.range(6), spark.range(4, 9), "id"))
+    assert len(matches) == picked and {(4,), (5,)} <= set(matches)
+    assert sorted(matches + others) == tuples(spark.range(6))
+
+
 def test_upsert_lets_a_new_null_win(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "old")], "key int, value string")
     batch = spark.createDataFrame([(2, None), (3, None)], "key int, value string")

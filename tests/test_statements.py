@@ -11,6 +11,7 @@ from tests.support import table, tuples
 from yenbook.jobs.statements import commit_staging, load_uploads, migrate_staging, stage_uploads
 from yenbook.operators.rate_tables import month_rates
 from yenbook.operators.statements import conform_staging, value_statements, with_hash
+from yenbook.operators.upload_checks import header_usage, misread_numbers, upload_rejections
 from yenbook.schemas import STAGED_ROWS
 from yenbook.sources.books import Books, Replace
 from yenbook.sources.statements import parse_uploads, read_statement_folder
@@ -45,6 +46,33 @@ def test_each_record_takes_its_first_filled_alias(spark):
     assert found == [(1, "USD", "last", "IN", None), (2, "EUR", None, "OUT", None)]
 
 
+def test_a_rejection_names_the_first_faulty_record(spark):
+    bodies = ['a,b\n"1\n1",2\n\n3\n4,5', 'a,"b\n1,2', 'a,b\n1,2\n3,4\n5,6"', "a,b\n1,2", ""]
+    found = upload_rejections(table(spark, "statement_files", [{"body": body} for body in bodies]))
+    expected = [(1, "cell_count", 2), (2, "broken_quoting", 0), (3, "broken_quoting", 3)]
+    assert tuples(found, "upload_id", "reject_reason", "faulty_row_num") == expected
+
+
+def test_a_header_that_no_field_takes_stands_out(spark):
+    bodies = ["金額,Amount,Amount\n1,2,3\n4,5,6", "Amount\n", "rejected\n1,2"]
+    usage = header_usage(table(spark, "statement_files", [{"body": body} for body in bodies]))
+    assert tuples(usage, "header", "field", "uploads", "records") == [("Amount", None, 2, 2), ("金額", "amount", 1, 2)]
+
+
+def test_figures_that_would_be_misread_are_found(spark):
+    misread = [
+        ("(500)", 500, "sign_lost"),
+        ("1e3", 13, "scale_lost"),
+        ("n/a", None, "unreadable"),
+        ("▲500", 500, "sign_lost"),
+        ("３万円", 3, "scale_lost"),
+    ]
+    cells = [*(cell for cell, _, _ in misread), "", "-500", "▲0", "¥1,200", "12 EUR", "500 (cash)"]
+    body = "amount\n" + "\n".join(f'"{cell}"' for cell in cells)
+    found = misread_numbers(table(spark, "statement_files", [{"body": body}]))
+    assert tuples(found, "cell", "value", "finding") == misread
+
+
 def test_a_folder_is_staged_file_by_file_and_only_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "july").mkdir(parents=True)

@@ -1,5 +1,6 @@
 """The streams equal their batch jobs, whatever the order of arrival and wherever they are stopped."""
 
+import os
 from datetime import date
 from itertools import count
 
@@ -9,7 +10,9 @@ import pytest
 
 from tests.support import arrow_table, chart, defined, differences, euro_snapshot, tuples
 from yenbook.plans.streams import queries
+from yenbook.session import MOST_FOLDERS
 from yenbook.sources.books import Books
+from yenbook.sources.statements import stream_statement_folder
 from yenbook.streaming import bookings, rates, totals
 from yenbook.streaming.feeds import catch_up, read_feed
 
@@ -72,6 +75,30 @@ def test_an_older_upload_arriving_late_does_not_undo_a_correction(make_books, de
     assert tuples(books.read("rejected_records"), "upload_id", "row_num") == [(1, 2), (2, 2)]
 
 
+def test_csv_files_are_loaded_as_they_arrive_however_old_they_are(spark, tmp_path):
+    inbox, books = tmp_path / "statements", Books(spark, tmp_path / "books")
+
+    def land_and_run(**files: tuple[str, int, str]) -> None:
+        for subfolder, (name, day, category) in files.items():
+            (inbox / subfolder).mkdir(parents=True)
+            (inbox / subfolder / name).write_text(f"日付,カテゴリ2\n2025/7/1,{category}\n", encoding="utf-8")
+            os.utime(inbox / subfolder / name, (day * 86400, day * 86400))
+        catch_up(bookings.book_uploads(books, stream_statement_folder(spark, inbox)))
+
+    land_and_run(first=("明細.csv", 20_000, "mistaken"), other=("notes.txt", 20_000, "not a statement"))
+    land_and_run(second=("明細.csv", 20_001, "corrected"), archive=("old.CSV", 19_000, "found late"))
+    assert tuples(books.read("ledger"), "id", "category2_name") == [(1, "corrected"), (2, "found late")]
+
+
+def test_a_long_stream_does_not_pile_up_folders(make_books, deliver, configure):
+    configure({MOST_FOLDERS: "2"})
+    books = make_books()
+    for last_id in range(1, 5):
+        deliver(books, totals.watch_late_entries, "entry_requests", [{}] * last_id)
+        assert len(books.folders("counted_requests")) <= 2
+    assert tuples(books.read("late_entries"), "requests") == [(4,)]
+
+
 def test_a_request_sent_again_much_later_books_nothing(make_books, deliver, dying_after_commit):
     books = make_books()
     dying_after_commit()
@@ -130,6 +157,16 @@ def test_a_revised_tick_changes_only_its_day(make_books, deliver):
     deliver(books, rates.keep_daily_bars, "rate_payloads", revisions)
     bars = tuples(books.read("coin_daily_bars").drop("coin_id"))
     assert bars == [(date(2025, 7, 1), 2, 5, 5, 1, 1, 3), (date(2025, 7, 2), 1, 4, 4, 4, 4, 4)]
+    assert tuples(books.read("bar_ticks"), "usd_price") == [(1,), (4,), (5,)]
+
+
+def test_a_chart_reaching_ahead_counts_once_that_month_is_asked_about(make_books, deliver):
+    books = make_books(crypto_monthly=[{"symbol": "BTC", "month_start": "2025-08-01", "usd_month_avg": 3}])
+    deliver(books, rates.sync_rates, "rate_payloads", [chart({"2025-07-01": 10, "2025-08-01": 20})])
+    assert tuples(books.read("crypto_monthly"), "usd_month_avg") == [(3,), (10,)]
+    august = chart({"2025-08-02": 40}, payload_id=2, request_date="2025-08-01")
+    deliver(books, rates.sync_rates, "rate_payloads", [august])
+    assert tuples(books.read("crypto_monthly"), "usd_month_avg") == [(10,), (30,)]
 
 
 def test_totals_count_a_repeated_batch_once_and_a_backdated_entry_always(make_books, deliver, dying_after_commit):

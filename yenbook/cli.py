@@ -6,20 +6,33 @@ if they have no default, options otherwise.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from yenbook.functions.codes import parse_symbols
 from yenbook.functions.dates import month_before, parse_month, parse_year
-from yenbook.jobs import closing, entries, exports, rates, statements, users
-from yenbook.operators import accounts, dashboard, periods, rate_reports
+from yenbook.jobs import closing, entries, exports, models, rates, statements, users
+from yenbook.operators import (
+    accounts,
+    audits,
+    balances,
+    categories,
+    coin_costs,
+    dashboard,
+    periods,
+    rate_reports,
+    transfers,
+    upload_checks,
+    valuation,
+)
 from yenbook.operators import users as user_table
 from yenbook.operators.statements import import_audit, import_audit_totals
 from yenbook.session import build_session
 from yenbook.sources.books import Books
-from yenbook.sources.statements import read_statement_folder
+from yenbook.sources.statements import read_statement_folder, stream_statement_folder
 from yenbook.sources.tables import declared, read_table, read_tables
 from yenbook.streaming import bookings, feeds
 from yenbook.streaming import rates as rate_streams
@@ -43,12 +56,48 @@ _STREAMS = {
     "rate_payloads": rate_streams.sync_rates,
 }
 
+_UPLOAD_CHECKS = {
+    "rejections": upload_checks.upload_rejections,
+    "headers": upload_checks.header_usage,
+    "numbers": upload_checks.misread_numbers,
+}
+
+_LEDGER_REPORTS = {
+    "account-changes": accounts.month_over_month,
+    "account-groups": transfers.account_groups,
+    "balance-checks": balances.reconcile_balances,
+    "category-totals": categories.totals_by_path,
+    "double-bookings": audits.double_bookings,
+    "fifo-costs": coin_costs.fifo_costs,
+    "flows": periods.flow_breakdown,
+    "gross-totals": periods.gross_totals,
+    "moving-average-costs": coin_costs.moving_average_costs,
+    "name-variants": accounts.name_variants,
+    "outliers": audits.amount_outliers,
+    "reconciliation": periods.reconcile_reports,
+    "running-balances": balances.running_balances,
+    "transfers": transfers.match_transfers,
+}
+
+_VALUATION_REPORTS = {
+    "audit": audits.audit_valuations,
+    "coverage": rate_reports.rate_coverage,
+    "exposure": balances.currency_exposure,
+    "impact": valuation.revaluation_impact,
+}
+
 
 def _command(function: Command) -> Command:
     _COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
 
+def _chosen(choices: Mapping[str, Callable], name: str) -> Callable:
+    if name not in choices:
+        raise ValueError(f"{name!r} is not one of {', '.join(choices)}")
+    return choices[name]
+
+
 def _input(books: Books, path: str, name: str) -> DataFrame:
     return declared(books.spark.read.parquet(path), name)
 
@@ -72,6 +121,12 @@ def init(books: Books, tables: str, adopt: str = "fx_monthly,crypto_monthly,curr
     return entries.publish_ledger(books, read_table(books.spark, tables, "ledger")).orderBy("month_start")
 
 
+@_command
+def check_uploads(books: Books, uploads: str, check: str = "rejections", parquet: bool = False) -> DataFrame:
+    """Before staging, list the uploads' rejections, their headers, or the numbers that would be misread."""
+    return _chosen(_UPLOAD_CHECKS, check)(_uploads(books, uploads, parquet))
+
+
 @_command
 def stage(books: Books, uploads: str, parquet: bool = False) -> DataFrame:
     """Stage a folder of CSV statements, or a Parquet table of uploads."""
@@ -165,9 +220,15 @@ def close(books: Books, name: str, tables: str) -> DataFrame:
 @_command
 def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000) -> None:
     """Apply the new Parquet files of statement_files, entry_requests, entry_patches or rate_payloads."""
-    if table not in _STREAMS:
-        raise ValueError(f"the table must be one of {', '.join(_STREAMS)}")
-    feeds.catch_up(_STREAMS[table](books, feeds.read_feed(books.spark, folder, table, files_per_batch)))
+    stream = _chosen(_STREAMS, table)
+    feeds.catch_up(stream(books, feeds.read_feed(books.spark, folder, table, files_per_batch)))
+
+
+@_command
+def catch_up_statements(books: Books, inbox: str, files_per_batch: int = 1000) -> None:
+    """Load the CSV statements that have arrived under a folder since the last run."""
+    uploads = stream_statement_folder(books.spark, inbox, files_per_batch=files_per_batch)
+    feeds.catch_up(bookings.book_uploads(books, uploads, name="statement_inbox"))
 
 
 @_command
@@ -177,6 +238,13 @@ def compact(books: Books, table: str, months: str = "") -> DataFrame:
     return books.read(table, _months(months)).selectExpr("count(*) AS rows")
 
 
+@_command
+def retired(books: Books) -> None:
+    """Print the folders that the books no longer use, one per line. Nothing is deleted."""
+    for folder in books.retired_folders():
+        print(folder)
+
+
 @_command
 def export(books: Books) -> DataFrame:
     """Write the dashboard as JSON documents."""
@@ -241,6 +309,38 @@ def rate_matrix(
     return rate_reports.rate_matrix(fx, crypto, year, symbols, mode, prices).orderBy("year_month")
 
 
+@_command
+def ledger_report(books: Books, name: str) -> DataFrame:
+    """Report on the whole ledger, such as its double-bookings or transfers. An unknown name lists the choices."""
+    return _chosen(_LEDGER_REPORTS, name)(books.read("ledger"))
+
+
+@_command
+def valuation_report(books: Books, name: str) -> DataFrame:
+    """Hold the ledger against the stored rates: audit, coverage, exposure, or the impact of revaluing."""
+    return _chosen(_VALUATION_REPORTS, name)(books.read("ledger"), rates.stored_rates(books))
+
+
+@_command
+def propose_categories(books: Books, test_from: str) -> DataFrame:
+    """Store category_proposals, learned from the entries before a month. Shows their accuracy from it on."""
+    models.propose_categories(books, parse_month(test_from))
+    return books.read("category_accuracy")
+
+
+@_command
+def propose_segments(books: Books, test_from: str) -> DataFrame:
+    """Store segment_proposals, learned from the entries before a month. Shows their accuracy from it on."""
+    models.propose_segments(books, parse_month(test_from))
+    return books.read("segment_accuracy")
+
+
+@_command
+def forecast(books: Books, first_month: str, months: int = 3) -> DataFrame:
+    """Forecast each account's spending from a month on."""
+    return models.forecast_spending(books, parse_month(first_month), months)
+
+
 @_command
 def list_users(books: Books) -> DataFrame:
     """Report all users in id order."""
@@ -273,6 +373,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print its result or write it as Parquet."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("yenbook").setLevel(logging.INFO)
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     command, root, output, rows = (arguments.pop(name) for name in ("command", "books", "output", "rows"))

@@ -8,7 +8,7 @@ from yenbook.jobs.history import unseen
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
-from yenbook.operators.joins import lookup
+from yenbook.operators.joins import lookup, split_by_batch
 from yenbook.operators.months import distinct_months
 from yenbook.operators.periods import control_totals
 from yenbook.operators.running import highest_id, with_new_ids
@@ -56,7 +56,9 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
     checked = materialize(patching.check_patches(patches, books.read("ledger"), rules))
     edits = patching.applied(checked)
     months = distinct_months(edits, "booked.trade_date")
-    entries = books.read("ledger", months)
+    entries, untouched = books.read("ledger", months), None
+    if books.lies_by_month("ledger", months):
+        entries, untouched = split_by_batch(entries, edits.selectExpr("entry_id AS id").distinct(), "id")
     if clearing:
         edited = patching.apply_clearing_patches(entries, edits)
     elif books.has("applied_patches"):
@@ -66,7 +68,7 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
         edited = patching.apply_patches(entries, edits)
     books.commit(
         step,
-        ledger=Replace(edited, months),
+        ledger=Replace(edited, months, kept=untouched),
         applied_patches=Append(edits.select(*patches.columns)),
         rejected_patches=Append(patching.refused(checked).select(*patches.columns, "status"), key=["patch_id"]),
         patch_report=Replace(checked.groupBy("status").agg(F.count("*").alias("patches"))),

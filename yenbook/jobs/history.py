@@ -1,5 +1,8 @@
 """What earlier runs left in the books. Before the first run, these tables do not exist."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from yenbook.operators.joins import likely_matches
@@ -14,6 +17,6 @@ def unseen(books: Books, name: str, rows: DataFrame, key: str) -> DataFrame:
     return rows.distinct().join(likely_matches(books.read(name), rows, key), key, "left_anti")
 
 
-def with_stored(books: Books, name: str, rows: DataFrame) -> DataFrame:
-    """The rows together with those of the named table."""
-    return rows.unionByName(books.read(name)) if books.has(name) else rows
+def with_stored(books: Books, name: str, rows: DataFrame, months: Collection[date] | None = None) -> DataFrame:
+    """The rows together with those of the named table, or of some of its months."""
+    return rows.unionByName(books.read(name, months)) if books.has(name) else rows

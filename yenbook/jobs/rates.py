@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import as_utc, in_months, month_of, open_months, trade_month
+from yenbook.jobs.history import unseen
 from yenbook.operators import quotes, rate_tables
 from yenbook.operators.currencies import currency_universe
 from yenbook.operators.months import fill_months, narrowed
@@ -29,20 +30,20 @@ def stored_rates(books: Books) -> DataFrame:
 
 
 def extract_quotes(books: Books, payloads: DataFrame) -> DataFrame:
-    """Store and return ``fx_quotes``, the daily fiat quotes of all the payloads given."""
+    """Add the payloads' daily fiat quotes to ``fx_quotes``, and return that table. No payload counts twice."""
     fiat = payloads.where(F.col("kind").isin(*QUOTE_KINDS))
-    flat = fiat_quotes(fiat.distinct()).selectExpr(
+    flat = fiat_quotes(unseen(books, "fx_quotes", fiat, "payload_id").distinct()).selectExpr(
         "payload_id", "quote_date", "currency", "kind", "base", "quote", "quote > 0 AS is_positive"
     )
-    books.commit(fx_quotes=Append(flat, key=["payload_id"]), rejected_payloads=_rejected(fiat))
+    books.commit(fx_quotes=Append(flat), rejected_payloads=_rejected(fiat))
     return books.read("fx_quotes")
 
 
 def extract_ticks(books: Books, payloads: DataFrame) -> DataFrame:
-    """Store and return ``coin_ticks``, the price ticks of all the payloads given."""
+    """Add the payloads' price ticks to ``coin_ticks``, and return that table. No payload counts twice."""
     charts = payloads.where(F.col("kind") == TICK_KIND)
-    flat = coin_ticks(charts.distinct()).drop("fetched_at")
-    books.commit(coin_ticks=Append(flat, key=["payload_id"]), rejected_payloads=_rejected(charts))
+    flat = coin_ticks(unseen(books, "coin_ticks", charts, "payload_id").distinct()).drop("fetched_at")
+    books.commit(coin_ticks=Append(flat), rejected_payloads=_rejected(charts))
     return books.read("coin_ticks")
 
 

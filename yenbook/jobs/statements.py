@@ -10,10 +10,11 @@ from yenbook.frames import spread
 from yenbook.functions.numbers import yen_sum
 from yenbook.jobs.history import unseen
 from yenbook.jobs.rates import stored_rates
-from yenbook.operators.joins import broadcast_if_small, likely_matches
+from yenbook.operators.joins import broadcast_if_small, fits_broadcast, likely_matches
 from yenbook.operators.months import distinct_months
 from yenbook.operators.running import highest_id, with_new_ids
 from yenbook.operators.statements import (
+    bookable,
     booked_entries,
     conform_staging,
     has_real_date,
@@ -27,7 +28,7 @@ from yenbook.schemas import STAGED_ROWS
 from yenbook.session import side_by_side
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize
-from yenbook.sources.statements import UPLOAD_COLUMNS, parse_uploads
+from yenbook.sources.statements import REJECTION_COLUMNS, UPLOAD_COLUMNS, parse_uploads
 
 # Of two uploads, the later in this order corrects the other.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -63,14 +64,14 @@ def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
     matched, last_id = _match(books, latest_copies(hashed, ["id"]), hashed)
     books.commit(
         step,
-        ledger=_merge(books, _bookable(matched), ["id"], last_id),
+        ledger=_merge(books, bookable(matched), ["id"], last_id),
         staged_rows=Replace(staged.limit(0)),
         rejected_staged_rows=Append(undated_rows(staged), key=_STAGED_ROW),
         commit_report=Replace(_commit_counts(matched)),
     )
     ledger = books.read("ledger")
     action = F.when(F.col("id") > last_id, "inserted").otherwise(F.coalesce("action", F.lit("kept")))
-    updated = _updated_ids(_bookable(matched)).withColumn("action", F.lit("updated"))
+    updated = broadcast_if_small(_updated_ids(bookable(matched))).withColumn("action", F.lit("updated"))
     return ledger.join(updated, "id", "left").withColumn("action", action)
 
 
@@ -82,7 +83,7 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) ->
     """
     parsed = materialize(parse_uploads(uploads))
     hashed = with_hash(_records(parsed))
-    winners = _bookable(latest_copies(hashed, UPLOAD_ORDER))
+    winners = bookable(latest_copies(hashed, UPLOAD_ORDER))
     if books.has("entry_origins"):
         winners = _unless_superseded(winners, likely_matches(books.read("entry_origins"), hashed, "source_hash"))
     matched, last_id = _match(books, winners, hashed)
@@ -120,11 +121,13 @@ def migrate_staging(books: Books, generations: Sequence[str]) -> DataFrame:
 
 
 def _records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("row_num")).drop("upload_fault", "rejected_body")
+    return parsed.where(F.isnotnull("row_num")).drop(*REJECTION_COLUMNS)
 
 
 def _rejected_uploads(parsed: DataFrame) -> Append:
-    rejected = parsed.selectExpr(*UPLOAD_COLUMNS, "rejected_body AS body", "upload_fault AS reject_reason")
+    rejected = parsed.selectExpr(
+        *UPLOAD_COLUMNS, "rejected_body AS body", "upload_fault AS reject_reason", "faulty_row_num"
+    )
     return Append(rejected.where(F.isnotnull("reject_reason")), key=["upload_id"])
 
 
@@ -147,32 +150,32 @@ def _match(books: Books, winners: DataFrame, hashed: DataFrame) -> tuple[DataFra
     return materialize(valued.join(booked, "source_hash", "left")), last_id
 
 
-def _bookable(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull("reject_reason"))
-
-
 def _updated_ids(matched: DataFrame) -> DataFrame:
-    return broadcast_if_small(matched.selectExpr("ledger_id AS id").dropna())
+    return matched.selectExpr("ledger_id AS id").dropna()
 
 
 def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int) -> Replace:
     """Rewrite only the months that hold an updated entry. New entries are simply added to theirs."""
-    months, updated, entries = side_by_side(
+    updated = _updated_ids(matched)
+    months, few_updates, entries = side_by_side(
         books.spark,
         partial(distinct_months, matched, "ledger_date"),
-        partial(_updated_ids, matched),
+        partial(fits_broadcast, updated),
         partial(statement_entries, matched, order, last_id),
     )
-    return Replace(books.read("ledger", months).join(updated, "id", "left_anti").unionByName(entries), months)
+    stored = books.read("ledger", months)
+    if few_updates:
+        return Replace(entries, months, kept=stored.join(F.broadcast(updated), "id", "left_anti"))
+    return Replace(stored.join(updated, "id", "left_anti").unionByName(entries), months)
 
 
 def _commit_counts(matched: DataFrame) -> DataFrame:
     return matched.selectExpr(
-        "sum(copies) AS staged",
-        "sum(copies) FILTER (WHERE reject_reason IS NOT NULL) AS rejected",
-        "sum(copies - 1) FILTER (WHERE reject_reason IS NULL) AS repeated",
-        "sum(copies) FILTER (WHERE ledger_id IS NOT NULL) AS already_loaded",
-        "count_if(reject_reason IS NULL) AS written",
+        "sum(staged) AS staged",
+        "sum(staged - copies) AS rejected",
+        "sum(greatest(copies - 1, 0)) AS repeated",
+        "sum(staged) FILTER (WHERE ledger_id IS NOT NULL) AS already_loaded",
+        "count_if(copies > 0) AS written",
     ).fillna(0)
 
 

@@ -1,6 +1,6 @@
 """Reports per account. An account is whatever exact text its entries carry."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import trade_month
@@ -91,13 +91,9 @@ def month_over_month(ledger: DataFrame) -> DataFrame:
 
 def name_variants(ledger: DataFrame) -> DataFrame:
     """Account names that differ only in width, case or spacing, each with the most used spelling."""
-    spellings = Window.partitionBy("folded_name")
-    most_used = F.min_by("account_name", F.struct(F.negative("entries"), "account_name")).over(spellings)
-    return (
-        ledger.groupBy("account_name")
-        .agg(F.count("*").alias("entries"))
-        .withColumn("folded_name", folded_name("account_name"))
-        .withColumns({"preferred_name": most_used, "variants": F.count_if(F.col("folded_name") != "").over(spellings)})
-        .where(F.col("variants") > 1)
-        .select("account_name", "folded_name", "preferred_name", "entries")
-    )
+    names = ledger.groupBy("account_name").agg(F.count("*").alias("entries"))
+    spellings = materialize(names.withColumn("folded_name", folded_name("account_name"))).where("folded_name != ''")
+    most_used = F.min_by("account_name", F.struct(F.negative("entries"), "account_name"))
+    groups = spellings.groupBy("folded_name").agg(most_used.alias("preferred_name"), F.count("*").alias("variants"))
+    variants = lookup(spellings, groups.where(F.col("variants") > 1), ["folded_name"], "inner")
+    return variants.select("account_name", "folded_name", "preferred_name", "entries")

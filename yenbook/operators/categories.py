@@ -8,6 +8,7 @@ from yenbook.functions.entries import category_path, has_flow, is_transfer
 from yenbook.functions.numbers import yen_sum
 from yenbook.operators.joins import lookup
 from yenbook.operators.months import MonthChoice
+from yenbook.session import shuffle_partitions
 from yenbook.vocabulary import TRANSFER
 
 
@@ -56,5 +57,24 @@ def totals_by_path(ledger: DataFrame, month: str | None = None) -> DataFrame:
             yen_sum("jpy_amount", has_flow("OUT")).alias("out_jpy"),
         )
     )
-    month_out = F.sum("out_jpy").over(Window.partitionBy("month_start"))
-    return paths.withColumn("out_share", F.try_divide(F.col("out_jpy").cast("double"), month_out.cast("double")))
+    share = F.try_divide(F.col("out_jpy").cast("double"), F.col("month_out_jpy").cast("double"))
+    return _with_month_spending(paths).select(*paths.columns, share.alias("out_share"))
+
+
+def _with_month_spending(paths: DataFrame) -> DataFrame:
+    """Add ``month_out_jpy``, the spending over all paths of the row's month.
+
+    Paths are free text, so a month may have too many for one task. They are salted, and a row with the
+    month's total is repeated for every salt.
+    """
+    salts, is_total = shuffle_partitions(paths.sparkSession), F.isnull("category_path")
+    own_salt = F.array(F.pmod(F.hash("category_path"), F.lit(salts)))
+    salt = F.explode(F.when(is_total, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(own_salt))
+    total = F.max(F.when(is_total, F.col("spent"))).over(Window.partitionBy("month_start", "salt"))
+    return (
+        paths.groupingSets([paths.columns, ["month_start"]], *paths.columns)
+        .agg(F.sum("out_jpy").alias("spent"))
+        .withColumn("salt", salt)
+        .withColumn("month_out_jpy", total)
+        .where(~is_total)
+    )

@@ -30,7 +30,7 @@ def _trades(ledger: DataFrame) -> DataFrame:
         & ~is_transfer()
     ).select(*HOLDING, *BOOKING_ORDER, "flow_type", "amount", "jpy_amount", net("amount").alias("change"))
     running = with_running(
-        trades,
+        materialize(trades),
         HOLDING,
         BOOKING_ORDER,
         {"net_units": total_so_far("change"), "acquired": total_so_far(F.greatest("change", F.lit(0)))},

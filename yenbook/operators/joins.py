@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from yenbook.session import BROADCAST_BYTES, option, shuffle_partitions
 from yenbook.sources.scratch import materialize
@@ -12,6 +13,9 @@ Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 # What a row costs in a hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 48
+# Values of these types never take more than this, so they need not be read to be measured.
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
+_FIXED_WIDTH_BYTES = 16
 # Salts reach tasks by hash, so each must be small enough for several to meet in one task without harm.
 _SALTS_PER_SHARE = 32
 _SAMPLES_PER_TASK = 200
@@ -34,11 +38,17 @@ def join_suited_to(table: DataFrame) -> Join:
 
 def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
     """Whether the table is small enough to send to every executor. A known row size saves reading the rows."""
-    size = F.octet_length(F.struct("*").cast("string")) if row_bytes is None else F.lit(row_bytes)
+    size = _row_bytes(table) if row_bytes is None else F.lit(row_bytes)
     [(total,)] = table.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).collect()
     return (total or 0) <= option(table.sparkSession, BROADCAST_BYTES)
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)]
+    sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(sizes, F.lit(_FIXED_WIDTH_BYTES * (len(table.columns) - len(varying))).cast("bigint"))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """The table, marked for broadcast if its measured size allows. For joins whose keys cannot be skewed."""
     return F.broadcast(table) if fits_broadcast(table) else table
@@ -50,8 +60,15 @@ def likely_matches(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     An outer or anti join cannot broadcast the side it preserves, so even a tiny batch would have all the
     table's keys shuffled. A small batch therefore picks out its rows first; a large one gets the whole table.
     """
+    return split_by_batch(table, batch, key)[0]
+
+
+def split_by_batch(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """A table's ``likely_matches`` for a batch, and all its other rows. Neither part is shuffled."""
     keys = batch.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys, row_bytes=32) else table
+    if not fits_broadcast(keys, row_bytes=32):
+        return table, table.limit(0)
+    return table.join(F.broadcast(keys), key, "left_semi"), table.join(F.broadcast(keys), key, "left_anti")
 
 
 def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -15,7 +15,7 @@ from yenbook.functions.dates import in_months, iso_date
 from yenbook.functions.entries import has_flow
 from yenbook.functions.numbers import plain_number, to_jpy
 from yenbook.functions.text import empty_to_null, strip
-from yenbook.operators.joins import lookup
+from yenbook.operators.joins import broadcast_if_small, lookup
 from yenbook.operators.running import following, latest, position, with_running
 from yenbook.sources.scratch import materialize
 from yenbook.vocabulary import FLOWS, SEGMENTS
@@ -188,17 +188,15 @@ def with_patch_counts(ledger: DataFrame, applied_patches: DataFrame) -> DataFram
 def version_history(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of each edited entry, from the one first booked (0), with the time it was valid."""
     fields = [name for name in EDITABLE if name not in CURRENT_RULES.ignored]
-    changes = edits.select(
-        F.col("entry_id").alias("id"),
-        *PATCH_ORDER,
-        *(F.col(f"set_{name}.value").alias(name) for name in fields),
-        F.when(_sets_a_factor(), True).alias("is_repriced"),
-    )
+    new_values = (F.col(f"set_{name}.value").alias(name) for name in fields)
+    is_repriced = F.when(_sets_a_factor(), True).alias("is_repriced")
+    changes = materialize(edits.select(F.col("entry_id").alias("id"), *PATCH_ORDER, *new_values, is_repriced))
+    edited_ids = broadcast_if_small(changes.select("id").distinct())
     # The entry as booked has no time, which sorts it before its patches.
-    events = ledger.join(changes.select("id").distinct(), "id", "left_semi").select("id", *fields, "jpy_amount")
+    as_booked = materialize(ledger.join(edited_ids, "id", "left_semi").select("id", *fields, "jpy_amount"))
     rules = {f"current_{name}": latest(name) for name in (*fields, "jpy_amount", "is_repriced")}
     versions = with_running(
-        materialize(events.unionByName(changes, allowMissingColumns=True)),
+        as_booked.unionByName(changes, allowMissingColumns=True),
         ["id"],
         PATCH_ORDER,
         {**rules, "number": position(), "valid_to": following("received_at")},

@@ -153,9 +153,8 @@ def latest_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def ledger_coin_ticks(payloads: DataFrame) -> DataFrame:
-    """The latest ticks of the coins that have a ledger symbol, each with its UTC ``month_start``."""
-    ticks = latest_ticks(coin_ticks(payloads.where(F.col("symbol").isin(*COIN_SYMBOLS))))
-    return ticks.withColumn("month_start", month_of(utc_day("ts")))
+    """The latest ticks of the coins that have a ledger symbol."""
+    return latest_ticks(coin_ticks(payloads.where(F.col("symbol").isin(*COIN_SYMBOLS))))
 
 
 def monthly_coin_prices(ticks: DataFrame, full_last_day: bool = False) -> DataFrame:
@@ -164,6 +163,7 @@ def monthly_coin_prices(ticks: DataFrame, full_last_day: bool = False) -> DataFr
     A month ends at 00:00 UTC of its last day, as the provider is asked for it, unless ``full_last_day``
     is set. The price is null where the mean is 0 or too large to store.
     """
+    ticks = ticks.withColumn("month_start", month_of(utc_day("ts")))
     if not full_last_day:
         cutoff = F.timestamp_seconds(F.unix_date(F.last_day("month_start")).cast("bigint") * 86400)
         ticks = ticks.where(F.col("ts") <= cutoff)

@@ -6,6 +6,7 @@ window runs per group and slice, and a group that straddles a cut is then correc
 other slices. Where the cuts fall affects the balance of the work, never the result.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -158,9 +159,9 @@ def _place(group: Column, order: Sequence[str]) -> Column:
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """Places that cut the rows evenly, in order, each as ``json`` with its ``group_hash``.
+    """Places that cut the large groups evenly, in order, each as ``json`` with its ``group_hash``.
 
-    There are none if the rows are too few to split. The size of the sample follows from the number of
+    There are none if no group is worth splitting. The size of the sample follows from the number of
     slices, not from the number of rows.
     """
     spark, count = rows.sparkSession, rows.count()
@@ -172,7 +173,10 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
     cuts = sample.agg(spaced.alias("cuts")).select(F.explode("cuts").alias("cut"))
     to_the_microsecond = F.to_json("cut", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    return cuts.select(to_the_microsecond.alias("json"), F.xxhash64("cut.group").alias("group_hash")).collect()
+    places = cuts.select(to_the_microsecond.alias("json"), F.xxhash64("cut.group").alias("group_hash")).collect()
+    # A group with a single cut is smaller than two slices, and so stays whole.
+    cuts_per_group = Counter(place.group_hash for place in places)
+    return [place for place in places if cuts_per_group[place.group_hash] > 1]
 
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> DataFrame:

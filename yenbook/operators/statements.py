@@ -108,9 +108,19 @@ def with_hash(staged: DataFrame) -> DataFrame:
 
 
 def latest_copies(hashed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per ``source_hash``, the row that comes last in ``order``, with its ``copies`` and ``reject_reason``."""
-    checked = hashed.withColumn("reject_reason", date_fault())
-    return last_per_key(checked, ["source_hash", "reject_reason"], order, F.count("*").alias("copies"))
+    """Per ``source_hash``, the bookable row that comes last in ``order``, or any row if none is bookable.
+
+    ``staged`` counts the hash's rows and ``copies`` the bookable ones. The result is partitioned by hash
+    alone, so matching it to the ledger does not shuffle it again.
+    """
+    dated = hashed.withColumn("is_dated", has_real_date())
+    counts = F.count("*").alias("staged"), F.count_if("is_dated").alias("copies")
+    return last_per_key(dated, ["source_hash"], ["is_dated", *order], *counts).drop("is_dated")
+
+
+def bookable(latest: DataFrame) -> DataFrame:
+    """Those ``latest_copies`` that can be booked."""
+    return latest.where(F.col("copies") > 0)
 
 
 def booked_entries(ledger: DataFrame, hashed: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ def _legs(ledger: DataFrame) -> DataFrame:
     """The sends and receipts. ``slip`` holds what two legs must share; it is null if a part is lacking."""
     marker = F.col("category2_name")
     slip = F.when((F.col("content") != "") & F.isnotnull("amount"), F.struct("content", "currency", "amount"))
-    return ledger.where(marker.isin(TRANSFER_SENT, TRANSFER_RECEIVED) & ~is_deleted()).select(
-        "id", "account_name", slip.alias("slip"), (marker == TRANSFER_SENT).alias("is_send"), "trade_date"
-    )
+    legs = ledger.where(marker.isin(TRANSFER_SENT, TRANSFER_RECEIVED) & ~is_deleted())
+    is_send = (marker == TRANSFER_SENT).alias("is_send")
+    return materialize(legs.select("id", "account_name", slip.alias("slip"), is_send, "trade_date"))
 
 
 def _with_offers(legs: DataFrame, max_lag_days: int) -> DataFrame:

@@ -1,11 +1,10 @@
 """Queries on CSV statements and staging."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yenbook.frames import spread
 from yenbook.jobs.statements import commit_staging, load_uploads, stage_uploads
-from yenbook.operators import statements
+from yenbook.operators import statements, upload_checks
 from yenbook.operators.rate_tables import month_rates
 from yenbook.sources.books import trial_books
 from yenbook.sources.statements import RECORD_COLUMNS
@@ -30,6 +29,21 @@ def statement_files_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return load_uploads(books, read_table(spark, folder, "statement_files"))
 
 
+def upload_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads that would be rejected whole, with the reason and the first record to correct."""
+    return upload_checks.upload_rejections(read_table(spark, folder, "statement_files"))
+
+
+def statement_header_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which column headers the uploads use, since when, and which of them no staging field takes."""
+    return upload_checks.header_usage(read_table(spark, folder, "statement_files"))
+
+
+def misread_statement_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded figures that staging cannot read, or reads without their sign or multiplier."""
+    return upload_checks.misread_numbers(read_table(spark, folder, "statement_files"))
+
+
 def statement_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged row's ledger fields, or the reason why its date cannot be booked."""
     return statements.normalize_statements(read_table(spark, folder, "staged_rows")).select(
@@ -52,7 +66,7 @@ def statement_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Per content hash: the staged row that counts, its number of copies, and the entry already booked."""
     staged, ledger = read_tables(spark, folder, "staged_rows", "ledger")
     hashed = statements.with_hash(spread(staged)).select("source_hash", "id", "trade_date", "category2")
-    latest = statements.latest_copies(hashed, ["id"]).where(F.isnull("reject_reason"))
+    latest = statements.bookable(statements.latest_copies(hashed, ["id"]))
     matched = latest.join(statements.booked_entries(ledger, hashed), "source_hash", "left")
     return matched.selectExpr("source_hash", "id AS staged_id", "category2", "copies", "ledger_id")
 

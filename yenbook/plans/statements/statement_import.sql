@@ -1,36 +1,8 @@
 -- The cleaned records of the sound uploads.
 WITH lines AS (SELECT * FROM {{upload_lines}} WHERE upload_id NOT IN {{rejected_upload_ids}}),
-cells AS (SELECT upload_id, row_num, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM lines),
-headers AS (SELECT upload_id, cell AS header, max(place) AS place FROM cells WHERE row_num = 0 GROUP BY ALL),
-aliases AS (
-    SELECT names[1] AS field, unnest(names) AS header, generate_subscripts(names, 1) AS priority
-    FROM (VALUES
-        (['trade_date', 'date', 'csvdate', '日付']),
-        (['account_name', 'account', '口座・ウォレット名']),
-        (['flow_type', 'type', 'タイプ']),
-        (['category_name', 'category', 'カテゴリ', 'カテゴリ1']),
-        (['category2', 'カテゴリ2']),
-        (['amount', '金額']),
-        (['currency', 'curr', '通貨', 'Currency']),
-        (['rate', 'レート']),
-        (['jpy_amount', '円換算金額']),
-        (['content', '内容']),
-        (['memo', 'メモ']),
-        (['segment', '区分'])
-    ) AS listed(names)
-),
-picked AS (
-    SELECT upload_id, row_num, field, arg_min(cell, priority) AS text,
-           -- DuckDB has no NFKC, so this covers the full-width forms only.
-           regexp_replace(translate(text, '０１２３４５６７８９．－', '0123456789.-'), '[^0-9.-]', '', 'g') AS bare
-    FROM cells JOIN headers USING (upload_id, place) JOIN aliases USING (header)
-    WHERE cell <> ''
-    GROUP BY upload_id, row_num, field
-),
 records AS (
-    SELECT upload_id, row_num, map(list(field), list(text)) AS texts,
-           map(list(field), list(if(regexp_full_match(bare, '-?\d+(\.\d+)?'), bare, NULL))) AS numbers
-    FROM picked
+    SELECT upload_id, row_num, map(list(field), list(text)) AS texts, map(list(field), list(number)) AS numbers
+    FROM {{picked_cells}}
     GROUP BY upload_id, row_num
 )
 SELECT upload_id, source_file, row_num,

@@ -30,8 +30,10 @@ RECOMMENDED_SETTINGS = {
 BROADCAST_BYTES = "spark.yenbook.broadcastBytes"
 # The fewest rows worth a slice of their own when an ordered group is split.
 SLICE_ROWS = "spark.yenbook.sliceRows"
+# The most folders that a stream leaves a table, or one month of it, in before merging them.
+MOST_FOLDERS = "spark.yenbook.mostFolders"
 
-_OPTION_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, SLICE_ROWS: 25_000}
+_OPTION_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, SLICE_ROWS: 25_000, MOST_FOLDERS: 30}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

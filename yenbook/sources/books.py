@@ -12,8 +12,10 @@ at a time may write to a set of books.
 """
 
 import json
+import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import lru_cache, partial, reduce
 from typing import NamedTuple
@@ -23,13 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.functions.dates import in_months, month_of
 from yenbook.schemas import TABLES, ddl
-from yenbook.session import side_by_side
+from yenbook.session import MOST_FOLDERS, option, side_by_side
 from yenbook.sources import files
 from yenbook.sources.scratch import scratch_folder
 from yenbook.sources.tables import declared, empty_table, read_tables, table_path
 
+_log = logging.getLogger(__name__)
+
 # The tables that are stored by month, and the date that decides a row's month.
-MONTHLY_TABLES = {"ledger": "trade_date"}
+MONTHLY_TABLES = {
+    "ledger": "trade_date",
+    "synced_ticks": "tick_day",
+    "bar_ticks": "tick_day",
+    "coin_daily_bars": "tick_day",
+}
 # The tables that are stored as JSON lines, for readers outside Spark.
 JSON_TABLES = ("dashboard_documents", "screen_summaries", "screen_rows")
 
@@ -45,12 +54,14 @@ class Step(NamedTuple):
 class Replace:
     """Retire a table's rows, or only those of ``months``, and store ``rows``.
 
-    ``regroup=False`` saves the shuffle by month for rows that are rewritten one by one from month folders.
+    Rows that come straight from month folders need no shuffle by month. ``regroup=False`` says so of
+    ``rows``, and ``kept`` holds such rows to store along with them.
     """
 
     rows: DataFrame
     months: Collection[date] | None = None
     regroup: bool = True
+    kept: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -70,6 +81,12 @@ class _Table:
     adopted: str | None = None
     retired_months: list[str] = field(default_factory=list)
 
+    def has_adopted(self, months: Collection[date] | None) -> bool:
+        """Whether rows of these months, or of any, may still lie in the adopted path."""
+        if self.adopted is None:
+            return False
+        return months is None or any(str(month) not in self.retired_months for month in months)
+
 
 class Books:
     """The newest version of the books under ``root``, which need not exist yet."""
@@ -102,6 +119,10 @@ class Books:
         """Whether a commit has recorded this step, or a later one of the same run."""
         return self._steps.get(step.run, -1) >= step.number
 
+    def lies_by_month(self, name: str, months: Collection[date]) -> bool:
+        """Whether all rows of these months are in month folders, and none in an adopted path."""
+        return not (self.has(name) and self._tables[name].has_adopted(months))
+
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
         """A table as it is now; later commits do not affect the DataFrame.
 
@@ -114,12 +135,10 @@ class Books:
             raise ValueError(f"the table {name} is not stored by month")
         table = self._tables.get(name) or _Table(TABLES[name])
         folders = table.folders if months is None else _folders_of(table, months)
-        load = partial(self._load, _file_format(name), ddl(table.layout))
-        parts = [load(*(f"{self.root}/{folder}" for folder in folders))] if folders else []
-        if table.adopted:
-            adopted = load(table.adopted).select(*table.layout)
-            if retired := [date.fromisoformat(month) for month in table.retired_months]:
-                adopted = adopted.where(~in_months(MONTHLY_TABLES[name], retired))
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        parts = [self._load(_file_format(name), ddl(table.layout), *paths)] if paths else []
+        if table.has_adopted(months):
+            adopted = self._adopted_rows(name, table)
             parts.append(adopted if months is None else adopted.where(in_months(MONTHLY_TABLES[name], months)))
         return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, table.layout)
 
@@ -127,6 +146,14 @@ class Books:
         """The folders that jobs have written and that now belong to a table."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
+    def retired_folders(self) -> list[str]:
+        """The written folders that no table uses any more. They can go once no job or reader is running."""
+        retired = []
+        for name, table in self._tables.items():
+            pattern = f"{name}/*/month_start=*" if name in MONTHLY_TABLES else f"{name}/*"
+            retired += set(files.list_names(self.spark, self.root, pattern)) - set(table.folders)
+        return [f"{self.root}/{folder}" for folder in sorted(retired)]
+
     def adopt(self, folder: str, *names: str) -> None:
         """Start tables from the input tables of a folder, without copying them. The files are only read."""
         read_tables(self.spark, folder, *names)
@@ -142,6 +169,19 @@ class Books:
         """Rewrite a table, or some months of it, that many appends have left in many small folders."""
         self.commit(**{name: Replace(self.read(name, months), months)})
 
+    def compact_crowded(self) -> None:
+        """Compact each table, or month of a monthly table, that lies in more than the allowed number of folders."""
+        most = option(self.spark, MOST_FOLDERS)
+        for name, table in self._tables.items():
+            folders_per_month = Counter(map(_month_of_folder, table.folders))
+            if crowded := [month for month, count in folders_per_month.items() if count > most]:
+                self.compact(name, list(map(date.fromisoformat, crowded)) if name in MONTHLY_TABLES else None)
+
+    def _adopted_rows(self, name: str, table: _Table) -> DataFrame:
+        rows = self._load("parquet", ddl(table.layout), table.adopted).select(*table.layout)
+        retired = [date.fromisoformat(month) for month in table.retired_months]
+        return rows.where(~in_months(MONTHLY_TABLES[name], retired)) if retired else rows
+
     def _apply(self, name: str, change: Replace | Append) -> _Table:
         """Write one change and say where the table's rows lie once it is published."""
         rows = declared(change.rows, name) if name in TABLES else change.rows
@@ -151,25 +191,24 @@ class Books:
             if change.key and self.has(name):
                 rows = rows.join(self.read(name), list(change.key), "left_anti")
             change = Replace(rows, months=())
-        written = self._write(name, rows, change.regroup or before.adopted is not None)
+        written = self._write(name, replace(change, rows=rows), before)
         if change.months is None:
             return _Table(layout, written)
-        kept = sorted(set(before.folders) - set(_folders_of(before, change.months)))
-        retired = sorted({*before.retired_months, *map(str, change.months)}) if before.adopted else []
-        return _Table(layout, kept + written, before.adopted, retired)
-
-    def _write(self, name: str, rows: DataFrame, regroup: bool) -> list[str]:
+        folders = sorted(set(before.folders) - set(_folders_of(before, change.months))) + written
+        if not before.has_adopted(change.months):
+            return _Table(layout, folders, before.adopted, before.retired_months)
+        after = _Table(layout, folders, before.adopted, sorted({*before.retired_months, *map(str, change.months)}))
+        # Once all its rows have been rewritten, an adopted path need never be scanned again.
+        return _Table(layout, folders) if self._adopted_rows(name, after).isEmpty() else after
+
+    def _write(self, name: str, change: Replace, before: _Table) -> list[str]:
         folder = f"{name}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
         if name not in MONTHLY_TABLES:
-            rows.write.save(path, _file_format(name))
+            change.rows.write.save(f"{self.root}/{folder}", _file_format(name))
             return [folder]
-        rows = rows.withColumn("month_start", month_of(MONTHLY_TABLES[name]))
-        if regroup:
-            # Unlike repartition, a rebalance splits a large month over several tasks.
-            rows = rows.hint("rebalance", "month_start")
-        rows.write.partitionBy("month_start").parquet(path)
-        return [f"{folder}/{month}" for month in files.list_names(self.spark, path, "month_start=*")]
+        rows = _by_month(change, MONTHLY_TABLES[name], regroup_all=before.has_adopted(change.months))
+        rows.write.partitionBy("month_start").parquet(f"{self.root}/{folder}")
+        return files.list_names(self.spark, self.root, f"{folder}/month_start=*")
 
     def _publish(self, changed: dict[str, _Table], step: Step | None = None) -> None:
         tables = self._tables | changed
@@ -180,6 +219,7 @@ class Books:
         except FileExistsError as clash:
             raise RuntimeError(f"another job has changed the books at {self.root}; run again") from clash
         self._version, self._tables, self._steps = self._version + 1, tables, steps
+        _log.info("version %d of %s changes %s", self._version, self.root, ", ".join(changed) or "no table")
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
@@ -193,9 +233,29 @@ def _file_format(name: str) -> str:
     return "json" if name in JSON_TABLES else "parquet"
 
 
+def _by_month(change: Replace, day: str, regroup_all: bool) -> DataFrame:
+    """A change's rows with their ``month_start``, arranged so that each task writes to few months."""
+
+    def regrouped(rows: DataFrame) -> DataFrame:
+        # Unlike repartition, a rebalance splits a large month over several tasks.
+        return rows.hint("rebalance", "month_start")
+
+    rows = change.rows.withColumn("month_start", month_of(day))
+    if change.regroup and not regroup_all:
+        rows = regrouped(rows)
+    if change.kept is not None:
+        rows = rows.unionByName(change.kept.withColumn("month_start", month_of(day)))
+    return regrouped(rows) if regroup_all else rows
+
+
+def _month_of_folder(folder: str) -> str:
+    """The month that a folder holds, as text; ``''`` for a table that is not stored by month."""
+    return folder.partition("/month_start=")[2]
+
+
 def _folders_of(table: _Table, months: Collection[date]) -> list[str]:
-    endings = tuple(f"/month_start={month}" for month in months)
-    return [folder for folder in table.folders if folder.endswith(endings)]
+    wanted = set(map(str, months))
+    return [folder for folder in table.folders if _month_of_folder(folder) in wanted]
 
 
 def trial_books(spark: SparkSession, folder: str, *names: str) -> Books:

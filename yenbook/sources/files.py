@@ -6,6 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A file that is moved into a watched folder keeps its time, and a stream would by default pass over one
+# that is a week older than the newest.
+ANY_FILE_AGE = "36500d"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -25,9 +29,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+    """The sorted paths, relative to a folder, that match a glob pattern; none if the folder does not exist."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(location) or ())
+    return sorted("/".join(parts[-len(pattern.split("/")) :]) for parts in found)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

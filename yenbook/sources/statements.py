@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from yenbook.frames import spread
 from yenbook.functions.numbers import lenient_number
-from yenbook.functions.text import strip
+from yenbook.functions.text import null_to_empty, strip
 from yenbook.schemas import STAGED_ROWS
+from yenbook.sources.files import ANY_FILE_AGE
 from yenbook.vocabulary import HEADER_ALIASES
 
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
 RECORD_COLUMNS = ("row_num", *HEADER_ALIASES)
+NUMBER_FIELDS = ("amount", "rate", "jpy_amount")
+REJECTION_COLUMNS = ("upload_fault", "faulty_row_num", "rejected_body")
 
-_PER_UPLOAD = (*UPLOAD_COLUMNS, "upload_fault", "rejected_body")
+_PER_UPLOAD = (*UPLOAD_COLUMNS, *REJECTION_COLUMNS)
+_CSV_FILES = "*.[cC][sS][vV]"
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # RFC 4180, except that a quoted cell may be padded. Possessive quantifiers keep matching linear.
 _SPACE = r"\p{IsWhite_Space}*+"
@@ -24,19 +29,35 @@ _PADDING = r"[\p{IsWhite_Space}&&[^\r\n]]*+"
 _QUOTED = r'(?:"[^"]*+")++'
 _SOUND_CELL = rf'(?:[^",\r\n]*+(?!")|{_PADDING}{_QUOTED}{_PADDING})'
 _WELL_QUOTED = rf"\A(?:{_SOUND_CELL}[,\r\n])*+\z"
-_WELL_QUOTED_WITH_N_COMMAS = rf"\A{_SPACE}(?:(?:{_SOUND_CELL},){{%d}}+{_SOUND_CELL}[\r\n]{_SPACE})*+\z"
+_SOUND_START_WITH_N_COMMAS = rf"\A{_SPACE}(?:(?:{_SOUND_CELL},){{%d}}+{_SOUND_CELL}[\r\n]{_SPACE})*+"
 _NEXT_RECORD = rf'{_SPACE}((?:[^"\r\n]++|{_QUOTED})*+)'
 _NEXT_CELL = rf'\G((?:[^",]++|{_QUOTED})*+),'
 
 
-def read_statement_folder(spark: SparkSession, folder: str, pattern: str = "*.[cC][sS][vV]") -> DataFrame:
+def read_statement_folder(spark: SparkSession, folder: str, pattern: str = _CSV_FILES) -> DataFrame:
     """The UTF-8 CSV files under a folder as uploads, one per file.
 
     A file's ``upload_id`` follows from its path, size and time, so reading the folder again gives the
     same ids, and a corrected file a new one. Spark does not list files of zero bytes.
     """
-    found = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.select(
+    reader = spark.read.format("binaryFile")
+    return _as_uploads(reader.load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True))
+
+
+def stream_statement_folder(
+    spark: SparkSession, folder: str, pattern: str = _CSV_FILES, files_per_batch: int = 1000
+) -> DataFrame:
+    """The CSV files arriving under a folder as a stream of uploads, like ``read_statement_folder``.
+
+    A stream reads each path once, so a correction must arrive in another subfolder, under the same name.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _as_uploads(reader.load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    return files.select(
         F.shiftrightunsigned(F.xxhash64("path", "length", "modificationTime"), 1).alias("upload_id"),
         F.substring_index("path", "/", -1).alias("source_file"),
         F.col("modificationTime").alias("uploaded_at"),
@@ -48,10 +69,55 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each sound upload, with its cells cleaned into the staging fields.
 
     An upload without records has a single row with a null ``row_num``. So has a rejected upload, whose
-    ``upload_fault`` is ``broken_quoting`` or ``cell_count`` and whose text is kept as ``rejected_body``.
+    fault is described as in ``checked_uploads`` and whose text is kept as ``rejected_body``.
     """
+    numbers = {name: lenient_number(name, STAGED_ROWS[name]) for name in NUMBER_FIELDS}
+    codes = {"flow_type": F.upper(F.coalesce("flow_type", F.lit("IN"))), "currency": F.upper("currency")}
+    return record_texts(uploads).withColumns(numbers | codes)
+
+
+def record_texts(uploads: DataFrame) -> DataFrame:
+    """Like ``parse_uploads``, but each field still holds the text of its cell."""
+    lines = F.col("lines")
+    records = F.when(F.isnull("upload_fault"), F.slice(lines, 2, F.size(lines)))
+    split = (
+        checked_uploads(uploads)
+        .withColumn("places", _alias_places(F.col("header")))
+        .withColumn("rejected_body", F.when(F.isnotnull("upload_fault"), F.col("body")))
+        .select(*_PER_UPLOAD, "places", F.posexplode_outer(records).alias("index", "record"))
+        .withColumn("row_num", F.col("index") + 1)
+    )
     # A file is cut up by one task, but its records are cleaned by all, however large it is.
-    return _resolve_fields(_split_records(spread(uploads)).repartition("upload_id", "row_num"))
+    return _resolve_fields(split.repartition("upload_id", "row_num"))
+
+
+def checked_uploads(uploads: DataFrame) -> DataFrame:
+    """Add each upload's non-blank ``lines``, the cells of its ``header`` and its ``upload_fault``, if any.
+
+    That is ``broken_quoting`` or ``cell_count``. ``faulty_row_num`` is the first record with a fault of
+    either kind, where 0 is the header.
+    """
+    text, is_rejected = F.col("text"), F.isnotnull("upload_fault")
+    has_mark = F.col("body").startswith("\N{BYTE ORDER MARK}")
+    commas = F.greatest(F.array_size("header") - 1, F.lit(0))
+    sound_start = F.format_string(_SOUND_START_WITH_N_COMMAS, commas)
+    fault = (
+        F.when(F.rlike(text, F.concat(sound_start, F.lit(r"\z"))), None)
+        .when(text.rlike(_WELL_QUOTED), "cell_count")
+        .otherwise("broken_quoting")
+    )
+    return (
+        spread(uploads)
+        .withColumn("text", F.concat(F.substr("body", F.when(has_mark, 2).otherwise(1)), F.lit("\n")))
+        .withColumn("lines", _lines(text))
+        .withColumn("header", _cells(F.get("lines", 0)))
+        .withColumn("upload_fault", fault)
+        .withColumn("faulty_row_num", F.when(is_rejected, F.size(_lines(F.regexp_substr(text, sound_start)))))
+    )
+
+
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(null_to_empty(text), F.lit(_NEXT_RECORD)), "")
 
 
 def _cells(record: Column) -> Column:
@@ -76,27 +142,6 @@ def _alias_places(header: Column) -> Column:
     return F.transform(aliases, places)
 
 
-def _split_records(uploads: DataFrame) -> DataFrame:
-    text, lines = F.col("text"), F.col("lines")
-    has_mark = F.col("body").startswith("\N{BYTE ORDER MARK}")
-    commas = F.greatest(F.array_size("header") - 1, F.lit(0))
-    fault = (
-        F.when(F.rlike(text, F.format_string(_WELL_QUOTED_WITH_N_COMMAS, commas)), None)
-        .when(text.rlike(_WELL_QUOTED), "cell_count")
-        .otherwise("broken_quoting")
-    )
-    records = F.when(F.isnull("upload_fault"), F.slice(lines, 2, F.size(lines)))
-    return (
-        uploads.withColumn("text", F.concat(F.substr("body", F.when(has_mark, 2).otherwise(1)), F.lit("\n")))
-        .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), ""))
-        .withColumn("header", _cells(F.get(lines, 0)))
-        .withColumns({"upload_fault": fault, "places": _alias_places(F.col("header"))})
-        .withColumn("rejected_body", F.when(F.isnotnull("upload_fault"), F.col("body")))
-        .select(*_PER_UPLOAD, "places", F.posexplode_outer(records).alias("index", "record"))
-        .withColumn("row_num", F.col("index") + 1)
-    )
-
-
 def _resolve_fields(records: DataFrame) -> DataFrame:
     cells = F.col("cells")
 
@@ -105,12 +150,9 @@ def _resolve_fields(records: DataFrame) -> DataFrame:
 
     # Naming the cells a second time keeps Spark from splitting the record anew for every alias.
     picked = F.when(F.isnotnull(cells), F.transform("places", first_filled))
-    numbers = {name: lenient_number(name, STAGED_ROWS[name]) for name in ("amount", "rate", "jpy_amount")}
-    codes = {"flow_type": F.upper(F.coalesce("flow_type", F.lit("IN"))), "currency": F.upper("currency")}
     return (
         records.withColumn("cells", _cells(F.col("record")))
         .withColumn("picked", picked)
         .withColumns({name: F.get("picked", index) for index, name in enumerate(HEADER_ALIASES)})
-        .withColumns(numbers | codes)
         .select(*_PER_UPLOAD, *RECORD_COLUMNS)
     )

@@ -13,9 +13,12 @@ from yenbook.sources.books import Books
 from yenbook.streaming.feeds import into_books
 
 
-def book_uploads(books: Books, uploads: DataFrame) -> DataStreamWriter:
-    """Commit CSV uploads as they arrive. The latest upload of a record wins, whenever it arrives."""
-    return into_books(uploads, books, "uploads", lambda batch, step: load_uploads(books, batch, step=step))
+def book_uploads(books: Books, uploads: DataFrame, name: str = "uploads") -> DataStreamWriter:
+    """Commit CSV uploads as they arrive. The latest upload of a record wins, whenever it arrives.
+
+    Each source of uploads needs a ``name`` of its own, under which its progress is kept.
+    """
+    return into_books(uploads, books, name, lambda batch, step: load_uploads(books, batch, step=step))
 
 
 def book_requests(books: Books, requests: DataFrame) -> DataStreamWriter:

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yenbook.schemas import TABLES, ddl
 from yenbook.sources.books import Books, Step
+from yenbook.sources.files import ANY_FILE_AGE
 from yenbook.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from yenbook.sources.tables import read_table, table_path
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving in a folder, as a stream under the named table's declared layout."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -40,6 +41,7 @@ def into_books(
 
     Spark repeats a batch if it stops between our commit and its own. The step, stored with the batch's
     effects, tells such a repeat apart. The stream's checkpoint lies with the books for the same reason.
+    Every batch adds folders to some tables, so those are merged from time to time.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -52,6 +54,7 @@ def into_books(
             books.refresh()
             if not books.has_taken(step):
                 apply_batch(rows, step)
+        books.compact_crowded()
 
     return stream.writeStream.option("checkpointLocation", f"{books.root}/streams/{name}").foreachBatch(apply_once)
 
