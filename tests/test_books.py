@@ -99,7 +99,8 @@ def test_only_crowded_months_and_tables_are_compacted(spark, tmp_path, configure
     books = Books(spark, tmp_path)
     for number, entry in enumerate(ENTRIES, 1):
         books.commit(ledger=Append(table(spark, "ledger", [{"id": number, **entry}])), notes=Append(spark.range(1)))
-    june, *crowded = books.folders("ledger") + books.folders("notes")
+    [june] = [folder for folder in books.folders("ledger") if folder.endswith(str(JUNE))]
+    crowded = {*books.folders("ledger"), *books.folders("notes")} - {june}
     assert books.retired_folders() == []
     books.compact_crowded()
     assert books.retired_folders() == sorted(crowded)

@@ -1,5 +1,8 @@
 """The command line, from an empty folder to a report."""
 
+import json
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +15,7 @@ def test_a_statement_reaches_the_reports(spark, tmp_path, capsys):
     tables = write_folder(tmp_path / "tables", fx_monthly=[{"currency": "USD", "rate_month_avg": 150}])
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "july.csv").write_text("日付,金額,通貨,区分\n2025/7/3,2,usd,個人資産\n", encoding="utf-8")
-    for command in (["init", books, tables], ["stage", books, inbox], ["commit", books]):
+    for command in (["init", books, tables], ["stage", books, inbox], ["preview", books], ["commit", books]):
         main(command)
     main(["backfill-category", books, "2025-07", "IN", "2"])
     main(["listing", books, "2025-07", "--segment", "personal", "--no-exclude-transfer", "--output", output])
@@ -22,6 +25,11 @@ def test_a_statement_reaches_the_reports(spark, tmp_path, capsys):
         capsys.readouterr()
         main(report)
         assert "300.0000" in capsys.readouterr().out
+    main(["export-screen", books, "2025-07"])
+    capsys.readouterr()
+    main(["folders", books, "screen_rows"])
+    exported = Path(capsys.readouterr().out.strip()).glob("*.json")
+    assert [json.loads(line)["jpy_amount"] for path in exported for line in path.read_text().splitlines()] == [300]
 
 
 def test_an_inbox_is_checked_loaded_and_audited(spark, tmp_path, capsys):

@@ -3,7 +3,9 @@
 import importlib
 import inspect
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -33,7 +35,6 @@ QUERIES = {name: query for name, query in _all_queries().items() if has_definiti
 # The queries that have a second way of working for data too large to broadcast or to order in one task.
 SPLIT_WHEN_HUGE = [
     "account_assets",
-    "account_name_variants",
     "account_running_balance",
     "amount_outliers",
     "cross_rate_paths",
@@ -132,6 +133,12 @@ def test_on_empty_tables(spark, tmp_path, name):
     assert _check(spark, write_folder(tmp_path), name).num_rows == 0
 
 
+def test_the_catalog_lists_every_query():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE)
+    assert sorted(listed) == sorted(name for name in _all_queries() if not name.startswith("_"))
+
+
 def test_the_comparison_notices_differences():
     result = pa.table({"key": [1, 2], "value": [0.5, None]})
     assert differences(result, result.take([1, 0])) == ""

@@ -68,3 +68,19 @@ def test_a_response_is_parsed_once(spark, sample, plan, read):
 def test_cleaning_stays_in_the_jvm(spark, sample, plan):
     plan(parse_uploads(read_table(spark, sample, "statement_files")))
     plan(entries.entry_valuation(spark, sample))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        entries.entry_valuation,
+        entries.entry_missing_fields,
+        entries.entry_patch_outcomes,
+        statements.statement_valuation,
+        statements.statement_dedupe,
+    ],
+)
+def test_no_generated_method_is_too_long_for_the_jvm_to_compile(spark, sample, configure, capsys, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    query(spark, sample).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import table, tuples
 from yenbook.operators import running
+from yenbook.operators.accounts import name_variants
 from yenbook.operators.categories import totals_by_path
 from yenbook.operators.components import component_roots
 from yenbook.operators.joins import lookup, split_by_batch, upsert
@@ -106,6 +107,15 @@ def test_a_table_split_by_a_batch_keeps_each_row_once(spark, configure, broadcas
     assert sorted(matches + others) == tuples(spark.range(6))
 
 
+def test_one_account_of_many_spellings_is_shared_by_many_tasks(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    spellings = [f"a{' ' * width}b" for width in range(600)]
+    names = [*spellings, "Ａb", "Ａb", "alone", "", " "]
+    variants = name_variants(table(spark, "ledger", [{"account_name": name} for name in names]))
+    assert tuples(variants) == sorted([("Ａb", "ab", "Ａb", 2), *((name, "ab", "Ａb", 1) for name in spellings)])
+    assert _largest_share(variants) < 0.3
+
+
 def test_upsert_lets_a_new_null_win(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "old")], "key int, value string")
     batch = spark.createDataFrame([(2, None), (3, None)], "key int, value string")

@@ -29,7 +29,7 @@ from yenbook.operators import (
     valuation,
 )
 from yenbook.operators import users as user_table
-from yenbook.operators.statements import import_audit, import_audit_totals
+from yenbook.operators.statements import import_audit, import_audit_totals, preview_staging
 from yenbook.session import build_session
 from yenbook.sources.books import Books
 from yenbook.sources.statements import read_statement_folder, stream_statement_folder
@@ -141,6 +141,12 @@ def audit(books: Books, per_file: bool = True) -> DataFrame:
     return counts if per_file else import_audit_totals(counts)
 
 
+@_command
+def preview(books: Books, rows_per_file: int = 3) -> DataFrame:
+    """Report the first staged rows of each file, with their hashes."""
+    return preview_staging(books.read("staged_rows"), rows_per_file).orderBy("source_file", "list_position")
+
+
 @_command
 def commit(books: Books) -> DataFrame:
     """Commit the staged rows into the ledger."""
@@ -238,6 +244,13 @@ def compact(books: Books, table: str, months: str = "") -> DataFrame:
     return books.read(table, _months(months)).selectExpr("count(*) AS rows")
 
 
+@_command
+def folders(books: Books, table: str) -> None:
+    """Print the written folders that now make up a table, such as an export, one per line."""
+    for folder in books.folders(table):
+        print(folder)
+
+
 @_command
 def retired(books: Books) -> None:
     """Print the folders that the books no longer use, one per line. Nothing is deleted."""
@@ -251,6 +264,15 @@ def export(books: Books) -> DataFrame:
     return exports.export_dashboard(books).orderBy("month")
 
 
+@_command
+def export_screen(
+    books: Books, month: str, segment: str = ANY_SEGMENT, currency: str = ANY_CURRENCY, exclude_transfer: bool = True
+) -> DataFrame:
+    """Write a month's entries and their summary as JSON lines. Shows the summary."""
+    summaries, _ = exports.export_entry_screen(books, month, segment, currency, exclude_transfer)
+    return summaries
+
+
 @_command
 def summary(books: Books, month: str) -> DataFrame:
     """Report a month's net flow per view, beside the previous month's."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.sources.files import count_inputs
+
 
 def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but the values are computed once, right here.
@@ -17,4 +19,4 @@ def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Rows from fewer files than there are cores, dealt out to as many tasks as their size is worth."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if not rows.isStreaming and len(rows.inputFiles()) < cores else rows
+    return rows.hint("rebalance") if not rows.isStreaming and count_inputs(rows) < cores else rows

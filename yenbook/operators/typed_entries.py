@@ -62,13 +62,10 @@ def value_requests(validated: DataFrame, rates: DataFrame) -> DataFrame:
         "source_hash": entry_hash(),
     }
     accepted = F.isnull("reject_reason")
-    return (
-        with_month_rate(validated, rates)
-        .withColumn("rate", F.coalesce("supplied_rate", "jpy_rate"))
-        .withColumn("jpy_amount", to_jpy("amount", "rate"))
-        .withColumn("reject_reason", reason)
-        .select(*validated.columns, *(F.when(accepted, value).alias(name) for name, value in figures.items()))
-    )
+    rated = with_month_rate(validated, rates).withColumn("rate", F.coalesce("supplied_rate", "jpy_rate"))
+    # Settling also splits the generated code, which in one piece is too long for the JVM to compile.
+    valued = with_settled(rated, jpy_amount=to_jpy("amount", "rate")).withColumn("reject_reason", reason)
+    return valued.select(*validated.columns, *(F.when(accepted, value).alias(name) for name, value in figures.items()))
 
 
 def first_requests(valued: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ STATED_YEN = "decimal(24,8)"
 AMOUNT_TOTAL = "decimal(30,8)"
 YEN_TOTAL = "decimal(30,4)"
 
+# The booked entries. `id` and `source_hash` are unique. `rate` is yen per unit of `currency`, and
+# `jpy_amount` the value as booked, which need not be amount times rate.
 LEDGER = {
     "id": "bigint",
     "trade_date": "date",
@@ -26,6 +28,7 @@ LEDGER = {
     "segment": "string",
 }
 
+# Uploaded CSV statements, each whole in `body`. `upload_id` is unique, but file names repeat.
 STATEMENT_FILES = {
     "upload_id": "bigint",
     "source_file": "string",
@@ -33,6 +36,7 @@ STATEMENT_FILES = {
     "body": "string",
 }
 
+# Statement records that await a commit, with dates and codes as the file had them. A higher `id` is later.
 STAGED_ROWS = {
     "id": "bigint",
     "source_file": "string",
@@ -52,6 +56,7 @@ STAGED_ROWS = {
     "created": "timestamp",
 }
 
+# A log of new entries, as typed. Like every log, it may deliver a row twice, late or out of order.
 ENTRY_REQUESTS = {
     "request_id": "bigint",
     "received_at": "timestamp",
@@ -68,6 +73,7 @@ ENTRY_REQUESTS = {
     "segment": "string",
 }
 
+# A log of edits to the ledger entry `entry_id`. A field that was not sent is null.
 ENTRY_PATCHES = {
     "patch_id": "bigint",
     "received_at": "timestamp",
@@ -85,6 +91,8 @@ ENTRY_PATCHES = {
     "trade_date": "string",
 }
 
+# A log of requests to quote providers with their raw responses. `kind` is timeseries, convert, snapshot or
+# chart, and `request_date` the day asked about, or the first day of the month.
 RATE_PAYLOADS = {
     "payload_id": "bigint",
     "fetched_at": "timestamp",
@@ -96,6 +104,7 @@ RATE_PAYLOADS = {
     "body": "string",
 }
 
+# The people who use the books. `id` is unique; `email` need not be.
 APP_USERS = {
     "id": "bigint",
     "name": "string",
@@ -106,6 +115,7 @@ APP_USERS = {
     "last_login": "timestamp",
 }
 
+# A log of requests to create, update or delete (`op`) a user. A field that was not sent is null.
 USER_CHANGES = {
     "change_id": "bigint",
     "received_at": "timestamp",
@@ -118,6 +128,7 @@ USER_CHANGES = {
     "active": "boolean",
 }
 
+# Yen per unit, at most one row per currency and month: the monthly average and the bank mid rate (TTM).
 FX_MONTHLY = {
     "currency": "string",
     "month_start": "date",
@@ -126,10 +137,13 @@ FX_MONTHLY = {
     "source": "string",
 }
 
+# Mean dollar prices, at most one row per coin and month.
 CRYPTO_MONTHLY = {"symbol": "string", "month_start": "date", "usd_month_avg": RATE}
 
+# The hand-kept list of currencies. `type` is fiat, crypto or pegged_usd.
 CURRENCY_MASTER = {"code": "string", "type": "string", "enabled": "boolean"}
 
+# The names behind the ledger's `category_id`.
 ENTRY_CATEGORIES = {"id": "bigint", "category_name": "string"}
 
 TABLES = {

@@ -129,11 +129,9 @@ class Books:
         ``months`` opens only those months of a monthly table. A declared table that was never written
         is empty.
         """
-        if not self.has(name) and name not in TABLES:
-            raise ValueError(f"the books at {self.root} have no table {name}")
+        table = self._table(name)
         if months is not None and name not in MONTHLY_TABLES:
             raise ValueError(f"the table {name} is not stored by month")
-        table = self._tables.get(name) or _Table(TABLES[name])
         folders = table.folders if months is None else _folders_of(table, months)
         paths = [f"{self.root}/{folder}" for folder in folders]
         parts = [self._load(_file_format(name), ddl(table.layout), *paths)] if paths else []
@@ -144,7 +142,7 @@ class Books:
 
     def folders(self, name: str) -> list[str]:
         """The folders that jobs have written and that now belong to a table."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
+        return [f"{self.root}/{folder}" for folder in self._table(name).folders]
 
     def retired_folders(self) -> list[str]:
         """The written folders that no table uses any more. They can go once no job or reader is running."""
@@ -177,6 +175,11 @@ class Books:
             if crowded := [month for month, count in folders_per_month.items() if count > most]:
                 self.compact(name, list(map(date.fromisoformat, crowded)) if name in MONTHLY_TABLES else None)
 
+    def _table(self, name: str) -> _Table:
+        if not self.has(name) and name not in TABLES:
+            raise ValueError(f"the books at {self.root} have no table {name}")
+        return self._tables.get(name) or _Table(TABLES[name])
+
     def _adopted_rows(self, name: str, table: _Table) -> DataFrame:
         rows = self._load("parquet", ddl(table.layout), table.adopted).select(*table.layout)
         retired = [date.fromisoformat(month) for month in table.retired_months]

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A file that is moved into a watched folder keeps its time, and a stream would by default pass over one
 # that is a week older than the newest.
@@ -35,6 +35,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(parts[-len(pattern.split("/")) :]) for parts in found)
 
 
+def count_inputs(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. ``inputFiles`` would fetch their names from the JVM one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

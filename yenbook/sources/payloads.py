@@ -1,5 +1,12 @@
 """Landed responses of quote providers, flattened into daily quotes and price ticks.
 
+Each ``kind`` has a body of its own::
+
+    timeseries  {"rates": {"2025-07-03": {"USD": 0.0069}}}   units per base, by day and currency
+    convert     {"result": 0.0069}                           units of symbol per base on the requested day
+    snapshot    {"rates": {"JPY": 170.1, "USD": 1.17}}       units per base on the requested day
+    chart       {"prices": [[1751500800000, 108000.5]]}      epoch milliseconds and dollars, for one coin
+
 Bodies are read as variants rather than under a fixed schema, so that a text or misshapen value is
 skipped without spoiling its neighbours.
 """

@@ -133,10 +133,10 @@ def _cells(record: Column) -> Column:
 
 def _alias_places(header: Column) -> Column:
     """Per field, the places of its aliases, best first. They count from the end, so the last header wins."""
-    aliases = F.split(F.lit("\n".join(",".join(names) for names in HEADER_ALIASES.values())), "\n")
+    aliases = F.lit([list(names) for names in HEADER_ALIASES.values()])
 
     def places(names: Column) -> Column:
-        found = F.transform(F.split(names, ","), lambda name: -F.array_position(F.reverse(header), name))
+        found = F.transform(names, lambda name: -F.array_position(F.reverse(header), name))
         return F.array_remove(found.cast("array<int>"), 0)
 
     return F.transform(aliases, places)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yenbook.schemas import TABLES, ddl
 from yenbook.sources.books import Books, Step
-from yenbook.sources.files import ANY_FILE_AGE
+from yenbook.sources.files import ANY_FILE_AGE, count_inputs
 from yenbook.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from yenbook.sources.tables import read_table, table_path
 
@@ -27,11 +27,11 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3)
     A batch is made of whole files, so a table with too few of them is first cut into more, in stored order.
     """
     table, source = read_table(spark, folder, name), table_path(folder, name)
-    if len(table.inputFiles()) < batches:
+    if count_inputs(table) < batches:
         source = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(source)
         table = spark.read.schema(table.schema).parquet(source)
-    return read_feed(spark, source, name, math.ceil(len(table.inputFiles()) / batches))
+    return read_feed(spark, source, name, math.ceil(count_inputs(table) / batches))
 
 
 def into_books(
