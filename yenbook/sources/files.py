@@ -40,6 +40,17 @@ def count_inputs(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def parquet_location(rows: DataFrame) -> str | None:
+    """The unpartitioned Parquet file or folder of which the rows are a plain, whole read; else nothing."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    relation = plan.relation()
+    roots, options = relation.location().rootPaths(), relation.options().keys().mkString(",")
+    is_plain = roots.size() == 1 and relation.partitionSchema().isEmpty() and options in ("", "path")
+    return roots.mkString() if is_plain else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -51,12 +62,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see complete or not at all. It never replaces a file."""
+    """``create_file`` for a text, in UTF-8."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see complete or not at all. It never replaces a file."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -27,10 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def lasting_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts as long as the application."""
-    parent = _block_folder.get() or folder_until_exit(spark, shared_folder(spark))
-    return f"{parent}/{label}-{uuid4().hex}"
+    return f"{folder_until_exit(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like ``lasting_folder``, but inside ``short_lived_scratch`` it lasts only as long as that block."""
+    parent = _block_folder.get()
+    return f"{parent}/{label}-{uuid4().hex}" if parent else lasting_folder(spark, label)
 
 
 @contextmanager
