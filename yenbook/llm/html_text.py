@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.llm.columns import packed
 from yenbook.llm.html_layout import visible_text
 from yenbook.llm.html_tree import Page
 from yenbook.llm.workers import map_batches, slices
@@ -24,17 +25,17 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     shows nothing an empty one. The title is null if there is none. Repeated rows stay and an empty table stays
     empty. Other columns pass through, except that any named ``title`` or ``text`` is replaced.
     """
-    replaced = {html.lower(), "title", "text"}
-    others = [F.col(f"`{name.replace('`', '``')}`") for name in pages.columns if name.lower() not in replaced]
-    added = (F.lit(None).cast("string").alias(name) for name in ("title", "text"))
-    layout = pages.select(*others, *added).schema.toNullable().toDDL()
-    return map_batches(pages.select(*others, F.make_valid_utf8(html).alias("text")), _extract, layout)
+    others = [name for name in pages.columns if name.lower() not in (html.lower(), "title", "text")]
+    # Other columns travel under their numbers, since Arrow functions do not take every name.
+    numbered = (F.col("row")[name].alias(f"column_{number}") for number, name in enumerate(others))
+    rows = packed(pages, text=F.make_valid_utf8(html)).select(*numbered, F.lit("").alias("title"), "text")
+    return map_batches(rows, _extract, rows.schema.toNullable().toDDL()).toDF(*others, "title", "text")
 
 
 def _extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for rows in slices(batch, _PAGES_PER_STEP):
         titles, texts = zip(*map(_title_and_text, rows["text"].to_pylist()))
-        titled = rows.drop_columns("text").append_column("title", pa.array(titles, pa.string()))
+        titled = rows.drop_columns(["title", "text"]).append_column("title", pa.array(titles, pa.string()))
         yield titled.append_column("text", pa.array(texts, pa.string()))
 
 
