@@ -40,6 +40,7 @@ HIDDEN = [
     "<p hidden>x",
     "<div style=visibility:hidden>x",
 ]
+SHOWN_TAGS = "p div b a li ul ol table tr td tbody caption h1 h2 pre br dd option".split()
 
 
 def _text(markup: str) -> str:
@@ -62,7 +63,7 @@ def test_deep_or_endless_markup_loses_no_text(filler):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("p div b a li ul ol table tr td tbody caption h1 h2 pre br dd option".split())), st.randoms())
+@given(st.lists(st.sampled_from(SHOWN_TAGS)), st.randoms())
 def test_any_soup_of_tags_keeps_every_word_once(names, draw):
     soup = "".join(f"<{draw.choice(['', '', '/'])}{name}> w{number} " for number, name in enumerate(names))
     assert sorted(map(int, re.findall(r"w(\d+)", _text(soup)))) == list(range(len(names)))
@@ -81,6 +82,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, 0), (2, "", 0), (2, "", 0), (None, f"<title> A  &amp; B</title><p>{LONG_TEXT}", 0)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, html string, Text int"))
     found = records(extract_text(pages), "page_id")
-    assert [(row["title"], row["text"]) for row in found] == [(None, None), (None, ""), (None, ""), ("A & B", LONG_TEXT)]
+    expected = [(None, None), (None, ""), (None, ""), ("A & B", LONG_TEXT)]
+    assert [(row["title"], row["text"]) for row in found] == expected
     assert found[0]["odd.name"] == "mine" and "Text" not in found[0]
     assert extract_text(pages.limit(0)).count() == 0

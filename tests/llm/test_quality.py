@@ -51,7 +51,8 @@ def test_statistics_of_a_worked_example(spark):
 
 def test_every_node_of_a_tree_gives_a_rule():
     tree = "  Tree 0:\n    If (feature 0 <= 5.0)\n     If (feature 0 <= 1.0E-4)\n      Predict: 0.0\n"
-    tree += "     Else (feature 0 > 1.0E-4)\n      Predict: 1.0\n    Else (feature 0 > 5.0)\n     If (feature 1 <= 2.0)\n"
+    tree += "     Else (feature 0 > 1.0E-4)\n      Predict: 1.0\n"
+    tree += "    Else (feature 0 > 5.0)\n     If (feature 1 <= 2.0)\n"
     assert list(tree_paths(tree, ["a", "b"])) == [
         (("a", "<=", 5.0),),
         (("a", "<=", 1e-4),),

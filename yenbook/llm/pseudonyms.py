@@ -32,7 +32,9 @@ def pseudonymize(
     return with_fields(docs, _rewritten(text, secret, formats, "pseudonyms", inverse=False))
 
 
-def restore(docs: DataFrame, secret: str, text: str = "text", formats: Sequence[Format] = STANDARD_FORMATS) -> DataFrame:
+def restore(
+    docs: DataFrame, secret: str, text: str = "text", formats: Sequence[Format] = STANDARD_FORMATS
+) -> DataFrame:
     """Undo ``pseudonymize``, listing the ``originals``.
 
     A date whose pseudonym also fits an earlier format is read in that one: 3/5/2024 may come back as 03/05/2024.

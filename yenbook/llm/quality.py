@@ -22,9 +22,9 @@ def text_statistics(text: ColumnOrName) -> Column:
     def repeated_share(items: Column) -> Column:
         return let(items, lambda found: share(F.size(found) - F.size(F.array_distinct(found)), F.size(found)))
 
-    def figures(words: Column, lines: Column, marks: Column) -> Column:
+    def figures(words: Column, lines: Column, marks: Column, characters: Column) -> Column:
         def character_share(pattern: str) -> Column:
-            return share(F.regexp_count(marks, F.lit(pattern)), F.length(text))
+            return share(F.regexp_count(marks, F.lit(pattern)), characters)
 
         def word_share(test) -> Column:
             return share(F.size(F.filter(words, test)), F.size(words))
@@ -32,7 +32,7 @@ def text_statistics(text: ColumnOrName) -> Column:
         triples = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
         named = {
             "words": F.size(words),
-            "characters_per_word": share(F.length(text), F.size(words)),
+            "characters_per_word": share(characters, F.size(words)),
             "words_per_line": share(F.size(words), F.size(lines)),
             "capital_share": character_share(r"\p{Lu}"),
             "digit_share": character_share(r"\p{N}"),
@@ -47,10 +47,15 @@ def text_statistics(text: ColumnOrName) -> Column:
         }
         return F.struct(*(value.cast("double").alias(name) for name, value in named.items()))
 
-    # Without small letters and spaces, little of a text is left for the counts of characters to read.
-    marks = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}\s]+", "")
-    parts = F.struct(words_of(text).alias("words"), words_of(text, r"[^\n]+").alias("lines"), marks.alias("marks"))
-    return let(parts, lambda found: figures(found["words"], found["lines"], found["marks"]))
+    parts = {
+        "words": words_of(text),
+        "lines": F.array_remove(F.split(text, "\n"), ""),
+        # Without small letters and spaces, little of a text is left for the counts of characters to read.
+        "marks": F.regexp_replace(text, r"[\p{Ll}\s\p{Lo}\p{M}]+", ""),
+        "characters": F.length(text),
+    }
+    together = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return let(together, lambda found: figures(**{name: found[name] for name in parts}))
 
 
 def fit_quality_model(
