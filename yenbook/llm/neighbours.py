@@ -46,7 +46,7 @@ def build_index(
     key: str = "vec_id",
     vector: str = "embedding",
     sample_rows: int = 20_000,
-    coverage: float = 0.96,
+    coverage: float = 0.98,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable row, with lists fitted to a sample of at most ``sample_rows`` of them.
