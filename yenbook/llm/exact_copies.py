@@ -34,6 +34,8 @@ _STATE_ON_DISK = {
     # All partitions on an executor share one allowance of memory, and reserve no disk ahead of need.
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.allowFAllocate": "false",
+    # Batches are few and large, so a partition's state is closed after each instead of holding on to memory.
+    f"{_STATE}.unloadOnCommit": "true",
 }
 
 
