@@ -82,7 +82,7 @@ class CopyFinder:
         catch_up(self.writer(batch_bytes))
 
     def groups(self) -> DataFrame:
-        """Per row seen so far: its key, ``locator``, ``digest``, ``keep_id``, ``group_size`` and whether it is ``kept``."""
+        """Per row seen so far: its key, ``locator``, ``digest``, ``keep_id``, ``group_size`` and ``kept``."""
         changes, collisions = self._recorded()
         arrivals = _arrivals(changes)
         states = materialize(last_per_key(_hit_states(changes).drop("first"), ["digest"], ["group_size"]))
@@ -216,7 +216,8 @@ def _parted_by_text(grouped: DataFrame, collisions: DataFrame) -> DataFrame:
     """The rows, with those of every digest that several texts share grouped by text instead."""
     shared = collisions.select("digest").distinct()
     mixed = lookup(grouped, shared, ["digest"], "left_semi").select("digest", "document", "document.locator")
-    variants = mixed.join(collisions.drop("digest"), "locator", "left").withColumn("text", F.struct("digest", "variant"))
+    variants = mixed.join(collisions.drop("digest"), "locator", "left")
+    variants = variants.withColumn("text", F.struct("digest", "variant"))
     groups = variants.groupBy("text").agg(F.min("document").alias("keeper"), F.count("*").alias("group_size"))
     parted = lookup(variants, materialize(groups), ["text"]).select(*grouped.columns)
     return lookup(grouped, shared, ["digest"], "left_anti").unionByName(parted)
