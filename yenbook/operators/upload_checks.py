@@ -14,10 +14,15 @@ from yenbook.schemas import STAGED_ROWS, STATED_YEN
 from yenbook.sources.statements import NUMBER_FIELDS, checked_uploads, record_texts
 from yenbook.vocabulary import HEADER_ALIASES
 
-# Marks of a negative figure that are dropped with the other symbols: triangles, the minus sign, brackets.
-_DROPPED_SIGN = r"[▲△−]|\A[(（].*[)）]\z"
-# A digit followed by a Japanese multiplier or an exponent.
-_DROPPED_SCALE = r"\p{Nd}(?:[千万億兆]|[eE]\+?\p{Nd})"
+# A cell that staging reads rightly: a figure with a plain sign and separators, a currency, and perhaps a remark.
+_CURRENCY = r"(?:[A-Z]{0,2}\p{Sc}|[A-Z]{3,4}|[Yy]en|円|元|ドル|ユーロ|ウォン|\\)"
+_FIGURE = r"(?:[0-9０-９]+|[1-9１-９][0-9０-９]{0,2}(?:[,，'\p{Zs}][0-9０-９]{3})+)(?:[.．][0-9０-９]+)?"
+_REMARK = r"[(（][^\p{N}()（）百千万億兆]*[)）]"
+_HARMLESS = r"\p{Zs}*".join([r"\A[-+－＋]?", f"{_CURRENCY}?", "[-+－＋]?", _FIGURE, f"{_CURRENCY}?", rf"(?:{_REMARK})?\z"])
+# Marks of a negative figure that are dropped with the other symbols: triangles, dashes, brackets around it.
+_DROPPED_SIGN = r"[▲△▼▽]|\A\P{N}*[−ー\p{Pd}]|\A\P{N}*[(（][^)）]*\p{N}[^)）]*[)）]"
+# A digit followed by a multiplier or an exponent.
+_DROPPED_SCALE = r"\p{Nd}[\p{Zs}(（]*(?:[十百千万億兆]|[eE]\+?\p{Nd}|(?:[kKmMbB]|bn)(?![A-Za-z]))"
 
 
 def upload_rejections(uploads: DataFrame) -> DataFrame:
@@ -51,8 +56,9 @@ def header_usage(uploads: DataFrame) -> DataFrame:
 def misread_numbers(uploads: DataFrame) -> DataFrame:
     """The figures whose staged ``value`` is not what their ``cell`` says, each with its ``finding``.
 
-    That is ``unreadable`` if no number is left, ``sign_lost`` for such as ``▲500`` and ``(500)``, and
-    ``scale_lost`` for such as ``3万`` and ``1e3``.
+    That is ``unreadable`` if no number is left, ``sign_lost`` for such as ``▲500`` and ``¥(500)``,
+    ``scale_lost`` for such as ``3百万円`` and ``1e3``, and ``unusual_form`` for every other cell, such as
+    ``1.234,56``, that is not plainly a figure with its currency.
     """
     cell, value = F.col("cell"), F.col("value")
     readings = (
@@ -65,8 +71,10 @@ def misread_numbers(uploads: DataFrame) -> DataFrame:
     )
     finding = (
         F.when(F.isnotnull(cell) & F.isnull(value), "unreadable")
+        .when(F.isnull(cell) | (value == 0) | cell.rlike(_HARMLESS), None)
         .when((value > 0) & cell.rlike(_DROPPED_SIGN), "sign_lost")
-        .when((value != 0) & cell.rlike(_DROPPED_SCALE), "scale_lost")
+        .when(cell.rlike(_DROPPED_SCALE), "scale_lost")
+        .otherwise("unusual_form")
     )
     figures = record_texts(uploads).select("upload_id", "source_file", "row_num", F.inline(F.array(*readings)))
     return figures.withColumn("finding", finding).where(F.isnotnull("finding"))
