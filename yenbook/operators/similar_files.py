@@ -1,26 +1,30 @@
 """Staged files that are near copies of each other.
 
-This is an exact set-similarity join by prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008).
-With every file's records ordered from rare to common, two similar files must share one of their rarest.
-So a record that occurs in many files proposes a pair only for files that have next to nothing rarer.
-Every proposed pair is then compared on all its records.
+Pairs are proposed by bands of MinHash values (Broder, 1997). A band is made of several records at once, so records
+that recur in many files propose no pairs by themselves. Every proposed pair is then compared on all its records.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.operators.joins import Join, join_suited_to, lookup
-from yenbook.operators.running import position, with_running
+from yenbook.session import shuffle_partitions
 from yenbook.sources.scratch import materialize
 
 _RECORD = ("trade_date", "account_name", "amount", "currency", "content")
+_MIN_HASHES = 256
+# The greatest chance that no band proposes a pair right at the threshold.
+_MISS_CHANCE = 0.001
+# An edition's records are gathered, so that its bands are reduced before they are shuffled, but only so many at once.
+_RECORDS_PER_TASK = 10_000
 
 
 def similar_files(staged: DataFrame, min_percent: int = 80) -> DataFrame:
-    """All pairs of file names that share at least ``min_percent`` of their distinct records.
+    """The pairs of file names that share at least ``min_percent`` of their distinct records.
 
     Files with equal records count as one *edition* throughout the search and are told apart only in the
-    result, so a statement sent a thousand times is compared once.
+    result, so a statement sent a thousand times is compared once. Their pairs are all found; of other pairs,
+    fewer than one in a thousand are missed.
     """
     record = F.unhex(F.sha2(F.to_json(F.struct(*_RECORD)), 256)).alias("record")
     records = materialize(staged.select("source_file", record).distinct())
@@ -34,29 +38,41 @@ def similar_files(staged: DataFrame, min_percent: int = 80) -> DataFrame:
     shared = materialize(lookup(contents, materialize(frequencies), ["record"], "inner"))
 
     join = join_suited_to(shared)
-    overlaps = _overlaps(_candidates(shared, min_percent, join), shared, join)
+    overlaps = _overlaps(_candidates(contents, shared, min_percent), shared, join)
     identical = editions.selectExpr("edition", "edition AS other", "size AS shared_records", "size AS either")
     pairs = overlaps.where(F.col("shared_records") * 100 >= F.col("either") * min_percent).unionByName(identical)
     return _name_pairs(materialize(pairs), files)
 
 
 def _fanned(rows: DataFrame) -> DataFrame:
-    """Rows that a join may multiply, dealt out to all cores, since Spark sizes tasks by their input."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _candidates(shared: DataFrame, min_percent: int, join: Join) -> DataFrame:
-    """Pairs of editions with a common record from which on both have enough records left to be similar."""
-    # ``remaining`` counts a record and those more common than it. Records of a single edition never matter.
-    by_rarity = shared.select("record", "edition", "size", F.negative("editions").alias("rarity"))
-    ranked = with_running(by_rarity, ["edition"], ["rarity", "record"], {"remaining": position()}).drop("rarity")
-    # Similar files share at least min_percent of the larger one, and an even greater part of the smaller.
-    larger = materialize(ranked.where(f"remaining * 100 >= size * {min_percent}"))
-    smaller = larger.where(f"remaining * {100 + min_percent} >= size * {2 * min_percent}")
+    """Rows that a join may multiply, dealt out to all tasks, since Spark would size those by their input."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
+def _band_width(min_percent: int) -> int:
+    """The most hashes per band that keep to the chance of a miss. Wider bands propose fewer dissimilar pairs."""
+    widths = range(1, 33)
+    misses = ((1 - (min_percent / 100) ** width) ** (_MIN_HASHES // width) for width in widths)
+    return max((width for width, miss in zip(widths, misses) if miss <= _MISS_CHANCE), default=1)
+
+
+def _candidates(contents: DataFrame, shared: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of editions of like size that agree in a band. Editions of mostly unique records are passed over."""
+    sharing = shared.groupBy("edition", "size").count().where(f"count * 100 >= size * {min_percent}")
+    members = lookup(contents, materialize(sharing.select("edition")), ["edition"], "left_semi")
+    width = _band_width(min_percent)
+    least_hashes = (F.min(F.xxhash64("record", "band", F.lit(place))) for place in range(width))
+    bands = materialize(
+        members.repartition("edition", F.pmod(F.xxhash64("record"), F.ceil(F.col("size") / _RECORDS_PER_TASK)))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_MIN_HASHES // width))))
+        .groupBy("edition", "size", "band")
+        .agg(F.xxhash64(*least_hashes).alias("signature"))
+        .drop("band")
+    )
     pairs = (
-        join(_fanned(larger), smaller.toDF("record", "other", "other_size", "other_remaining"), ["record"], "inner")
+        lookup(bands, bands.toDF("other", "other_size", "signature"), ["signature"], "inner")
         .where("other_size < size OR (other_size = size AND other < edition)")
-        .where(f"least(remaining, other_remaining) * {100 + min_percent} >= (size + other_size) * {min_percent}")
+        .where(f"other_size * 100 >= size * {min_percent}")
     )
     return materialize(pairs.selectExpr("edition", "other", "size + other_size AS sizes").distinct())
 
