@@ -53,19 +53,16 @@ def double_bookings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _with_median(entries: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the exact median of a decimal among each entry's ``peers``, without gathering them in one task."""
-    twice_place, peers = F.col("place") * 2, F.col("peers")
-    # An odd count has one middle value, which counts twice; an even count has two.
-    weight = F.when(twice_place == peers + 1, 2).when(twice_place.isin(peers, peers + 2), 1)
-    ranked = with_running(
-        entries,
-        _PEER_GROUP,
-        [value, "id"],
-        {"place": position(), "peers": group_total(F.lit(1))},
-        {name: group_total((F.col(value) * weight).cast("decimal(24,6)"))},
-    )
-    return ranked.withColumn(name, (F.col(name) / 2).cast("decimal(24,6)")).drop("place")
+def _with_median(entries: DataFrame, value: str, name: str, min_peers: int) -> DataFrame:
+    """The entries of each large enough ``peer_group``, with its exact median of a decimal.
+
+    A large group is ranked by many tasks, and only its one or two middle values are gathered.
+    """
+    places = {"place": position(), "peers": group_total(F.lit(1))}
+    ranked = with_running(entries.select("peer_group", value, "id"), ["peer_group"], [value, "id"], places)
+    middle = ranked.where(f"peers >= {min_peers} AND place * 2 BETWEEN peers AND peers + 2")
+    medians = middle.groupBy("peer_group").agg(F.avg(value).cast("decimal(24,6)").alias(name))
+    return lookup(entries, materialize(medians), ["peer_group"], "inner")
 
 
 def amount_outliers(ledger: DataFrame, min_peers: int = 10, threshold: int = 10) -> DataFrame:
@@ -74,10 +71,11 @@ def amount_outliers(ledger: DataFrame, min_peers: int = 10, threshold: int = 10)
     Peers share account, flow and second category. Groups without any spread flag nothing.
     """
     entries = ledger.where(has_flow("IN", "OUT") & F.isnotnull("jpy_amount") & ~is_deleted())
-    centred = _with_median(entries.select(*_PEER_GROUP, "id", "jpy_amount"), "jpy_amount", "median")
-    deviations = centred.where(F.col("peers") >= min_peers).withColumn("deviation", F.expr("abs(jpy_amount - median)"))
+    grouped = materialize(entries.select(F.struct(*_PEER_GROUP).alias("peer_group"), "id", "jpy_amount"))
+    centred = _with_median(grouped, "jpy_amount", "median", min_peers)
+    deviations = materialize(centred.withColumn("deviation", F.expr("abs(jpy_amount - median)")))
     return (
-        _with_median(materialize(deviations.drop("peers")), "deviation", "mad")
+        _with_median(deviations, "deviation", "mad", min_peers)
         .where((F.col("mad") > 0) & (F.col("deviation") > F.col("mad") * threshold))
         .selectExpr(
             "id",

@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from yenbook.frames import with_settled
 from yenbook.functions.text import ColumnOrName
 from yenbook.session import SLICE_ROWS, option, shuffle_partitions
+from yenbook.sources.scratch import materialize
 
 # Slices reach tasks by hash, so there are several per task to even them out.
 _SLICES_PER_TASK = 4
@@ -238,11 +240,10 @@ def with_opening_state(
     cuts = _sample_cuts(rows, keys, order)
     if not cuts:
         return _chain_steps(steps, keys, order).select(*rows.columns, F.col("_offset").alias(name))
-    local = _chain_steps(_with_slice(steps, keys, order, cuts), [*keys, "_slice"], order)
-    straddlers = _with_slice(steps, keys, order, cuts).where(F.isnotnull("_straddler"))
+    local = materialize(_chain_steps(_with_slice(steps, keys, order, cuts), [*keys, "_slice"], order))
     through_row = F.expr("named_struct('_factor', _scale * _factor, '_term', _offset * _factor + _term)")
     slice_steps = (
-        _chain_steps(straddlers, [*keys, "_slice"], order)
+        local.where(F.isnotnull("_straddler"))
         .groupBy("_straddler", "_slice")
         .agg(F.max_by(through_row, F.struct(*order)).alias("step"))
         .select("_straddler", "_slice", "step.*")
@@ -257,21 +258,24 @@ def with_opening_state(
 def _chain_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_scale`` and ``_offset``: the joint effect of the earlier steps with the same keys.
 
-    No window function feeds its own result forward, so this streams through sorted Arrow batches.
+    No window function feeds its own result forward, so this streams through sorted Arrow batches. In a
+    batch, every row starts with the step before it and doubles the run of steps it covers until it has them all.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale, offset = 1.0, 0.0
         for batch in batches:
-            scales, offsets = [], []
-            for is_first, factor, term in zip(*batch.select(["_first", "_factor", "_term"]).to_pydict().values()):
-                if is_first:
-                    scale, offset = 1.0, 0.0
-                scales.append(scale)
-                offsets.append(offset)
-                scale, offset = scale * factor, offset * factor + term
-            batch = batch.append_column("_scale", pa.array(scales, pa.float64()))
-            yield batch.append_column("_offset", pa.array(offsets, pa.float64()))
+            is_first, factors, terms = (np.asarray(batch[name]) for name in ("_first", "_factor", "_term"))
+            scales = np.where(is_first, 1.0, np.append(scale, factors[:-1]))
+            offsets = np.where(is_first, 0.0, np.append(offset, terms[:-1]))
+            rows, reach = np.arange(batch.num_rows), 1
+            depths = rows - np.maximum.accumulate(rows * is_first)
+            while len(rows := rows[depths[rows] >= reach]):
+                offsets[rows] += offsets[rows - reach] * scales[rows]
+                scales[rows] *= scales[rows - reach]
+                reach *= 2
+            scale, offset = scales[-1] * factors[-1], offsets[-1] * factors[-1] + terms[-1]
+            yield batch.append_column("_scale", pa.array(scales)).append_column("_offset", pa.array(offsets))
 
     marked = steps.withColumn("_first", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
     added = [StructField("_scale", DoubleType()), StructField("_offset", DoubleType())]
