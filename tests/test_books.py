@@ -109,6 +109,26 @@ def test_only_crowded_months_and_tables_are_compacted(spark, tmp_path, configure
     assert (books.read("notes").count(), len(books.folders("notes"))) == (3, 1)
 
 
+def test_merging_small_folders_leaves_a_large_one_alone(spark, tmp_path, configure):
+    configure({MOST_FOLDERS: "2"})
+    books = Books(spark, tmp_path)
+    books.commit(notes=Append(spark.range(100_000)))
+    [large] = books.folders("notes")
+    for _ in range(3):
+        books.commit(notes=Append(spark.range(1)))
+        books.compact_crowded()
+    assert large in books.folders("notes") and len(books.folders("notes")) == 2
+    assert books.read("notes").count() == 100_003
+
+
+def test_a_note_shows_only_until_the_next_commit(spark, tmp_path):
+    books, noted = Books(spark, tmp_path), table(spark, "ledger", [{}]).selectExpr("*", "'new' AS action")
+    books.commit(ledger=Replace(noted, note="action"))
+    assert tuples(books.read_with_note("ledger", "action", "string")) == tuples(noted)
+    books.commit(notes=Append(spark.range(1)))
+    assert tuples(books.read_with_note("ledger", "action", "string"), "id", "action") == [(1, None)]
+
+
 def test_a_wrong_layout_is_named(spark, tmp_path):
     ledger = table(spark, "ledger", ENTRIES).drop("memo").withColumn("amount", F.col("amount").cast("double"))
     ledger.write.parquet(str(tmp_path / "ledger.parquet"))

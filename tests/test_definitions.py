@@ -37,6 +37,7 @@ SPLIT_WHEN_HUGE = [
     "account_assets",
     "account_running_balance",
     "amount_outliers",
+    "closed_month_restatements",
     "cross_rate_paths",
     "crypto_fifo_cost",
     "crypto_moving_average_cost",

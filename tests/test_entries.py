@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from tests.support import table, tuples
 from yenbook.jobs import closing
 from yenbook.jobs.entries import apply_patches, backfill_category, load_requests
@@ -49,6 +51,15 @@ def test_a_moved_entry_appears_once_and_a_rerun_changes_nothing(spark, make_book
         assert refused == [(2, "empty"), (3, "invalid"), (4, "not_found")]
 
 
+@pytest.mark.parametrize("clearing", [False, True])
+def test_a_refused_patch_never_reaches_the_entry_that_gets_its_id_later(spark, make_books, clearing):
+    books, patch = make_books(ledger=[PRICED]), table(spark, "entry_patches", [{"entry_id": 2, "amount": "999"}])
+    apply_patches(books, patch, clearing)
+    load_requests(books, table(spark, "entry_requests", [{}]))
+    apply_patches(books, patch, clearing)
+    assert tuples(books.read("ledger"), "id", "amount") == [(1, 2), (2, 2)] and books.read("applied_patches").isEmpty()
+
+
 def test_a_cleared_factor_counts_once_more_and_then_freezes_the_value(spark, make_books):
     books = make_books(ledger=[PRICED])
     patches = table(spark, "entry_patches", [{"amount": "", "rate": "50"}, {"rate": "70"}])

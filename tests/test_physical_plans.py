@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from yenbook.plans.audits import queries as audits
 from yenbook.plans.entries import queries as entries
+from yenbook.plans.holdings import queries as holdings
 from yenbook.plans.reports import queries as reports
 from yenbook.plans.statements import queries as statements
 from yenbook.sources.payloads import coin_ticks, fiat_quotes, unusable_payloads
@@ -24,6 +26,28 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run(spark, sample, as_if_huge, monkeypatch):
+    """The physical plans, on the paths for huge tables, of all that a query writes and of its result."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: frames.append(self._df) or write(self, path))
+
+    def run(query) -> list:
+        frames.append(query(spark, sample))
+        plans = (frame._jdf.queryExecution().executedPlan() for frame in frames)
+        return [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan for plan in plans]
+
+    return run
+
+
+def _shuffles_of_entries(node, shuffles_above: int = 0) -> int:
+    """How many shuffles lie above scans of whole ledger entries."""
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    if not children:
+        return shuffles_above * ({"id", "source", "memo"} <= set(node.schema().fieldNames()))
+    return sum(_shuffles_of_entries(child, shuffles_above + (node.nodeName() == "Exchange")) for child in children)
+
+
 def _ledger_scans(plan: str) -> list[str]:
     return [node for node in plan.split("\n\n") if "ledger.parquet" in node]
 
@@ -56,6 +80,23 @@ def test_looking_up_rates_does_not_shuffle_the_ledger(spark, sample, plan):
     assert "BroadcastHashJoin" in text and not any("jpy_amount" in shuffle for shuffle in shuffles)
 
 
+@pytest.mark.parametrize(
+    "merge",
+    [statements.statement_commit, entries.entry_patch_apply, entries.entry_patch_clearing, entries.category_backfill],
+)
+def test_a_large_merge_and_its_result_shuffle_the_ledger_once(plans_run, merge):
+    *writes, result = plans_run(merge)
+    assert sum(map(_shuffles_of_entries, writes)) == 1 and "Exchange" not in result.toString()
+
+
+def test_a_sliced_median_is_ranked_once(plans_run):
+    assert max(plan.toString().count("- Exchange") for plan in plans_run(audits.amount_outliers)) <= 4
+
+
+def test_coin_trades_pass_through_python_once_and_their_slices_once(plans_run):
+    assert sum(plan.toString().count("MapInArrow") for plan in plans_run(holdings.crypto_moving_average_cost)) == 2
+
+
 def test_a_preview_is_cut_short_before_the_shuffle(spark, sample, plan):
     assert re.search(r"row_number\(\), 3, Partial", plan(statements.staging_preview(spark, sample)))
 

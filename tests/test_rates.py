@@ -30,6 +30,7 @@ def test_what_makes_a_payload_unusable(spark):
         '{"result": 0, "result": 1}': "ok",
         '{"result": 1, "success": "false"}': "ok",
         '{"result": 1, "success": false}': "refused",
+        '{"result": 1},"end of body"] junk': "bad_json",
         '{"result": "1"}': "no_samples",
         '{"result": 1e999}': "no_samples",
         '{"result": NaN}': "bad_json",
@@ -111,6 +112,39 @@ def test_a_narrowed_backfill_explains_its_gaps(spark, make_books):
     assert gaps == [("EUR", "fetch_failed"), ("GBP", "no_samples"), ("TWD", "not_fetched")]
 
 
+@pytest.mark.parametrize(
+    ("symbol", "months", "currencies", "gaps"),
+    [
+        ("USD", [JUNE, JULY], None, [("USD", JUNE, "not_fetched")]),
+        ("USD", None, ["USD", "TWD"], [("TWD", JULY, "not_fetched")]),
+        ("USD", [JUNE], ["TWD", "USD"], [("TWD", JUNE, "not_fetched"), ("USD", JUNE, "not_fetched")]),
+        (None, None, ["USD", "TWD"], [("TWD", JULY, "no_samples")]),
+    ],
+)
+def test_a_backfill_reports_every_gap_of_its_grid(spark, make_books, symbol, months, currencies, gaps):
+    books = make_books()
+    jobs.backfill_fx(books, table(spark, "rate_payloads", [_series("USD", 0.01, symbol=symbol)]), months, currencies)
+    assert tuples(books.read("backfill_gaps")) == gaps
+
+
+def test_one_rate_of_a_request_for_all_currencies_hides_no_other_gap(spark, make_books):
+    june = {"request_date": JUNE, "body": json.dumps({"rates": {"2025-06-02": {"USD": 0.01, "TWD": 0.2}}})}
+    books, payloads = make_books(), [_series("USD", 0.01, symbol=None), _series("USD", symbol=None, **june)]
+    jobs.backfill_fx(books, table(spark, "rate_payloads", payloads))
+    assert tuples(books.read("backfill_gaps")) == [("TWD", JULY, "no_samples")]
+
+
+def test_a_daily_sync_parses_each_chart_once_whatever_month_it_asked_about(spark, make_books):
+    books = make_books(crypto_monthly=[{"symbol": "BTC", "usd_month_avg": 1}])
+    first = chart({"2025-07-01": 10}, request_date=MAY, fetched_at="2025-07-02")
+    late = chart({"2025-07-02": 30}, fetched_at="2025-07-01")
+    jobs.sync_open_months(books, table(spark, "rate_payloads", [first]), datetime(2025, 7, 3))
+    # Were the first chart parsed again, its other price would show.
+    landed = [{**first, **chart({"2025-07-09": 999})}, late]
+    jobs.sync_open_months(books, table(spark, "rate_payloads", landed), datetime(2025, 7, 4))
+    assert tuples(books.read("crypto_monthly")) == [("BTC", JULY, 20)]
+
+
 def test_the_syncs_report_what_they_could_not_use(spark, make_books):
     books = make_books()
     snapshots = [euro_snapshot("2025-05-31", JPY=0, USD=1), euro_snapshot("2025-07-31", JPY=165, USD=1.1, GBP=0)]

@@ -108,8 +108,8 @@ def test_exporting_again_leaves_one_exact_document_per_month(make_books):
     books = make_books(ledger=[{"trade_date": "2025-05-01", "jpy_amount": value}, {}])
     for _ in range(2):
         export_dashboard(books)
-    [folder] = books.folders("dashboard_documents")
-    lines = [line for part in Path(folder).glob("*.json") for line in part.read_text(encoding="utf-8").splitlines()]
+    exported = [part for part in Path(books.root).rglob("*.json") if part.parent.name != "versions"]
+    lines = [line for part in exported for line in part.read_text(encoding="utf-8").splitlines()]
     documents = sorted((json.loads(line, parse_float=Decimal) for line in lines), key=lambda found: found["month"])
     assert [document["month"] for document in documents] == ["2025-05", "2025-06", "2025-07"]
     idle, moved = {"now": 0, "prev": 0}, {"now": 0, "prev": value}

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import table, tuples
 from yenbook.operators import running
+from yenbook.operators import similar_files as near_files
 from yenbook.operators.accounts import name_variants
 from yenbook.operators.categories import totals_by_path
 from yenbook.operators.components import component_roots
-from yenbook.operators.joins import lookup, split_by_batch, upsert
+from yenbook.operators.joins import likely_matches, lookup, upsert
 from yenbook.operators.similar_files import similar_files
 from yenbook.session import BROADCAST_BYTES
 
@@ -100,11 +101,10 @@ def test_one_month_of_many_category_paths_is_shared_by_many_tasks(spark, configu
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "picked"), [(1000, 2), (0, 6)])
-def test_a_table_split_by_a_batch_keeps_each_row_once(spark, configure, broadcast_bytes, picked):
+def test_a_batch_picks_out_each_of_its_rows_once(spark, configure, broadcast_bytes, picked):
     configure({BROADCAST_BYTES: str(broadcast_bytes)})
-    matches, others = map(tuples, split_by_batch(spark.range(6), spark.range(4, 9), "id"))
-    assert len(matches) == picked and {(4,), (5,)} <= set(matches)
-    assert sorted(matches + others) == tuples(spark.range(6))
+    matches = tuples(likely_matches(spark.range(6), spark.range(4, 9), "id"))
+    assert len(matches) == len(set(matches)) == picked and {(4,), (5,)} <= set(matches)
 
 
 def test_one_account_of_many_spellings_is_shared_by_many_tasks(spark, as_if_huge, configure):
@@ -142,3 +142,10 @@ def test_similar_files_are_those_that_comparing_all_pairs_finds(spark, min_perce
     ]
     found = similar_files(table(spark, "staged_rows", rows), min_percent)
     assert expected and tuples(found, "file_a", "file_b", "shared_records") == expected
+
+
+def test_records_that_recur_in_many_files_propose_few_pairs(spark, monkeypatch):
+    draw, proposed, compare = random.Random(5), [], near_files._overlaps
+    monkeypatch.setattr(near_files, "_overlaps", lambda *tables: proposed.append(tables[0].count()) or compare(*tables))
+    rows = [{"source_file": str(n), "amount": record} for n in range(2_000) for record in draw.sample(range(60), 10)]
+    assert similar_files(table(spark, "staged_rows", rows)).isEmpty() and proposed[0] < 2_000

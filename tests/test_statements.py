@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from yenbook.operators.statements import conform_staging, value_statements, with
 from yenbook.operators.upload_checks import header_usage, misread_numbers, upload_rejections
 from yenbook.schemas import STAGED_ROWS
 from yenbook.sources.books import Books, Replace
-from yenbook.sources.statements import parse_uploads, read_statement_folder
+from yenbook.sources.inbox import read_statement_folder
+from yenbook.sources.statements import parse_uploads
 
 
 def _parsed(spark, *bodies: str):
@@ -62,12 +64,21 @@ def test_a_header_that_no_field_takes_stands_out(spark):
 def test_figures_that_would_be_misread_are_found(spark):
     misread = [
         ("(500)", 500, "sign_lost"),
+        ("(500)円", 500, "sign_lost"),
+        ("1.234,56", Decimal("1.23456"), "unusual_form"),
+        ("1.5k", 1.5, "scale_lost"),
         ("1e3", 13, "scale_lost"),
+        ("3 万", 3, "scale_lost"),
+        ("3百万円", 3, "scale_lost"),
+        ("500²", 5002, "unusual_form"),
         ("n/a", None, "unreadable"),
+        ("¥(500)", 500, "sign_lost"),
+        ("–500", 500, "sign_lost"),
         ("▲500", 500, "sign_lost"),
+        ("ー500", 500, "sign_lost"),
         ("３万円", 3, "scale_lost"),
     ]
-    cells = [*(cell for cell, _, _ in misread), "", "-500", "▲0", "¥1,200", "12 EUR", "500 (cash)"]
+    cells = [*(cell for cell, _, _ in misread), "", "-500", "▲0", "¥1,200", "12 EUR", "500 (cash)", "１，２００円"]
     body = "amount\n" + "\n".join(f'"{cell}"' for cell in cells)
     found = misread_numbers(table(spark, "statement_files", [{"body": body}]))
     assert tuples(found, "cell", "value", "finding") == misread

@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, chart, defined, differences, euro_snapshot, tuples
+from tests.support import arrow_table, chart, defined, differences, euro_snapshot, table, tuples
+from yenbook.jobs.entries import load_requests
 from yenbook.plans.streams import queries
 from yenbook.session import MOST_FOLDERS
 from yenbook.sources.books import Books
-from yenbook.sources.statements import stream_statement_folder
+from yenbook.sources.inbox import stream_statement_folder
 from yenbook.streaming import bookings, rates, totals
 from yenbook.streaming.feeds import catch_up, read_feed
 
@@ -83,7 +84,7 @@ def test_csv_files_are_loaded_as_they_arrive_however_old_they_are(spark, tmp_pat
             (inbox / subfolder).mkdir(parents=True)
             (inbox / subfolder / name).write_text(f"日付,カテゴリ2\n2025/7/1,{category}\n", encoding="utf-8")
             os.utime(inbox / subfolder / name, (day * 86400, day * 86400))
-        catch_up(bookings.book_uploads(books, stream_statement_folder(spark, inbox)))
+        catch_up(bookings.book_uploads(books, stream_statement_folder(spark, inbox, tmp_path / "spool")))
 
     land_and_run(first=("明細.csv", 20_000, "mistaken"), other=("notes.txt", 20_000, "not a statement"))
     land_and_run(second=("明細.csv", 20_001, "corrected"), archive=("old.CSV", 19_000, "found late"))
@@ -187,3 +188,27 @@ def test_late_entries_remember_requests_across_a_stop(make_books, deliver, stopp
     more = [{}, {"trade_date": "2025-06-30"}, {"trade_date": "2025-09-01"}, {"trade_date": "today"}]
     deliver(books, totals.watch_late_entries, "entry_requests", more)
     assert tuples(books.read("late_entries")) == [(date(2025, 8, 1), 4, 1, 1, 1, 1)]
+
+
+def test_a_refused_patch_sent_again_changes_nothing(spark, make_books, deliver):
+    books = make_books()
+    deliver(books, bookings.book_patches, "entry_patches", [{"amount": "999"}])
+    load_requests(books, table(spark, "entry_requests", [{}]))
+    deliver(books, bookings.book_patches, "entry_patches", [{"amount": "999"}])
+    assert tuples(books.read("ledger"), "id", "amount") == [(1, 2)]
+
+
+def test_the_earliest_request_words_its_entry_even_if_it_arrives_last(make_books, deliver):
+    books = make_books()
+    wordings = [(3, "at 12:30:00", "x"), (1, "at 12", "30:00:x"), (2, "at 12:30", "00:x")]
+    for number, content, memo in wordings:
+        deliver(books, bookings.book_requests, "entry_requests", [dict(request_id=number, content=content, memo=memo)])
+    assert tuples(books.read("ledger"), "id", "content", "memo") == [(1, "at 12", "30:00:x")]
+
+
+def test_a_rate_batch_opens_only_the_months_it_touches(make_books, deliver, monkeypatch):
+    books, read, opened = make_books(ledger=[{"currency": "USD"}, {"trade_date": "2025-03-01"}]), Books.read, []
+    monkeypatch.setattr(Books, "read", lambda *arguments: opened.append(arguments[1:]) or read(*arguments))
+    deliver(books, rates.sync_rates, "rate_payloads", [euro_snapshot("2025-07-31", JPY=150, USD=1)])
+    at_the_start, *in_the_batch = (months for name, *months in opened if name == "ledger")
+    assert at_the_start == [] and in_the_batch == [[[date(2025, 7, 1)]]] * 2

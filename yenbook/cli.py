@@ -32,7 +32,7 @@ from yenbook.operators import users as user_table
 from yenbook.operators.statements import import_audit, import_audit_totals, preview_staging
 from yenbook.session import build_session
 from yenbook.sources.books import Books
-from yenbook.sources.statements import read_statement_folder, stream_statement_folder
+from yenbook.sources.inbox import read_statement_folder, stream_statement_folder
 from yenbook.sources.tables import declared, read_table, read_tables
 from yenbook.streaming import bookings, feeds
 from yenbook.streaming import rates as rate_streams
@@ -210,6 +210,12 @@ def backfill_fx(
     return books.read("backfill_gaps")
 
 
+@_command
+def rate_revisions(books: Books, payloads: str) -> DataFrame:
+    """Store every value that the nightly sync gave each monthly rate."""
+    return rates.record_rate_revisions(books, _input(books, payloads, "rate_payloads"))
+
+
 @_command
 def revalue(books: Books, months: str = "", rate_only: bool = False) -> DataFrame:
     """Revalue a comma list of months, or all, from the stored rates."""
@@ -233,7 +239,8 @@ def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000)
 @_command
 def catch_up_statements(books: Books, inbox: str, files_per_batch: int = 1000) -> None:
     """Load the CSV statements that have arrived under a folder since the last run."""
-    uploads = stream_statement_folder(books.spark, inbox, files_per_batch=files_per_batch)
+    spool = f"{books.root}/streams/statement_spool"
+    uploads = stream_statement_folder(books.spark, inbox, spool, files_per_batch=files_per_batch)
     feeds.catch_up(bookings.book_uploads(books, uploads, name="statement_inbox"))
 
 
@@ -259,9 +266,9 @@ def retired(books: Books) -> None:
 
 
 @_command
-def export(books: Books) -> DataFrame:
-    """Write the dashboard as JSON documents."""
-    return exports.export_dashboard(books).orderBy("month")
+def export(books: Books, folder: str = "") -> DataFrame:
+    """Write the dashboard as JSON documents to dashboard.json in a folder, by default the books' exports."""
+    return exports.export_dashboard(books, folder).orderBy("month")
 
 
 @_command
@@ -301,6 +308,23 @@ def listing(
     return periods.list_entries(ledger, month, segment, currency, exclude_transfer).orderBy("list_position")
 
 
+@_command
+def older_listing(
+    books: Books,
+    month: str,
+    names: str,
+    segment: str = ANY_SEGMENT,
+    currency: str = ANY_CURRENCY,
+    exclude_transfer: bool = True,
+    fall_back_to_text: bool = False,
+    sums: bool = False,
+) -> DataFrame:
+    """Report a month's entries, or their sums, with categories looked up in a Parquet table of names."""
+    tables = books.read("ledger", _months(month)), _input(books, names, "entry_categories")
+    rows, totals = categories.older_entry_screen(*tables, month, segment, currency, exclude_transfer, fall_back_to_text)
+    return totals if sums else rows.orderBy("list_position")
+
+
 @_command
 def period(
     books: Books, month: str, segment: str = ANY_SEGMENT, currency: str = ANY_CURRENCY, exclude_transfer: bool = True

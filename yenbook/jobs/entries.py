@@ -8,8 +8,8 @@ from yenbook.jobs.history import unseen
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
-from yenbook.operators.joins import lookup, split_by_batch
-from yenbook.operators.months import distinct_months
+from yenbook.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from yenbook.operators.months import distinct_months, join_by_month
 from yenbook.operators.periods import control_totals
 from yenbook.operators.running import highest_id, with_new_ids
 from yenbook.session import side_by_side
@@ -26,7 +26,8 @@ def publish_ledger(books: Books, ledger: DataFrame) -> DataFrame:
 def load_requests(books: Books, requests: DataFrame, step: Step | None = None) -> DataFrame:
     """Book the typed entries whose hash the ledger does not hold yet, and return ``request_receipts``.
 
-    Existing entries are never rewritten. Refused requests go to ``rejected_requests``, as typed.
+    Refused requests go to ``rejected_requests``, as typed. ``request_origins`` remembers which request made each
+    entry. An entry is rewritten only if an earlier request with its hash arrives late and is worded otherwise.
     """
     ledger = books.read("ledger")
     valued = materialize(typed_entries.value_requests(typed_entries.validate_requests(requests), stored_rates(books)))
@@ -34,41 +35,65 @@ def load_requests(books: Books, requests: DataFrame, step: Step | None = None) -
         books.spark, lambda: materialize(typed_entries.first_requests(valued, ledger)), lambda: highest_id(ledger)
     )
     created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, last_id)
+    known, makers = firsts.where(F.isnotnull("id")), created
+    change = Append(typed_entries.as_ledger_entries(created))
+    if books.has("request_origins"):
+        earlier = materialize(typed_entries.earlier_requests(known, books.read("request_origins")))
+        change = _with_rewordings(books, change, earlier)
+        makers = created.unionByName(earlier, allowMissingColumns=True)
     reasons = valued.where(F.isnotnull("reject_reason")).select("as_typed.*", "reject_reason")
     books.commit(
         step,
-        ledger=Append(typed_entries.as_ledger_entries(created)),
+        ledger=change,
+        request_origins=Append(typed_entries.origins(makers)),
         rejected_requests=Append(reasons, key=["request_id"]),
-        request_receipts=Replace(typed_entries.receipts(valued, created, firsts.where(F.isnotnull("id")))),
+        request_receipts=Replace(typed_entries.receipts(valued, created, known)),
     )
     return books.read("request_receipts")
 
 
+def _with_rewordings(books: Books, additions: Append, earlier: DataFrame) -> Append | Replace:
+    """Also give entries the wording of their ``earlier`` requests, unless they have been edited since."""
+    reworded = earlier.where(typed_entries.wording() != F.col("booked_wording"))
+    if not (months := distinct_months(reworded, "trade_date")):
+        return additions
+    stored = books.read("ledger", months)
+    as_stored = stored.select("id", typed_entries.wording().alias("booked_wording"), "category_id", "source")
+    entries = materialize(as_stored.join(broadcast_if_small(reworded), ["id", "booked_wording"]).select(stored.columns))
+    kept = stored.join(broadcast_if_small(entries.select("id")), "id", "left_anti")
+    return Replace(additions.rows.unionByName(entries), months, kept=kept)
+
+
 def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step: Step | None = None) -> DataFrame:
     """Edit ledger entries, rewriting only the months they lie in, and return ``patch_report``.
 
-    ``applied_patches`` keeps what took effect. By it a patch sent again is skipped, and under the current
-    rules a late patch takes its proper place in time. ``clearing`` selects the older rules, under which
-    each run follows on the last. Refused patches go to ``rejected_patches`` with their status.
+    ``applied_patches`` keeps what took effect, and ``rejected_patches`` what was refused, with its status. A patch
+    in either is skipped when it is sent again, so it cannot reach an entry that has got its id since. Under the
+    current rules a late patch takes its proper place in time. ``clearing`` selects the older rules, under which
+    each run follows on the last. The commit notes how many ``patches`` each entry took.
     """
     rules = patching.CLEARING_RULES if clearing else patching.CURRENT_RULES
-    patches = unseen(books, "applied_patches", patches, "patch_id")
+    for decided in ("applied_patches", "rejected_patches"):
+        patches = unseen(books, decided, patches, "patch_id")
     checked = materialize(patching.check_patches(patches, books.read("ledger"), rules))
     edits = patching.applied(checked)
-    months = distinct_months(edits, "booked.trade_date")
-    entries, untouched = books.read("ledger", months), None
-    if books.lies_by_month("ledger", months):
-        entries, untouched = split_by_batch(entries, edits.selectExpr("entry_id AS id").distinct(), "id")
-    if clearing:
-        edited = patching.apply_clearing_patches(entries, edits)
-    elif books.has("applied_patches"):
-        earlier = lookup(books.read("applied_patches"), edits.select("entry_id").distinct(), ["entry_id"], "left_semi")
-        edited = patching.apply_patches(entries, edits, patching.read_edits(earlier))
+    months, few_edits = side_by_side(
+        books.spark,
+        lambda: distinct_months(edits, "booked.trade_date"),
+        lambda: fits_broadcast(edits.select(*patches.columns)),
+    )
+    folded = patching.fold_clearing_edits(edits) if clearing else patching.fold_edits(edits, _applied_to(books, edits))
+    stored = books.read("ledger", months)
+    if few_edits:
+        untouched = stored.join(F.broadcast(edits.selectExpr("entry_id AS id")), "id", "left_anti")
+        joined = stored.join(F.broadcast(folded), "id")
+        change = Replace(patching.edited_entries(joined), months, kept=untouched, note="patches")
     else:
-        edited = patching.apply_patches(entries, edits)
+        joined = join_by_month(stored, folded, months)
+        change = Replace(patching.edited_entries(joined), months, regroup=False, grouped=True, note="patches")
     books.commit(
         step,
-        ledger=Replace(edited, months, kept=untouched),
+        ledger=change,
         applied_patches=Append(edits.select(*patches.columns)),
         rejected_patches=Append(patching.refused(checked).select(*patches.columns, "status"), key=["patch_id"]),
         patch_report=Replace(checked.groupBy("status").agg(F.count("*").alias("patches"))),
@@ -76,9 +101,17 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
     return books.read("patch_report")
 
 
+def _applied_to(books: Books, edits: DataFrame) -> DataFrame | None:
+    """What earlier runs did to the entries that these edits change."""
+    if not books.has("applied_patches"):
+        return None
+    entries = edits.select("entry_id").distinct()
+    return patching.read_edits(lookup(books.read("applied_patches"), entries, ["entry_id"], "left_semi"))
+
+
 def backfill_category(books: Books, month: str, flow: str, category_id: int) -> DataFrame:
     """Give a category to one ``YYYY-MM`` month's entries of one flow that have none. Returns their ids."""
     chosen = parse_month(month)
     entries = patching.backfill_category(books.read("ledger", [chosen]), chosen, flow, category_id)
-    books.commit(ledger=Replace(entries, [chosen], regroup=False))
+    books.commit(ledger=Replace(entries, [chosen], regroup=False, note="filled"))
     return entries.where("filled").select("id")

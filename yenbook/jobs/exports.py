@@ -1,7 +1,4 @@
-"""Reports as JSON lines, for readers outside Spark.
-
-Each export is a complete new folder, which ``Books.folders`` names.
-"""
+"""Reports as JSON lines, for readers outside Spark."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +7,20 @@ from yenbook.functions.dates import month_text
 from yenbook.operators import dashboard, periods
 from yenbook.schemas import ddl
 from yenbook.sources.books import Books, Replace
+from yenbook.sources.files import write_file
 from yenbook.vocabulary import ANY_CURRENCY, ANY_SEGMENT
 
 
-def export_dashboard(books: Books) -> DataFrame:
-    """Write ``dashboard_documents``, one per month, and return them as read back."""
-    books.commit(dashboard_documents=Replace(dashboard.to_documents(dashboard.summary(books.read("ledger")))))
-    reader = books.spark.read.schema(ddl(dashboard.DOCUMENT_LAYOUT))
-    return reader.json(books.folders("dashboard_documents"), mode="FAILFAST")
+def export_dashboard(books: Books, folder: str | None = None) -> DataFrame:
+    """Write one document per month to ``dashboard.json`` in a folder, and return them as read back.
+
+    The folder defaults to ``exports`` in the books. Every export writes that same file, which the calendar keeps small.
+    """
+    documents = dashboard.to_documents(dashboard.summary(books.read("ledger")))
+    lines = sorted(line for (line,) in documents.select(F.to_json(F.struct("*"))).collect())
+    path = f"{folder or books.root + '/exports'}/dashboard.json"
+    write_file(books.spark, path, "".join(f"{line}\n" for line in lines).encode())
+    return books.spark.read.schema(ddl(dashboard.DOCUMENT_LAYOUT)).json(path, mode="FAILFAST")
 
 
 def export_entry_screen(
@@ -29,7 +32,8 @@ def export_entry_screen(
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``screen_summaries``, one per month, and ``screen_rows``, and return both as read back.
 
-    A month's entries are not nested in its summary, because no single document could hold them all.
+    A month's entries are not nested in its summary, because no single document could hold them all. Each
+    export is a complete new folder, which ``Books.folders`` names.
     """
     selection = (books.read("ledger"), month, segment, currency, exclude_transfer)
     named_month = month_text("month_start").alias("month")

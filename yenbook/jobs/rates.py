@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import as_utc, in_months, month_of, open_months, trade_month
-from yenbook.jobs.history import unseen
+from yenbook.jobs.history import unseen, with_stored
 from yenbook.operators import quotes, rate_tables
 from yenbook.operators.currencies import currency_universe
+from yenbook.operators.joins import lookup
 from yenbook.operators.months import fill_months, narrowed
 from yenbook.operators.rate_reports import backfill_gaps
+from yenbook.operators.rate_revisions import rate_revisions
 from yenbook.operators.valuation import has_rate, revaluation_summary, revalue, with_month_rate
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.payloads import QUOTE_KINDS, TICK_KIND, coin_ticks, fiat_quotes, unusable_payloads
@@ -62,7 +64,7 @@ def backfill_fx(
     rates = quotes.average_rates(sources, method).where(in_months("month_start", months))
     rates = materialize(rates.where(F.col("currency").isin(*currencies)) if currencies else rates)
     merged = rate_tables.merge_fx_rates(books.read("fx_monthly"), rates, SOURCE_DAILY_AVERAGE)
-    gaps = backfill_gaps(sources.where(in_months("request_date", months)), rates, months, currencies)
+    gaps = backfill_gaps(sources, rates, months, currencies)
     books.commit(fx_monthly=Replace(merged), backfill_gaps=Replace(gaps))
     return merged
 
@@ -116,18 +118,49 @@ def sync_rates(books: Books, payloads: DataFrame, months: Months = None, step: S
     A code without usable data keeps its old rate. Returns ``sync_report``: per month the codes
     ``refreshed``, those ``not_refreshed`` and the number of entries ``revalued``.
     """
-    prices = quotes.monthly_coin_prices(quotes.ledger_coin_ticks(payloads))
-    books.commit(step, **sync_changes(books, quotes.triangulated_rates(payloads), prices, months))
+    books.commit(step, **_sync_from(books, payloads, quotes.ledger_coin_ticks(payloads), months))
     return books.read("sync_report")
 
 
 def sync_open_months(books: Books, payloads: DataFrame, run_time: datetime, month: str | None = None) -> DataFrame:
     """The scheduled sync: the previous and current month only, from what was fetched by ``run_time``.
 
-    A well-formed ``YYYY-MM`` month takes the place of those two; a malformed one is ignored.
+    A well-formed ``YYYY-MM`` month takes the place of those two; a malformed one is ignored. A chart may hold ticks
+    of any month, so each is parsed once, when it is new, into ``landed_ticks``, of which only these months are read.
     """
-    fetched = payloads.where(F.col("fetched_at") <= F.lit(as_utc(run_time).isoformat()).cast("timestamp"))
-    return sync_rates(books, fetched, open_months(run_time, month))
+    is_fetched = F.col("fetched_at") <= F.lit(as_utc(run_time).isoformat()).cast("timestamp")
+    months, fetched = open_months(run_time, month), payloads.where(is_fetched)
+    charts = _unparsed_charts(books, fetched)
+    new_ticks = materialize(quotes.with_tick_day(coin_ticks(charts)))
+    ticks = with_stored(books, "landed_ticks", new_ticks, months).where(is_fetched & in_months("tick_day", months))
+    books.commit(
+        landed_ticks=Append(new_ticks),
+        parsed_charts=Append(charts.select("payload_id")),
+        **_sync_from(books, fetched, quotes.latest_ticks(ticks), months),
+    )
+    return books.read("sync_report")
+
+
+def _unparsed_charts(books: Books, payloads: DataFrame) -> DataFrame:
+    """The ledger coins' new charts. The time of the oldest goes to the scan, so older bodies need not be read."""
+    charts = payloads.where((F.col("kind") == TICK_KIND) & F.col("symbol").isin(*COIN_SYMBOLS))
+    if not books.has("parsed_charts"):
+        return charts
+    new = materialize(unseen(books, "parsed_charts", charts.select("payload_id", "fetched_at"), "payload_id"))
+    [(oldest,)] = new.agg(F.unix_micros(F.min("fetched_at"))).collect()
+    recent = charts.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    return lookup(recent, new.select("payload_id"), ["payload_id"], "left_semi")
+
+
+def _sync_from(books: Books, payloads: DataFrame, ticks: DataFrame, months: Months) -> dict[str, Replace]:
+    fiat_rates = quotes.triangulated_rates(payloads.where(in_months("request_date", months)))
+    return sync_changes(books, fiat_rates, quotes.monthly_coin_prices(ticks), months)
+
+
+def record_rate_revisions(books: Books, payloads: DataFrame) -> DataFrame:
+    """Store, as ``rate_revisions``, every value that the scheduled sync gave each rate, and return that table."""
+    books.commit(rate_revisions=Replace(rate_revisions(payloads)))
+    return books.read("rate_revisions")
 
 
 def synced_totals(books: Books, months: Months = None) -> DataFrame:
@@ -136,20 +169,28 @@ def synced_totals(books: Books, months: Months = None) -> DataFrame:
 
 
 def sync_changes(
-    books: Books, fiat_rates: DataFrame, coin_prices: DataFrame, months: Months, crypto: DataFrame | None = None
+    books: Books,
+    fiat_rates: DataFrame,
+    coin_prices: DataFrame,
+    months: Months,
+    crypto: DataFrame | None = None,
+    ledger_currencies: DataFrame | None = None,
 ) -> dict[str, Replace]:
     """The changes that bring new rates and prices into the books, for the codes that the books use.
 
-    ``crypto`` stands in for the stored coin table as the one to update.
+    ``crypto`` stands in for the stored coin table as the one to update. Given ``ledger_currencies``, the distinct
+    ``currency`` of all entries, only the named months of the ledger are opened.
     """
+    ledger = books.read("ledger", None if ledger_currencies is None else months)
     fx = books.read("fx_monthly")
     crypto = books.read("crypto_monthly") if crypto is None else crypto
     usage, fiat_rates, coin_prices = materialize_all(
-        books.read("ledger").groupBy(month_of("trade_date").alias("trade_date"), "currency").count(),
+        ledger.groupBy(month_of("trade_date").alias("trade_date"), "currency").count(),
         fiat_rates.where(in_months("month_start", months)),
         coin_prices.where(in_months("month_start", months) & F.isnotnull("usd_month_avg")),
     )
-    universe = materialize(currency_universe(usage, fx, crypto, books.read("currency_master")))
+    in_use = usage if ledger_currencies is None else ledger_currencies
+    universe = materialize(currency_universe(in_use, fx, crypto, books.read("currency_master")))
     fiat_rates = fiat_rates.join(universe, F.expr("currency = code AND kind = 'fiat'"), "left_semi")
     coin_prices = coin_prices.join(universe, F.expr("symbol = code AND kind = 'crypto'"), "left_semi")
     refreshed = rate_tables.merge_fx_rates(fx, fiat_rates, SOURCE_MONTH_END).drop("action")

@@ -10,8 +10,8 @@ from yenbook.frames import spread
 from yenbook.functions.numbers import yen_sum
 from yenbook.jobs.history import unseen
 from yenbook.jobs.rates import stored_rates
-from yenbook.operators.joins import broadcast_if_small, fits_broadcast, likely_matches
-from yenbook.operators.months import distinct_months
+from yenbook.operators.joins import fits_broadcast, likely_matches
+from yenbook.operators.months import distinct_months, join_by_month
 from yenbook.operators.running import highest_id, with_new_ids
 from yenbook.operators.statements import (
     bookable,
@@ -69,10 +69,7 @@ def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
         rejected_staged_rows=Append(undated_rows(staged), key=_STAGED_ROW),
         commit_report=Replace(_commit_counts(matched)),
     )
-    ledger = books.read("ledger")
-    action = F.when(F.col("id") > last_id, "inserted").otherwise(F.coalesce("action", F.lit("kept")))
-    updated = broadcast_if_small(_updated_ids(bookable(matched))).withColumn("action", F.lit("updated"))
-    return ledger.join(updated, "id", "left").withColumn("action", action)
+    return books.read_with_note("ledger", "action", "string").fillna({"action": "kept"})
 
 
 def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) -> DataFrame:
@@ -150,13 +147,9 @@ def _match(books: Books, winners: DataFrame, hashed: DataFrame) -> tuple[DataFra
     return materialize(valued.join(booked, "source_hash", "left")), last_id
 
 
-def _updated_ids(matched: DataFrame) -> DataFrame:
-    return matched.selectExpr("ledger_id AS id").dropna()
-
-
 def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int) -> Replace:
     """Rewrite only the months that hold an updated entry. New entries are simply added to theirs."""
-    updated = _updated_ids(matched)
+    updated = matched.selectExpr("ledger_id AS id", "ledger_date").dropna()
     months, few_updates, entries = side_by_side(
         books.spark,
         partial(distinct_months, matched, "ledger_date"),
@@ -165,8 +158,11 @@ def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int)
     )
     stored = books.read("ledger", months)
     if few_updates:
-        return Replace(entries, months, kept=stored.join(F.broadcast(updated), "id", "left_anti"))
-    return Replace(stored.join(updated, "id", "left_anti").unionByName(entries), months)
+        kept = stored.join(F.broadcast(updated), "id", "left_anti")
+    else:
+        kept = join_by_month(stored, updated, months).where(F.isnull("ledger_date")).drop("ledger_date")
+    action = F.when(F.col("id") > last_id, "inserted").otherwise("updated")
+    return Replace(entries.withColumn("action", action), months, kept=kept, grouped=not few_updates, note="action")
 
 
 def _commit_counts(matched: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Reports per category."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import trade_month
-from yenbook.functions.entries import category_path, has_flow, is_transfer
+from yenbook.functions.entries import category_path, has_flow, is_transfer, passes_currency, passes_segment
 from yenbook.functions.numbers import yen_sum
 from yenbook.operators.joins import lookup
 from yenbook.operators.months import MonthChoice
+from yenbook.operators.periods import as_listing
 from yenbook.session import shuffle_partitions
-from yenbook.vocabulary import TRANSFER
+from yenbook.vocabulary import ANY_CURRENCY, ANY_SEGMENT, TRANSFER
+
+_UNLISTED = ("category2_name", "content", "source", "source_hash")
 
 
 def with_category(entries: DataFrame, categories: DataFrame, fall_back_to_text: bool = False) -> DataFrame:
@@ -19,6 +22,33 @@ def with_category(entries: DataFrame, categories: DataFrame, fall_back_to_text:
     return lookup(entries, names, ["category_id"]).withColumn("category", F.coalesce(*choices, F.lit("")))
 
 
+def _older_sums() -> dict[str, Column]:
+    flows = {"in_jpy": has_flow("IN"), "out_jpy": has_flow("OUT"), "cf_jpy": has_flow("CF"), "total_jpy": None}
+    return {name: yen_sum("jpy_amount", counts).alias(name) for name, counts in flows.items()}
+
+
+def older_entry_screen(
+    ledger: DataFrame,
+    categories: DataFrame,
+    month: str | None = None,
+    segment: str = ANY_SEGMENT,
+    currency: str = ANY_CURRENCY,
+    exclude_transfer: bool = True,
+    fall_back_to_text: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The older listing, whose ``category_name`` is looked up by id, and the monthly sums of its rows.
+
+    A transfer is an entry whose looked-up name is exactly the marker. In the later version, ``fall_back_to_text``,
+    ``category2_name`` stands in for a missing name, and it alone tells a transfer.
+    """
+    entries = MonthChoice(month).entries(ledger).where(passes_segment(segment) & passes_currency(currency))
+    named = with_category(entries, categories, fall_back_to_text).withColumn("category_name", F.col("category"))
+    if exclude_transfer:
+        named = named.where(~F.col("category2_name" if fall_back_to_text else "category").eqNullSafe(TRANSFER))
+    listing = as_listing(named.select(*ledger.drop(*_UNLISTED).columns))
+    return listing, named.groupBy(trade_month()).agg(*_older_sums().values())
+
+
 def totals_by_category_id(
     ledger: DataFrame, categories: DataFrame, month: str | None = None, fall_back_to_text: bool = False
 ) -> DataFrame:
@@ -26,16 +56,13 @@ def totals_by_category_id(
 
     It recognizes a transfer only by a category named exactly so.
     """
-    measures = {"in_jpy": has_flow("IN"), "out_jpy": has_flow("OUT"), "cf_jpy": has_flow("CF"), "total_jpy": None}
+    measures = _older_sums()
     keys = ["category_id", "category2_name"] if fall_back_to_text else ["category_id"]
     per_id = (
         MonthChoice(month)
         .entries(ledger)
         .groupBy(trade_month(), *keys)
-        .agg(
-            F.count("*").alias("entries"),
-            *(yen_sum("jpy_amount", counts).alias(name) for name, counts in measures.items()),
-        )
+        .agg(F.count("*").alias("entries"), *measures.values())
     )
     return (
         with_category(per_id, categories, fall_back_to_text)

@@ -3,6 +3,7 @@
 The windows here run over rows that are already one per key and month, so the calendar bounds them.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 from yenbook.functions.dates import date_literal, in_months, month_before, month_of, parse_month
 from yenbook.functions.text import ColumnOrName
+from yenbook.session import shuffle_partitions
+
+# Buckets reach tasks by hash, so there are several per task to even them out.
+_BUCKETS_PER_TASK = 4
 
 
 def by_month(keys: Sequence[str]) -> WindowSpec:
@@ -96,3 +101,21 @@ def distinct_months(rows: DataFrame, day: ColumnOrName) -> list[date]:
     """The months that occur in a date column, in order. The calendar bounds the list."""
     months = rows.select(month_of(day).alias("month")).dropna().distinct()
     return sorted(row.month for row in months.collect())
+
+
+def join_by_month(entries: DataFrame, changes: DataFrame, months: Collection[date]) -> DataFrame:
+    """Left-join the entries of some months to at most one change per ``id``, and leave them grouped by month.
+
+    A change has its entry's ``ledger_date``. A plain join would scatter each month over all tasks, so that storing
+    the result took a second shuffle. Here both sides meet in buckets of one month each.
+    """
+    buckets = math.ceil(_BUCKETS_PER_TASK * shuffle_partitions(entries.sparkSession) / max(len(months), 1))
+
+    def placed(rows: DataFrame, day: str, name: str) -> DataFrame:
+        bucket = F.struct(month_of(day).alias("month"), F.pmod(F.xxhash64("id"), buckets).alias("part"))
+        return rows.select(bucket.alias("bucket"), "id", F.struct(*rows.drop("id").columns).alias(name))
+
+    sides = placed(entries, "trade_date", "entry"), placed(changes, "ledger_date", "change")
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition("bucket")
+    change = F.first("change", ignorenulls=True).over(Window.partitionBy("bucket", "id"))
+    return both.withColumn("change", change).where(F.isnotnull("entry")).select("id", "entry.*", "change.*")

@@ -5,6 +5,7 @@ struct holding the new value, which may itself be null. Since the last edit of e
 whole history folds into one row by aggregation, however many patches an entry has.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -121,43 +122,35 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != "applied")
 
 
-def _last_edit(name: str, where: Column | None = None) -> Column:
+def _last_edit(name: str, where: Column) -> Column:
     """Aggregate: an entry's last edit of one field; null if the patch that made it fails ``where``."""
-    edit = F.col(name) if where is None else F.when(where, F.col(name))
-    return F.max_by(edit, F.when(F.isnotnull(name), F.struct(*PATCH_ORDER))).alias(name)
+    return F.max_by(F.when(where, F.col(name)), F.when(F.isnotnull(name), F.struct(*PATCH_ORDER))).alias(name)
 
 
 def _sets_a_factor() -> Column:
     return F.isnotnull("set_amount") | F.isnotnull("set_rate")
 
 
-def _with_edits(entries: DataFrame) -> DataFrame:
-    return entries.withColumns({name: _edited(f"set_{name}", F.col(name)) for name in EDITABLE})
-
-
-def _with_product(entries: DataFrame) -> DataFrame:
-    value = F.when(_sets_a_factor(), to_jpy("amount", "rate")).otherwise(F.col("jpy_amount"))
-    return entries.withColumn("jpy_amount", value)
+def _folded(history: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return history.groupBy(F.col("entry_id").alias("id")).agg(
+        F.max("booked.trade_date").alias("ledger_date"),
+        F.count("booked").alias("patches"),
+        *(_last_edit(f"set_{name}", F.isnotnull("booked")) for name in fields),
+    )
 
 
-def apply_patches(ledger: DataFrame, edits: DataFrame, already_applied: DataFrame | None = None) -> DataFrame:
-    """The entries after their applied patches.
+def fold_edits(edits: DataFrame, already_applied: DataFrame | None = None) -> DataFrame:
+    """Per entry ``id``: its ``ledger_date`` before the edits, their number as ``patches``, and each field's last.
 
-    Editing amount or rate recomputes the yen value; a new date or currency looks up no rate.
     ``already_applied`` holds edits that the ledger shows already, so that a patch arriving late does not
     undo a newer one.
     """
-    history = edits.withColumn("is_new", F.lit(True))
-    if already_applied is not None:
-        history = history.unionByName(already_applied, allowMissingColumns=True)
-    folded = history.groupBy(F.col("entry_id").alias("id")).agg(
-        *(_last_edit(f"set_{name}", F.col("is_new")) for name in EDITABLE)
-    )
-    return _with_product(_with_edits(ledger.join(folded, "id", "left"))).select(*ledger.columns)
+    history = edits if already_applied is None else edits.unionByName(already_applied, allowMissingColumns=True)
+    return _folded(history, EDITABLE)
 
 
-def apply_clearing_patches(ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """The entries after their patches under ``CLEARING_RULES``.
+def fold_clearing_edits(edits: DataFrame) -> DataFrame:
+    """Like ``fold_edits`` under ``CLEARING_RULES``, where the yen value is an edit of its own.
 
     A factor that a patch clears or omits counts with its value before that patch. If it has none, the
     yen value stays, so the value depends on the order of events and not just on the final figures.
@@ -168,15 +161,21 @@ def apply_clearing_patches(ledger: DataFrame, edits: DataFrame) -> DataFrame:
         for name in ("amount", "rate")
     )
     product = _edit(_sets_a_factor() & F.isnotnull(amount) & F.isnotnull(rate), to_jpy(amount, rate))
-    folded = (
-        with_running(edits, ["entry_id"], PATCH_ORDER, earlier)
-        .withColumn("set_jpy_amount", product)
-        .groupBy(F.col("entry_id").alias("id"))
-        .agg(*(_last_edit(f"set_{name}") for name in (*EDITABLE, "jpy_amount")))
-    )
-    edited = _with_edits(ledger.join(folded, "id", "left"))
-    valued = edited.withColumn("jpy_amount", _edited("set_jpy_amount", F.col("jpy_amount")))
-    return valued.select(*ledger.columns)
+    valued = with_running(edits, ["entry_id"], PATCH_ORDER, earlier).withColumn("set_jpy_amount", product)
+    return _folded(valued, (*EDITABLE, "jpy_amount"))
+
+
+def edited_entries(joined: DataFrame) -> DataFrame:
+    """Entries that have been joined to their folded edits, after those edits.
+
+    Editing amount or rate recomputes the yen value; a new date or currency looks up no rate.
+    """
+    if "set_jpy_amount" in joined.columns:
+        value = _edited("set_jpy_amount", F.col("jpy_amount"))
+    else:
+        value = F.when(_sets_a_factor(), to_jpy("amount", "rate")).otherwise(F.col("jpy_amount"))
+    edited = joined.withColumns({name: _edited(f"set_{name}", F.col(name)) for name in EDITABLE})
+    return edited.withColumn("jpy_amount", value)
 
 
 def with_patch_counts(ledger: DataFrame, applied_patches: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def list_entries(
     entries = entries.where(passes_segment(segment) & passes_currency(currency))
     if exclude_transfer:
         entries = entries.where(~is_transfer())
+    return as_listing(entries)
+
+
+def as_listing(entries: DataFrame) -> DataFrame:
+    """Entries under the screen's column names, with their ``month_start`` and ``list_position``."""
     numbered = with_running(
         entries.select("*", trade_month()), ["month_start"], ["trade_date", "id"], {"list_position": position()}
     )

@@ -102,8 +102,8 @@ def is_euro_snapshot() -> Column:
     return (F.col("kind") == "snapshot") & (F.col("base") == EURO)
 
 
-def triangulated_rates(payloads: DataFrame) -> DataFrame:
-    """Each currency's month-end ``rate``: yen per euro over units per euro, both from one snapshot."""
+def month_end_ratios(payloads: DataFrame) -> DataFrame:
+    """Per month-end euro snapshot and currency, yen per euro over units per euro: as ``ratio``, and as a ``rate``."""
     snapshots = snapshot_quotes(payloads.where(is_euro_snapshot() & _is_month_end("request_date")))
     legs = snapshots.select(
         *FETCH_ORDER,
@@ -111,8 +111,13 @@ def triangulated_rates(payloads: DataFrame) -> DataFrame:
         F.try_element_at("quotes", F.lit(YEN)).alias("yen"),
         F.explode("quotes").alias("currency", "quote"),
     ).where((F.col("yen") > 0) & (F.col("quote") > 0) & (F.col("currency") != YEN))
-    rate = F.try_divide("yen", "quote").try_cast(RATE).alias("rate")
-    return latest_rates(legs.select("currency", "month_start", rate, *FETCH_ORDER).dropna(subset=["rate"]))
+    ratios = legs.select("currency", "month_start", F.try_divide("yen", "quote").alias("ratio"), *FETCH_ORDER)
+    return ratios.withColumn("rate", F.col("ratio").try_cast(RATE)).dropna(subset=["rate"])
+
+
+def triangulated_rates(payloads: DataFrame) -> DataFrame:
+    """Each currency's month-end ``rate``, from the snapshot fetched last of those that give one."""
+    return latest_rates(month_end_ratios(payloads).select("currency", "month_start", "rate", *FETCH_ORDER))
 
 
 def latest_rates(rates: DataFrame) -> DataFrame:
@@ -147,6 +152,11 @@ def direct_month_end_rates(payloads: DataFrame, as_of: date) -> DataFrame:
     return wanted.join(latest, ["currency", "effective_date"], "left").select(*wanted.columns, jpy_rate)
 
 
+def with_tick_day(ticks: DataFrame) -> DataFrame:
+    """Add the UTC ``tick_day``, by whose month ticks are stored."""
+    return ticks.withColumn("tick_day", utc_day("ts"))
+
+
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """Per coin and instant, the tick fetched last and, within that payload, listed last."""
     return last_per_key(ticks, ["coin_id", "ts"], TICK_ORDER)
@@ -157,17 +167,22 @@ def ledger_coin_ticks(payloads: DataFrame) -> DataFrame:
     return latest_ticks(coin_ticks(payloads.where(F.col("symbol").isin(*COIN_SYMBOLS))))
 
 
-def monthly_coin_prices(ticks: DataFrame, full_last_day: bool = False) -> DataFrame:
-    """Each coin's unweighted mean dollar price per month, and the number of ``ticks`` behind it.
+def ticks_by_month(ticks: DataFrame, full_last_day: bool = False) -> DataFrame:
+    """The ticks that count for a month, with its ``month_start``.
 
-    A month ends at 00:00 UTC of its last day, as the provider is asked for it, unless ``full_last_day``
-    is set. The price is null where the mean is 0 or too large to store.
+    A month ends at 00:00 UTC of its last day, as the provider is asked for it, unless ``full_last_day`` is set.
     """
     ticks = ticks.withColumn("month_start", month_of(utc_day("ts")))
-    if not full_last_day:
-        cutoff = F.timestamp_seconds(F.unix_date(F.last_day("month_start")).cast("bigint") * 86400)
-        ticks = ticks.where(F.col("ts") <= cutoff)
-    means = ticks.groupBy("symbol", "month_start").agg(
+    cutoff = F.timestamp_seconds(F.unix_date(F.last_day("month_start")).cast("bigint") * 86400)
+    return ticks if full_last_day else ticks.where(F.col("ts") <= cutoff)
+
+
+def monthly_coin_prices(ticks: DataFrame, full_last_day: bool = False) -> DataFrame:
+    """Each coin's unweighted mean dollar price over its ``ticks_by_month``, and the number of ``ticks`` behind it.
+
+    The price is null where the mean is 0 or too large to store.
+    """
+    means = ticks_by_month(ticks, full_last_day).groupBy("symbol", "month_start").agg(
         mean_rate("usd_price").alias("usd_month_avg"), F.count("*").alias("ticks")
     )
     return means.withColumn("usd_month_avg", F.nullifzero("usd_month_avg"))

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yenbook.functions.codes import parse_symbols
-from yenbook.functions.dates import month_of, month_text, parse_year, trade_month
+from yenbook.functions.dates import in_months, month_of, month_text, parse_year, trade_month
 from yenbook.operators.months import by_month, fill_months, fill_years, month_span, narrowed
 from yenbook.operators.rate_tables import RATE_KEY
 from yenbook.operators.valuation import has_rate, with_month_rate
 from yenbook.sources.payloads import payload_outcomes
+from yenbook.sources.scratch import materialize
 from yenbook.vocabulary import COINS, DEFAULT_MATRIX_SYMBOLS, DEFAULT_PIVOT_SYMBOLS, DOLLAR, YEN
 
 
@@ -122,26 +123,25 @@ def backfill_gaps(
     months: Collection[date] | None = None,
     currencies: Collection[str] | None = None,
 ) -> DataFrame:
-    """The requested currency-months that got no rate, each with its ``reason``.
+    """Every pair of the requested months and currencies that got no rate, with its ``reason``.
 
-    That is ``no_samples`` if some response was usable, ``fetch_failed`` if none was, and ``not_fetched``
-    for a pair of the given months and currencies that no payload asked for. Payloads that ask for
-    several currencies at once are reported under a null currency, if their month got no rate at all.
+    Where either is not given, it is taken from the payloads. The reason is ``no_samples`` if some response was
+    usable, ``fetch_failed`` if none was, and ``not_fetched`` if no payload asked for the pair. A payload without a
+    symbol asks for every currency. If no currency is known at all, months are reported under a null one.
     """
-    answered = F.col("outcome").isin("ok", "no_samples").alias("answered")
-    asked = payload_outcomes(requests).select(
-        F.col("symbol").alias("currency"), month_of("request_date").alias("month_start"), answered
-    )
-    if currencies:
-        wanted = F.lit(list(currencies))
-        named = F.when(F.isnull("currency"), wanted).otherwise(F.array_intersect(F.array("currency"), wanted))
-        if months:
-            asked = narrowed(asked, "month_start", months)
-        asked = asked.withColumn("currency", F.explode(named))
-    found = rates.select(F.explode(F.array("currency", F.lit(None))).alias("code"), F.col("month_start").alias("month"))
-    reason = F.expr("decode(bool_or(answered), true, 'no_samples', false, 'fetch_failed', 'not_fetched')")
+    outcomes = payload_outcomes(requests.where(in_months("request_date", months)))
+    asked = outcomes.groupBy(F.col("symbol").alias("currency"), month_of("request_date").alias("month_start"))
+    asked = materialize(asked.agg(F.bool_or(F.col("outcome").isin("ok", "no_samples")).alias("answered")))
+    named = requests.selectExpr("symbol AS currency").union(rates.select("currency"))
+    wanted = F.lit(sorted(set(currencies))) if currencies else named.agg(F.collect_set("currency")).scalar()
+    reason = "decode(greatest(answered, answered_for_all), true, 'no_samples', false, 'fetch_failed', 'not_fetched')"
     return (
-        asked.groupBy(*RATE_KEY)
-        .agg(reason.alias("reason"))
-        .join(found, F.expr("currency <=> code AND month_start = month"), "left_anti")
+        narrowed(asked, "month_start", months)
+        .groupBy("month_start")
+        .agg(F.bool_or(F.when(F.isnull("currency"), F.col("answered"))).alias("answered_for_all"))
+        .withColumn("wanted", wanted)
+        .withColumn("currency", F.explode_outer("wanted"))
+        .join(rates, list(RATE_KEY), "left_anti")
+        .join(asked, list(RATE_KEY), "left")
+        .selectExpr(*RATE_KEY, f"{reason} AS reason")
     )

@@ -76,6 +76,24 @@ def first_requests(valued: DataFrame, ledger: DataFrame) -> DataFrame:
     return firsts.join(booked, "source_hash", "left")
 
 
+def wording() -> Column:
+    """A digest of an entry's typed fields. Unlike its hash, it tells where one text ends and the next begins."""
+    return F.md5(F.to_json(F.struct(*dict.fromkeys([*_REQUIRED, *_FREE_TEXTS, "rate", "segment"]))))
+
+
+def origins(requests: DataFrame) -> DataFrame:
+    """What to remember of the valued requests that made entries."""
+    return requests.select("source_hash", *REQUEST_ORDER, wording().alias("booked_wording"))
+
+
+def earlier_requests(known: DataFrame, stored_origins: DataFrame) -> DataFrame:
+    """The requests received before the one that made their entry, with that one's ``booked_wording``."""
+    received = F.struct(*REQUEST_ORDER)
+    makers = first_per_key(likely_matches(stored_origins, known, "source_hash"), ["source_hash"], REQUEST_ORDER)
+    made = makers.select("source_hash", received.alias("origin"), "booked_wording")
+    return known.join(made, "source_hash").where(received < F.col("origin")).drop("origin")
+
+
 def as_ledger_entries(created: DataFrame) -> DataFrame:
     """Valued requests that have been given an ``id``, in the ledger's layout."""
     return created.withColumns({"source": F.lit("manual"), "category_id": F.lit(None).cast("bigint")}).select(*LEDGER)

@@ -7,6 +7,7 @@ from yenbook.jobs import entries as jobs
 from yenbook.jobs.closing import close_books
 from yenbook.operators import patches, typed_entries
 from yenbook.operators.rate_tables import month_rates
+from yenbook.operators.restatements import restatements
 from yenbook.schemas import LEDGER
 from yenbook.sources.books import trial_books
 from yenbook.sources.tables import read_table, read_tables
@@ -60,7 +61,7 @@ def entry_patch_apply(spark: SparkSession, folder: str, clearing: bool = False)
     """Apply the edit requests. Returns the ledger with the number of patches that each entry took."""
     books = trial_books(spark, folder, "ledger")
     jobs.apply_patches(books, read_table(spark, folder, "entry_patches"), clearing)
-    return patches.with_patch_counts(books.read("ledger"), books.read("applied_patches"))
+    return books.read_with_note("ledger", "patches", "bigint").fillna({"patches": 0})
 
 
 def entry_patch_clearing(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,14 +77,20 @@ def entry_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.select("id", "version_no", "patch_id", "valid_from", "valid_to", *fields)
 
 
+def closed_month_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every edit that changed the dashboard figure of a closed month, with the figure before and after."""
+    requests, ledger = read_tables(spark, folder, "entry_patches", "ledger")
+    return restatements(ledger, patches.applied(patches.check_patches(requests, ledger)))
+
+
 def category_backfill(
     spark: SparkSession, folder: str, month: str = "2025-07", flow: str = "IN", category_id: int = 2
 ) -> DataFrame:
     """Fill the missing categories of one month and flow. Returns every entry's category afterwards."""
     books = trial_books(spark, folder, "ledger")
-    filled = jobs.backfill_category(books, month, flow, category_id).withColumn("filled", F.lit(True))
-    categories = books.read("ledger").select("id", "trade_date", "flow_type", "category_id")
-    return categories.join(filled, "id", "left").fillna(False)
+    jobs.backfill_category(books, month, flow, category_id)
+    ledger = books.read_with_note("ledger", "filled", "boolean")
+    return ledger.select("id", "trade_date", "flow_type", "category_id", "filled").fillna(False)
 
 
 def ledger_publish(spark: SparkSession, folder: str) -> DataFrame:

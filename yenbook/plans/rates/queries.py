@@ -121,6 +121,11 @@ def rate_sync_daily(
     return jobs.synced_totals(books, months).withColumn("is_open", in_months("month_start", months))
 
 
+def rate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the nightly sync over all responses. Returns every value that each monthly rate took."""
+    return jobs.record_rate_revisions(trial_books(spark, folder), _payloads(spark, folder))
+
+
 def currency_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Every currency that needs a rate, classified as fiat, crypto or dollar-pegged."""
     return currencies.currency_universe(*read_tables(spark, folder, *jobs.SYNCED_TABLES))

@@ -89,6 +89,19 @@ def gross_totals(spark: SparkSession, folder: str, year: int | None = None) -> D
     return periods.gross_totals(read_table(spark, folder, "ledger"), year)
 
 
+def legacy_entry_listing(
+    spark: SparkSession,
+    folder: str,
+    month: str | None = None,
+    segment: str = ANY_SEGMENT,
+    currency: str = ANY_CURRENCY,
+    exclude_transfer: bool = True,
+) -> DataFrame:
+    """Each month's entries, numbered in date order, with the category that their category id names."""
+    ledger, names = read_tables(spark, folder, "ledger", "entry_categories")
+    return categories.older_entry_screen(ledger, names, month, segment, currency, exclude_transfer)[0]
+
+
 def legacy_category_report(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """Monthly totals by the category that each entry's category id names."""
     return categories.totals_by_category_id(*read_tables(spark, folder, "ledger", "entry_categories"), month)

@@ -32,8 +32,10 @@ BROADCAST_BYTES = "spark.yenbook.broadcastBytes"
 SLICE_ROWS = "spark.yenbook.sliceRows"
 # The most folders that a stream leaves a table, or one month of it, in before merging them.
 MOST_FOLDERS = "spark.yenbook.mostFolders"
+# The largest CSV file that one task is asked to cut up. Larger ones are quarantined.
+LARGEST_UPLOAD_BYTES = "spark.yenbook.largestUploadBytes"
 
-_OPTION_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, SLICE_ROWS: 25_000, MOST_FOLDERS: 30}
+_OPTION_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, SLICE_ROWS: 25_000, MOST_FOLDERS: 30, LARGEST_UPLOAD_BYTES: 2**29}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -13,11 +13,11 @@ at a time may write to a set of books.
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import lru_cache, partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -35,12 +35,13 @@ _log = logging.getLogger(__name__)
 # The tables that are stored by month, and the date that decides a row's month.
 MONTHLY_TABLES = {
     "ledger": "trade_date",
+    "landed_ticks": "tick_day",
     "synced_ticks": "tick_day",
     "bar_ticks": "tick_day",
     "coin_daily_bars": "tick_day",
 }
 # The tables that are stored as JSON lines, for readers outside Spark.
-JSON_TABLES = ("dashboard_documents", "screen_summaries", "screen_rows")
+JSON_TABLES = ("screen_summaries", "screen_rows")
 
 
 class Step(NamedTuple):
@@ -55,13 +56,17 @@ class Replace:
     """Retire a table's rows, or only those of ``months``, and store ``rows``.
 
     Rows that come straight from month folders need no shuffle by month. ``regroup=False`` says so of
-    ``rows``, and ``kept`` holds such rows to store along with them.
+    ``rows``, and ``kept`` holds such rows to store along with them. ``grouped`` says that the job has itself
+    grouped those rows by month, wherever they came from. ``note`` names a column of ``rows`` that is no part of
+    the table, but that ``read_with_note`` can show until the next commit.
     """
 
     rows: DataFrame
     months: Collection[date] | None = None
     regroup: bool = True
     kept: DataFrame | None = None
+    grouped: bool = False
+    note: str | None = None
 
 
 @dataclass(frozen=True)
@@ -119,19 +124,23 @@ class Books:
         """Whether a commit has recorded this step, or a later one of the same run."""
         return self._steps.get(step.run, -1) >= step.number
 
-    def lies_by_month(self, name: str, months: Collection[date]) -> bool:
-        """Whether all rows of these months are in month folders, and none in an adopted path."""
-        return not (self.has(name) and self._tables[name].has_adopted(months))
-
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
         """A table as it is now; later commits do not affect the DataFrame.
 
         ``months`` opens only those months of a monthly table. A declared table that was never written
         is empty.
         """
-        table = self._table(name)
         if months is not None and name not in MONTHLY_TABLES:
             raise ValueError(f"the table {name} is not stored by month")
+        return self._read(name, self._table(name), months)
+
+    def read_with_note(self, name: str, note: str, kind: str) -> DataFrame:
+        """A table with what the last commit noted of each row, which is null for the rows it did not write."""
+        table, stored = self._table(name), _note_column(self._version)
+        noted = replace(table, layout=table.layout | {stored: kind})
+        return self._read(name, noted).withColumnRenamed(stored, note)
+
+    def _read(self, name: str, table: _Table, months: Collection[date] | None = None) -> DataFrame:
         folders = table.folders if months is None else _folders_of(table, months)
         paths = [f"{self.root}/{folder}" for folder in folders]
         parts = [self._load(_file_format(name), ddl(table.layout), *paths)] if paths else []
@@ -168,12 +177,22 @@ class Books:
         self.commit(**{name: Replace(self.read(name, months), months)})
 
     def compact_crowded(self) -> None:
-        """Compact each table, or month of a monthly table, that lies in more than the allowed number of folders."""
+        """Merge the small folders of each table, or month of one, that lies in more than the allowed number."""
         most = option(self.spark, MOST_FOLDERS)
         for name, table in self._tables.items():
-            folders_per_month = Counter(map(_month_of_folder, table.folders))
-            if crowded := [month for month, count in folders_per_month.items() if count > most]:
-                self.compact(name, list(map(date.fromisoformat, crowded)) if name in MONTHLY_TABLES else None)
+            for _, alike in groupby(sorted(table.folders, key=_month_of_folder), _month_of_folder):
+                if len(folders := list(alike)) > most:
+                    self._merge_smallest(name, folders, len(folders) - most + 1)
+
+    def _merge_smallest(self, name: str, folders: list[str], count: int) -> None:
+        """Merge so many folders, and any more that would at least double, so that no row is rewritten often."""
+        sizes = {folder: files.size_of(self.spark, f"{self.root}/{folder}") for folder in folders}
+        folders, table = sorted(folders, key=sizes.get), self._tables[name]
+        while count < len(folders) and sizes[folders[count]] <= sum(map(sizes.get, folders[:count])):
+            count += 1
+        small = _Table(table.layout, folders[:count])
+        written = self._write(name, Replace(self._read(name, small)), small)
+        self._publish({name: replace(table, folders=sorted(set(table.folders) - set(small.folders)) + written)})
 
     def _table(self, name: str) -> _Table:
         if not self.has(name) and name not in TABLES:
@@ -194,6 +213,8 @@ class Books:
             if change.key and self.has(name):
                 rows = rows.join(self.read(name), list(change.key), "left_anti")
             change = Replace(rows, months=())
+        elif change.note:
+            rows = change.rows.select(*layout, change.rows[change.note].alias(_note_column(self._version + 1)))
         written = self._write(name, replace(change, rows=rows), before)
         if change.months is None:
             return _Table(layout, written)
@@ -209,7 +230,8 @@ class Books:
         if name not in MONTHLY_TABLES:
             change.rows.write.save(f"{self.root}/{folder}", _file_format(name))
             return [folder]
-        rows = _by_month(change, MONTHLY_TABLES[name], regroup_all=before.has_adopted(change.months))
+        is_scattered = before.has_adopted(change.months) and not change.grouped
+        rows = _by_month(change, MONTHLY_TABLES[name], regroup_all=is_scattered)
         rows.write.partitionBy("month_start").parquet(f"{self.root}/{folder}")
         return files.list_names(self.spark, self.root, f"{folder}/month_start=*")
 
@@ -232,6 +254,10 @@ def _load(spark: SparkSession, file_format: str, schema: str, *paths: str) -> Da
     return spark.read.load(list(paths), file_format, schema)
 
 
+def _note_column(version: int) -> str:
+    return f"note_{version}"
+
+
 def _file_format(name: str) -> str:
     return "json" if name in JSON_TABLES else "parquet"
 
@@ -247,7 +273,7 @@ def _by_month(change: Replace, day: str, regroup_all: bool) -> DataFrame:
     if change.regroup and not regroup_all:
         rows = regrouped(rows)
     if change.kept is not None:
-        rows = rows.unionByName(change.kept.withColumn("month_start", month_of(day)))
+        rows = rows.unionByName(change.kept.withColumn("month_start", month_of(day)), allowMissingColumns=True)
     return regrouped(rows) if regroup_all else rows
 
 

@@ -35,6 +35,23 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(parts[-len(pattern.split("/")) :]) for parts in found)
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time in milliseconds of every file under a folder, whatever its name."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            yield from walk(spark, path)
+        else:
+            yield path, status.getLen(), status.getModificationTime()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def count_inputs(rows: DataFrame) -> int:
     """How many files a DataFrame reads. ``inputFiles`` would fetch their names from the JVM one by one."""
     return len(rows._jdf.inputFiles())
@@ -69,14 +86,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see complete or not at all. It never replaces a file."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_file(spark, draft, content)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content, whether or not it exists."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
 
 
 def _make_unique_folder(spark: SparkSession, parent: str) -> str:

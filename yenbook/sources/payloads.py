@@ -11,6 +11,8 @@ Bodies are read as variants rather than under a fixed schema, so that a text or
 skipped without spoiling its neighbours.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ TICK_KIND = "chart"
 # Of two payloads, the later in this order revises the other.
 FETCH_ORDER = ("fetched_at", "payload_id")
 
-_END_MARK = "end of body"
+# Drawn anew for each application, so that no body can imitate it.
+_END_MARK = uuid4().hex
+# Any sound body up to this size fits a variant. Of a larger one that does not parse, Spark cannot tell the cause.
+_SURELY_READABLE_BYTES = 32 * 2**20
 _MILLIS_UNTIL_YEAR_10000 = 253_402_300_800_000
 
 
@@ -36,9 +41,10 @@ def _opened(payloads: DataFrame) -> DataFrame:
     # Spark ignores whatever follows the first JSON value. Inside an array, such a tail is an error.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe(_END_MARK)
+    unparsed = F.when(F.octet_length("body") > _SURELY_READABLE_BYTES, "too_large").otherwise("bad_json")
     fault = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(~(is_whole & F.col("body").rlike(r"\A\s*\{")), "bad_json")
+        .when(~(is_whole & F.col("body").rlike(r"\A\s*\{")), unparsed)
         .when(F.to_json(F.try_variant_get("wrapped", "$[0].success", "variant")) == "false", "refused")
     )
     return spread(payloads).withColumn("wrapped", wrapped).withColumn("fault", fault)
@@ -130,6 +136,7 @@ def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """The requests, one per payload row, each with its ``outcome``.
 
     That is the first that holds of ``http_error``, ``bad_json``, ``refused``, ``no_samples`` and ``ok``.
+    A body of over 32 MiB that does not parse is ``too_large`` rather than ``bad_json``.
     """
 
     def has_positive_quote(day: Column) -> Column:

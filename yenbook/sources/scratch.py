@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yenbook-"))
+    context.setCheckpointDir(folder_until_exit(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 

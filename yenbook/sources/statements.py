@@ -4,14 +4,13 @@ Spark's CSV reader applies one header to all files and cannot reject a file whol
 as one text and cut into records and cells by regular expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.frames import spread
 from yenbook.functions.numbers import lenient_number
 from yenbook.functions.text import null_to_empty, strip
 from yenbook.schemas import STAGED_ROWS
-from yenbook.sources.files import ANY_FILE_AGE
 from yenbook.vocabulary import HEADER_ALIASES
 
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
@@ -20,8 +19,6 @@ NUMBER_FIELDS = ("amount", "rate", "jpy_amount")
 REJECTION_COLUMNS = ("upload_fault", "faulty_row_num", "rejected_body")
 
 _PER_UPLOAD = (*UPLOAD_COLUMNS, *REJECTION_COLUMNS)
-_CSV_FILES = "*.[cC][sS][vV]"
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # RFC 4180, except that a quoted cell may be padded. Possessive quantifiers keep matching linear.
 _SPACE = r"\p{IsWhite_Space}*+"
@@ -34,37 +31,6 @@ _NEXT_RECORD = rf'{_SPACE}((?:[^"\r\n]++|{_QUOTED})*+)'
 _NEXT_CELL = rf'\G((?:[^",]++|{_QUOTED})*+),'
 
 
-def read_statement_folder(spark: SparkSession, folder: str, pattern: str = _CSV_FILES) -> DataFrame:
-    """The UTF-8 CSV files under a folder as uploads, one per file.
-
-    A file's ``upload_id`` follows from its path, size and time, so reading the folder again gives the
-    same ids, and a corrected file a new one. Spark does not list files of zero bytes.
-    """
-    reader = spark.read.format("binaryFile")
-    return _as_uploads(reader.load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True))
-
-
-def stream_statement_folder(
-    spark: SparkSession, folder: str, pattern: str = _CSV_FILES, files_per_batch: int = 1000
-) -> DataFrame:
-    """The CSV files arriving under a folder as a stream of uploads, like ``read_statement_folder``.
-
-    A stream reads each path once, so a correction must arrive in another subfolder, under the same name.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_uploads(reader.load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True))
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path", "length", "modificationTime"), 1).alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("source_file"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each sound upload, with its cells cleaned into the staging fields.
 
@@ -95,9 +61,10 @@ def checked_uploads(uploads: DataFrame) -> DataFrame:
     """Add each upload's non-blank ``lines``, the cells of its ``header`` and its ``upload_fault``, if any.
 
     That is ``broken_quoting`` or ``cell_count``. ``faulty_row_num`` is the first record with a fault of
-    either kind, where 0 is the header.
+    either kind, where 0 is the header. An upload's ``file_fault`` comes before both, and names no record.
     """
-    text, is_rejected = F.col("text"), F.isnotnull("upload_fault")
+    file_fault = F.col("file_fault") if "file_fault" in uploads.columns else F.lit(None)
+    text, is_rejected = F.col("text"), F.isnotnull("upload_fault") & F.isnull(file_fault)
     has_mark = F.col("body").startswith("\N{BYTE ORDER MARK}")
     commas = F.greatest(F.array_size("header") - 1, F.lit(0))
     sound_start = F.format_string(_SOUND_START_WITH_N_COMMAS, commas)
@@ -111,7 +78,7 @@ def checked_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("text", F.concat(F.substr("body", F.when(has_mark, 2).otherwise(1)), F.lit("\n")))
         .withColumn("lines", _lines(text))
         .withColumn("header", _cells(F.get("lines", 0)))
-        .withColumn("upload_fault", fault)
+        .withColumn("upload_fault", F.coalesce(file_fault, fault))
         .withColumn("faulty_row_num", F.when(is_rejected, F.size(_lines(F.regexp_substr(text, sound_start)))))
     )
 
