@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from yenbook.llm.columns import constant
 from yenbook.llm.dimension_scan import Vectors, nearest_in_block, rejection_factors
+from yenbook.llm.samples import bounded_sample
 from yenbook.llm.vector_lists import ListModel, fit_lists
 from yenbook.llm.workers import map_batches, map_groups, slices
 from yenbook.sources.scratch import materialize
@@ -62,7 +63,8 @@ def build_index(
         return VectorIndex(None, [], usable)
     dimensions, rows = commonest
     usable = usable.where(F.size("vector") == dimensions)
-    model = fit_lists(_sample(usable, rows, sample_rows, seed), rows, coverage, seed)
+    sample = bounded_sample(usable, "id", sample_rows, seed).toArrow()["vector"].combine_chunks()
+    model = fit_lists(_matrix(sample), rows, coverage, seed)
     rows_per_sampled = rows / model.sizes.sum()
     parts = [math.ceil(size * rows_per_sampled * dimensions / _VALUES_PER_BLOCK) for size in model.sizes]
 
@@ -131,14 +133,6 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return named.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
 
-def _sample(usable: DataFrame, rows: int, most: int, seed: int) -> np.ndarray:
-    """The vectors with the lowest draws. Those that are surely too high are dropped before the rest is sorted."""
-    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / 2.0**53)
-    likely = drawn.where(F.col("draw") < (2 * most + 100) / rows)
-    lowest = (drawn if likely.isEmpty() else likely).orderBy("draw", "vector").limit(most)
-    return _matrix(lowest.select("vector").toArrow()["vector"].combine_chunks())
-
-
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return candidates.withColumn("rank", rank).where(F.col("rank") <= k).select(*_RESULT)

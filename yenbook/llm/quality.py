@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yenbook.functions.text import ColumnOrName, null_to_empty
 from yenbook.llm.columns import let, packed, unpacked, with_fields, words_of
 from yenbook.llm.rule_ensemble import RuleEnsemble, fit_rules
+from yenbook.llm.samples import bounded_sample
 from yenbook.operators.joins import broadcast_if_small
 from yenbook.sources.scratch import materialize
 
@@ -76,7 +77,7 @@ def fit_quality_model(
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
     agreed = marked.groupBy("key").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    drawn = agreed.join(texts, "key", "left_semi").orderBy(F.xxhash64(F.lit(seed), "key"), "key").limit(most_examples)
+    drawn = bounded_sample(materialize(agreed.join(texts, "key", "left_semi")), "key", most_examples, seed)
     described = with_fields(texts.join(broadcast_if_small(materialize(drawn)), "key"), text_statistics("text"))
     examples = described.drop("text").distinct()
     ordered = materialize(examples.orderBy(*examples.columns).limit(most_examples))
