@@ -51,6 +51,13 @@ def test_slots_do_not_depend_on_how_shards_are_split(spark, request):
     assert records(assign_shards(keys.repartition(5), equal_shards(2), "id"), "id") == whole
 
 
+def test_one_key_of_many_rows_is_numbered_by_many_tasks(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sharded = assign_shards(spark.range(2_000).selectExpr("7 AS doc_id"), equal_shards(8))
+    rows = records(sharded.selectExpr("*", "spark_partition_id() AS task"))
+    assert _has_gapless_slots(rows) and max(Counter(row["task"] for row in rows).values()) < 800
+
+
 def test_null_keys_repeated_rows_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, ["a", "a", None, "b"], [1, 1, None, None]))
     rows = records(assign_shards(docs, equal_shards(8)), "doc_id")

@@ -114,10 +114,12 @@ def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
         "origin", "size", "documents", "source_size", "target", _rate(recipe).alias("rate")
     )
     # A source has at most one cell per length, so this group does not grow with its number of documents.
-    rounded = map_groups(rated, ["origin"], _round_cells, f"{rated.schema.toNullable().toDDL()}, position bigint")
-    ranked = with_running(sized.select("origin", "size", "lot"), ["origin", "size"], ["lot"], {"position": position()})
-    quotas = rounded.join(ranked.withColumnRenamed("lot", "last_lot"), ["origin", "size", "position"], "left")
-    return materialize(quotas.drop("documents", "position"))
+    rounded = map_groups(rated, ["origin"], _round_cells, f"{rated.schema.toNullable().toDDL()}, rounded_up bigint")
+    lots = materialize(sized.groupBy("origin", "size", "lot").agg(F.count("*").alias("holders")))
+    ranked = with_running(lots, ["origin", "size"], ["lot"], {"holders_so_far": total_so_far("holders")})
+    last_lot = F.expr("max(lot) FILTER (WHERE holders_so_far - holders / 2 <= rounded_up) AS last_lot")
+    quotas = lookup(ranked, materialize(rounded), ["origin", "size"]).groupBy(*rated.drop("documents").columns)
+    return materialize(quotas.agg(last_lot))
 
 
 def _targets(cells: DataFrame, recipe: Recipe) -> DataFrame:
@@ -193,7 +195,7 @@ def _newton_step(slopes: DataFrame) -> DataFrame:
 
 
 def _round_cells(cells: pa.Table) -> pa.Table:
-    """Add to one source's cells the ``position`` up to which their documents are rounded up.
+    """Add to one source's cells how many of their documents are ``rounded_up``.
 
     From the longest documents to the shortest, each cell makes up as far as it can for the error so far.
     """
@@ -205,4 +207,4 @@ def _round_cells(cells: pa.Table) -> pa.Table:
         owed += rates[at] % 1 * documents[at] * sizes[at]
         rounded_up[at] = min(max(round(owed / sizes[at]), 0), documents[at])
         owed -= rounded_up[at] * sizes[at]
-    return cells.append_column("position", pa.array(rounded_up))
+    return cells.append_column("rounded_up", pa.array(rounded_up))

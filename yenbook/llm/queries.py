@@ -21,7 +21,6 @@ from yenbook.llm.pseudonyms import pseudonymize
 from yenbook.llm.quality import ACCEPTING_SCORE, fit_quality_model, score_quality
 from yenbook.llm.rule_ensemble import RuleEnsemble
 from yenbook.llm.sharding import assign_shards, equal_shards, shard_of
-from yenbook.sources.scratch import materialize
 from yenbook.sources.tables import table_path
 
 SHARDS = 8
@@ -73,7 +72,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    sharded = assign_shards(materialize(manifest), equal_shards(SHARDS))
+    sharded = assign_shards(manifest, equal_shards(SHARDS))
     return sharded.withColumn("grown_shard", shard_of("doc_id", equal_shards(SHARDS + 1)))
 
 

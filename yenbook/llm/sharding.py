@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yenbook.functions.text import ColumnOrName, column
 from yenbook.llm.columns import constant, let, packed, unpacked
 from yenbook.operators.running import position, with_running
+from yenbook.sources.scratch import materialize
 
 Weights = Mapping[int, float]
 
@@ -50,7 +51,9 @@ def assign_shards(rows: DataFrame, weights: Weights, key: ColumnOrName = "doc_id
     table stays empty. A large shard is numbered by many tasks.
     """
     placed = packed(rows, shard=shard_of(key, weights, seed), draw=_key_hash(key, seed), key=column(key))
-    numbered = with_running(placed, ["shard"], ["draw", "key"], {"position": position()})
+    # The serial number lets even the rows of one key be numbered by several tasks. Storing it keeps it fixed.
+    stored = materialize(placed.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_running(stored, ["shard"], ["draw", "key", "serial"], {"position": position()})
     return unpacked(numbered.withColumn("slot", F.col("position") - 1), "shard", "slot")
 
 
