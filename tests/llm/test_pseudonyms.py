@@ -49,6 +49,7 @@ LOOK_ALIKES = [
 ]
 IN_CONTEXT = [
     "4111111111111111 4111111111111112 192.0.2.41###",
+    "since 2024 4111 1111 1111 1111",
     "at 2024-02-29T10:00:00Z",
     'token = "' + "ab12" * 10 + '"',
     f"{LONG_TEXT} 4111111111111111",
@@ -104,7 +105,8 @@ def test_pseudonyms_are_valid_and_equal_values_stay_linked(replaced):
 
 def test_values_are_found_anywhere_and_their_surroundings_stay(replaced):
     card, address, day = (replaced[value]["text"] for value in ("4111111111111111", "192.0.2.41", "2024-02-29"))
-    together, timestamp, token, long = (replaced[text]["text"] for text in IN_CONTEXT)
+    together, after_a_year, timestamp, token, long = (replaced[text]["text"] for text in IN_CONTEXT)
+    assert _digits(after_a_year) == f"2024{card}"
     assert (together, timestamp) == (f"{card} 4111111111111112 {address}###", f"at {day}T10:00:00Z")
     assert re.fullmatch('token = "[0-9a-f]{40}"', token) and token != IN_CONTEXT[2]
     assert long == f"{LONG_TEXT} {card}"

@@ -87,7 +87,7 @@ def _read_card(text: Column) -> Column:
 
 CARD = Format(
     "card",
-    r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     _read_card,
     lambda text, payload: _with_digits(text, F.array_append(payload, _luhn_digit(payload))),
     before=rf"{_NOT_AFTER_WORD}(?<!\d\.)",
