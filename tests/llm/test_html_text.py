@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, physical_plan, records, with_clashes
 from yenbook.llm import queries
+from yenbook.llm.__main__ import main
 from yenbook.llm.html_layout import visible_text
 from yenbook.llm.html_text import extract_text
 from yenbook.llm.html_tree import Page
@@ -86,3 +87,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [(row["title"], row["text"]) for row in found] == expected
     assert found[0]["odd.name"] == "mine" and "Text" not in found[0]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_the_command_line_writes_the_texts(spark, sample, tmp_path):
+    main(["page-texts", sample, str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert records(written, "page_id") == records(queries.page_texts(spark, sample), "page_id")
