@@ -105,7 +105,8 @@ def search(
         layout = f"list int, query_ids array<bigint>, queries {asking.dtypes[1][1]}, radii array<double>"
         routed = map_batches(with_radii.repartition(batches), route, layout)
         part = F.explode(F.sequence(F.lit(0), F.get(constant(index.parts, "array<int>"), "list") - 1))
-        meetings = routed.withColumn("part", part).join(index.blocks, ["list", "part"])
+        # Spark cannot see that routing multiplies the queries, and would take them for small enough to broadcast.
+        meetings = routed.withColumn("part", part).join(index.blocks.hint("merge"), ["list", "part"])
         return map_batches(meetings, scan, "query_id bigint, vec_id bigint, score double")
 
     first = materialize(_best(found_in(model.nearest_lists, asking.withColumn("radius", F.lit(math.inf))), k))
