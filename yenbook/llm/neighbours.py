@@ -65,8 +65,9 @@ def build_index(
     usable = usable.where(F.size("vector") == dimensions)
     sample = bounded_sample(usable, "id", sample_rows, seed).toArrow()["vector"].combine_chunks()
     model = fit_lists(_matrix(sample), rows, coverage, seed)
-    rows_per_sampled = rows / model.sizes.sum()
-    parts = [math.ceil(size * rows_per_sampled * dimensions / _VALUES_PER_BLOCK) for size in model.sizes]
+    lengths = model.sizes * rows / model.sizes.sum()
+    block_rows = min(_VALUES_PER_BLOCK / dimensions, 2 * lengths.mean())
+    parts = [math.ceil(length / block_rows) for length in lengths]
 
     kind = usable.dtypes[1][1]
     filed = map_batches(usable, partial(_file, model=model), f"id bigint, vector {kind}, list int")
