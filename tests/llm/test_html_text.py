@@ -63,6 +63,12 @@ def test_deep_or_endless_markup_loses_no_text(filler):
     assert "first" in (text := _text(f"first {filler * 5_000}'> last")) and "last" in text
 
 
+def test_huge_spans_and_repeated_style_rules_cost_little_and_lose_nothing():
+    sheet = "<style>" + ".a{display:none} .a{display:block}" * 10_000 + "</style>"
+    text = _text(sheet + "<table>" + "<td class=a colspan=100 rowspan=9999>x" * 300 + "<tr><td>x" * 300)
+    assert text.count("x") == 600 and len(text) < 10_000
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SHOWN_TAGS)), st.randoms())
 def test_any_soup_of_tags_keeps_every_word_once(names, draw):

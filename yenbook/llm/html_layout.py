@@ -24,7 +24,8 @@ _STYLE_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
 
 # Wider cells push their neighbours aside instead of having every other row padded to them.
 _WIDEST_COLUMN = 80
-_WIDEST_SPAN = 100
+# Spans end at this column, and a row of more cells goes on in the next, so that no table is mostly padding.
+_MOST_COLUMNS = 100
 _CELL_BORDER = " | "
 
 
@@ -32,27 +33,33 @@ class _Styles:
     """The declarations that affect plain text, from ``style`` attributes and from simple selectors in sheets."""
 
     def __init__(self, sheets: list[str]):
-        self._rules: dict[str, list[tuple[int, str]]] = defaultdict(list)
+        self._rules: dict[str, dict[str, tuple[int, str, str]]] = defaultdict(dict)
         depth, selectors = 0, ""
         for number, (text, brace) in enumerate(_STYLE_PART.findall(_STYLE_COMMENT.sub("", "\n".join(sheets)))):
             if brace == "{":
                 depth, selectors = depth + 1, text.rpartition(";")[2]
                 continue
-            if depth == 1 and _DECLARATION.search(text):
+            if depth == 1 and (declared := {name: (number, name, value) for name, value in _declarations(text)}):
                 for selector in selectors.split(","):
-                    self._rules[selector.strip()].append((number, text))
+                    self._rules[selector.strip()] |= declared
             depth = max(depth - 1, 0)
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's own declarations; more specific and later ones win."""
-        declared = element.attributes.get("style", "")
+        style = {}
         if self._rules:
             name, classes = element.name, [f".{one}" for one in element.attributes.get("class", "").split()]
             anchor = f"#{element.attributes.get('id', '')}"
-            levels = [name], classes, [name + one for one in classes], [anchor], [name + anchor]
-            matched = (sorted(rule for selector in level for rule in self._rules.get(selector, ())) for level in levels)
-            declared = ";".join([*(text for rules in matched for _, text in rules), declared])
-        return dict(_DECLARATION.findall(declared.lower())) if declared else {}
+            for selectors in [name], classes, [name + one for one in classes], [anchor], [name + anchor]:
+                matched = sorted(rule for selector in selectors for rule in self._rules.get(selector, {}).values())
+                style |= (rule[1:] for rule in matched)
+        if "style" in element.attributes:
+            style |= _declarations(element.attributes["style"])
+        return style
+
+
+def _declarations(text: str) -> list[tuple[str, str]]:
+    return _DECLARATION.findall(text.lower())
 
 
 class _Inherited(NamedTuple):
@@ -205,11 +212,12 @@ def _rows(part: Element, before: _Flow, outer: _Inherited) -> list[list[_Cell]]:
             _render_children(Element("div", children=[child]), before, outer)
         elif inherited := _enter(child, outer)[0]:
             if child.name in CELLS:
-                columns = min(max(_number(child, "colspan", 1), 1), _WIDEST_SPAN)
-                cells.append(_Cell(_lines_of(child, inherited), columns, _number(child, "rowspan", 1)))
+                spans = _number(child, "colspan", 1), _number(child, "rowspan", 1)
+                cells.append(_Cell(_lines_of(child, inherited), *spans))
             else:
                 sections.get(child.name, sections["tbody"]).extend(_rows(child, before, inherited))
-    return [cells] * bool(cells) + [row for rows in sections.values() for row in rows]
+    own_rows = [cells[start : start + _MOST_COLUMNS] for start in range(0, len(cells), _MOST_COLUMNS)]
+    return own_rows + [row for rows in sections.values() for row in rows]
 
 
 def _aligned(rows: list[list[_Cell]]) -> list[str]:
@@ -220,8 +228,9 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
             while covered_until.get(len(placed), 0) > number:
                 placed.append([])
             widths[len(placed)] = min(max([widths[len(placed)], *map(_width, cell.lines)]), _WIDEST_COLUMN)
-            covered_until |= dict.fromkeys(range(len(placed), len(placed) + cell.columns), number + cell.rows)
-            placed += [cell.lines] + [[]] * (cell.columns - 1)
+            spanned = range(len(placed), min(len(placed) + cell.columns, _MOST_COLUMNS))
+            covered_until |= dict.fromkeys(spanned, number + cell.rows)
+            placed += [cell.lines] + [[]] * (len(spanned) - 1)
         grid.append(placed)
     lines = []
     for texts in (texts for placed in grid for texts in zip_longest(*placed, fillvalue="")):
