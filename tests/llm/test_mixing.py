@@ -79,3 +79,9 @@ def test_mixing_repeats_whole_rows(spark):
 
 def test_an_empty_table_has_an_empty_mix(spark):
     assert mix(documents(spark, []), queries.RECIPE).count() == 0
+
+
+def test_a_small_share_is_drawn_closely_from_many_documents_of_one_length(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'web' AS source")
+    plan = plan_mix(docs, Recipe(named_weights({"web": 1}), budget=0.01), size=F.lit(10))
+    assert plan.agg(F.sum("copies")).first()[0] == pytest.approx(2_000, abs=40)

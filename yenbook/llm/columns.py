@@ -27,6 +27,11 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 
+def uniform_draw(*values: ColumnOrName) -> Column:
+    """A pseudo-random number strictly between 0 and 1 that depends on the values alone."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
+
+
 def lower_ascii(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and all other characters unchanged; null counts as empty."""
     text = null_to_empty(text)

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yenbook.llm.columns import constant, packed, unpacked, with_fields, word_count
+from yenbook.llm.columns import constant, packed, uniform_draw, unpacked, with_fields, word_count
 from yenbook.llm.workers import map_groups
 from yenbook.operators.joins import join_suited_to, lookup
 from yenbook.operators.running import group_total, position, total_so_far, with_running
@@ -30,6 +30,8 @@ Weigher = Callable[[DataFrame], DataFrame]
 # Rounding makes up for what the multipliers miss within this share of a target.
 _TOLERANCE = 1e-4
 _MOST_NEWTON_STEPS = 100
+# Every document draws a lot from 0 up to this number.
+_LOT_RANGES = 256
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weigher:
@@ -97,17 +99,17 @@ def _measures(recipe: Recipe, key: str, source: str, size: Column | None) -> Col
     return F.struct(
         F.struct(F.col(source).alias("source")).alias("origin"),
         F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit(recipe.seed), key).alias("lot"),
+        (uniform_draw(F.lit(recipe.seed), key) * _LOT_RANGES).alias("lot"),
     )
 
 
 def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
-    rounded_up = F.coalesce(F.col("lot") <= F.col("last_lot"), F.lit(False)).cast("int")
+    rounded_up = F.coalesce(F.col("lot") < F.col("cutoff"), F.lit(False)).cast("int")
     return lookup(rows, quotas, ["origin", "size"]).withColumn("copies", F.floor("rate") + rounded_up)
 
 
 def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per cell, its source's figures, its ``rate``, and the ``last_lot`` that is rounded up, if any is."""
+    """Per cell, its source's figures, its ``rate``, and the ``cutoff`` below which a lot is rounded up."""
     cells = sized.groupBy("origin", "size").agg(F.count("*").alias("documents"))
     cells = materialize(cells.withColumn("leverage", F.when(F.col("size") > 0, F.pow("size", recipe.length_power))))
     rated = lookup(cells, _tilts(cells, _targets(cells, recipe), recipe), ["origin"]).select(
@@ -115,11 +117,20 @@ def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
     # A source has at most one cell per length, so this group does not grow with its number of documents.
     rounded = map_groups(rated, ["origin"], _round_cells, f"{rated.schema.toNullable().toDDL()}, rounded_up bigint")
-    lots = materialize(sized.groupBy("origin", "size", "lot").agg(F.count("*").alias("holders")))
-    ranked = with_running(lots, ["origin", "size"], ["lot"], {"holders_so_far": total_so_far("holders")})
-    last_lot = F.expr("max(lot) FILTER (WHERE holders_so_far - holders / 2 <= rounded_up) AS last_lot")
-    quotas = lookup(ranked, materialize(rounded), ["origin", "size"]).groupBy(*rated.drop("documents").columns)
-    return materialize(quotas.agg(last_lot))
+    return materialize(_with_cutoffs(materialize(rounded.drop("documents")), sized))
+
+
+def _with_cutoffs(cells: DataFrame, sized: DataFrame) -> DataFrame:
+    """Turn each cell's number to be ``rounded_up`` into a ``cutoff``, without ranking its documents.
+
+    Lots are counted per whole number, so a cell of any size has few counts. They tell the range in which the cutoff
+    lies, and it is interpolated there. Only if that range holds several lots can it be off, by some of those.
+    """
+    counts = sized.groupBy("origin", "size", F.floor("lot").alias("range")).agg(F.count("*").alias("lots"))
+    below = F.sum("lots").over(Window.partitionBy("origin", "size").orderBy("range")) - F.col("lots")
+    cutoff = F.expr("max(range + least((rounded_up - below) / lots, 1)) FILTER (WHERE below < rounded_up) AS cutoff")
+    ranges = lookup(counts.withColumn("below", below), cells, ["origin", "size"])
+    return ranges.groupBy(*cells.drop("rounded_up").columns).agg(cutoff)
 
 
 def _targets(cells: DataFrame, recipe: Recipe) -> DataFrame:
