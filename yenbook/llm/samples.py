@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.llm.columns import packed, unpacked
+from yenbook.llm.columns import packed, uniform_draw, unpacked
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame:
@@ -11,6 +11,6 @@ def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame
 
     Rows whose draw is surely too high are dropped where they lie, so only about twice the sample is ever sorted.
     """
-    drawn = packed(rows, draw=F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53)
+    drawn = packed(rows, draw=uniform_draw(F.lit(seed), key))
     likely = drawn.where(F.col("draw") * rows.count() < 2 * most + 100)
     return unpacked((drawn if likely.isEmpty() else likely).orderBy("draw", "row").limit(most))

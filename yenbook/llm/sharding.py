@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.text import ColumnOrName, column
-from yenbook.llm.columns import constant, let, packed, unpacked
+from yenbook.llm.columns import constant, let, packed, uniform_draw, unpacked
 from yenbook.operators.running import position, with_running
 from yenbook.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def shard_of(key: ColumnOrName, weights: Weights, seed: int = 0) -> Column:
     shards = [{"shard": shard, "weight": float(weight)} for shard, weight in weights.items() if weight > 0]
 
     def bid(key_hash: Column, bidder: Column) -> Column:
-        draw = (F.shiftrightunsigned(F.xxhash64(key_hash, bidder["shard"]), 12) + 0.5) / 2.0**52
+        draw = uniform_draw(key_hash, bidder["shard"])
         return F.struct((bidder["weight"] / -F.log(draw)).alias("bid"), bidder["shard"].alias("shard"))
 
     bidders = constant(shards, "array<struct<shard:int,weight:double>>")
