@@ -21,6 +21,7 @@ from yenbook.functions.numbers import yen_sum
 from yenbook.operators.months import MonthChoice, fill_months, fill_years, narrowed, previous_month
 from yenbook.operators.running import position, with_running
 from yenbook.schemas import YEN_TOTAL
+from yenbook.session import shuffle_partitions
 from yenbook.vocabulary import ANY_CURRENCY, ANY_SEGMENT, MONTH_END_BALANCE, SEGMENTS
 
 _LISTED_AS = {"trade_date": "date", "account_name": "account", "flow_type": "type"}
@@ -83,15 +84,13 @@ def period_summary(
     )
     own_and_any = F.array_compact(F.array_distinct(F.array(F.lit(ANY_CURRENCY), "currency")))
     passes = passes_segment(F.col("segment_filter")) & passes_currency(F.col("currency_filter"))
-    all_months = Window.partitionBy("segment_filter")
     filtered = (
         _per_segment_filter(totals, segment)
         .withColumn("currency_filter", F.explode(own_and_any) if currency is None else F.lit(currency))
         .groupBy("month_start", *filters)
         .agg(*(yen_sum(name, passes).alias(name) for name in ("in_jpy", "out_jpy", "net_jpy")))
-        .withColumns({"first": F.min("month_start").over(all_months), "last": F.max("month_start").over(all_months)})
     )
-    series = fill_months(filtered, filters, F.col("first"), F.col("last")).fillna(0)
+    series = fill_months(_with_span(filtered), filters, F.col("first"), F.col("last")).fillna(0)
     report = series.select(
         "month_start",
         *filters,
@@ -103,6 +102,22 @@ def period_summary(
     return choice.keep(report.withColumn("mom_diff_jpy", F.expr("total_jpy - prev_total_jpy").cast(YEN_TOTAL)))
 
 
+def _with_span(totals: DataFrame) -> DataFrame:
+    """Add the report's ``first`` and ``last`` month, without a second scan of the ledger.
+
+    Currencies are free text, so they are dealt to buckets. Each bucket borrows the totals over all currencies,
+    which cover every month.
+    """
+    buckets = shuffle_partitions(totals.sparkSession)
+    own = F.pmod(F.hash("currency_filter"), buckets)
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    visited = F.when(F.col("currency_filter") == ANY_CURRENCY, every).otherwise(F.array(own))
+    bucket = Window.partitionBy("segment_filter", "bucket")
+    span = {"first": F.min("month_start").over(bucket), "last": F.max("month_start").over(bucket)}
+    spanned = totals.withColumn("bucket", F.explode(visited)).withColumns(span)
+    return spanned.where(F.col("bucket") == own).drop("bucket")
+
+
 def flow_breakdown(
     ledger: DataFrame,
     month: str | None = None,
