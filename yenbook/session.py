@@ -34,8 +34,16 @@ SLICE_ROWS = "spark.yenbook.sliceRows"
 MOST_FOLDERS = "spark.yenbook.mostFolders"
 # The largest CSV file that one task is asked to cut up. Larger ones are quarantined.
 LARGEST_UPLOAD_BYTES = "spark.yenbook.largestUploadBytes"
+# The most bytes of Parquet files in one batch of a stream. A larger file makes a batch of its own.
+BATCH_BYTES = "spark.yenbook.batchBytes"
 
-_OPTION_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, SLICE_ROWS: 25_000, MOST_FOLDERS: 30, LARGEST_UPLOAD_BYTES: 2**29}
+_OPTION_DEFAULTS = {
+    BROADCAST_BYTES: 32 * 2**20,
+    SLICE_ROWS: 25_000,
+    MOST_FOLDERS: 30,
+    LARGEST_UPLOAD_BYTES: 2**29,
+    BATCH_BYTES: 256 * 2**30,
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

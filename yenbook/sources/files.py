@@ -1,7 +1,8 @@
 """Small file operations through Hadoop's client, so that they work wherever Spark can read."""
 
+import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +87,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see complete or not at all. It never replaces a file."""
     file_system, location = _locate(spark, path)
-    draft = f"{path}.{uuid4().hex}.draft"
-    write_file(spark, draft, content)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    write_file(spark, draft.toString(), content)
+    try:
+        if not _claim_name(file_system, draft, location):
+            raise FileExistsError(path)
+    finally:
+        file_system.delete(draft, False)
+
+
+def _claim_name(file_system, draft, location) -> bool:
+    """Give a draft its final name, unless that is taken.
+
+    On HDFS a rename refuses a taken name. On a mounted disk it would replace the file, but a hard link refuses too.
+    """
+    if file_system.getUri().getScheme() == "file":
+        # A taken name is refused below as well, and a mount without hard links is left with the rename.
+        with suppress(OSError):
+            os.link(*(file_system.makeQualified(name).toUri().getPath() for name in (draft, location)))
+            return True
+    return not file_system.exists(location) and file_system.rename(draft, location)
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:

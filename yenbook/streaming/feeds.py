@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from yenbook.schemas import TABLES, ddl
+from yenbook.session import BATCH_BYTES, option
 from yenbook.sources.books import Books, Step
-from yenbook.sources.files import ANY_FILE_AGE, count_inputs
+from yenbook.sources.files import ANY_FILE_AGE, count_inputs, size_of
 from yenbook.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from yenbook.sources.tables import read_table, table_path
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files arriving in a folder, as a stream under the named table's declared layout."""
+    """The Parquet files arriving in a folder, as a stream under the named table's declared layout.
+
+    A batch takes ``files_per_batch`` files or, by default, as many as fit in ``spark.yenbook.batchBytes``.
+    """
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", option(spark, BATCH_BYTES))
     return reader.parquet(str(folder))
 
 
@@ -25,12 +31,15 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3)
     """A stored input table as a stream of several batches, to catch up on history with a streaming job.
 
     A batch is made of whole files, so a table with too few of them is first cut into more, in stored order.
+    A large table takes more than ``batches``, so that the size of a batch does not grow with the table.
     """
     table, source = read_table(spark, folder, name), table_path(folder, name)
     if count_inputs(table) < batches:
         source = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(source)
         table = spark.read.schema(table.schema).parquet(source)
+    if size_of(spark, source) > batches * option(spark, BATCH_BYTES):
+        return read_feed(spark, source, name)
     return read_feed(spark, source, name, math.ceil(count_inputs(table) / batches))
 
 
