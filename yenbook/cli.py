@@ -60,6 +60,7 @@ _UPLOAD_CHECKS = {
     "rejections": upload_checks.upload_rejections,
     "headers": upload_checks.header_usage,
     "numbers": upload_checks.misread_numbers,
+    "review": upload_checks.review_uploads,
 }
 
 _LEDGER_REPORTS = {
@@ -123,7 +124,7 @@ def init(books: Books, tables: str, adopt: str = "fx_monthly,crypto_monthly,curr
 
 @_command
 def check_uploads(books: Books, uploads: str, check: str = "rejections", parquet: bool = False) -> DataFrame:
-    """Before staging, list the uploads' rejections, their headers, or the numbers that would be misread."""
+    """Before staging, list the uploads' rejections, headers or misread numbers, or review each upload as a whole."""
     return _chosen(_UPLOAD_CHECKS, check)(_uploads(books, uploads, parquet))
 
 

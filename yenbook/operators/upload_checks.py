@@ -4,7 +4,7 @@ Statements are read leniently: an unknown column is passed over and a figure is
 These checks show where that happens, while the files can still be corrected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.frames import with_settled
@@ -23,6 +23,7 @@ _HARMLESS = r"\p{Zs}*".join([r"\A[-+－＋]?", f"{_CURRENCY}?", "[-+－＋]?", _
 _DROPPED_SIGN = r"[▲△▼▽]|\A\P{N}*[−ー\p{Pd}]|\A\P{N}*[(（][^)）]*\p{N}[^)）]*[)）]"
 # A digit followed by a multiplier or an exponent.
 _DROPPED_SCALE = r"\p{Nd}[\p{Zs}(（]*(?:[十百千万億兆]|[eE]\+?\p{Nd}|(?:[kKmMbB]|bn)(?![A-Za-z]))"
+_FINDINGS = ("unreadable", "sign_lost", "scale_lost", "unusual_form")
 
 
 def upload_rejections(uploads: DataFrame) -> DataFrame:
@@ -60,7 +61,43 @@ def misread_numbers(uploads: DataFrame) -> DataFrame:
     ``scale_lost`` for such as ``3百万円`` and ``1e3``, and ``unusual_form`` for every other cell, such as
     ``1.234,56``, that is not plainly a figure with its currency.
     """
-    cell, value = F.col("cell"), F.col("value")
+    figures = record_texts(uploads).select("upload_id", "source_file", "row_num", F.inline(_readings()))
+    return figures.withColumn("finding", _finding()).where(F.isnotnull("finding"))
+
+
+def review_uploads(uploads: DataFrame) -> DataFrame:
+    """One ``verdict`` per upload, so that hand-edited files can be sent back before anything is staged.
+
+    An upload is ``rejected`` for its ``reject_reason``, ``empty`` without records, ``doubtful`` if staging would
+    misread some of its figures, and else ``ready``. ``first_row_num`` is the first record to correct, where 0 is the
+    header, and each finding of ``misread_numbers`` is counted in a column of its name.
+    """
+    upload = ("upload_id", "source_file", "upload_fault", "faulty_row_num")
+    figures = record_texts(uploads).select(*upload, "row_num", F.inline(_readings())).withColumn("finding", _finding())
+    counted = figures.groupBy(*upload).agg(
+        F.zeroifnull(F.max("row_num")).alias("records"),
+        F.min(F.when(F.isnotnull("finding"), F.col("row_num"))).alias("misread_row_num"),
+        *(F.count_if(F.col("finding") == name).alias(name) for name in _FINDINGS),
+    )
+    verdict = (
+        F.when(F.isnotnull("upload_fault"), "rejected")
+        .when(F.col("records") == 0, "empty")
+        .when(F.isnotnull("misread_row_num"), "doubtful")
+        .otherwise("ready")
+    )
+    return counted.select(
+        "upload_id",
+        "source_file",
+        verdict.alias("verdict"),
+        F.col("upload_fault").alias("reject_reason"),
+        F.coalesce("faulty_row_num", "misread_row_num").alias("first_row_num"),
+        "records",
+        *_FINDINGS,
+    )
+
+
+def _readings() -> Column:
+    """A record's figures, each with its ``field``, its ``cell`` and the ``value`` that staging reads there."""
     readings = (
         F.struct(
             F.lit(name).alias("field"),
@@ -69,12 +106,15 @@ def misread_numbers(uploads: DataFrame) -> DataFrame:
         )
         for name in NUMBER_FIELDS
     )
-    finding = (
+    return F.array(*readings)
+
+
+def _finding() -> Column:
+    cell, value = F.col("cell"), F.col("value")
+    return (
         F.when(F.isnotnull(cell) & F.isnull(value), "unreadable")
         .when(F.isnull(cell) | (value == 0) | cell.rlike(_HARMLESS), None)
         .when((value > 0) & cell.rlike(_DROPPED_SIGN), "sign_lost")
         .when(cell.rlike(_DROPPED_SCALE), "scale_lost")
         .otherwise("unusual_form")
     )
-    figures = record_texts(uploads).select("upload_id", "source_file", "row_num", F.inline(F.array(*readings)))
-    return figures.withColumn("finding", finding).where(F.isnotnull("finding"))

@@ -44,6 +44,11 @@ def misread_statement_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return upload_checks.misread_numbers(read_table(spark, folder, "statement_files"))
 
 
+def edited_statement_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each hand-edited upload is ready to be staged and, if not, the first record to correct."""
+    return upload_checks.review_uploads(read_table(spark, folder, "edited_statement_files"))
+
+
 def statement_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged row's ledger fields, or the reason why its date cannot be booked."""
     return statements.normalize_statements(read_table(spark, folder, "staged_rows")).select(

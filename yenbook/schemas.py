@@ -149,6 +149,7 @@ ENTRY_CATEGORIES = {"id": "bigint", "category_name": "string"}
 TABLES = {
     "ledger": LEDGER,
     "statement_files": STATEMENT_FILES,
+    "edited_statement_files": STATEMENT_FILES,
     "staged_rows": STAGED_ROWS,
     "entry_requests": ENTRY_REQUESTS,
     "entry_patches": ENTRY_PATCHES,
