@@ -41,6 +41,26 @@ HIDDEN = [
     "<p hidden>x",
     "<div style=visibility:hidden>x",
 ]
+# Style sheets, and the letters of STYLED_PAGE that stay visible under each.
+STYLED_PAGE = "<div id=m class='k w'>a<p class=k>b<i role=note>c</i></p></div><p style=display:block>d</p><i>e</i>"
+SHEETS = {
+    ".k.w {display:none}": "de",
+    ".w.other {display:none}": "abcde",
+    "#m i {display:none}": "abde",
+    "#m > i {display:none}": "abcde",
+    "BODY>I, div > p > * {display:none}": "abd",
+    "[role='note'] {display:none}": "abde",
+    "p {display:none}": "ade",
+    "p {display:none !important}": "ae",
+    "div .k {display:block} p {display:none}": "abcde",
+    "i {display:none ! important; display:inline} #m i {display:inline}": "abd",
+    ".w {visibility:hidden} .w [role] {visibility:visible}": "cde",
+    "b:not(u, i, s), i:hover, div + p {display:none}": "abcde",
+    "@media print, screen {.w {display:none}} i {display:none}": "d",
+    "@media screen and (max-width: 9em) {i {display:none}}": "abcde",
+    "<!-- i {display:none} -->": "abd",
+    "p {color:red</style><style>i {display:none}": "abd",
+}
 SHOWN_TAGS = "p div b a li ul ol table tr td tbody caption h1 h2 pre br dd option".split()
 
 
@@ -99,3 +119,14 @@ def test_the_command_line_writes_the_texts(spark, sample, tmp_path):
     main(["page-texts", sample, str(tmp_path / "texts")])
     written = spark.read.parquet(str(tmp_path / "texts"))
     assert records(written, "page_id") == records(queries.page_texts(spark, sample), "page_id")
+
+
+@pytest.mark.parametrize(("sheet", "letters"), SHEETS.items())
+def test_the_cascade_decides_what_is_visible(sheet, letters):
+    assert "".join(visible_text(Page(f"<style>{sheet}</style>{STYLED_PAGE}")).split()) == letters
+
+
+def test_thousands_of_rules_for_one_tag_meet_thousands_of_its_elements():
+    sheet = "".join(f".c{number} p {{display:none}}" for number in range(20_000))
+    page = Page(f"<style>{sheet}</style>{'<p>a' * 20_000}<div class=c7><p>x</div>")
+    assert visible_text(page).split() == ["a"] * 20_000

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import zip_longest
 from typing import NamedTuple
 
+from yenbook.llm.html_styles import Styles, page_styles
 from yenbook.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
 
 _NEVER_SHOWN = frozenset(
@@ -18,9 +19,6 @@ _OWN_LINE = BLOCKS | frozenset("caption optgroup option".split())
 _BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)", re.IGNORECASE)
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_STYLE_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
 
 # Wider cells push their neighbours aside instead of having every other row padded to them.
 _WIDEST_COLUMN = 80
@@ -29,41 +27,8 @@ _MOST_COLUMNS = 100
 _CELL_BORDER = " | "
 
 
-class _Styles:
-    """The declarations that affect plain text, from ``style`` attributes and from simple selectors in sheets."""
-
-    def __init__(self, sheets: list[str]):
-        self._rules: dict[str, dict[str, tuple[int, str, str]]] = defaultdict(dict)
-        depth, selectors = 0, ""
-        for number, (text, brace) in enumerate(_STYLE_PART.findall(_STYLE_COMMENT.sub("", "\n".join(sheets)))):
-            if brace == "{":
-                depth, selectors = depth + 1, text.rpartition(";")[2]
-                continue
-            if depth == 1 and (declared := {name: (number, name, value) for name, value in _declarations(text)}):
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()] |= declared
-            depth = max(depth - 1, 0)
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The element's own declarations; more specific and later ones win."""
-        style = {}
-        if self._rules:
-            name, classes = element.name, [f".{one}" for one in element.attributes.get("class", "").split()]
-            anchor = f"#{element.attributes.get('id', '')}"
-            for selectors in [name], classes, [name + one for one in classes], [anchor], [name + anchor]:
-                matched = sorted(rule for selector in selectors for rule in self._rules.get(selector, {}).values())
-                style |= (rule[1:] for rule in matched)
-        if "style" in element.attributes:
-            style |= _declarations(element.attributes["style"])
-        return style
-
-
-def _declarations(text: str) -> list[tuple[str, str]]:
-    return _DECLARATION.findall(text.lower())
-
-
 class _Inherited(NamedTuple):
-    styles: _Styles
+    styles: Styles
     is_visible: bool = True
     keeps_spaces: bool = False
     in_list: bool = False
@@ -123,7 +88,7 @@ class _Flow:
 
 def visible_text(page: Page) -> str:
     """All text that a browser would show, laid out in lines that are never wrapped."""
-    return "\n".join(_lines_of(page.root, _Inherited(_Styles(page.style_sheets))))
+    return "\n".join(_lines_of(page.root, _Inherited(page_styles(page))))
 
 
 def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
@@ -134,16 +99,17 @@ def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
 
 def _enter(element: Element, outer: _Inherited) -> tuple[_Inherited | None, str | None]:
     """What the element's children inherit, or nothing if it is not rendered at all; and its declared display."""
-    name, attributes, style = element.name, element.attributes, outer.styles.of(element)
+    name, attributes = element.name, element.attributes
+    style, styles = outer.styles.enter(element)
     is_hidden = "hidden" in attributes or (name == "dialog" and "open" not in attributes)
     display = style.get("display", "none" if is_hidden else None)
     if name in _NEVER_SHOWN or display == "none":
         return None, display
-    if not style and name not in _PREFORMATTED and name != "li":
+    if not style and styles is outer.styles and name not in _PREFORMATTED and name != "li":
         return outer, display
     is_visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), outer.is_visible)
     spacing = style.get("white-space", "pre" if name in _PREFORMATTED or outer.keeps_spaces else "normal")
-    return _Inherited(outer.styles, is_visible, spacing.startswith("pre"), outer.in_list or name == "li"), display
+    return _Inherited(styles, is_visible, spacing.startswith("pre"), outer.in_list or name == "li"), display
 
 
 def _render_children(parent: Element, flow: _Flow, outer: _Inherited) -> None:

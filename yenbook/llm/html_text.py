@@ -18,7 +18,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """The pages with their ``title`` and visible ``text`` in place of the markup, in one pass without a shuffle.
 
     All that a browser shows is kept, navigation and footers included. Scripts, styles, comments and whatever
-    attributes or simple style rules hide are left out. Paragraphs and headings are set apart by a blank line, list
+    attributes or the page's styles hide are left out. Paragraphs and headings are set apart by a blank line, list
     items are marked and indented, and table cells are aligned in columns.
 
     Pages are read whole, however long, cut off or badly nested. Null markup gives a null text, and markup that
