@@ -16,6 +16,8 @@ PERSONAL = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9792000000000003": "card",
+    "8600 0000 0000 0007": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "078-05-1120": "social_security",
@@ -139,3 +141,16 @@ def test_the_sample_loses_its_personal_values_and_nothing_else(spark, sample):
         values += filter(_passes_luhn, re.findall(r"\b4\d{15}\b", old["text"]))
         assert not any(value in new["text"] for value in values)
         assert new["text"] == old["text"] or re.search(r"\d|AKIA", old["text"])
+
+
+def test_unpadded_and_abbreviated_dates_stay_linked_with_the_same_day(spark):
+    layouts = {
+        "2024-02-29": "%Y-%m-%d",
+        "29/2/2024": "%d/%m/%Y",
+        "29.2.2024": "%d.%m.%Y",
+        "Feb 29, 2024": "%b %d, %Y",
+        "29 Feb 2024": "%d %b %Y",
+    }
+    replaced = records(pseudonymize(documents(spark, list(layouts)), "secret"), "doc_id")
+    [day] = {datetime.strptime(row["text"], layout).date() for row, layout in zip(replaced, layouts.values())}
+    assert day != date(2024, 2, 29)

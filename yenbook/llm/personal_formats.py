@@ -85,9 +85,11 @@ def _read_card(text: Column) -> Column:
     return F.when(text.endswith(_luhn_digit(payload).cast("string")), fields)
 
 
+# The international networks, and then fuel cards and national schemes, which have sixteen digits.
 CARD = Format(
     "card",
-    r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    r"|[7-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3}(?![ -]\d{4}))",
     _read_card,
     lambda text, payload: _with_digits(text, F.array_append(payload, _luhn_digit(payload))),
     before=rf"{_NOT_AFTER_WORD}(?<!\d\.)",
@@ -223,6 +225,7 @@ HEXADECIMAL_KEY = Format(
 # The 17 * 4297 days from 1900 to 2099 are permuted as one range.
 _FIRST_DAY, _DAY_BLOCKS, _DAYS_PER_BLOCK = date(1900, 1, 1), 17, 4297
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 
 def date_format(pattern: str, layout: str) -> Format:
@@ -259,8 +262,12 @@ STANDARD_FORMATS = (
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     date_format(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
     date_format(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    date_format(r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
+    date_format(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
     date_format(r"\d{4}年\d\d?月\d\d?日", "yyyy年M月d日"),
     date_format(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
     date_format(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_format(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "MMM d, yyyy"),
+    date_format(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
 )
