@@ -73,6 +73,12 @@ def test_windows_hold_each_item_once_and_fit(lengths):
     assert all(total == sum(lengths[item] for item in items) <= 50 for total, items in windows)
 
 
+def test_keeping_full_windows_saves_padding_where_short_pieces_are_scarce():
+    draw = random.Random(0)
+    lengths = [min(round(draw.lognormvariate(6.5, 0.8)), 2048) for _ in range(2_000)]
+    assert sum(lengths) / len(fitting_windows(lengths, 2048)) > 0.98 * 2048
+
+
 def test_pieces_cover_every_id_once_with_little_padding(spark, tmp_path):
     texts = ODD_TEXTS + [prose(seed, 5 + seed**3 // 20_000) for seed in range(300)]
     folder = write_tables(tmp_path, documents=document_table(texts))

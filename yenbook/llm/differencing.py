@@ -34,17 +34,26 @@ def balanced_windows(lengths: Sequence[int], count: int) -> list[Window]:
     return partitions[0][3] if partitions else []
 
 
-def fitting_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
+def fitting_windows(lengths: Sequence[int], capacity: int, full_share: float = 0.95) -> list[Window]:
     """Balanced windows within the capacity, which no single item may exceed.
 
     The count starts at the fewest windows that could hold all items, and rises by as many as the overflow would fill.
+    Windows that fit and reach ``full_share`` of the capacity then stay as they are, so that the added room goes to
+    the others instead of thinning out all of them.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"an item is longer than the capacity of {capacity}")
     count = max(math.ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths), 1)
+    full, loose = [], range(len(lengths))
     while True:
-        windows = balanced_windows(lengths, count)
+        balanced = balanced_windows([lengths[item] for item in loose], count - len(full))
+        windows = [(total, [loose[at] for at in members]) for total, members in balanced]
         overflow = sum(max(total - capacity, 0) for total, _ in windows)
         if not overflow:
-            return windows
-        count += math.ceil(overflow / capacity)
+            return full + windows
+        count, loose = count + math.ceil(overflow / capacity), []
+        for total, items in windows:
+            if full_share * capacity <= total <= capacity:
+                full.append((total, items))
+            else:
+                loose += items
