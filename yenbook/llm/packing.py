@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from yenbook.llm.columns import packed, unpacked
 from yenbook.llm.differencing import fitting_windows
-from yenbook.llm.tokens import ID_TYPE, binary_array, shared_encoder
-from yenbook.llm.workers import map_batches, map_groups
+from yenbook.llm.tokens import ID_TYPE, Encoder, binary_array, shared_encoder
+from yenbook.llm.workers import map_batches, map_groups, release_memory
 from yenbook.operators.joins import lookup
 from yenbook.sources.scratch import materialize
 
-_TEXT_BYTES_PER_STEP = 4 * 2**20
+_TEXT_BYTES_PER_STEP = 2 * 2**20
 # A sequence's id is its pool's number, followed by so many bits for its number in the pool.
 _WINDOW_BITS = 24
 
@@ -86,19 +86,24 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048, key
 def _cut(batch: pa.RecordBatch, definition: str, end_id: int, longest: int) -> Iterator[pa.RecordBatch]:
     steps = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // _TEXT_BYTES_PER_STEP
     for first, beyond in pairwise([*np.unique(steps, return_index=True)[1], batch.num_rows]):
-        docs = batch.slice(first, beyond - first)
-        ids, offsets = shared_encoder(definition).encode(docs["text"])
-        doc_tokens = np.diff(offsets) + 1
-        counts = -(-doc_tokens // longest)
-        owners = np.repeat(np.arange(docs.num_rows), counts)
-        starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * longest
-        lengths = np.minimum(doc_tokens[owners] - starts, longest)
-        parts = binary_array(np.insert(ids, offsets[1:], end_id), np.concatenate([[0], np.cumsum(lengths)]))
-        columns = [docs["key"].take(owners), starts, lengths, doc_tokens[owners], parts.cast(pa.binary())]
-        yield pa.record_batch(columns, ["key", "start", "length", "doc_tokens", "ids"])
+        yield _pieces_of(batch.slice(first, beyond - first), shared_encoder(definition), end_id, longest)
+        release_memory()
+
+
+def _pieces_of(docs: pa.RecordBatch, encoder: Encoder, end_id: int, longest: int) -> pa.RecordBatch:
+    ids, offsets = encoder.encode(docs["text"])
+    doc_tokens = np.diff(offsets) + 1
+    counts = -(-doc_tokens // longest)
+    owners = np.repeat(np.arange(docs.num_rows), counts)
+    starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * longest
+    lengths = np.minimum(doc_tokens[owners] - starts, longest)
+    parts = binary_array(np.insert(ids, offsets[1:], end_id), np.concatenate([[0], np.cumsum(lengths)]))
+    columns = [docs["key"].take(owners), starts, lengths, doc_tokens[owners], parts.cast(pa.binary())]
+    return pa.record_batch(columns, ["key", "start", "length", "doc_tokens", "ids"])
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    release_memory()
     order = pc.sort_indices(pool, [("length", "descending"), ("key", "ascending"), ("start", "ascending")]).to_numpy()
     lengths = pool["length"].to_numpy()[order]
     totals, windows = zip(*fitting_windows(lengths.tolist(), capacity))

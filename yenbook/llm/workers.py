@@ -37,6 +37,12 @@ def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+def release_memory() -> None:
+    """Give freed Arrow and NumPy memory back. A worker outlives its task, and would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Hand the library's sources to the executors. If they come from an archive, ``--py-files`` has done so."""
