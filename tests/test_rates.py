@@ -54,6 +54,25 @@ def test_extracting_again_adds_nothing(spark, make_books):
     assert tuples(books.read("rejected_payloads"), "payload_id", "reject_reason") == [(2, "http_error")]
 
 
+@pytest.mark.parametrize(
+    ("extract", "sound"), [(jobs.extract_quotes, _series("USD", 0.01)), (jobs.extract_ticks, chart({"2025-07-01": 5}))]
+)
+def test_a_later_extract_parses_only_new_payloads(spark, make_books, extract, sound):
+    books, cut_off = make_books(), {**sound, "body": "{"}
+    extract(books, table(spark, "rate_payloads", [sound, cut_off]))
+    # The first two have swapped their bodies, which would show if either were parsed again.
+    stored = extract(books, table(spark, "rate_payloads", [cut_off, sound, sound, cut_off]))
+    assert tuples(stored, "payload_id") == [(1,), (3,)]
+    assert tuples(books.read("rejected_payloads"), "payload_id") == [(2,), (4,)]
+
+
+def test_a_long_body_is_too_large_only_if_it_does_not_parse(spark, monkeypatch):
+    monkeypatch.setattr("yenbook.sources.payloads._SURELY_READABLE_BYTES", 10)
+    bodies = ['{"result":', '{"result": 1', '{"result": 1}']
+    payloads = table(spark, "rate_payloads", [{"kind": "convert", "symbol": "USD", "body": body} for body in bodies])
+    assert tuples(payload_outcomes(payloads), "payload_id", "outcome") == [(1, "bad_json"), (2, "too_large"), (3, "ok")]
+
+
 def test_the_averaging_rules_differ(spark):
     [found] = quotes.average_methods(table(spark, "rate_payloads", [_series("USD", 0.005, 0.01, 0, -1)])).collect()
     assert found[2:] == pytest.approx((2, 150, 400 / 3, 200))

@@ -33,8 +33,8 @@ def stored_rates(books: Books) -> DataFrame:
 
 def extract_quotes(books: Books, payloads: DataFrame) -> DataFrame:
     """Add the payloads' daily fiat quotes to ``fx_quotes``, and return that table. No payload counts twice."""
-    fiat = payloads.where(F.col("kind").isin(*QUOTE_KINDS))
-    flat = fiat_quotes(unseen(books, "fx_quotes", fiat, "payload_id").distinct()).selectExpr(
+    fiat = _new_payloads(books, payloads.where(F.col("kind").isin(*QUOTE_KINDS)), "fx_quotes", "rejected_payloads")
+    flat = fiat_quotes(fiat.distinct()).selectExpr(
         "payload_id", "quote_date", "currency", "kind", "base", "quote", "quote > 0 AS is_positive"
     )
     books.commit(fx_quotes=Append(flat), rejected_payloads=_rejected(fiat))
@@ -43,8 +43,8 @@ def extract_quotes(books: Books, payloads: DataFrame) -> DataFrame:
 
 def extract_ticks(books: Books, payloads: DataFrame) -> DataFrame:
     """Add the payloads' price ticks to ``coin_ticks``, and return that table. No payload counts twice."""
-    charts = payloads.where(F.col("kind") == TICK_KIND)
-    flat = coin_ticks(unseen(books, "coin_ticks", charts, "payload_id").distinct()).drop("fetched_at")
+    charts = _new_payloads(books, payloads.where(F.col("kind") == TICK_KIND), "coin_ticks", "rejected_payloads")
+    flat = coin_ticks(charts.distinct()).drop("fetched_at")
     books.commit(coin_ticks=Append(flat), rejected_payloads=_rejected(charts))
     return books.read("coin_ticks")
 
@@ -130,7 +130,8 @@ def sync_open_months(books: Books, payloads: DataFrame, run_time: datetime, mont
     """
     is_fetched = F.col("fetched_at") <= F.lit(as_utc(run_time).isoformat()).cast("timestamp")
     months, fetched = open_months(run_time, month), payloads.where(is_fetched)
-    charts = _unparsed_charts(books, fetched)
+    is_ledger_chart = (F.col("kind") == TICK_KIND) & F.col("symbol").isin(*COIN_SYMBOLS)
+    charts = _new_payloads(books, fetched.where(is_ledger_chart), "parsed_charts")
     new_ticks = materialize(quotes.with_tick_day(coin_ticks(charts)))
     ticks = with_stored(books, "landed_ticks", new_ticks, months).where(is_fetched & in_months("tick_day", months))
     books.commit(
@@ -141,14 +142,16 @@ def sync_open_months(books: Books, payloads: DataFrame, run_time: datetime, mont
     return books.read("sync_report")
 
 
-def _unparsed_charts(books: Books, payloads: DataFrame) -> DataFrame:
-    """The ledger coins' new charts. The time of the oldest goes to the scan, so older bodies need not be read."""
-    charts = payloads.where((F.col("kind") == TICK_KIND) & F.col("symbol").isin(*COIN_SYMBOLS))
-    if not books.has("parsed_charts"):
-        return charts
-    new = materialize(unseen(books, "parsed_charts", charts.select("payload_id", "fetched_at"), "payload_id"))
+def _new_payloads(books: Books, payloads: DataFrame, *tables: str) -> DataFrame:
+    """The payloads in none of these tables. The oldest one's time goes to the scan, which can skip older bodies."""
+    if not any(map(books.has, tables)):
+        return payloads
+    new = payloads.select("payload_id", "fetched_at")
+    for name in tables:
+        new = unseen(books, name, new, "payload_id")
+    new = materialize(new)
     [(oldest,)] = new.agg(F.unix_micros(F.min("fetched_at"))).collect()
-    recent = charts.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    recent = payloads.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
     return lookup(recent, new.select("payload_id"), ["payload_id"], "left_semi")
 
 
