@@ -18,6 +18,7 @@ from yenbook.llm import queries, tokens
 from yenbook.llm.differencing import balanced_windows, fitting_windows
 from yenbook.llm.packing import assemble_sequences, pack_documents, place_pieces
 from yenbook.llm.tokens import Encoder
+from yenbook.llm.workers import map_batches
 
 
 def _tricky_texts(count: int) -> list[str]:
@@ -117,5 +118,21 @@ def test_a_key_with_half_of_the_pieces_is_spread_over_the_pools(spark):
     assert max(Counter(piece["sequence_id"] >> 24 for piece in placed).values()) < 200
 
 
+def test_long_texts_reach_the_workers_whole_and_a_few_at_a_time(spark):
+    def described(batch):
+        for row in batch.to_pylist():
+            piece = {"doc_id": row["id"], "start": 0, "length": 1, "size": len(row["text"]), "batch": len(batch)}
+            yield pa.RecordBatch.from_pylist([piece])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 6, 1, 1).selectExpr("id", "repeat('a', if(id = 0, 5000000, 1000000)) AS text")
+    pieces = map_batches(texts, described, "doc_id long, start long, length long, size long, batch long")
+    placed = records(place_pieces(pieces), "doc_id")
+    assert [piece["size"] for piece in placed] == [5_000_000] + [1_000_000] * 5
+    assert max(piece["batch"] for piece in placed) <= 2
+    assert spark.conf.get(setting) == before
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), queries.tokenizer_file(), 1).count() == 0

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from yenbook.llm.columns import packed, unpacked
 from yenbook.llm.differencing import fitting_windows
 from yenbook.llm.tokens import ID_TYPE, Encoder, binary_array, shared_encoder
-from yenbook.llm.workers import map_batches, map_groups, release_memory
+from yenbook.llm.workers import batches_of, map_batches, map_groups, release_memory
 from yenbook.operators.joins import lookup
 from yenbook.sources.scratch import materialize
 
 _TEXT_BYTES_PER_STEP = 2 * 2**20
+# A batch ends with the row that passes this size, and so nearly always makes a single step.
+_TEXT_BYTES_PER_BATCH = _TEXT_BYTES_PER_STEP * 7 // 8
 # A sequence's id is its pool's number, followed by so many bits for its number in the pool.
 _WINDOW_BITS = 24
 
@@ -54,7 +56,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, key: str = "doc_id", p
     pieces are a little over half the capacity, cut them shorter to save padding.
     """
     rows = packed(pieces, key=F.col(key), start=F.col("start"), length=F.col("length"))
-    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    with batches_of(pieces.sparkSession, _TEXT_BYTES_PER_BATCH):
+        rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     pools = max(math.ceil(rows.count() / pool_pieces), 1)
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("key", "start"), pools))
     crowded = materialize(pooled.groupBy("pool").count().where(F.col("count") > 2 * pool_pieces))

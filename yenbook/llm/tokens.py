@@ -1,6 +1,5 @@
 """Token ids for batches of texts, with each distinct word sent to the tokenizer only once."""
 
-import json
 import string
 from functools import lru_cache
 from itertools import chain
@@ -9,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
 
@@ -50,9 +50,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        described = json.loads(definition)
-        self._added = [token["content"] for token in described["added_tokens"]]
-        self._cuts_words = _is_plain_byte_level(described)
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._cuts_words = _is_plain_byte_level(self._tokenizer)
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +105,7 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _is_plain_byte_level(described: dict) -> bool:
-    splitter = described["pre_tokenizer"] or {}
-    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return splits_words and not splitter["add_prefix_space"] and described["normalizer"] is None
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex
+    return splits_words and not splitter.add_prefix_space and tokenizer.normalizer is None

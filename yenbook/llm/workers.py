@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from yenbook.sources.files import absolute, create_file
 from yenbook.sources.scratch import lasting_folder
 
 _LIBRARY = Path(__file__).parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, apply: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -37,6 +39,20 @@ def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+@contextmanager
+def batches_of(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Let the actions inside the block send Arrow batches of about this size. A longer row is still sent whole.
+
+    Each running task holds several copies of its batch outside the heap. The caller's own setting is put back.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def release_memory() -> None:
     """Give freed Arrow and NumPy memory back. A worker outlives its task, and would stay at its largest size."""
     pa.default_memory_pool().release_unused()
