@@ -8,13 +8,17 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from yenbook.functions.text import ColumnOrName
+from yenbook.llm.arrow_texts import steps_of
 from yenbook.sources.files import absolute, create_file
 from yenbook.sources.scratch import lasting_folder
 
 _LIBRARY = Path(__file__).parents[1]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TEXT_BYTES_PER_STEP = 2**20
 
 
 def map_batches(rows: DataFrame, apply: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -34,6 +38,22 @@ def map_groups(rows: DataFrame, keys: Sequence[str], apply: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: apply(group), schema)
 
 
+def map_texts(spark: SparkSession, text: ColumnOrName, apply: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column of the SQL type ``kind``, which ``apply`` computes from about a megabyte of whole texts at a time.
+
+    Only the texts leave the JVM, so other columns may have any name and type. Bytes that are not UTF-8 arrive as
+    replacement characters.
+    """
+
+    def over_batch(texts: pa.Array) -> pa.Array:
+        results = pa.concat_arrays([apply(texts[step]) for step in steps_of(texts, _TEXT_BYTES_PER_STEP)])
+        release_memory()
+        return results
+
+    _ship_library(spark)
+    return F.arrow_udf(over_batch, kind)(F.make_valid_utf8(text))
+
+
 def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most so many rows."""
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
