@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from yenbook.functions.text import ColumnOrName, null_to_empty
 from yenbook.llm.columns import let, packed, unpacked, with_fields, words_of
 from yenbook.llm.rule_ensemble import RuleEnsemble, fit_rules
-from yenbook.llm.samples import bounded_sample
-from yenbook.operators.joins import broadcast_if_small
+from yenbook.llm.samples import labelled_texts
 from yenbook.sources.scratch import materialize
 
 ACCEPTING_SCORE = 0.5
@@ -74,12 +73,8 @@ def fit_quality_model(
     depend on how the tables are partitioned. Null keys, other labels and keys with contradicting labels are
     passed over, and repeated rows count once. Without any label, every text scores 0.5.
     """
-    marked = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
-    agreed = marked.groupBy("key").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    drawn = bounded_sample(materialize(agreed.join(texts, "key", "left_semi")), "key", most_examples, seed)
-    described = with_fields(texts.join(broadcast_if_small(materialize(drawn)), "key"), text_statistics("text"))
-    examples = described.drop("text").distinct()
+    labelled = labelled_texts(docs, labels, label, key, text, most_examples, seed)
+    examples = with_fields(labelled, text_statistics("text")).drop("text").distinct()
     ordered = materialize(examples.orderBy(*examples.columns).limit(most_examples))
     return fit_rules(ordered.drop("key"), seed=seed)
 

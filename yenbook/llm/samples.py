@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.llm.columns import packed, uniform_draw, unpacked
+from yenbook.operators.joins import broadcast_if_small
+from yenbook.sources.scratch import materialize
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame:
@@ -14,3 +16,17 @@ def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame
     drawn = packed(rows, draw=uniform_draw(F.lit(seed), key))
     likely = drawn.where(F.col("draw") * rows.count() < 2 * most + 100)
     return unpacked((drawn if likely.isEmpty() else likely).orderBy("draw", "row").limit(most))
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, most: int, seed: int
+) -> DataFrame:
+    """The ``key``, ``text`` and ``label`` of the documents with one of at most so many keys, drawn by their hash.
+
+    Only keys count that have a document, and whose labels are all 0 or all 1, other values aside.
+    """
+    marked = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
+    agreed = marked.groupBy("key").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    drawn = bounded_sample(materialize(agreed.join(texts, "key", "left_semi")), "key", most, seed)
+    return texts.join(broadcast_if_small(materialize(drawn)), "key")
