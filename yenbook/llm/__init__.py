@@ -4,11 +4,14 @@
 ``licenses``      licence statements found by ordered signature rules
 ``pseudonyms``    personal numbers, dates and addresses replaced within their format
 ``quality``       a sparse rule ensemble that scores texts
+``toxicity``      averaged subword embeddings that score texts
+``repetitions``   periodic runs of words, found and collapsed
 ``exact_copies``  a stream that remembers every text it has seen
 ``near_copies``   groups of texts whose SimHash fingerprints nearly agree
 ``mixing``        copies per document that give each source its target share
 ``packing``       token sequences of near-equal length
 ``sharding``      weighted shards that barely change when one is added
+``manifests``     a Merkle root for a dataset, and a proof for each row
 ``neighbours``    approximate nearest neighbours of embeddings
 ``queries``       each of these over a folder of Parquet tables
 """

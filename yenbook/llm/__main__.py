@@ -11,11 +11,14 @@ _QUERIES = (
     queries.license_findings,
     queries.pseudonymized_documents,
     queries.quality_scores,
+    queries.toxicity_scores,
+    queries.repeated_runs,
     queries.exact_copies,
     queries.near_copy_components,
     queries.source_mix,
     queries.packed_pieces,
     queries.document_shards,
+    queries.document_proofs,
     queries.nearest_embeddings,
 )
 

@@ -1,7 +1,7 @@
 """The corpus operators over a folder of Parquet tables, with their production settings.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 import os
@@ -13,14 +13,17 @@ from yenbook.functions.text import null_to_empty
 from yenbook.llm.exact_copies import exact_copy_groups
 from yenbook.llm.html_text import extract_text
 from yenbook.llm.licenses import scan_licenses
+from yenbook.llm.manifests import Scheme, build_manifest, prove
 from yenbook.llm.mixing import Recipe, cycling_weights, plan_mix
 from yenbook.llm.near_copies import near_copy_groups
 from yenbook.llm.neighbours import build_index, search
 from yenbook.llm.packing import cut_pieces, place_pieces
 from yenbook.llm.pseudonyms import pseudonymize
 from yenbook.llm.quality import ACCEPTING_SCORE, fit_quality_model, score_quality
+from yenbook.llm.repetitions import find_runs
 from yenbook.llm.rule_ensemble import RuleEnsemble
 from yenbook.llm.sharding import assign_shards, equal_shards, shard_of
+from yenbook.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
 from yenbook.sources.tables import table_path
 
 SHARDS = 8
@@ -29,6 +32,7 @@ NEAR_BITS = 2
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 RECIPE = Recipe(cycling_weights([5, 2, 1]), budget=1.0, most_copies=3)
+MANIFEST_SCHEME = Scheme(("doc_id", "source", "lang", "n_chars", "text"), key="doc_id", group="lang")
 
 # The session setting that holds the secret for pseudonyms. The trial secret is public and protects nothing.
 PSEUDONYM_SECRET = "spark.yenbook.pseudonymSecret"
@@ -142,3 +146,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan_mix(read_corpus_table(spark, folder, "documents"), RECIPE)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's periodic runs of words, and its text with each run cut down to one period."""
+    return find_runs(read_corpus_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and predicted label, and whether it is of the fifth whose labels are held out."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity_model(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest, the digests of its language and of the whole corpus, and the proof that links them."""
+    return prove(build_manifest(read_corpus_table(spark, folder, "documents"), MANIFEST_SCHEME))
