@@ -18,7 +18,7 @@ from yenbook.llm import queries, tokens
 from yenbook.llm.differencing import balanced_windows, fitting_windows
 from yenbook.llm.packing import assemble_sequences, pack_documents, place_pieces
 from yenbook.llm.tokens import Encoder
-from yenbook.llm.workers import map_batches
+from yenbook.workers import map_batches
 
 
 def _tricky_texts(count: int) -> list[str]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from yenbook.llm.columns import packed
 from yenbook.llm.html_layout import visible_text
 from yenbook.llm.html_tree import Page
-from yenbook.llm.workers import map_batches, slices
+from yenbook.llm.workers import slices
+from yenbook.workers import map_batches
 
 _PAGES_PER_STEP = 512
 

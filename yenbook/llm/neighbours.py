@@ -20,9 +20,10 @@ from yenbook.llm.columns import constant
 from yenbook.llm.dimension_scan import Vectors, nearest_in_block, rejection_factors
 from yenbook.llm.samples import bounded_sample
 from yenbook.llm.vector_lists import ListModel, fit_lists
-from yenbook.llm.workers import map_batches, map_groups, slices
+from yenbook.llm.workers import map_groups, slices
 from yenbook.sources.scratch import materialize
 from yenbook.sources.tables import empty_table
+from yenbook.workers import map_batches
 
 _RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
 # How many vector components make a block or a batch of queries, and how many differences one scan may hold.

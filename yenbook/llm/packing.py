@@ -8,7 +8,6 @@ unsigned 32-bit numbers in binary columns, and are shuffled once.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yenbook.llm.arrow_texts import binary_array, steps_of
 from yenbook.llm.columns import packed, unpacked
 from yenbook.llm.differencing import fitting_windows
-from yenbook.llm.tokens import ID_TYPE, Encoder, binary_array, shared_encoder
-from yenbook.llm.workers import batches_of, map_batches, map_groups, release_memory
+from yenbook.llm.tokens import ID_TYPE, Encoder, shared_encoder
+from yenbook.llm.workers import batches_of, map_groups, release_memory
 from yenbook.operators.joins import lookup
 from yenbook.sources.scratch import materialize
+from yenbook.workers import map_batches
 
 _TEXT_BYTES_PER_STEP = 2 * 2**20
 # A batch ends with the row that passes this size, and so nearly always makes a single step.
@@ -87,9 +88,8 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048, key
 
 
 def _cut(batch: pa.RecordBatch, definition: str, end_id: int, longest: int) -> Iterator[pa.RecordBatch]:
-    steps = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // _TEXT_BYTES_PER_STEP
-    for first, beyond in pairwise([*np.unique(steps, return_index=True)[1], batch.num_rows]):
-        yield _pieces_of(batch.slice(first, beyond - first), shared_encoder(definition), end_id, longest)
+    for step in steps_of(batch["text"], _TEXT_BYTES_PER_STEP):
+        yield _pieces_of(batch[step], shared_encoder(definition), end_id, longest)
         release_memory()
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.llm.columns import constant, let
-from yenbook.llm.workers import map_batches, slices
+from yenbook.llm.workers import slices
 from yenbook.operators.joins import lookup
 from yenbook.sources.scratch import materialize
+from yenbook.workers import map_batches
 
 LARGEST_RADIUS = 6
 _ROWS_PER_SCAN = 131_072

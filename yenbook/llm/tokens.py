@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from yenbook.llm.arrow_texts import binary_array, flat_bytes
+
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 32 * 2**20
@@ -24,20 +26,6 @@ _CLASS_OF[list(string.whitespace.encode())] = _SPACE
 _CLASS_OF[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _UNSPACED
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
-    """The parts of an array between consecutive offsets, as their bytes, without copying them."""
-    byte_offsets = offsets.astype(np.int64) * data.itemsize
-    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, and the offsets between them."""
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 class Encoder:
     """Gives exactly the ids that a ``tokenizers`` definition gives to whole texts, without added special tokens.
 
@@ -57,10 +45,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts in them. Null counts as empty."""
         texts = texts.fill_null("").cast(pa.large_binary())
-        data, offsets = _buffers(texts)
+        data, offsets = flat_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, id_offsets = _buffers(self._ids_of(words.dictionary).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -86,7 +74,7 @@ class Encoder:
         ids = ids.take(np.argsort(np.concatenate([known, new])))
         all_words = pa.concat_arrays([words, self._words.filter(unused)])
         all_ids = pa.concat_arrays([ids, self._ids.filter(unused)])
-        fitting = np.searchsorted(_buffers(all_words)[1] + _buffers(all_ids)[1], _CACHE_BYTES) - 1
+        fitting = np.searchsorted(flat_bytes(all_words)[1] + flat_bytes(all_ids)[1], _CACHE_BYTES) - 1
         self._words, self._ids = all_words[:fitting], all_ids[:fitting]
         return ids
 

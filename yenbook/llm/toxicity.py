@@ -16,8 +16,9 @@ from yenbook.llm.arrow_texts import steps_of
 from yenbook.llm.columns import packed, unpacked, with_fields
 from yenbook.llm.samples import labelled_texts
 from yenbook.llm.subword_bags import Bags, SubwordModel, Subwords, Training, Vocabulary, bags_of, train
-from yenbook.llm.workers import map_batches, map_texts, release_memory
+from yenbook.llm.workers import map_texts, release_memory
 from yenbook.sources.scratch import materialize
+from yenbook.workers import map_batches
 
 TOXIC_SCORE = 0.5
 

@@ -1,11 +1,7 @@
-"""Running this package's Arrow functions on executors that need not have it installed."""
+"""Running this package's Arrow functions on executors, in bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,28 +9,15 @@ from pyspark.sql import functions as F
 
 from yenbook.functions.text import ColumnOrName
 from yenbook.llm.arrow_texts import steps_of
-from yenbook.sources.files import absolute, create_file
-from yenbook.sources.scratch import lasting_folder
+from yenbook.workers import ship_library
 
-_LIBRARY = Path(__file__).parents[1]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_BYTES_PER_STEP = 2**20
 
 
-def map_batches(rows: DataFrame, apply: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """The batches that ``apply`` yields for each Arrow batch of the rows."""
-
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from apply(batch)
-
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(over_partition, schema)
-
-
 def map_groups(rows: DataFrame, keys: Sequence[str], apply: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The table that ``apply`` makes of each group. A group is held in memory, so its size must be bounded."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: apply(group), schema)
 
 
@@ -50,7 +33,7 @@ def map_texts(spark: SparkSession, text: ColumnOrName, apply: Callable[[pa.Array
         release_memory()
         return results
 
-    _ship_library(spark)
+    ship_library(spark)
     return F.arrow_udf(over_batch, kind)(F.make_valid_utf8(text))
 
 
@@ -77,17 +60,3 @@ def release_memory() -> None:
     """Give freed Arrow and NumPy memory back. A worker outlives its task, and would stay at its largest size."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Hand the library's sources to the executors. If they come from an archive, ``--py-files`` has done so."""
-    if not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    path = absolute(spark, f"{lasting_folder(spark, 'library')}.zip")
-    create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
