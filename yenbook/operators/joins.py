@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from yenbook.session import BROADCAST_BYTES, option, shuffle_partitions
+from yenbook.functions.ranges import among, near
+from yenbook.session import BROADCAST_BYTES, most_listed_keys, option, shuffle_partitions
 from yenbook.sources.scratch import materialize
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
@@ -16,6 +17,8 @@ _ROW_OVERHEAD_BYTES = 48
 # Values of these types never take more than this, so they need not be read to be measured.
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 _FIXED_WIDTH_BYTES = 16
+# The size of a content hash, the longest kind of key.
+_KEY_BYTES = 32
 # Salts reach tasks by hash, so each must be small enough for several to meet in one task without harm.
 _SALTS_PER_SHARE = 32
 _SAMPLES_PER_TASK = 200
@@ -36,10 +39,9 @@ def join_suited_to(table: DataFrame) -> Join:
     return _broadcast_join if fits_broadcast(table) else _salted_join
 
 
-def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
-    """Whether the table is small enough to send to every executor. A known row size saves reading the rows."""
-    size = _row_bytes(table) if row_bytes is None else F.lit(row_bytes)
-    [(total,)] = table.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).collect()
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough to send to every executor."""
+    [(total,)] = table.agg(F.sum(_row_bytes(table) + _ROW_OVERHEAD_BYTES)).collect()
     return (total or 0) <= option(table.sparkSession, BROADCAST_BYTES)
 
 
@@ -58,10 +60,20 @@ def likely_matches(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least those rows of a large table whose ``key``, an id or a hash, occurs in the batch.
 
     An outer or anti join cannot broadcast the side it preserves, so even a tiny batch would have all the
-    table's keys shuffled. A small batch therefore picks out its rows first; a large one gets the whole table.
+    table's keys shuffled. A small batch therefore picks out its rows first. Ids mostly rise with time, so their ranges
+    go to the scan as well, which then skips most of a history.
     """
-    keys = batch.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys, row_bytes=32) else table
+    keys = batch.select(key).dropna()
+    [(count, least, greatest)] = keys.agg(F.count("*"), F.min(key), F.max(key)).collect()
+    if not count:
+        return table.limit(0)
+    if isinstance(least, int):
+        if count <= most_listed_keys(batch.sparkSession):
+            ids = {one for (one,) in keys.collect()}
+            return table.where(among(key, ids) & near(key, ids))
+        table = table.where(F.col(key).between(least, greatest))
+    is_small = count * (_KEY_BYTES + _ROW_OVERHEAD_BYTES) <= option(batch.sparkSession, BROADCAST_BYTES)
+    return table.join(F.broadcast(keys), key, "left_semi") if is_small else table
 
 
 def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -82,15 +94,19 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, keys))
-    salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.struct(*keys) == F.col("_hot"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    """The facts of hot keys are salted by a serial number, which tells even identical rows apart.
 
-    spread_facts = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
-    repeated_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    They are stored with it, so that a task that has to run again sends each of them the same way.
+    """
+    hot = F.broadcast(_hot_keys(facts, keys))
+    if hot.isEmpty():
+        return facts.join(table, keys, how)
+    is_hot, salts = F.struct(*keys) == F.col("_hot"), F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
+    serial_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts).alias("_salt")
+    hot_facts = materialize(facts.join(hot, is_hot).select("*", serial_salt).drop("_hot", "_shares"))
+    spread_facts = hot_facts.unionByName(facts.join(hot, is_hot, "left_anti").withColumn("_salt", F.lit(0)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    repeated_table = table.join(hot, is_hot, "left").select("*", every_salt).drop("_hot", "_shares")
     return spread_facts.join(repeated_table, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A streaming job generates the same few hundred classes for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default type, this one has statistics, by which scans of a history skip its older part.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -32,8 +34,12 @@ BROADCAST_BYTES = "spark.yenbook.broadcastBytes"
 SLICE_ROWS = "spark.yenbook.sliceRows"
 # The most folders that a stream leaves a table, or one month of it, in before merging them.
 MOST_FOLDERS = "spark.yenbook.mostFolders"
-# The largest CSV file that one task is asked to cut up. Larger ones are quarantined.
+# The largest CSV file that one task is asked to cut up. Larger ones are split into parts of about this size.
 LARGEST_UPLOAD_BYTES = "spark.yenbook.largestUploadBytes"
+# The largest single CSV record that is sure to be read. A record has to fit one value in one task.
+LARGEST_RECORD_BYTES = "spark.yenbook.largestRecordBytes"
+# How many of the ledger's keys share a bucket, at most, when a key table is written.
+BUCKET_KEYS = "spark.yenbook.bucketKeys"
 # The most bytes of Parquet files in one batch of a stream. A larger file makes a batch of its own.
 BATCH_BYTES = "spark.yenbook.batchBytes"
 
@@ -41,7 +47,9 @@ _OPTION_DEFAULTS = {
     BROADCAST_BYTES: 32 * 2**20,
     SLICE_ROWS: 25_000,
     MOST_FOLDERS: 30,
-    LARGEST_UPLOAD_BYTES: 2**29,
+    LARGEST_UPLOAD_BYTES: 8 * 2**20,
+    LARGEST_RECORD_BYTES: 2**28,
+    BUCKET_KEYS: 1_000_000,
     BATCH_BYTES: 256 * 2**30,
 }
 
@@ -57,6 +65,11 @@ def option(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_OPTION_DEFAULTS[name])))
 
 
+def most_listed_keys(spark: SparkSession) -> int:
+    """How many keys a filter may spell out. Every task gets its own copy, so far fewer than could be broadcast."""
+    return min(option(spark, BROADCAST_BYTES) // 256, 5_000)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
