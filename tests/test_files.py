@@ -51,3 +51,17 @@ def test_a_large_table_is_replayed_in_batches_of_bounded_size(spark, tmp_path, c
     catch_up(writer.foreachBatch(lambda batch, _: batches.append([row.patch_id for row in batch.collect()])))
     assert [len(batch) for batch in batches] == [2] * 5
     assert sorted(sum(batches, [])) == list(range(10))
+
+
+def test_a_replacement_that_is_cut_off_leaves_the_old_file(spark, tmp_path, monkeypatch):
+    def write_half(session, path: str, content: bytes) -> None:
+        write(session, path, content[: len(content) // 2])
+        raise InterruptedError
+
+    path, write = f"{tmp_path}/dashboard.json", files.write_file
+    for content in (b"first", b"second"):
+        files.replace_file(spark, path, content)
+    monkeypatch.setattr(files, "write_file", write_half)
+    with pytest.raises(InterruptedError):
+        files.replace_file(spark, path, b"third")
+    assert files.read_text(spark, path) == "second" and not list(tmp_path.glob("*.draft"))

@@ -7,7 +7,7 @@ from yenbook.functions.dates import month_text
 from yenbook.operators import dashboard, periods
 from yenbook.schemas import ddl
 from yenbook.sources.books import Books, Replace
-from yenbook.sources.files import write_file
+from yenbook.sources.files import replace_file
 from yenbook.vocabulary import ANY_CURRENCY, ANY_SEGMENT
 
 
@@ -19,7 +19,7 @@ def export_dashboard(books: Books, folder: str | None = None) -> DataFrame:
     documents = dashboard.to_documents(dashboard.summary(books.read("ledger")))
     lines = sorted(line for (line,) in documents.select(F.to_json(F.struct("*"))).collect())
     path = f"{folder or books.root + '/exports'}/dashboard.json"
-    write_file(books.spark, path, "".join(f"{line}\n" for line in lines).encode())
+    replace_file(books.spark, path, "".join(f"{line}\n" for line in lines).encode())
     return books.spark.read.schema(ddl(dashboard.DOCUMENT_LAYOUT)).json(path, mode="FAILFAST")
 
 

@@ -17,6 +17,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _mounted_path(file_system, location) -> str:
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, independent of the working directory."""
     file_system, location = _locate(spark, path)
@@ -36,17 +40,6 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(parts[-len(pattern.split("/")) :]) for parts in found)
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The path, size and modification time in milliseconds of every file under a folder, whatever its name."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        path = status.getPath().toString()
-        if status.isDirectory():
-            yield from walk(spark, path)
-        else:
-            yield path, status.getLen(), status.getModificationTime()
-
-
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under a folder."""
     file_system, location = _locate(spark, folder)
@@ -104,13 +97,31 @@ def _claim_name(file_system, draft, location) -> bool:
     if file_system.getUri().getScheme() == "file":
         # A taken name is refused below as well, and a mount without hard links is left with the rename.
         with suppress(OSError):
-            os.link(*(file_system.makeQualified(name).toUri().getPath() for name in (draft, location)))
+            os.link(_mounted_path(file_system, draft), _mounted_path(file_system, location))
             return True
     return not file_system.exists(location) and file_system.rename(draft, location)
 
 
+def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content, whether or not it exists. Readers see the old content or the new, whole."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    try:
+        write_file(spark, draft.toString(), content)
+        if file_system.getUri().getScheme() == "file":
+            # There, Hadoop would delete the old file before it renames the new one.
+            os.replace(_mounted_path(file_system, draft), _mounted_path(file_system, location))
+        else:
+            hadoop = spark._jvm.org.apache.hadoop.fs
+            overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileUtil.rename(file_system, draft, location, overwrite)
+    finally:
+        file_system.delete(draft, False)
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Give a small file this content, whether or not it exists."""
+    """Give a small file this content in place, so that a stop may leave it cut off."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
