@@ -1,27 +1,18 @@
-"""A folder of CSV files as uploads, one for every file.
+"""A folder of CSV files as uploads, one for every file, whatever its name and size.
 
-Spark's file reader passes over empty files and over names that start with ``_`` or ``.``, and fails on very large
-files. Those are found by walking the folder's names, and executors read them through PyArrow. A file that is not
-UTF-8, or is too large, has a ``file_fault``, for which staging rejects it.
+Such an upload has no ``body``. It has its file's ``location``, ``length`` and ``modified_millis``, and is read only
+when it is parsed, so files that were staged before are never opened again.
 """
 
-import re
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yenbook.session import LARGEST_UPLOAD_BYTES, option
+from yenbook.session import BATCH_BYTES, option
 from yenbook.sources import files
+from yenbook.sources.arrivals import stream_arrivals
+from yenbook.sources.listings import list_files
 
 _CSV_FILES = "*.[cC][sS][vV]"
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# The files and folders that Spark does not list. It takes a name with "=" for a partition, and lists it.
-_HIDDEN_NAME = re.compile(r"/(?:\.|_[^/=]*(?:/|\Z))")
 
 
 def read_statement_folder(spark: SparkSession, folder: str, pattern: str = _CSV_FILES) -> DataFrame:
@@ -30,75 +21,32 @@ def read_statement_folder(spark: SparkSession, folder: str, pattern: str = _CSV_
     A file's ``upload_id`` follows from its path, size and time, so reading the folder again gives the
     same ids, and a corrected file a new one.
     """
-    root = files.absolute(spark, str(folder))
-    listed = _listed_files(spark.read, root, pattern)
-    return _as_uploads(listed.unionByName(_with_content(_unlisted_files(spark, root, pattern))))
+    return _as_uploads(list_files(spark, _existing(spark, folder), pattern))
 
 
 def stream_statement_folder(
     spark: SparkSession, folder: str, spool: str, pattern: str = _CSV_FILES, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The files arriving under a folder as a stream of uploads, like ``read_statement_folder``.
+    """The files arriving under a folder as a stream of uploads, with the ids that ``read_statement_folder`` gives.
 
-    A stream reads each path once, so a correction must arrive in another subfolder, under the same name. The files
-    that Spark passes over are looked for now, whenever the stream is set up. They reach it through ``spool``, a
-    folder that must last as long as the stream's checkpoint.
+    Each file comes once, and once more whenever it is replaced. The stream notes what it has seen in ``spool``, a
+    folder that must last as long as its checkpoint. A batch also ends at ``spark.yenbook.batchBytes``.
     """
-    root, spool = files.absolute(spark, str(folder)), str(spool)
-    unlisted = _unlisted_files(spark, root, pattern)
-    if has_spool := files.exists(spark, spool):
-        unlisted = unlisted.join(spark.read.schema(_WHOLE_FILE).parquet(spool), "path", "left_anti")
-    if not (has_spool and unlisted.isEmpty()):
-        _with_content(unlisted).write.mode("append").parquet(spool)
-    arrival = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_FILE_AGE}
-    spooled = spark.readStream.options(**arrival).schema(_WHOLE_FILE).parquet(spool)
-    return _as_uploads(_listed_files(spark.readStream.options(**arrival), root, pattern).unionByName(spooled))
-
-
-def _listed_files(reader, root: str, pattern: str) -> DataFrame:
-    found = reader.load(root, "binaryFile", _WHOLE_FILE, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.where(F.col("length").between(1, option(found.sparkSession, LARGEST_UPLOAD_BYTES)))
-
-
-def _unlisted_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    largest = option(spark, LARGEST_UPLOAD_BYTES)
-    unlisted = [
-        (path, length, millis)
-        for path, length, millis in files.walk(spark, root)
-        if fnmatchcase(path.rpartition("/")[2], pattern)
-        and (_HIDDEN_NAME.search(path.removeprefix(root)) or not 0 < length <= largest)
-    ]
-    described = spark.createDataFrame(unlisted, "path string, length bigint, millis bigint")
-    described = described.select("path", F.timestamp_millis("millis").alias("modificationTime"), "length")
-    return described if unlisted else described.limit(0)
-
-
-def _with_content(described: DataFrame) -> DataFrame:
-    """Add each file's ``content``, which is null if it is too large."""
-    largest = option(described.sparkSession, LARGEST_UPLOAD_BYTES)
-
-    def content(path: str, length: int) -> bytes | None:
-        if not 0 < length <= largest:
-            return None if length else b""
-        file_system, location = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", quote(path, safe="/:@")))
-        with file_system.open_input_file(location) as stream:
-            return stream.read()
+    root, log = _existing(spark, folder), files.absolute(spark, str(spool))
+    return _as_uploads(stream_arrivals(spark, root, log, pattern, files_per_batch, option(spark, BATCH_BYTES)))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
-            found = content(file["path"][0].as_py(), file["length"][0].as_py())
-            yield file.append_column("content", pa.array([found], pa.binary()))
 
-    return described.mapInArrow(read, _WHOLE_FILE)
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not files.exists(spark, str(folder)):
+        raise ValueError(f"there is no folder {folder}")
+    return files.absolute(spark, str(folder))
 
 
-def _as_uploads(whole_files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    fault = F.when(F.isnull("content"), "too_large").when(~F.is_valid_utf8(text), "bad_encoding")
-    return whole_files.select(
-        F.shiftrightunsigned(F.xxhash64("path", "length", "modificationTime"), 1).alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("source_file"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("body"),
-        fault.alias("file_fault"),
+def _as_uploads(listed: DataFrame) -> DataFrame:
+    modified = F.timestamp_millis("modified_millis")
+    return listed.select(
+        F.shiftrightunsigned(F.xxhash64("location", "length", modified), 1).alias("upload_id"),
+        F.substring_index("location", "/", -1).alias("source_file"),
+        modified.alias("uploaded_at"),
+        "*",
     )
