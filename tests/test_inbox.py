@@ -1,13 +1,24 @@
-"""No file of a statement folder goes unaccounted for."""
+"""No file of a statement folder goes unaccounted for. All statements here, the corrupted ones too, are made up."""
 
+import os
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import table, tuples
 from yenbook.jobs.statements import load_uploads
-from yenbook.session import LARGEST_UPLOAD_BYTES
+from yenbook.operators.upload_checks import header_usage, upload_rejections
+from yenbook.session import LARGEST_RECORD_BYTES, LARGEST_UPLOAD_BYTES
+from yenbook.sources.arrivals import ArrivalReader
 from yenbook.sources.books import Books
+from yenbook.sources.file_parts import split_files, with_bodies
 from yenbook.sources.inbox import read_statement_folder, stream_statement_folder
-from yenbook.streaming.bookings import book_uploads
+from yenbook.sources.statements import RECORD_COLUMNS, parse_uploads
+from yenbook.sources.tables import table_path
+from yenbook.streaming.bookings import book_uploads, stage_arrivals
 from yenbook.streaming.feeds import catch_up
 
 STATEMENT = "date,category2\n2025-07-01,資金移動\n"
@@ -15,35 +26,164 @@ FILES = {
     "_a 1%.csv": STATEMENT.encode(),
     ".b.csv": STATEMENT.encode(),
     "_dir/c.csv": STATEMENT.encode(),
-    "_month=7/d.csv": STATEMENT.encode(),
+    "_month=7/deeper/d[1].csv": STATEMENT.encode(),
     "empty.csv": b"",
-    "huge.csv": STATEMENT.encode() * 10,
+    "huge.csv": (STATEMENT + "2025-07-01,資金移動\n" * 19).encode(),
+    "huge_ragged.csv": (STATEMENT * 10 + "2025-07-01").encode(),
     "shift_jis.csv": STATEMENT.encode("shift_jis"),
     "_notes.txt": STATEMENT.encode(),
 }
+OUTCOMES = [
+    (".b.csv", "loaded", 1),
+    ("_a 1%.csv", "loaded", 1),
+    ("c.csv", "loaded", 1),
+    ("d[1].csv", "loaded", 1),
+    ("empty.csv", "empty", 0),
+    ("huge.csv", "loaded", 20),
+    ("huge_ragged.csv", "rejected", 0),
+    ("shift_jis.csv", "rejected", 0),
+]
+REJECTIONS = [("huge_ragged.csv", "cell_count", 20), ("shift_jis.csv", "bad_encoding", None)]
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    (tmp_path / "in box").mkdir()
+    return tmp_path / "in box"
+
+
+def _land(inbox: Path, contents: dict[str, bytes]) -> None:
+    """Move complete files into the folder."""
+    for name, content in contents.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox.parent / "draft").write_bytes(content)
+        (inbox.parent / "draft").replace(inbox / name)
+
+
+def _rejections(rejected) -> list[tuple]:
+    return tuples(rejected, "source_file", "reject_reason", "faulty_row_num")
 
 
 @pytest.mark.parametrize("as_stream", [False, True])
-def test_hidden_empty_huge_and_misencoded_files_are_all_reported(spark, tmp_path, configure, as_stream):
+def test_hidden_empty_huge_and_misencoded_files_are_all_reported(spark, tmp_path, inbox, configure, as_stream):
     configure({LARGEST_UPLOAD_BYTES: "100"})
-    inbox, books = tmp_path / "inbox", Books(spark, tmp_path / "books")
-    for name, content in FILES.items():
-        (inbox / name).parent.mkdir(exist_ok=True)
-        (inbox / name).write_bytes(content)
+    books = Books(spark, tmp_path / "books")
+    _land(inbox, FILES)
     if as_stream:
         for _ in range(2):
             catch_up(book_uploads(books, stream_statement_folder(spark, inbox, tmp_path / "spool")))
     else:
         load_uploads(books, read_statement_folder(spark, inbox))
-    assert tuples(books.read("upload_report"), "source_file", "status", "inserted") == [
-        (".b.csv", "loaded", 1),
-        ("_a 1%.csv", "loaded", 1),
-        ("c.csv", "loaded", 1),
-        ("d.csv", "loaded", 1),
-        ("empty.csv", "empty", 0),
-        ("huge.csv", "rejected", 0),
-        ("shift_jis.csv", "rejected", 0),
+    assert tuples(books.read("upload_report"), "source_file", "status", "inserted") == OUTCOMES
+    assert _rejections(books.read("rejected_uploads")) == REJECTIONS
+    assert tuples(books.read("ledger"), "category2_name") == [("資金移動",)] * 24
+
+
+def test_a_running_stream_reports_each_file_once_whenever_it_arrives(spark, tmp_path, inbox, configure):
+    configure({LARGEST_UPLOAD_BYTES: "100"})
+    books = Books(spark, tmp_path / "books")
+    query = stage_arrivals(books, stream_statement_folder(spark, inbox, tmp_path / "spool")).start()
+    try:
+        query.processAllAvailable()
+        _land(inbox, FILES)
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(OUTCOMES)
+    assert tuples(books.read("staged_uploads"), "source_file", "status", "staged") == OUTCOMES
+    assert _rejections(books.read("rejected_uploads")) == REJECTIONS
+    assert tuples(books.read("staged_uploads"), "upload_id") == tuples(read_statement_folder(spark, inbox), "upload_id")
+
+
+def test_a_stopped_stream_catches_up_in_bounded_batches(spark, tmp_path, inbox, stopped_at_commit):
+    def run() -> None:
+        catch_up(stage_arrivals(books, stream_statement_folder(spark, inbox, tmp_path / "spool", files_per_batch=2)))
+
+    books = Books(spark, tmp_path / "books")
+    _land(inbox, {f"{number}.csv": STATEMENT.encode() for number in range(5)})
+    with stopped_at_commit(2):
+        run()
+    assert books.read("staged_rows").count() == 2
+    run()
+    assert tuples(books.read("staged_rows"), "source_file") == [(f"{number}.csv",) for number in range(5)]
+    assert len(books.folders("staged_uploads")) == 3
+
+
+def test_the_source_logs_old_files_first_and_a_replaced_file_again(tmp_path, inbox):
+    def start() -> ArrivalReader:
+        return ArrivalReader(f"file:{inbox}", f"file:{tmp_path}/log", "*.csv", files_per_batch=3, bytes_per_batch=10)
+
+    for age, (name, size) in enumerate({"e": 1, "d": 1, "c": 30, "b": 4, "a": 6}.items()):
+        _land(inbox, {f"{name}.csv": b"x" * size})
+        os.utime(inbox / f"{name}.csv", (100 - age, 100 - age))
+    assert start().latestOffset() == {"batches": 1}
+    reader = start()
+    assert [reader.latestOffset()["batches"] for _ in range(3)] == [2, 3, 3]
+    _land(inbox, {"a.csv": b"y" * 6})
+    batches = map(start().read, reader.partitions(reader.initialOffset(), reader.latestOffset()))
+    names = [[Path(path).stem for part in batch for path in part["location"].to_pylist()] for batch in batches]
+    assert names == [["a", "b"], ["c"], ["d", "e"], ["a"]]
+
+
+def _tangled_bodies(count: int) -> list[str]:
+    draw, cells = random.Random(7), ["", "a", "円", ' "b,\r\n" ', '"""\n\n"""', "﻿", '"\r"']
+    faults, ends = ['"', ",", 'x"y"', *[""] * 40], ["\n", "\r\n", "\r", "\n　 \n\n"]
+    lines = [",".join(draw.choices(cells, k=2)) + draw.choice(faults) + draw.choice(ends) for _ in range(500)]
+    starts = ["memo,内容\n", "﻿\r\n \n\n\n\n\n\n\n\n\nmemo,内容\r", "\n" * 30]
+    return [draw.choice(starts) + "".join(draw.choices(lines, k=draw.randrange(9))).rstrip() for _ in range(count)]
+
+
+@pytest.mark.parametrize("part_bytes", [3, 64])
+def test_split_files_give_the_rows_and_faults_of_whole_ones(spark, sample, inbox, configure, part_bytes):
+    edited = pq.read_table(table_path(sample, "edited_statement_files"))["body"].to_pylist()
+    bodies = {f"{number}.csv": body for number, body in enumerate(_tangled_bodies(150) + edited[: 4 * part_bytes])}
+    _land(inbox, {name: body.encode() for name, body in bodies.items()})
+    configure({LARGEST_UPLOAD_BYTES: str(part_bytes)})
+    whole = table(spark, "statement_files", [{"source_file": name, "body": body} for name, body in bodies.items()])
+    split = read_statement_folder(spark, inbox)
+    columns = ("source_file", "upload_fault", "faulty_row_num", *RECORD_COLUMNS)
+    expected = tuples(parse_uploads(whole), *columns)
+    assert tuples(parse_uploads(split), *columns) == expected
+    assert {fault for _, fault, *_ in expected} == {None, "broken_quoting", "cell_count"}
+    usage = ("header", "uploads", "records")
+    assert tuples(header_usage(split), *usage) == tuples(header_usage(whole), *usage)
+
+
+def test_one_large_file_is_read_evenly_by_several_tasks(spark, inbox, configure):
+    configure({LARGEST_UPLOAD_BYTES: "1000"})
+    _land(inbox, {"large.csv": b"amount,memo\n" + b'1,"two\nlines"\n' * 20_000})
+    parts = with_bodies(split_files(read_statement_folder(spark, inbox)))
+    sizes = [size for _, size in parts.groupBy(F.spark_partition_id()).agg(F.sum(F.length("body"))).collect()]
+    assert sum(sizes) == (inbox / "large.csv").stat().st_size
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) < 3_000
+
+
+def test_faults_that_only_a_file_can_have(spark, inbox, configure):
+    configure({LARGEST_UPLOAD_BYTES: "20", LARGEST_RECORD_BYTES: "100"})
+    sound = b"memo\n" + b"a\n" * 30
+    contents = {
+        "fits.csv": sound + b'"' + b"\n" * 97 + b'"\n' + sound,
+        "long.csv": sound + b'"' + b"\n" * 200 + b'"\n' + sound,
+        "open.csv": sound + b'"' + sound * 9,
+        "late_byte.csv": sound + b"\xff",
+        "grown.csv": sound,
+        "gone.csv": b"memo",
+    }
+    _land(inbox, contents)
+    uploads = read_statement_folder(spark, inbox)
+    _land(inbox, {"grown.csv": sound * 2})
+    (inbox / "gone.csv").rename(inbox / "gone.txt")
+    assert _rejections(upload_rejections(uploads)) == [
+        ("gone.csv", "changed", None),
+        ("grown.csv", "changed", None),
+        ("late_byte.csv", "bad_encoding", None),
+        ("long.csv", "too_large", 31),
+        ("open.csv", "broken_quoting", 31),
     ]
-    rejected = tuples(books.read("rejected_uploads"), "source_file", "reject_reason")
-    assert rejected == [("huge.csv", "too_large"), ("shift_jis.csv", "bad_encoding")]
-    assert tuples(books.read("ledger"), "category2_name") == [("資金移動",)] * 4
+
+
+def test_an_empty_folder_has_no_uploads_and_a_missing_one_is_refused(spark, inbox):
+    assert parse_uploads(read_statement_folder(spark, inbox)).isEmpty()
+    with pytest.raises(ValueError, match="no folder"):
+        read_statement_folder(spark, inbox / "misspelled")

@@ -41,12 +41,12 @@ def header_usage(uploads: DataFrame) -> DataFrame:
     headers = F.when(F.isnull("upload_fault"), F.array_distinct("header"))
     return (
         checked_uploads(uploads)
-        .withColumn("records", F.size("lines") - 1)
-        .select("uploaded_at", "records", F.explode(headers).alias("header"))
+        .withColumn("records", F.size("records"))
+        .select("uploaded_at", "records", "rows_before", F.explode(headers).alias("header"))
         .groupBy("header")
         .agg(
             mapped("header", fields).alias("field"),
-            F.count("*").alias("uploads"),
+            F.count_if(F.col("rows_before") == 0).alias("uploads"),
             F.sum("records").alias("records"),
             F.min("uploaded_at").alias("first_seen"),
             F.max("uploaded_at").alias("last_seen"),

@@ -1,16 +1,21 @@
 """CSV statements, each with a header of its own.
 
 Spark's CSV reader applies one header to all files and cannot reject a file whole, so an upload is kept
-as one text and cut into records and cells by regular expressions.
+as one text and cut into records and cells by regular expressions. An upload holds that text as its ``body``, or
+names a file as ``inbox`` does. A large file is taken in parts, each of which is checked as if it were a file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yenbook.frames import spread
 from yenbook.functions.numbers import lenient_number
 from yenbook.functions.text import null_to_empty, strip
+from yenbook.operators.joins import broadcast_if_small
 from yenbook.schemas import STAGED_ROWS
+from yenbook.session import LARGEST_UPLOAD_BYTES, option
+from yenbook.sources.file_parts import split_files, whole_files, with_bodies
+from yenbook.sources.scratch import materialize
 from yenbook.vocabulary import HEADER_ALIASES
 
 UPLOAD_COLUMNS = ("upload_id", "source_file", "uploaded_at")
@@ -19,6 +24,10 @@ NUMBER_FIELDS = ("amount", "rate", "jpy_amount")
 REJECTION_COLUMNS = ("upload_fault", "faulty_row_num", "rejected_body")
 
 _PER_UPLOAD = (*UPLOAD_COLUMNS, *REJECTION_COLUMNS)
+_CHECKED = (*_PER_UPLOAD, "header", "records", "rows_before")
+# The faults of a file as a whole, and then those of a record. Of several, the first in this order is reported.
+_FILE_FAULTS = ("changed", "bad_encoding")
+_FAULTS = (*_FILE_FAULTS, "broken_quoting", "too_large", "cell_count")
 
 # RFC 4180, except that a quoted cell may be padded. Possessive quantifiers keep matching linear.
 _SPACE = r"\p{IsWhite_Space}*+"
@@ -35,7 +44,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each sound upload, with its cells cleaned into the staging fields.
 
     An upload without records has a single row with a null ``row_num``. So has a rejected upload, whose
-    fault is described as in ``checked_uploads`` and whose text is kept as ``rejected_body``.
+    fault is described as in ``checked_uploads``.
     """
     numbers = {name: lenient_number(name, STAGED_ROWS[name]) for name in NUMBER_FIELDS}
     codes = {"flow_type": F.upper(F.coalesce("flow_type", F.lit("IN"))), "currency": F.upper("currency")}
@@ -44,28 +53,85 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 def record_texts(uploads: DataFrame) -> DataFrame:
     """Like ``parse_uploads``, but each field still holds the text of its cell."""
-    lines = F.col("lines")
-    records = F.when(F.isnull("upload_fault"), F.slice(lines, 2, F.size(lines)))
     split = (
         checked_uploads(uploads)
         .withColumn("places", _alias_places(F.col("header")))
-        .withColumn("rejected_body", F.when(F.isnotnull("upload_fault"), F.col("body")))
-        .select(*_PER_UPLOAD, "places", F.posexplode_outer(records).alias("index", "record"))
-        .withColumn("row_num", F.col("index") + 1)
+        .select(*_PER_UPLOAD, "places", "rows_before", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("row_num", F.col("rows_before") + F.col("index") + 1)
     )
-    # A file is cut up by one task, but its records are cleaned by all, however large it is.
+    # A text is cut up by one task, but its records are cleaned by all, however large it is.
     return _resolve_fields(split.repartition("upload_id", "row_num"))
 
 
 def checked_uploads(uploads: DataFrame) -> DataFrame:
-    """Add each upload's non-blank ``lines``, the cells of its ``header`` and its ``upload_fault``, if any.
+    """Each upload with the cells of its ``header`` and the texts of its ``records``, or else its ``upload_fault``.
 
-    That is ``broken_quoting`` or ``cell_count``. ``faulty_row_num`` is the first record with a fault of
-    either kind, where 0 is the header. An upload's ``file_fault`` comes before both, and names no record.
+    A sound file that was split has a row for each part with records, and ``rows_before`` counts the earlier ones.
+
+    The fault is ``broken_quoting``, ``cell_count`` or one of those of ``file_parts.with_bodies``. ``faulty_row_num`` is
+    the first record with any fault, where 0 is the header, and null if the fault is not a record's. The text is kept
+    as ``rejected_body``, unless the file was split.
     """
+    if "body" in uploads.columns:
+        return _unsplit(_checked_texts(spread(uploads)))
+    is_large = F.col("length") > option(uploads.sparkSession, LARGEST_UPLOAD_BYTES)
+    small, large = _unsplit(_checked_texts(with_bodies(whole_files(uploads.where(~is_large))))), uploads.where(is_large)
+    return small if large.isEmpty() else small.union(_rejoined(_checked_texts(with_bodies(split_files(large)))))
+
+
+def _records(lines_before: Column) -> dict[str, Column]:
+    first = F.when(lines_before == 0, 2).otherwise(1)
+    records = F.when(F.isnull("upload_fault"), F.slice("lines", first, F.size("lines")))
+    return {"records": records, "rows_before": F.greatest(lines_before - 1, F.lit(0)).cast("int")}
+
+
+def _unsplit(checked: DataFrame) -> DataFrame:
+    rejected_body = F.when(F.isnotnull("upload_fault"), F.col("body"))
+    return checked.withColumns({"rejected_body": rejected_body, **_records(F.lit(0))}).select(*_CHECKED)
+
+
+def _rejoined(checked: DataFrame) -> DataFrame:
+    """Parts that were checked on their own, under their files' headers and verdicts.
+
+    A file is sound if each part is, and each starts with as many cells as the header has. The parts are stored, so that
+    the very text that was checked is staged. The windows see only a few figures per part, and none of its records.
+    """
+    findings = ("upload_id", "start", "header", "upload_fault", "faulty_row_num", "line_count")
+    counted = checked.withColumn("line_count", F.size("lines"))
+    parts = materialize(counted.select(*findings, "source_file", "uploaded_at", "lines"))
+    in_order = Window.partitionBy("upload_id").orderBy("start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = parts.select(
+        *findings,
+        (F.sum("line_count").over(in_order) - F.col("line_count")).alias("lines_before"),
+        F.first("header", ignorenulls=True).over(whole).alias("file_header"),
+    )
+    is_ragged = F.array_size("header") != F.array_size("file_header")
+    fault = F.coalesce("upload_fault", F.when(is_ragged, "cell_count"))
+    faulty_line = F.col("lines_before") + F.when(is_ragged, 0).otherwise(F.zeroifnull("faulty_row_num"))
+    verdict = F.min_by(fault, F.array_position(F.lit(list(_FAULTS)), fault)).over(whole)
+    first_faulty_line = F.min(F.when(F.isnotnull(fault), faulty_line)).over(whole)
+    has_records = F.isnull(verdict) & (F.col("line_count") > (F.col("lines_before") == 0).cast("int"))
+    stands_for_file = (F.col("start") == 0) & (F.isnotnull(verdict) | (F.sum("line_count").over(whole) < 2))
+    verdicts = placed.select(
+        *("upload_id", "start", "lines_before"),
+        F.col("file_header").alias("header"),
+        verdict.alias("upload_fault"),
+        F.when(~verdict.isin(*_FILE_FAULTS), first_faulty_line).cast("int").alias("faulty_row_num"),
+        (has_records | stands_for_file).alias("is_needed"),
+    )
+    needed = broadcast_if_small(materialize(verdicts.where("is_needed")))
+    joined = parts.select(*UPLOAD_COLUMNS, "start", "lines").join(needed, ["upload_id", "start"])
+    rejected_body = F.lit(None).cast("string")
+    return joined.withColumns({"rejected_body": rejected_body, **_records(F.col("lines_before"))}).select(*_CHECKED)
+
+
+def _checked_texts(uploads: DataFrame) -> DataFrame:
+    """Add each body's non-blank ``lines``, the cells of the first as ``header``, and its fault and faulty line."""
     file_fault = F.col("file_fault") if "file_fault" in uploads.columns else F.lit(None)
     text, is_rejected = F.col("text"), F.isnotnull("upload_fault") & F.isnull(file_fault)
-    has_mark = F.col("body").startswith("\N{BYTE ORDER MARK}")
+    starts_file = F.col("start") == 0 if "start" in uploads.columns else F.lit(True)
+    has_mark = starts_file & F.col("body").startswith("\N{BYTE ORDER MARK}")
     commas = F.greatest(F.array_size("header") - 1, F.lit(0))
     sound_start = F.format_string(_SOUND_START_WITH_N_COMMAS, commas)
     fault = (
@@ -74,8 +140,7 @@ def checked_uploads(uploads: DataFrame) -> DataFrame:
         .otherwise("broken_quoting")
     )
     return (
-        spread(uploads)
-        .withColumn("text", F.concat(F.substr("body", F.when(has_mark, 2).otherwise(1)), F.lit("\n")))
+        uploads.withColumn("text", F.concat(F.substr("body", F.when(has_mark, 2).otherwise(1)), F.lit("\n")))
         .withColumn("lines", _lines(text))
         .withColumn("header", _cells(F.get("lines", 0)))
         .withColumn("upload_fault", F.coalesce(file_fault, fault))
