@@ -14,6 +14,7 @@ from yenbook.operators.accounts import name_variants
 from yenbook.operators.categories import totals_by_path
 from yenbook.operators.components import component_roots
 from yenbook.operators.joins import likely_matches, lookup, upsert
+from yenbook.operators.months import join_by_month
 from yenbook.operators.similar_files import similar_files
 from yenbook.session import BROADCAST_BYTES
 
@@ -86,6 +87,25 @@ def test_no_task_gets_a_whole_hot_key(spark, lopsided, as_if_huge, configure):
     assert _largest_share(running.with_running(lopsided, ["key"], ["place"], {"n": running.position()})) < 0.3
 
 
+def test_identical_rows_with_columns_that_cannot_be_hashed_are_spread_too(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = "if(id % 3 = 0, -1, id) AS key", "map('a', 1) AS `odd.name`", "parse_json('[1]') AS extra"
+    joined = lookup(spark.range(3_000).selectExpr(*columns), spark.range(-1, 5).toDF("key"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 600 and joined.columns == ["key", "odd.name", "extra"]
+
+
+def test_a_month_with_a_third_of_the_entries_gets_a_third_of_the_tasks(spark, as_if_huge, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    day = "add_months(DATE '2023-01-15', if(id % 3 = 0, 7, int(id % 35))) AS trade_date"
+    entries = spark.range(64_000).selectExpr("id", day)
+    changes = entries.where("id % 2 = 0").selectExpr("id", "trunc(trade_date, 'month') AS ledger_month", "-id AS new")
+    joined = join_by_month(entries, changes)
+    assert tuples(joined, "id", "new") == [(number, None if number % 2 else -number) for number in range(64_000)]
+    files = joined.groupBy(F.spark_partition_id().alias("task"), "trade_date").count().toPandas()
+    assert files.groupby("task")["count"].sum().max() < 1.2 * 1_000 and len(files) < 64 + 35
+
+
 def test_rows_of_one_microsecond_are_split_too(lopsided, as_if_huge, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = lopsided.withColumn("at", F.lit("2025-07-01T00:00:00.123456Z").cast("timestamp"))
@@ -100,11 +120,11 @@ def test_one_month_of_many_category_paths_is_shared_by_many_tasks(spark, configu
     assert _largest_share(totals) < 0.5
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "picked"), [(1000, 2), (0, 6)])
+@pytest.mark.parametrize(("broadcast_bytes", "picked"), [(10_000, 3), (500, 3), (0, 5)])
 def test_a_batch_picks_out_each_of_its_rows_once(spark, configure, broadcast_bytes, picked):
     configure({BROADCAST_BYTES: str(broadcast_bytes)})
-    matches = tuples(likely_matches(spark.range(6), spark.range(4, 9), "id"))
-    assert len(matches) == len(set(matches)) == picked and {(4,), (5,)} <= set(matches)
+    matches = tuples(likely_matches(spark.range(6), spark.range(1, 9, 2).union(spark.range(5, 6)), "id"))
+    assert len(matches) == len(set(matches)) == picked and {(1,), (3,), (5,)} <= set(matches)
 
 
 def test_one_account_of_many_spellings_is_shared_by_many_tasks(spark, as_if_huge, configure):

@@ -7,15 +7,14 @@ import math
 from collections.abc import Collection, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import date_literal, in_months, month_before, month_of, parse_month
 from yenbook.functions.text import ColumnOrName
-from yenbook.session import shuffle_partitions
-
-# Buckets reach tasks by hash, so there are several per task to even them out.
-_BUCKETS_PER_TASK = 4
+from yenbook.session import SLICE_ROWS, option, shuffle_partitions
 
 
 def by_month(keys: Sequence[str]) -> WindowSpec:
@@ -103,19 +102,33 @@ def distinct_months(rows: DataFrame, day: ColumnOrName) -> list[date]:
     return sorted(row.month for row in months.collect())
 
 
-def join_by_month(entries: DataFrame, changes: DataFrame, months: Collection[date]) -> DataFrame:
-    """Left-join the entries of some months to at most one change per ``id``, and leave them grouped by month.
+def by_trade_month(entries: DataFrame) -> DataFrame:
+    """The entries arranged so that each task holds few months, and a large month has several tasks."""
+    return entries.withColumn("_month", month_of("trade_date")).hint("rebalance", "_month").drop("_month")
 
-    A change has its entry's ``ledger_date``. A plain join would scatter each month over all tasks, so that storing
-    the result took a second shuffle. Here both sides meet in buckets of one month each.
-    """
-    buckets = math.ceil(_BUCKETS_PER_TASK * shuffle_partitions(entries.sparkSession) / max(len(months), 1))
 
-    def placed(rows: DataFrame, day: str, name: str) -> DataFrame:
-        bucket = F.struct(month_of(day).alias("month"), F.pmod(F.xxhash64("id"), buckets).alias("part"))
-        return rows.select(bucket.alias("bucket"), "id", F.struct(*rows.drop("id").columns).alias(name))
+def join_by_month(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Left-join entries to at most one change per ``id``, and leave them grouped by month, in tasks of equal size.
 
-    sides = placed(entries, "trade_date", "entry"), placed(changes, "ledger_date", "change")
-    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition("bucket")
-    change = F.first("change", ignorenulls=True).over(Window.partitionBy("bucket", "id"))
+    A change has its entry's ``ledger_month``. A plain join would scatter each month over all tasks, so that storing
+    the result took a second shuffle. Here the months are laid end to end, each as long as it has entries, and that line
+    is cut evenly into tasks. An id's hash gives its place within its month, on both sides alike.
+    """
+    spark = entries.sparkSession
+    months = entries.groupBy(month_of("trade_date").alias("_month")).agg(F.count("*").alias("_size")).toArrow()
+    months = months.sort_by("_month")
+    starts = np.append(0, np.cumsum(months["_size"].to_numpy()))
+    total = max(int(starts[-1]), 1)
+    tasks = min(math.ceil(total / option(spark, SLICE_ROWS)), shuffle_partitions(spark))
+    # The calendar bounds this table.
+    line = F.broadcast(spark.createDataFrame(months.append_column("_start", pa.array(starts[:-1], pa.int64()))))
+    task = F.expr(f"int((_start + pmod(xxhash64(id), _size)) * {tasks} div {total}) AS task")
+
+    def placed(rows: DataFrame, month: Column, name: str) -> DataFrame:
+        whole = rows.select(month.alias("month"), "id", F.struct(*rows.drop("id").columns).alias(name))
+        return whole.join(line, F.expr("month <=> _month")).select(task, "id", name)
+
+    sides = placed(entries, month_of("trade_date"), "entry"), placed(changes, F.col("ledger_month"), "change")
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartitionById(tasks, "task")
+    change = F.first("change", ignorenulls=True).over(Window.partitionBy("task", "id"))
     return both.withColumn("change", change).where(F.isnotnull("entry")).select("id", "entry.*", "change.*")
