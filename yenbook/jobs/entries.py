@@ -1,17 +1,21 @@
 """Jobs that add, edit and store ledger entries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.functions.dates import parse_month
-from yenbook.jobs.history import unseen
+from yenbook.functions.dates import month_of, parse_month
+from yenbook.jobs.history import DECIDED_PATCHES, since_oldest, unseen
+from yenbook.jobs.ledger_keys import LedgerKeys, keys_unchanged
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
 from yenbook.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from yenbook.operators.months import distinct_months, join_by_month
 from yenbook.operators.periods import control_totals
-from yenbook.operators.running import highest_id, with_new_ids
+from yenbook.operators.running import with_new_ids
+from yenbook.schemas import ENTRY_PATCHES
 from yenbook.session import side_by_side
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize
@@ -29,12 +33,10 @@ def load_requests(books: Books, requests: DataFrame, step: Step | None = None) -
     Refused requests go to ``rejected_requests``, as typed. ``request_origins`` remembers which request made each
     entry. An entry is rewritten only if an earlier request with its hash arrives late and is worded otherwise.
     """
-    ledger = books.read("ledger")
+    keys = LedgerKeys(books)
     valued = materialize(typed_entries.value_requests(typed_entries.validate_requests(requests), stored_rates(books)))
-    firsts, last_id = side_by_side(
-        books.spark, lambda: materialize(typed_entries.first_requests(valued, ledger)), lambda: highest_id(ledger)
-    )
-    created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, last_id)
+    firsts = materialize(typed_entries.first_requests(valued, keys.find(valued, "source_hash")))
+    created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, keys.last_id)
     known, makers = firsts.where(F.isnotnull("id")), created
     change = Append(typed_entries.as_ledger_entries(created))
     if books.has("request_origins"):
@@ -42,11 +44,12 @@ def load_requests(books: Books, requests: DataFrame, step: Step | None = None) -
         change = _with_rewordings(books, change, earlier)
         makers = created.unionByName(earlier, allowMissingColumns=True)
     reasons = valued.where(F.isnotnull("reject_reason")).select("as_typed.*", "reject_reason")
-    books.commit(
+    keys.commit(
+        created,
         step,
         ledger=change,
         request_origins=Append(typed_entries.origins(makers)),
-        rejected_requests=Append(reasons, key=["request_id"]),
+        rejected_requests=Append(unseen(books, "rejected_requests", reasons, "request_id")),
         request_receipts=Replace(typed_entries.receipts(valued, created, known)),
     )
     return books.read("request_receipts")
@@ -73,45 +76,58 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
     each run follows on the last. The commit notes how many ``patches`` each entry took.
     """
     rules = patching.CLEARING_RULES if clearing else patching.CURRENT_RULES
-    for decided in ("applied_patches", "rejected_patches"):
-        patches = unseen(books, decided, patches, "patch_id")
-    checked = materialize(patching.check_patches(patches, books.read("ledger"), rules))
+    if books.has("applied_patches"):
+        patches = materialize(unseen(books, DECIDED_PATCHES, patches, "patch_id"))
+    keys = LedgerKeys(books)
+    named = materialize(keys.find(patches.select(F.col("entry_id").alias("id")), "id"))
+    if clearing:
+        # These rules also need the figures as booked, which only the entries' own months have.
+        checked = patching.check_patches(patches, books.read("ledger", distinct_months(named, "month_start")), rules)
+    else:
+        checked = patching.check_against(patches, named.drop("source_hash"), rules)
+    checked = materialize(checked)
     edits = patching.applied(checked)
-    months, few_edits = side_by_side(
-        books.spark,
-        lambda: distinct_months(edits, "booked.trade_date"),
-        lambda: fits_broadcast(edits.select(*patches.columns)),
-    )
     folded = patching.fold_clearing_edits(edits) if clearing else patching.fold_edits(edits, _applied_to(books, edits))
-    stored = books.read("ledger", months)
-    if few_edits:
-        untouched = stored.join(F.broadcast(edits.selectExpr("entry_id AS id")), "id", "left_anti")
-        joined = stored.join(F.broadcast(folded), "id")
-        change = Replace(patching.edited_entries(joined), months, kept=untouched, note="patches")
-    else:
-        joined = join_by_month(stored, folded, months)
-        change = Replace(patching.edited_entries(joined), months, regroup=False, grouped=True, note="patches")
-    books.commit(
+    redated = folded.select("id", F.col("set_trade_date.value").alias("trade_date"), "ledger_month")
+    keys.commit(
+        redated.where(month_of("trade_date") != F.col("ledger_month")).join(named, "id"),
         step,
-        ledger=change,
+        ledger=_edited_months(books, edits, folded),
         applied_patches=Append(edits.select(*patches.columns)),
-        rejected_patches=Append(patching.refused(checked).select(*patches.columns, "status"), key=["patch_id"]),
+        rejected_patches=Append(patching.refused(checked).select(*patches.columns, "status")),
         patch_report=Replace(checked.groupBy("status").agg(F.count("*").alias("patches"))),
     )
     return books.read("patch_report")
 
 
+def _edited_months(books: Books, edits: DataFrame, folded: DataFrame) -> Replace:
+    """The months of the edited entries, after the edits. Few edits leave the other entries out of every shuffle."""
+    months, few_edits = side_by_side(
+        books.spark,
+        partial(distinct_months, edits, "booked.month_start"),
+        partial(fits_broadcast, edits.select(*ENTRY_PATCHES)),
+    )
+    stored = books.read("ledger", months)
+    if not few_edits:
+        entries = patching.edited_entries(join_by_month(stored, folded))
+        return Replace(entries, months, regroup=False, grouped=True, note="patches")
+    untouched = stored.join(F.broadcast(edits.selectExpr("entry_id AS id")), "id", "left_anti")
+    entries = patching.edited_entries(stored.join(F.broadcast(folded), "id"))
+    return Replace(entries, months, kept=untouched, note="patches")
+
+
 def _applied_to(books: Books, edits: DataFrame) -> DataFrame | None:
-    """What earlier runs did to the entries that these edits change."""
+    """What earlier runs did to these edits' entries, as far as it can be newer than one of them."""
     if not books.has("applied_patches"):
         return None
-    entries = edits.select("entry_id").distinct()
-    return patching.read_edits(lookup(books.read("applied_patches"), entries, ["entry_id"], "left_semi"))
+    recent = since_oldest(books.read("applied_patches"), edits, "received_at")
+    return patching.read_edits(lookup(recent, edits.select("entry_id").distinct(), ["entry_id"], "left_semi"))
 
 
 def backfill_category(books: Books, month: str, flow: str, category_id: int) -> DataFrame:
     """Give a category to one ``YYYY-MM`` month's entries of one flow that have none. Returns their ids."""
     chosen = parse_month(month)
     entries = patching.backfill_category(books.read("ledger", [chosen]), chosen, flow, category_id)
-    books.commit(ledger=Replace(entries, [chosen], regroup=False, note="filled"))
+    with keys_unchanged(books):
+        books.commit(ledger=Replace(entries, [chosen], regroup=False, note="filled"))
     return entries.where("filled").select("id")

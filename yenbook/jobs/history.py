@@ -2,19 +2,32 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yenbook.operators.joins import likely_matches
 from yenbook.sources.books import Books
 
+# A patch in one of these tables is skipped when it is sent again.
+DECIDED_PATCHES = ("applied_patches", "rejected_patches")
 
-def unseen(books: Books, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key``, an id, the named table does not hold yet. Copies of a row may be dropped."""
-    if not books.has(name):
+
+def unseen(books: Books, names: str | Collection[str], rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, an id, the named table or tables do not hold yet. Copies of a row may be dropped."""
+    names = [names] if isinstance(names, str) else names
+    stored = [books.read(name).select(key) for name in names if books.has(name)]
+    if not stored:
         return rows
     # Dropping copies first keeps a row that was delivered very often from skewing the join.
-    return rows.distinct().join(likely_matches(books.read(name), rows, key), key, "left_anti")
+    return rows.distinct().join(likely_matches(reduce(DataFrame.union, stored), rows, key), key, "left_anti")
+
+
+def since_oldest(table: DataFrame, batch: DataFrame, instant: str) -> DataFrame:
+    """The table's rows from the batch's oldest ``instant`` on. It goes to the scan, which can skip what is older."""
+    [(oldest,)] = batch.agg(F.unix_micros(F.min(instant))).collect()
+    return table.where(F.col(instant) >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
 
 
 def with_stored(books: Books, name: str, rows: DataFrame, months: Collection[date] | None = None) -> DataFrame:

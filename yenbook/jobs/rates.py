@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import as_utc, in_months, month_of, open_months, trade_month
-from yenbook.jobs.history import unseen, with_stored
+from yenbook.jobs.history import since_oldest, unseen, with_stored
+from yenbook.jobs.ledger_keys import keys_unchanged
 from yenbook.operators import quotes, rate_tables
 from yenbook.operators.currencies import currency_universe
 from yenbook.operators.joins import lookup
@@ -108,7 +109,8 @@ def revalue_ledger(books: Books, months: Months = None, rate_only: bool = False)
     report = revalued.groupBy(trade_month()).agg(
         F.count("*").alias("entries"), F.count_if("revalued").alias("revalued")
     )
-    books.commit(ledger=Replace(revalued, months, regroup=False), revaluation_report=Replace(report))
+    with keys_unchanged(books):
+        books.commit(ledger=Replace(revalued, months, regroup=False), revaluation_report=Replace(report))
     return books.read("revaluation_report")
 
 
@@ -118,7 +120,8 @@ def sync_rates(books: Books, payloads: DataFrame, months: Months = None, step: S
     A code without usable data keeps its old rate. Returns ``sync_report``: per month the codes
     ``refreshed``, those ``not_refreshed`` and the number of entries ``revalued``.
     """
-    books.commit(step, **_sync_from(books, payloads, quotes.ledger_coin_ticks(payloads), months))
+    with keys_unchanged(books):
+        books.commit(step, **_sync_from(books, payloads, quotes.ledger_coin_ticks(payloads), months))
     return books.read("sync_report")
 
 
@@ -134,11 +137,9 @@ def sync_open_months(books: Books, payloads: DataFrame, run_time: datetime, mont
     charts = _new_payloads(books, fetched.where(is_ledger_chart), "parsed_charts")
     new_ticks = materialize(quotes.with_tick_day(coin_ticks(charts)))
     ticks = with_stored(books, "landed_ticks", new_ticks, months).where(is_fetched & in_months("tick_day", months))
-    books.commit(
-        landed_ticks=Append(new_ticks),
-        parsed_charts=Append(charts.select("payload_id")),
-        **_sync_from(books, fetched, quotes.latest_ticks(ticks), months),
-    )
+    changes = _sync_from(books, fetched, quotes.latest_ticks(ticks), months)
+    with keys_unchanged(books):
+        books.commit(landed_ticks=Append(new_ticks), parsed_charts=Append(charts.select("payload_id")), **changes)
     return books.read("sync_report")
 
 
@@ -146,13 +147,8 @@ def _new_payloads(books: Books, payloads: DataFrame, *tables: str) -> DataFrame:
     """The payloads in none of these tables. The oldest one's time goes to the scan, which can skip older bodies."""
     if not any(map(books.has, tables)):
         return payloads
-    new = payloads.select("payload_id", "fetched_at")
-    for name in tables:
-        new = unseen(books, name, new, "payload_id")
-    new = materialize(new)
-    [(oldest,)] = new.agg(F.unix_micros(F.min("fetched_at"))).collect()
-    recent = payloads.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-    return lookup(recent, new.select("payload_id"), ["payload_id"], "left_semi")
+    new = materialize(unseen(books, tables, payloads.select("payload_id", "fetched_at"), "payload_id"))
+    return lookup(since_oldest(payloads, new, "fetched_at"), new.select("payload_id"), ["payload_id"], "left_semi")
 
 
 def _sync_from(books: Books, payloads: DataFrame, ticks: DataFrame, months: Months) -> dict[str, Replace]:

@@ -7,28 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.frames import spread
+from yenbook.functions.dates import month_of
 from yenbook.functions.numbers import yen_sum
-from yenbook.jobs.history import unseen
+from yenbook.jobs.history import DECIDED_PATCHES, unseen, with_stored
+from yenbook.jobs.ledger_keys import LedgerKeys
 from yenbook.jobs.rates import stored_rates
-from yenbook.operators.joins import fits_broadcast, likely_matches
-from yenbook.operators.months import distinct_months, join_by_month
+from yenbook.operators.joins import broadcast_if_small, fits_broadcast, likely_matches, lookup
+from yenbook.operators.months import by_trade_month, distinct_months, join_by_month
+from yenbook.operators.overwrites import overwritten_values
+from yenbook.operators.patches import applied, check_patches, edited_entries, fold_edits, read_edits
 from yenbook.operators.running import highest_id, with_new_ids
 from yenbook.operators.statements import (
+    as_update,
     bookable,
-    booked_entries,
     conform_staging,
     has_real_date,
+    import_audit,
+    inserted_entries,
     latest_copies,
-    statement_entries,
     undated_rows,
+    updated_entries,
     value_statements,
     with_hash,
 )
-from yenbook.schemas import STAGED_ROWS
+from yenbook.schemas import ENTRY_PATCHES, LEDGER, STAGED_ROWS
 from yenbook.session import side_by_side
 from yenbook.sources.books import Append, Books, Replace, Step
 from yenbook.sources.scratch import materialize
 from yenbook.sources.statements import REJECTION_COLUMNS, UPLOAD_COLUMNS, parse_uploads
+from yenbook.sources.tables import empty_table
 
 # Of two uploads, the later in this order corrects the other.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -37,7 +44,7 @@ _RECORD_ORDER = (*UPLOAD_ORDER, "row_num")
 _STAGED_ROW = ("id", "source_file", "created")
 
 
-def stage_uploads(books: Books, uploads: DataFrame) -> DataFrame:
+def stage_uploads(books: Books, uploads: DataFrame, step: Step | None = None) -> DataFrame:
     """Append the records of sound uploads to ``staged_rows``, and return those records.
 
     Rejected uploads go to ``rejected_uploads``. ``staged_uploads`` tells how many rows each upload gave,
@@ -46,8 +53,9 @@ def stage_uploads(books: Books, uploads: DataFrame) -> DataFrame:
     parsed = materialize(parse_uploads(unseen(books, "staged_uploads", uploads, "upload_id")))
     staged = with_new_ids(_records(parsed), _RECORD_ORDER, highest_id(books.read("staged_rows")))
     books.commit(
+        step,
         staged_rows=Append(staged.withColumnRenamed("uploaded_at", "created")),
-        rejected_uploads=_rejected_uploads(parsed),
+        rejected_uploads=Append(unseen(books, "rejected_uploads", _rejected_uploads(parsed), "upload_id")),
         staged_uploads=Append(_upload_counts(parsed)),
     )
     return _records(parsed)
@@ -59,12 +67,14 @@ def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
     Rows with bad dates go to ``rejected_staged_rows`` and the counts to ``commit_report``. Returns the new
     ledger with the ``action`` taken on each entry: kept, updated or inserted.
     """
-    staged = books.read("staged_rows")
+    staged, keys = books.read("staged_rows"), LedgerKeys(books)
     hashed = with_hash(spread(staged))
-    matched, last_id = _match(books, latest_copies(hashed, ["id"]), hashed)
-    books.commit(
+    matched = _match(books, keys, latest_copies(hashed, ["id"]), hashed)
+    ledger, written = _merge(books, bookable(matched), ["id"], keys.last_id)
+    keys.commit(
+        _placed(written),
         step,
-        ledger=_merge(books, bookable(matched), ["id"], last_id),
+        ledger=ledger,
         staged_rows=Replace(staged.limit(0)),
         rejected_staged_rows=Append(undated_rows(staged), key=_STAGED_ROW),
         commit_report=Replace(_commit_counts(matched)),
@@ -72,24 +82,60 @@ def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
     return books.read_with_note("ledger", "action", "string").fillna({"action": "kept"})
 
 
+def already_loaded(books: Books) -> DataFrame:
+    """The staged rows whose hash the ledger holds, each with that entry's ``ledger_id`` and ``ledger_month``."""
+    hashed = with_hash(spread(books.read("staged_rows"))).select("id", "source_file", "row_num", "source_hash")
+    hashed = materialize(hashed)
+    booked = materialize(_booked(LedgerKeys(books), hashed))
+    return lookup(hashed, booked, ["source_hash"], "inner").select(*hashed.columns, "ledger_id", "ledger_month")
+
+
+def audit_staging(books: Books) -> DataFrame:
+    """Per staged file, what a commit would reject, drop as a repeat, update and insert. Nothing is changed."""
+    staged = books.read("staged_rows")
+    return import_audit(staged, LedgerKeys(books).find(with_hash(spread(staged)), "source_hash"))
+
+
+def foresee_overwrites(books: Books, pending_patches: DataFrame | None = None) -> DataFrame:
+    """The stored values that committing ``staged_rows`` would change, with the edits that would be lost.
+
+    ``pending_patches`` count as if they had been applied first. Only the months that hold an entry to be updated are
+    read, and nothing is changed.
+    """
+    hashed = with_hash(spread(books.read("staged_rows")))
+    matched = _match(books, LedgerKeys(books), bookable(latest_copies(hashed, ["id"])), hashed, "inner")
+    updates = matched.select(F.col("ledger_id").alias("id"), F.col("id").alias("staged_id"), as_update())
+    stored = books.read("ledger", distinct_months(matched, "ledger_month"))
+    entries = materialize(stored.join(broadcast_if_small(updates), "id"))
+    history = with_stored(books, "applied_patches", empty_table(books.spark, ENTRY_PATCHES))
+    past = read_edits(lookup(history, entries.select(F.col("id").alias("entry_id")), ["entry_id"], "left_semi"))
+    if pending_patches is None:
+        return overwritten_values(entries, past)
+    undecided = unseen(books, DECIDED_PATCHES, pending_patches, "patch_id")
+    coming = materialize(applied(check_patches(undecided, entries)))
+    edited = edited_entries(entries.join(fold_edits(coming, past), "id", "left"))
+    return overwritten_values(edited, coming.unionByName(past, allowMissingColumns=True))
+
+
 def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) -> DataFrame:
     """Take uploads straight into the ledger, and return ``upload_report``, which accounts for each of them.
 
     ``entry_origins`` remembers which upload supplied each entry, so that an older upload arriving late
     cannot undo a correction. What is refused goes to ``rejected_uploads`` and ``rejected_records``.
     """
-    parsed = materialize(parse_uploads(uploads))
+    parsed, keys = materialize(parse_uploads(uploads)), LedgerKeys(books)
     hashed = with_hash(_records(parsed))
-    winners = bookable(latest_copies(hashed, UPLOAD_ORDER))
+    matched = _match(books, keys, bookable(latest_copies(hashed, UPLOAD_ORDER)), hashed)
     if books.has("entry_origins"):
-        winners = _unless_superseded(winners, likely_matches(books.read("entry_origins"), hashed, "source_hash"))
-    matched, last_id = _match(books, winners, hashed)
-    books.commit(
+        matched = _unless_superseded(matched, books.read("entry_origins"))
+    ledger, written = _merge(books, matched, _RECORD_ORDER, keys.last_id)
+    keys.commit(
+        _placed(written),
         step,
-        ledger=_merge(books, matched, _RECORD_ORDER, last_id),
-        entry_origins=Append(matched.select("source_hash", *UPLOAD_ORDER)),
-        rejected_uploads=_rejected_uploads(parsed),
-        rejected_records=Append(undated_rows(_records(parsed)), key=["upload_id", "row_num"]),
+        ledger=ledger,
+        entry_origins=Append(written.select("id", *UPLOAD_ORDER)),
+        rejected_uploads=Append(unseen(books, "rejected_uploads", _rejected_uploads(parsed), "upload_id")),
+        rejected_records=Append(unseen(books, "rejected_records", undated_rows(_records(parsed)), "upload_id")),
         upload_report=Replace(_upload_report(parsed, matched)),
     )
     return books.read("upload_report")
@@ -121,48 +167,62 @@ def _records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("row_num")).drop(*REJECTION_COLUMNS)
 
 
-def _rejected_uploads(parsed: DataFrame) -> Append:
-    rejected = parsed.selectExpr(
+def _rejected_uploads(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("upload_fault")).selectExpr(
         *UPLOAD_COLUMNS, "rejected_body AS body", "upload_fault AS reject_reason", "faulty_row_num"
     )
-    return Append(rejected.where(F.isnotnull("reject_reason")), key=["upload_id"])
 
 
-def _unless_superseded(records: DataFrame, origins: DataFrame) -> DataFrame:
-    """The records for whose hash no later upload has been loaded already."""
+def _unless_superseded(matched: DataFrame, origins: DataFrame) -> DataFrame:
+    """The records for whose entry no later upload has been loaded already."""
     upload = F.struct(*UPLOAD_ORDER)
-    loaded = origins.select(F.col("source_hash").alias("loaded_hash"), upload.alias("origin"))
-    return records.join(loaded, F.expr("source_hash = loaded_hash") & (upload < F.col("origin")), "left_anti")
+    updates = matched.select(F.col("ledger_id").alias("id"), upload.alias("upload")).dropna()
+    superseded = likely_matches(origins, updates, "id").join(updates, "id").where(F.col("upload") < upload)
+    stale = broadcast_if_small(materialize(superseded.select(F.col("id").alias("ledger_id"))))
+    current = matched.where(F.isnotnull("ledger_id")).join(stale, "ledger_id", "left_anti")
+    return matched.where(F.isnull("ledger_id")).unionByName(current)
 
 
-def _match(books: Books, winners: DataFrame, hashed: DataFrame) -> tuple[DataFrame, int]:
-    """Value one row per hash and find the entry it updates, if any. Also finds the ledger's highest id."""
-    ledger = books.read("ledger")
-    valued, booked, last_id = side_by_side(
+def _booked(keys: LedgerKeys, hashed: DataFrame) -> DataFrame:
+    return keys.find(hashed, "source_hash").toDF("source_hash", "ledger_id", "ledger_month")
+
+
+def _match(books: Books, keys: LedgerKeys, winners: DataFrame, hashed: DataFrame, how: str = "left") -> DataFrame:
+    """Value one row per hash, and find the entry that it updates, if any."""
+    valued, booked = side_by_side(
         books.spark,
         partial(value_statements, winners, stored_rates(books), books.read("fx_monthly")),
-        partial(booked_entries, ledger, hashed),
-        partial(highest_id, ledger),
+        partial(_booked, keys, hashed),
     )
-    return materialize(valued.join(booked, "source_hash", "left")), last_id
+    return materialize(valued.join(booked, "source_hash", how))
 
 
-def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int) -> Replace:
-    """Rewrite only the months that hold an updated entry. New entries are simply added to theirs."""
-    updated = matched.selectExpr("ledger_id AS id", "ledger_date").dropna()
-    months, few_updates, entries = side_by_side(
+def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int) -> tuple[Replace, DataFrame]:
+    """The change to the ledger, and the matched rows under the ``id`` of the entries that they write.
+
+    Only the months that hold an updated entry are rewritten. New entries are simply added to theirs.
+    """
+    known = matched.where(F.isnotnull("ledger_id")).withColumn("id", F.col("ledger_id"))
+    updates = known.select("id", "ledger_month", as_update())
+    months, few_updates, inserted = side_by_side(
         books.spark,
-        partial(distinct_months, matched, "ledger_date"),
-        partial(fits_broadcast, updated),
-        partial(statement_entries, matched, order, last_id),
+        partial(distinct_months, updates, "ledger_month"),
+        partial(fits_broadcast, updates.select("id", "update.*")),
+        partial(inserted_entries, matched.where(F.isnull("ledger_id")), order, last_id),
     )
     stored = books.read("ledger", months)
-    if few_updates:
-        kept = stored.join(F.broadcast(updated), "id", "left_anti")
-    else:
-        kept = join_by_month(stored, updated, months).where(F.isnull("ledger_date")).drop("ledger_date")
-    action = F.when(F.col("id") > last_id, "inserted").otherwise("updated")
-    return Replace(entries.withColumn("action", action), months, kept=kept, grouped=not few_updates, note="action")
+    joined = stored.join(F.broadcast(updates), "id", "left") if few_updates else join_by_month(stored, updates)
+    old = updated_entries(joined).select(*LEDGER, F.when(F.isnotnull("update"), "updated").alias("action"))
+    new = inserted.select(*LEDGER, F.lit("inserted").alias("action"))
+    is_scattered = few_updates and books.placement("ledger").has_adopted(months)
+    entries = by_trade_month(old.union(new)) if is_scattered else old.union(by_trade_month(new))
+    written = known.unionByName(inserted, allowMissingColumns=True)
+    return Replace(entries, months, regroup=False, grouped=True, note="action"), written
+
+
+def _placed(written: DataFrame) -> DataFrame:
+    """The new entries, and those that an update takes back to their statement's month after an edit moved them."""
+    return written.where(~month_of("trade_date").eqNullSafe(F.col("ledger_month")))
 
 
 def _commit_counts(matched: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.functions.dates import in_months, iso_date
+from yenbook.functions.dates import in_months, iso_date, trade_month
 from yenbook.functions.entries import has_flow
 from yenbook.functions.numbers import plain_number, to_jpy
 from yenbook.functions.text import empty_to_null, strip
@@ -98,17 +98,23 @@ def read_edits(patches: DataFrame, rules: PatchRules = CURRENT_RULES) -> DataFra
 def check_patches(patches: DataFrame, ledger: DataFrame, rules: PatchRules = CURRENT_RULES) -> DataFrame:
     """Each patch once, with its edits and its ``status``: empty, invalid, not_found or applied.
 
-    ``booked`` holds the entry's date, amount and rate before any of the patches.
+    ``booked`` holds the entry's ``month_start``, amount and rate before any of the patches.
     """
-    booked = ledger.select(F.col("id").alias("entry_id"), F.struct("trade_date", "amount", "rate").alias("booked"))
-    targets = booked.join(patches.select("entry_id").distinct(), "entry_id", "left_semi")
+    entries = ledger.select("id", trade_month(), "amount", "rate")
+    named = entries.join(patches.select(F.col("entry_id").alias("id")).distinct(), "id", "left_semi")
+    return check_against(patches, materialize(named), rules)
+
+
+def check_against(patches: DataFrame, named: DataFrame, rules: PatchRules = CURRENT_RULES) -> DataFrame:
+    """``check_patches``, given a stored table of just the entries named. ``booked`` holds its other columns."""
+    targets = named.select(F.col("id").alias("entry_id"), F.struct(*named.drop("id").columns).alias("booked"))
     status = (
         F.when(F.col("fields_set") == 0, "empty")
         .when(~F.col("is_valid"), "invalid")
         .when(F.isnull("booked"), "not_found")
         .otherwise("applied")
     )
-    matched = lookup(patches.distinct(), materialize(targets), ["entry_id"])
+    matched = lookup(patches.distinct(), targets, ["entry_id"])
     return read_edits(matched, rules).withColumn("status", status).drop("is_valid")
 
 
@@ -133,14 +139,14 @@ def _sets_a_factor() -> Column:
 
 def _folded(history: DataFrame, fields: Sequence[str]) -> DataFrame:
     return history.groupBy(F.col("entry_id").alias("id")).agg(
-        F.max("booked.trade_date").alias("ledger_date"),
+        F.max("booked.month_start").alias("ledger_month"),
         F.count("booked").alias("patches"),
         *(_last_edit(f"set_{name}", F.isnotnull("booked")) for name in fields),
     )
 
 
 def fold_edits(edits: DataFrame, already_applied: DataFrame | None = None) -> DataFrame:
-    """Per entry ``id``: its ``ledger_date`` before the edits, their number as ``patches``, and each field's last.
+    """Per entry ``id``: its ``ledger_month`` before the edits, their number as ``patches``, and each field's last.
 
     ``already_applied`` holds edits that the ledger shows already, so that a patch arriving late does not
     undo a newer one.
@@ -178,6 +184,14 @@ def edited_entries(joined: DataFrame) -> DataFrame:
     return edited.withColumn("jpy_amount", value)
 
 
+def last_setters(edits: DataFrame) -> DataFrame:
+    """Per ``entry_id`` and ``column_name``, the ``patch_id`` that set it last. A new factor sets the yen value too."""
+    is_set = {name: F.isnotnull(f"set_{name}") for name in EDITABLE} | {"jpy_amount": _sets_a_factor()}
+    names = F.array_compact(F.array(*(F.when(holds, name) for name, holds in is_set.items())))
+    settings = edits.select("entry_id", *PATCH_ORDER, F.explode(names).alias("column_name"))
+    return settings.groupBy("entry_id", "column_name").agg(F.max(F.struct(*PATCH_ORDER))["patch_id"].alias("patch_id"))
+
+
 def with_patch_counts(ledger: DataFrame, applied_patches: DataFrame) -> DataFrame:
     """Add ``patches``, the number of applied patches per entry."""
     counts = applied_patches.groupBy(F.col("entry_id").alias("id")).agg(F.count("*").alias("patches"))

@@ -18,6 +18,8 @@ from yenbook.schemas import LEDGER, STAGED_ROWS, YEN_VALUE
 from yenbook.vocabulary import COINS, CURRENCY_ALIASES, DOLLAR, STABLECOINS
 
 AUDIT_COUNTS = ("staged", "bad_date", "already_loaded", "repeats", "to_update", "to_insert")
+# The columns of an entry that a statement row with its hash replaces.
+OVERWRITTEN = tuple(name for name in LEDGER if name not in ("id", "category_id", "source_hash"))
 
 
 def conform_staging(generation: DataFrame) -> DataFrame:
@@ -124,19 +126,28 @@ def bookable(latest: DataFrame) -> DataFrame:
 
 
 def booked_entries(ledger: DataFrame, hashed: DataFrame) -> DataFrame:
-    """What to join staged rows to by hash: the entries' ``ledger_id``, ``ledger_date`` and ``category_id``.
+    """What to join staged rows to by hash, from any table of entries: their ids, as ``ledger_id``.
 
     All months are searched, because an edit can move an entry to another month and keep its hash.
     """
-    entries = likely_matches(ledger, hashed, "source_hash")
-    return entries.selectExpr("source_hash", "id AS ledger_id", "trade_date AS ledger_date", "category_id")
+    return likely_matches(ledger, hashed, "source_hash").selectExpr("source_hash", "id AS ledger_id")
 
 
-def statement_entries(matched: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
-    """Valued rows, joined to ``booked_entries``, as ledger entries. New ones get ids in ``order``."""
-    updates = matched.where(F.isnotnull("ledger_id")).withColumn("id", F.col("ledger_id"))
-    inserts = with_new_ids(matched.where(F.isnull("ledger_id")), order, last_id)
-    return updates.unionByName(inserts).withColumn("source", F.lit("csv")).select(*LEDGER)
+def as_update() -> Column:
+    """What a valued row writes over the entry with its hash, as the struct ``update``."""
+    return F.struct(*(F.lit("csv").alias(name) if name == "source" else name for name in OVERWRITTEN)).alias("update")
+
+
+def updated_entries(joined: DataFrame) -> DataFrame:
+    """Entries that have been joined to their ``update``, after it. A null in an update wins too."""
+    values = {name: F.when(F.isnull("update"), F.col(name)).otherwise(F.col("update")[name]) for name in OVERWRITTEN}
+    return joined.withColumns(values)
+
+
+def inserted_entries(unmatched: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
+    """Valued rows with the columns that new entries still lack. They get ids after ``last_id``, in ``order``."""
+    defaults = {"source": F.lit("csv"), "category_id": F.lit(None).cast("bigint")}
+    return with_new_ids(unmatched, order, last_id).withColumns(defaults)
 
 
 def import_audit(staged: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -68,12 +68,11 @@ def value_requests(validated: DataFrame, rates: DataFrame) -> DataFrame:
     return valued.select(*validated.columns, *(F.when(accepted, value).alias(name) for name, value in figures.items()))
 
 
-def first_requests(valued: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per hash, the earliest accepted request, with the ``id`` of the entry already booked or null."""
+def first_requests(valued: DataFrame, booked: DataFrame) -> DataFrame:
+    """Per hash, the earliest accepted request, with the ``id`` of the ``booked`` entry that has that hash, or null."""
     accepted = valued.where(F.isnull("reject_reason")).drop("as_typed")
     firsts = first_per_key(accepted, ["source_hash"], REQUEST_ORDER)
-    booked = likely_matches(ledger.select("source_hash", "id"), accepted, "source_hash")
-    return firsts.join(booked, "source_hash", "left")
+    return firsts.join(booked.select("source_hash", "id"), "source_hash", "left")
 
 
 def wording() -> Column:
@@ -83,15 +82,15 @@ def wording() -> Column:
 
 def origins(requests: DataFrame) -> DataFrame:
     """What to remember of the valued requests that made entries."""
-    return requests.select("source_hash", *REQUEST_ORDER, wording().alias("booked_wording"))
+    return requests.select("id", *REQUEST_ORDER, wording().alias("booked_wording"))
 
 
 def earlier_requests(known: DataFrame, stored_origins: DataFrame) -> DataFrame:
     """The requests received before the one that made their entry, with that one's ``booked_wording``."""
     received = F.struct(*REQUEST_ORDER)
-    makers = first_per_key(likely_matches(stored_origins, known, "source_hash"), ["source_hash"], REQUEST_ORDER)
-    made = makers.select("source_hash", received.alias("origin"), "booked_wording")
-    return known.join(made, "source_hash").where(received < F.col("origin")).drop("origin")
+    makers = first_per_key(likely_matches(stored_origins, known, "id"), ["id"], REQUEST_ORDER)
+    made = makers.select("id", received.alias("origin"), "booked_wording")
+    return known.join(made, "id").where(received < F.col("origin")).drop("origin")
 
 
 def as_ledger_entries(created: DataFrame) -> DataFrame:

@@ -132,11 +132,11 @@ class Books:
         """
         if months is not None and name not in MONTHLY_TABLES:
             raise ValueError(f"the table {name} is not stored by month")
-        return self._read(name, self._table(name), months)
+        return self._read(name, self.placement(name), months)
 
     def read_with_note(self, name: str, note: str, kind: str) -> DataFrame:
         """A table with what the last commit noted of each row, which is null for the rows it did not write."""
-        table, stored = self._table(name), _note_column(self._version)
+        table, stored = self.placement(name), _note_column(self._version)
         noted = replace(table, layout=table.layout | {stored: kind})
         return self._read(name, noted).withColumnRenamed(stored, note)
 
@@ -151,7 +151,7 @@ class Books:
 
     def folders(self, name: str) -> list[str]:
         """The folders that jobs have written and that now belong to a table."""
-        return [f"{self.root}/{folder}" for folder in self._table(name).folders]
+        return [f"{self.root}/{folder}" for folder in self.placement(name).folders]
 
     def retired_folders(self) -> list[str]:
         """The written folders that no table uses any more. They can go once no job or reader is running."""
@@ -194,7 +194,8 @@ class Books:
         written = self._write(name, Replace(self._read(name, small)), small)
         self._publish({name: replace(table, folders=sorted(set(table.folders) - set(small.folders)) + written)})
 
-    def _table(self, name: str) -> _Table:
+    def placement(self, name: str) -> _Table:
+        """Where a table's rows lie now. Every commit that changes the table changes this too."""
         if not self.has(name) and name not in TABLES:
             raise ValueError(f"the books at {self.root} have no table {name}")
         return self._tables.get(name) or _Table(TABLES[name])

@@ -1,4 +1,4 @@
-"""Streams that change the ledger.
+"""Streams that change the ledger or its staging table.
 
 Each batch runs the ordinary job. A hash or patch id must be remembered for ever, which no watermark
 allows, so the stored books are the state. Every function returns a writer: give it a trigger and start it.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from yenbook.jobs.entries import apply_patches, load_requests
-from yenbook.jobs.statements import load_uploads
+from yenbook.jobs.statements import load_uploads, stage_uploads
 from yenbook.sources.books import Books
 from yenbook.streaming.feeds import into_books
 
@@ -21,6 +21,11 @@ def book_uploads(books: Books, uploads: DataFrame, name: str = "uploads") -> Dat
     return into_books(uploads, books, name, lambda batch, step: load_uploads(books, batch, step=step))
 
 
+def stage_arrivals(books: Books, uploads: DataFrame, name: str = "staging") -> DataStreamWriter:
+    """Stage CSV uploads as they arrive, and leave the commit to whoever has looked at them."""
+    return into_books(uploads, books, name, lambda batch, step: stage_uploads(books, batch, step=step))
+
+
 def book_requests(books: Books, requests: DataFrame) -> DataStreamWriter:
     """Book each typed entry once, however often and however late it is sent again."""
     return into_books(requests, books, "requests", lambda batch, step: load_requests(books, batch, step=step))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from yenbook.jobs.ledger_keys import keys_unchanged
 from yenbook.schemas import TABLES, ddl
 from yenbook.session import BATCH_BYTES, option
 from yenbook.sources.books import Books, Step
@@ -63,7 +64,8 @@ def into_books(
             books.refresh()
             if not books.has_taken(step):
                 apply_batch(rows, step)
-        books.compact_crowded()
+        with keys_unchanged(books):
+            books.compact_crowded()
 
     return stream.writeStream.option("checkpointLocation", f"{books.root}/streams/{name}").foreachBatch(apply_once)
 
@@ -73,5 +75,9 @@ def catch_up(writer: DataStreamWriter) -> None:
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
+        # Spark cannot ask a source written in Python how much it has, and ends its stream after a single batch.
+        if query.lastProgress and any("PythonMicroBatch" in source.description for source in query.lastProgress.sources):
+            query = writer.trigger(processingTime="0 seconds").start()
+            query.processAllAvailable()
     finally:
         query.stop()
