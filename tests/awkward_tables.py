@@ -5,6 +5,7 @@ users. Rows are drawn at random, from a fixed seed, out of a few values each, so
 keys meet in many combinations.
 """
 
+import hashlib
 import json
 import random
 
@@ -98,6 +99,16 @@ _STAGED += [
     for line in lines
 ]
 
+
+def _hash(staged: dict) -> str:
+    fields = (value for name, value in staged.items() if name != "category2")
+    return hashlib.md5(":".join("" if value is None else str(value) for value in fields).encode()).hexdigest()
+
+
+# These entries count as loaded from staged rows, and as edited beyond recognition since.
+for _entry, _staged in zip(_LEDGER, _STAGED[:60]):
+    _entry["source_hash"] = _hash(_staged)
+
 _BODIES = [
     "",
     BOM,

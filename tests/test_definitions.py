@@ -36,8 +36,10 @@ QUERIES = {name: query for name, query in _all_queries().items() if has_definiti
 SPLIT_WHEN_HUGE = [
     "account_assets",
     "account_running_balance",
+    "already_loaded_rows",
     "amount_outliers",
     "closed_month_restatements",
+    "commit_overwrites",
     "cross_rate_paths",
     "crypto_fifo_cost",
     "crypto_moving_average_cost",
@@ -45,10 +47,12 @@ SPLIT_WHEN_HUGE = [
     "entry_listing",
     "entry_patch_clearing",
     "entry_version_history",
+    "ledger_key_audit",
     "ledger_revalue",
     "manual_entry_load",
     "similar_statement_files",
     "statement_commit",
+    "stored_rate_audit",
     "trade_day_valuation",
     "transfer_account_groups",
     "transfer_matching",

@@ -11,10 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from yenbook.functions.codes import parse_symbols
 from yenbook.functions.dates import month_before, parse_month, parse_year
 from yenbook.jobs import closing, entries, exports, models, rates, statements, users
+from yenbook.jobs.ledger_keys import LedgerKeys, audit_keys, keys_unchanged
 from yenbook.operators import (
     accounts,
     audits,
@@ -29,7 +31,8 @@ from yenbook.operators import (
     valuation,
 )
 from yenbook.operators import users as user_table
-from yenbook.operators.statements import import_audit, import_audit_totals, preview_staging
+from yenbook.operators.rate_audits import audit_stored_rates
+from yenbook.operators.statements import import_audit_totals, preview_staging
 from yenbook.session import build_session
 from yenbook.sources.books import Books
 from yenbook.sources.inbox import read_statement_folder, stream_statement_folder
@@ -107,6 +110,12 @@ def _uploads(books: Books, path: str, parquet: bool) -> DataFrame:
     return _input(books, path, "statement_files") if parquet else read_statement_folder(books.spark, path)
 
 
+def _inbox_stream(books: Books, inbox: str, files_per_batch: int, stage_only: bool) -> DataStreamWriter:
+    spool = f"{books.root}/streams/inbox_log"
+    uploads = stream_statement_folder(books.spark, inbox, spool, files_per_batch=files_per_batch)
+    return (bookings.stage_arrivals if stage_only else bookings.book_uploads)(books, uploads, name="inbox")
+
+
 def _months(comma_list: str) -> list[date] | None:
     return [parse_month(month) for month in comma_list.split(",")] if comma_list else None
 
@@ -138,10 +147,22 @@ def stage(books: Books, uploads: str, parquet: bool = False) -> DataFrame:
 @_command
 def audit(books: Books, per_file: bool = True) -> DataFrame:
     """Count what committing the staged rows would do."""
-    counts = import_audit(books.read("staged_rows"), books.read("ledger"))
+    counts = statements.audit_staging(books)
     return counts if per_file else import_audit_totals(counts)
 
 
+@_command
+def already_loaded(books: Books) -> DataFrame:
+    """List the staged rows that the ledger holds already, with their entries."""
+    return statements.already_loaded(books)
+
+
+@_command
+def overwrites(books: Books) -> DataFrame:
+    """List the stored values that committing the staged rows would change, and the edits that would be lost."""
+    return statements.foresee_overwrites(books)
+
+
 @_command
 def preview(books: Books, rows_per_file: int = 3) -> DataFrame:
     """Report the first staged rows of each file, with their hashes."""
@@ -217,6 +238,13 @@ def rate_revisions(books: Books, payloads: str) -> DataFrame:
     return rates.record_rate_revisions(books, _input(books, payloads, "rate_payloads"))
 
 
+@_command
+def audit_rates(books: Books, payloads: str) -> DataFrame:
+    """Hold every stored monthly rate against all quotes that were landed for its month."""
+    landed = _input(books, payloads, "rate_payloads")
+    return audit_stored_rates(books.read("fx_monthly"), books.read("crypto_monthly"), landed)
+
+
 @_command
 def revalue(books: Books, months: str = "", rate_only: bool = False) -> DataFrame:
     """Revalue a comma list of months, or all, from the stored rates."""
@@ -238,20 +266,34 @@ def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000)
 
 
 @_command
-def catch_up_statements(books: Books, inbox: str, files_per_batch: int = 1000) -> None:
-    """Load the CSV statements that have arrived under a folder since the last run."""
-    spool = f"{books.root}/streams/statement_spool"
-    uploads = stream_statement_folder(books.spark, inbox, spool, files_per_batch=files_per_batch)
-    feeds.catch_up(bookings.book_uploads(books, uploads, name="statement_inbox"))
+def catch_up_statements(books: Books, inbox: str, files_per_batch: int = 1000, stage_only: bool = False) -> None:
+    """Load, or only stage, the CSV statements that have arrived under a folder since the last run."""
+    feeds.catch_up(_inbox_stream(books, inbox, files_per_batch, stage_only))
+
+
+@_command
+def watch_statements(
+    books: Books, inbox: str, seconds: int = 60, files_per_batch: int = 1000, stage_only: bool = False
+) -> None:
+    """Like catch-up-statements, but look for new files every so many seconds, until stopped."""
+    writer = _inbox_stream(books, inbox, files_per_batch, stage_only)
+    writer.trigger(processingTime=f"{seconds} seconds").start().awaitTermination()
 
 
 @_command
 def compact(books: Books, table: str, months: str = "") -> DataFrame:
     """Rewrite a table, or a comma list of the ledger's months, into fewer files."""
-    books.compact(table, _months(months))
+    with keys_unchanged(books):
+        books.compact(table, _months(months))
     return books.read(table, _months(months)).selectExpr("count(*) AS rows")
 
 
+@_command
+def check_keys(books: Books) -> DataFrame:
+    """Count, per month, the entries and how many of them the ledger's key tables find."""
+    return audit_keys(books).orderBy("month_start")
+
+
 @_command
 def folders(books: Books, table: str) -> None:
     """Print the written folders that now make up a table, such as an export, one per line."""
@@ -262,7 +304,7 @@ def folders(books: Books, table: str) -> None:
 @_command
 def retired(books: Books) -> None:
     """Print the folders that the books no longer use, one per line. Nothing is deleted."""
-    for folder in books.retired_folders():
+    for folder in books.retired_folders() + LedgerKeys(books).retired_folders():
         print(folder)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from yenbook.jobs import entries as jobs
 from yenbook.jobs.closing import close_books
+from yenbook.jobs.ledger_keys import audit_keys
+from yenbook.jobs.statements import commit_staging
 from yenbook.operators import patches, typed_entries
 from yenbook.operators.rate_tables import month_rates
 from yenbook.operators.restatements import restatements
@@ -98,6 +100,15 @@ def ledger_publish(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_ledger(trial_books(spark, folder), read_table(spark, folder, "ledger"))
 
 
+def ledger_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """After edits, statements and typed entries: how many of each month's entries the key tables find rightly."""
+    books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly")
+    jobs.apply_patches(books, read_table(spark, folder, "entry_patches"))
+    commit_staging(books)
+    jobs.load_requests(books, read_table(spark, folder, "entry_requests"))
+    return audit_keys(books)
+
+
 def month_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close the books: edits, statements, typed entries, then rates. Returns the dashboard before and after."""
     books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly", "currency_master")

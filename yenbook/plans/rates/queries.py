@@ -11,6 +11,7 @@ from yenbook.operators import currencies, quotes, rate_reports, valuation
 from yenbook.operators.cross_rates import cross_rates
 from yenbook.operators.rate_tables import carry_forward, month_rates
 from yenbook.schemas import RATE
+from yenbook.operators.rate_audits import audit_stored_rates
 from yenbook.sources.books import trial_books
 from yenbook.sources.tables import read_table, read_tables
 from yenbook.vocabulary import DEFAULT_PIVOT_SYMBOLS, PLACEHOLDER_USD_PRICES
@@ -151,6 +152,11 @@ def rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return rate_reports.rate_coverage(read_table(spark, folder, "ledger"), monthly_jpy_rates(spark, folder))
 
 
+def stored_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored monthly rate beside all quotes landed for its month, so that a wrong one stands out."""
+    return audit_stored_rates(*read_tables(spark, folder, "fx_monthly", "crypto_monthly", "rate_payloads"))
+
+
 def rate_pivot(
     spark: SparkSession, folder: str, year: int | None = None, symbols: str = DEFAULT_PIVOT_SYMBOLS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.frames import spread
-from yenbook.jobs.statements import commit_staging, load_uploads, stage_uploads
+from yenbook.jobs.statements import already_loaded, commit_staging, foresee_overwrites, load_uploads, stage_uploads
 from yenbook.operators import statements, upload_checks
 from yenbook.operators.rate_tables import month_rates
 from yenbook.sources.books import trial_books
@@ -93,6 +93,17 @@ def import_audit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return statements.import_audit_totals(import_audit(spark, folder))
 
 
+def already_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rows that the ledger holds already, each with its entry and the month in which that now lies."""
+    return already_loaded(trial_books(spark, folder, "ledger", "staged_rows"))
+
+
+def commit_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the edited ledger that a commit would overwrite, with the edits lost and the entries revived."""
+    books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly")
+    return foresee_overwrites(books, read_table(spark, folder, "entry_patches"))
+
+
 def staging_preview(spark: SparkSession, folder: str, rows_per_file: int = 3) -> DataFrame:
     """The first staged rows of each file with their hashes, to look at before committing."""
     return statements.preview_staging(read_table(spark, folder, "staged_rows"), rows_per_file).select(
