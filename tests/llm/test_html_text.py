@@ -1,7 +1,9 @@
 """The visible text of web pages. The broken markup is made up for the test."""
 
 import html
+import random
 import re
+from itertools import zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -30,6 +32,13 @@ LAYOUTS = {
     "<table><tfoot><td>f<tbody><td>b</td></tr>stray<thead><td>h<caption>c</table>": "stray\nc\nh\nb\nf",
     "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a | b  | c | f\n  | dd | e",
     "<td>no<td> table</tr>": "no table",
+    "<table><td>a<td><td>c<tr><td>dd<td><td>f</table>": "a  |  | c\ndd |  | f",
+    "<ul><li><table><td><p>a<p>b<tr><td>c</table><li><li><br><ol><li>d<br>e</ol></ul>": "- a\n\n  b\n  c\n- 1. d\n     e",
+    "<button>OK</button><button>No</button>": "OK No",
+    "<p>first</p><a style='display:none'><div>ad</a></div><p>article body</p>": "first\n\narticle body",
+    "<b hidden><p>x</b>seen</p>rest": "seen\n\nrest",
+    "<b>a<i hidden>x<div>x</b>x</i>b</div>c": "a\nb\nc",
+    "<a hidden>x<div>x<a>next link</div>": "next link",
 }
 HIDDEN = [
     "<head><title>x</title><style>p{margin:0}</style><script>var t='</p>x';</script></head>",
@@ -69,12 +78,15 @@ def _text(markup: str) -> str:
 
 
 @pytest.mark.parametrize("markup", LAYOUTS)
-def test_layout(markup):
-    assert _text(markup) == LAYOUTS[markup]
+@pytest.mark.parametrize("depth", [0, 5_000])
+def test_layout(markup, depth):
+    assert _text("<font>" * depth + markup) == LAYOUTS[markup]
 
 
 @pytest.mark.parametrize("markup", HIDDEN)
-def test_what_a_browser_hides_is_left_out(markup):
+@pytest.mark.parametrize("depth", [0, 5_000])
+def test_what_a_browser_hides_is_left_out(markup, depth):
+    markup = "<font>" * depth + markup
     assert _text(f"{markup}<p class=seen style='visibility: visible'>seen<a href='cut off") == "seen"
 
 
@@ -83,6 +95,49 @@ def test_deep_or_endless_markup_loses_no_text(filler):
     assert "first" in (text := _text(f"first {filler * 5_000}'> last")) and "last" in text
 
 
+@pytest.mark.parametrize(
+    ("opening", "closing"),
+    [("<blockquote>", ""), ("<ul><li>", ""), ("<table><td>", ""), ("<b><div>", "</b>"), ("<i><span>", "</div></u>")],
+)
+def test_a_word_at_each_of_thousands_of_levels_costs_little(opening, closing):
+    text = _text(f"{opening} w " * 20_000 + closing * 20_000)
+    assert text.count("w") == 20_000 and len(text) < 300 * 20_000
+
+
+def test_long_rows_stay_whole_and_wide_cells_aligned():
+    assert _text("<table>" + "<td>x" * 105) == " | ".join("x" * 105)
+    page = Page(f"<table><td>{'a' * 900}<td>b<tr><td>c<td>{'d' * 90}<td>e<tr><td><td>f<td>g</table>")
+    exact = [f"{'a' * 900} | b", f"{'c':900} | {'d' * 90} | e", f"{'':900} | {'f':90} | g"]
+    assert visible_text(page, most_padding=None).split("\n") == exact
+    assert visible_text(page).split("\n")[1:] == [f"c | {'d' * 90} | e", f" | {'f':90} | g"]
+
+
+def _made_up_blocks(draw: random.Random, depth: int) -> tuple[str, list[str]]:
+    """The markup of a list, a table, a hidden block or a word, and the lines that it must give."""
+    kind = draw.choice(["ul", "ol", "table", "hidden", "word"]) if depth else "word"
+    if kind == "word":
+        word = "w" * draw.randint(1, 9)
+        return draw.choice([word, f" <b> {word}</b>\n"]), [word]
+    markups, contents = zip(*(_made_up_blocks(draw, depth - 1) for _ in range(6)))
+    if kind == "hidden":
+        return f"<div hidden>{markups[0]}</div>{markups[1]}", contents[1]
+    if kind != "table":
+        markers = ["- " if kind == "ul" else f"{number}. " for number in range(1, 7)]
+        marked = ((marker, *line) for marker, own in zip(markers, contents) for line in enumerate(own))
+        lines = [(" " * len(marker) if number else marker) + line for marker, number, line in marked]
+        return f"<{kind}><li>{'<li>'.join(markups)}</{kind}>", lines
+    widths = [max(map(len, contents[column] + contents[column + 3])) for column in range(3)]
+    rows = [line for row in (contents[:3], contents[3:]) for line in zip_longest(*row, fillvalue="")]
+    lines = [" | ".join(map(str.ljust, row, widths)).rstrip(" |") for row in rows]
+    return f"<table><td>{'<td>'.join(markups[:3])}<tr><td>{'<td>'.join(markups[3:])}</table>", lines
+
+
+def test_nested_lists_and_tables_equal_a_layout_made_without_parsing():
+    draw = random.Random(0)
+    for markup, lines in (_made_up_blocks(draw, 3) for _ in range(200)):
+        assert visible_text(Page(markup), most_padding=None).split("\n") == lines
+
+
 def test_huge_spans_and_repeated_style_rules_cost_little_and_lose_nothing():
     sheet = "<style>" + ".a{display:none} .a{display:block}" * 10_000 + "</style>"
     text = _text(sheet + "<table>" + "<td class=a colspan=100 rowspan=9999>x" * 300 + "<tr><td>x" * 300)

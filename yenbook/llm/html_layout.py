@@ -1,9 +1,11 @@
 """Laying out a page's visible text: spaced blocks, marked and indented lists, and tables in aligned columns."""
 
+import math
 import re
 import unicodedata
 from collections import defaultdict
-from itertools import zip_longest
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from yenbook.llm.html_styles import Styles, page_styles
@@ -16,15 +18,19 @@ _NEVER_SHOWN = frozenset(
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _SET_APART = HEADINGS | LISTS | _PREFORMATTED | frozenset("blockquote dl figure hr p table".split())
 _OWN_LINE = BLOCKS | frozenset("caption optgroup option".split())
+_BOXES = frozenset("button select".split())
 _BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]+")
 
-# Wider cells push their neighbours aside instead of having every other row padded to them.
-_WIDEST_COLUMN = 80
-# Spans end at this column, and a row of more cells goes on in the next, so that no table is mostly padding.
-_MOST_COLUMNS = 100
+# Without a bound, one long cell or a run of unclosed tags could make a page's text mostly spaces.
+MOST_PADDING = 256
 _CELL_BORDER = " | "
+# As in the HTML standard.
+_WIDEST_SPAN = 1000
+
+# Laying out an element yields the same work for its children, which is done before it goes on.
+_Work = Iterator["_Work"]
 
 
 class _Inherited(NamedTuple):
@@ -35,9 +41,16 @@ class _Inherited(NamedTuple):
 
 
 class _Flow:
-    """Lines of text in the making. Margins between blocks collapse, and none is kept at either end."""
+    """Lines of text in the making. Margins between blocks collapse.
+
+    No margin is kept at either end of the flow, or of an indented block.
+    """
 
-    def __init__(self):
+    def __init__(self, most_padding: float):
+        self.most_padding = most_padding
+        # The markers of the open indented blocks that have no line yet, and the indents inside the others.
+        self._markers: list[str] = []
+        self._indents = [0]
         self._lines: list[str] = []
         self._line: list[str] = []
         self._wants_space = self._wants_blank_line = False
@@ -56,29 +69,46 @@ class _Flow:
             if line:
                 self._extend_line(line)
 
-    def add_lines(self, lines: list[str], first_prefix: str = "", prefix: str = "") -> None:
+    def add_lines(self, lines: list[str]) -> None:
         self.end_block()
-        for number, line in enumerate(lines):
-            self._extend_line((prefix if number else first_prefix) + line)
+        for line in lines:
+            self._extend_line(line)
             self.break_line()
 
     def break_line(self) -> None:
         line = "".join(self._line).replace("\xa0", " ").replace("\xad", "").rstrip()
-        if line and self._wants_blank_line and self._lines and self._lines[-1]:
+        self._line, self._wants_space = [], False
+        if line:
+            if self._wants_blank_line and self._lines and self._lines[-1]:
+                self._lines.append("")
+            self._lines.append(" " * min(self._indents[-1], self.most_padding) + "".join(self._markers) + line)
+            self._indents[-1:] = accumulate(map(len, self._markers), initial=self._indents[-1])
+            self._markers, self._wants_blank_line = [], False
+        elif self._lines and not self._markers:
             self._lines.append("")
-        if line or self._lines:
-            self._lines.append(line)
-        self._line, self._wants_space, self._wants_blank_line = [], False, False
 
     def end_block(self, blank_line: bool = False) -> None:
         if self._line:
             self.break_line()
-        self._wants_blank_line |= blank_line
+        self._wants_blank_line |= blank_line and not self._markers
+
+    def indented(self, marker: str, content: _Work) -> _Work:
+        """Lay out the content as a block whose first line starts with the marker, and whose others line up with it."""
+        self.end_block()
+        self._markers.append(marker)
+        yield content
+        self.end_block()
+        if self._markers:
+            self._markers.pop()
+        else:
+            self._indents.pop()
+            self.finish()
 
     def finish(self) -> list[str]:
         self.end_block()
         while self._lines and not self._lines[-1]:
             self._lines.pop()
+        self._wants_blank_line = False
         return self._lines
 
     def _extend_line(self, text: str) -> None:
@@ -86,15 +116,20 @@ class _Flow:
         self._wants_space = False
 
 
-def visible_text(page: Page) -> str:
-    """All text that a browser would show, laid out in lines that are never wrapped."""
-    return "\n".join(_lines_of(page.root, _Inherited(page_styles(page))))
+def visible_text(page: Page, most_padding: int | None = MOST_PADDING) -> str:
+    """All text that a browser would show, laid out in lines that are never wrapped.
 
-
-def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
-    flow = _Flow()
-    _render_children(element, flow, inherited)
-    return flow.finish()
+    No indent is wider than ``most_padding``, and a cell that would need more padding than that follows its neighbour
+    without any. ``None`` aligns everything exactly.
+    """
+    flow = _Flow(math.inf if most_padding is None else most_padding)
+    unfinished = [_render_children(page.root, flow, _Inherited(page_styles(page)))]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(flow.finish())
 
 
 def _enter(element: Element, outer: _Inherited) -> tuple[_Inherited | None, str | None]:
@@ -112,7 +147,7 @@ def _enter(element: Element, outer: _Inherited) -> tuple[_Inherited | None, str
     return _Inherited(styles, is_visible, spacing.startswith("pre"), outer.in_list or name == "li"), display
 
 
-def _render_children(parent: Element, flow: _Flow, outer: _Inherited) -> None:
+def _render_children(parent: Element, flow: _Flow, outer: _Inherited) -> _Work:
     children, step, number = parent.children, 1, 1
     if parent.name == "details" and "open" not in parent.attributes:
         children = _named(children, {"summary"})[:1]
@@ -128,29 +163,31 @@ def _render_children(parent: Element, flow: _Flow, outer: _Inherited) -> None:
         if inherited and child.name == "li" and display in (None, "list-item"):
             number = _number(child, "value", number)
             marker = f"{number}. " if parent.name == "ol" else "- "
-            flow.add_lines(_lines_of(child, inherited), marker, " " * len(marker))
+            yield flow.indented(marker, _render_children(child, flow, inherited))
             number += step
         elif inherited:
-            _render(child, display, flow, inherited)
+            yield _render(child, display, flow, inherited)
 
 
-def _render(element: Element, display: str | None, flow: _Flow, inherited: _Inherited) -> None:
+def _render(element: Element, display: str | None, flow: _Flow, inherited: _Inherited) -> _Work:
     name = element.name
     is_block = display in _BLOCK_DISPLAYS if display else name in _OWN_LINE or name in _SET_APART
     is_set_apart = name in _SET_APART and not (name in LISTS and inherited.in_list)
     if is_block:
         flow.end_block(is_set_apart)
+    elif name in _BOXES:
+        flow.add_words(" ")
     if name == "br":
         flow.break_line()
     elif name == "table":
-        flow.add_lines(_aligned(_rows(element, flow, inherited)))
+        yield _render_table(element, flow, inherited)
     elif name in ("blockquote", "dd"):
-        flow.add_lines(_lines_of(element, inherited), "  ", "  ")
+        yield flow.indented("  ", _render_children(element, flow, inherited))
     else:
-        _render_children(element, flow, inherited)
+        yield _render_children(element, flow, inherited)
     if is_block:
         flow.end_block(is_set_apart)
-    elif name == "li" or display == "table-cell":
+    elif name == "li" or name in _BOXES or display == "table-cell":
         flow.add_words(" ")
 
 
@@ -164,45 +201,77 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 
 class _Cell(NamedTuple):
-    lines: list[str]
-    columns: int
-    rows: int
-
-
-def _rows(part: Element, before: _Flow, outer: _Inherited) -> list[list[_Cell]]:
-    """The rows of a table or of a part of one, heads first and feet last. Captions and strays go ``before`` it."""
+    element: Element
+    inherited: _Inherited
+
+
+def _render_table(table: Element, flow: _Flow, inherited: _Inherited) -> _Work:
+    rows: list[list[_Cell]] = []
+    yield _gather_rows(table, rows, flow, inherited)
+    grid = list(_placed(rows))
+    if all(row.keys() == {0} for row in grid):
+        # One column needs no aligning, so its lines are not copied again by every table around it.
+        for row in grid:
+            yield flow.indented("", _render_children(row[0].element, flow, row[0].inherited))
+        return
+    texts: list[dict[int, list[str]]] = [{} for _ in grid]
+    for row, lines in zip(grid, texts):
+        for column, cell in row.items():
+            inner = _Flow(flow.most_padding)
+            yield _render_children(cell.element, inner, cell.inherited)
+            lines[column] = inner.finish()
+    flow.add_lines(_aligned(texts, flow.most_padding))
+
+
+def _gather_rows(part: Element, rows: list[list[_Cell]], before: _Flow, outer: _Inherited) -> _Work:
+    """Add the rows of a table or of a part of one, heads first and feet last. Captions and strays go ``before`` it."""
     sections: dict[str, list[list[_Cell]]] = {"thead": [], "tbody": [], "tfoot": []}
     cells = []
     for child in part.children:
         if isinstance(child, str) or child.name not in ("tr", *ROW_GROUPS, *CELLS):
-            _render_children(Element("div", children=[child]), before, outer)
+            yield _render_children(Element("div", children=[child]), before, outer)
         elif inherited := _enter(child, outer)[0]:
             if child.name in CELLS:
-                spans = _number(child, "colspan", 1), _number(child, "rowspan", 1)
-                cells.append(_Cell(_lines_of(child, inherited), *spans))
+                cells.append(_Cell(child, inherited))
             else:
-                sections.get(child.name, sections["tbody"]).extend(_rows(child, before, inherited))
-    own_rows = [cells[start : start + _MOST_COLUMNS] for start in range(0, len(cells), _MOST_COLUMNS)]
-    return own_rows + [row for rows in sections.values() for row in rows]
+                yield _gather_rows(child, sections.get(child.name, sections["tbody"]), before, inherited)
+    rows += [row for section in ([cells], *sections.values()) for row in section if row]
 
 
-def _aligned(rows: list[list[_Cell]]) -> list[str]:
-    grid, covered_until, widths = [], {}, defaultdict(int)
+def _placed(rows: list[list[_Cell]]) -> Iterator[dict[int, _Cell]]:
+    """Each row's cells by their first column. A cell takes the next column that no cell from above spans."""
+    taken, freed_after = bytearray(), defaultdict(list)
     for number, row in enumerate(rows):
-        placed: list[list[str]] = []
+        placed, beyond = {}, 0
         for cell in row:
-            while covered_until.get(len(placed), 0) > number:
-                placed.append([])
-            widths[len(placed)] = min(max([widths[len(placed)], *map(_width, cell.lines)]), _WIDEST_COLUMN)
-            spanned = range(len(placed), min(len(placed) + cell.columns, _MOST_COLUMNS))
-            covered_until |= dict.fromkeys(spanned, number + cell.rows)
-            placed += [cell.lines] + [[]] * (len(spanned) - 1)
-        grid.append(placed)
+            column = free if (free := taken.find(0, beyond)) >= 0 else len(taken)
+            beyond = column + min(max(_number(cell.element, "colspan", 1), 1), _WIDEST_SPAN)
+            placed[column], taken[column:beyond] = cell, b"\1" * (beyond - column)
+            freed_after[number + max(_number(cell.element, "rowspan", 1), 1) - 1].append((column, beyond))
+        for column, beyond in freed_after.pop(number, ()):
+            taken[column:beyond] = bytes(beyond - column)
+        yield placed
+
+
+def _aligned(rows: list[dict[int, list[str]]], most_padding: float) -> list[str]:
+    """The lines of a table. The space between two texts is cut from a line whose cells are all blank."""
+    widths: defaultdict[int, int] = defaultdict(int)
+    for column, texts in (cell for row in rows for cell in row.items()):
+        widths[column] = max([widths[column], *map(_width, texts)])
+    columns = sorted(widths)
+    blank = _CELL_BORDER.join(" " * widths[column] for column in columns)
+    starts = dict(zip(columns, accumulate((widths[column] + len(_CELL_BORDER) for column in columns), initial=0)))
     lines = []
-    for texts in (texts for placed in grid for texts in zip_longest(*placed, fillvalue="")):
-        last = max((column for column, text in enumerate(texts) if text), default=-1)
-        padded = (text + " " * (widths[column] - _width(text)) for column, text in enumerate(texts[: last + 1]))
-        lines.append(_CELL_BORDER.join(text for text in padded if text))
+    for row in rows:
+        height = max(map(len, row.values()))
+        pieces, reached = [[] for _ in range(height)], [0] * height
+        for column, texts in row.items():
+            for number, text in enumerate(texts):
+                if text:
+                    is_near = starts[column] - reached[number] - len(_CELL_BORDER) <= most_padding
+                    pieces[number] += [blank[reached[number] : starts[column]] if is_near else _CELL_BORDER, text]
+                    reached[number] = starts[column] + _width(text)
+        lines += map("".join, pieces)
     return lines
 
 

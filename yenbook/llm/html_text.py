@@ -1,13 +1,14 @@
 """The visible text of web pages."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.llm.columns import packed
-from yenbook.llm.html_layout import visible_text
+from yenbook.llm.html_layout import MOST_PADDING, visible_text
 from yenbook.llm.html_tree import Page
 from yenbook.llm.workers import slices
 from yenbook.workers import map_batches
@@ -15,12 +16,13 @@ from yenbook.workers import map_batches
 _PAGES_PER_STEP = 512
 
 
-def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", most_padding: int | None = MOST_PADDING) -> DataFrame:
     """The pages with their ``title`` and visible ``text`` in place of the markup, in one pass without a shuffle.
 
     All that a browser shows is kept, navigation and footers included. Scripts, styles, comments and whatever
     attributes or the page's styles hide are left out. Paragraphs and headings are set apart by a blank line, list
-    items are marked and indented, and table cells are aligned in columns.
+    items are marked and indented, and table cells are aligned in columns. No run of spaces that this adds is longer
+    than ``most_padding``; with ``None``, cells and indents of any width are aligned exactly.
 
     Pages are read whole, however long, cut off or badly nested. Null markup gives a null text, and markup that
     shows nothing an empty one. The title is null if there is none. Repeated rows stay and an empty table stays
@@ -30,18 +32,19 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     # Other columns travel under their numbers, since Arrow functions do not take every name.
     numbered = (F.col("row")[name].alias(f"column_{number}") for number, name in enumerate(others))
     rows = packed(pages, text=F.make_valid_utf8(html)).select(*numbered, F.lit("").alias("title"), "text")
-    return map_batches(rows, _extract, rows.schema.toNullable().toDDL()).toDF(*others, "title", "text")
+    extract = partial(_extract, most_padding=most_padding)
+    return map_batches(rows, extract, rows.schema.toNullable().toDDL()).toDF(*others, "title", "text")
 
 
-def _extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _extract(batch: pa.RecordBatch, most_padding: int | None) -> Iterator[pa.RecordBatch]:
     for rows in slices(batch, _PAGES_PER_STEP):
-        titles, texts = zip(*map(_title_and_text, rows["text"].to_pylist()))
+        titles, texts = zip(*(_title_and_text(html, most_padding) for html in rows["text"].to_pylist()))
         titled = rows.drop_columns(["title", "text"]).append_column("title", pa.array(titles, pa.string()))
         yield titled.append_column("text", pa.array(texts, pa.string()))
 
 
-def _title_and_text(html: str | None) -> tuple[str | None, str | None]:
+def _title_and_text(html: str | None, most_padding: int | None) -> tuple[str | None, str | None]:
     if html is None:
         return None, None
     page = Page(html)
-    return page.title, visible_text(page)
+    return page.title, visible_text(page, most_padding)

@@ -1,13 +1,15 @@
 """A forgiving HTML tree builder that supplies the tags a page may leave out, as browsers do.
 
-``html``, ``head`` and ``body`` are always implied: the root stands for all three.
+``html``, ``head`` and ``body`` are always implied: the root stands for all three. Nothing here recurses or searches
+the open elements, so nesting may be of any depth.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) (?:>|\Z)
@@ -38,7 +40,6 @@ _INLINE_SCOPES = _SCOPES | BLOCKS
 # What a start tag closes, unless one of the second set is open inside it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _SCOPES | LISTS),
-    "a": ({"a"}, _INLINE_SCOPES),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup"}, {"select"}),
     "tr": ({"tr"}, _TABLE_SCOPES),
@@ -52,11 +53,14 @@ _RAW_TEXT_ENDS = {
     name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE)
     for name in "iframe noembed noframes noscript script style textarea title xmp".split()
 }
-# Elements nested deeper become siblings, which bounds the recursion of whatever walks the tree.
-_DEEPEST = 120
+# The elements whose end tag counts even inside a block that was opened after them.
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# As in the HTML standard: how many blocks such an end tag reaches out of, and how many other formats go on after it.
+_ADOPTED_BLOCKS = 8
+_REOPENED_FORMATS = 3
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, repr=False, slots=True)
 class Element:
     """An element, whose children are elements and texts."""
 
@@ -73,7 +77,8 @@ class Page:
         self.title: str | None = None
         self.style_sheets: list[str] = []
         self._open = [self.root]
-        self._open_names: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._block_depths: list[int] = []
         html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         self._read(_OVERLONG_REFERENCE.sub("�", html))
 
@@ -99,29 +104,30 @@ class Page:
     def _add_raw_text(self, name: str, text: str) -> None:
         if name == "style" and self._open[-1].attributes.get("media", "all").lower() in ("", "all", "screen"):
             self.style_sheets.append(text)
-        elif name == "title" and self.title is None and not self._open_names["svg"]:
+        elif name == "title" and self.title is None and not self._depths["svg"]:
             self.title = " ".join(unescape(text).split())
         self._add_text(unescape(text) if name == "textarea" else text)
 
     def _start(self, name: str, source: str = "") -> bool:
         """Add an element, and say whether it stays open."""
-        if name in _TABLE_PARTS and not self._open_names["table"]:
+        if name in _TABLE_PARTS and not self._depths["table"]:
             return False
         if name in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[name])
+        elif name == "a" and self._depths["a"]:
+            self._end_formatting("a")
         if name in BLOCKS:
             self._close({"p"}, _SCOPES)
         if name in _TABLE_PARTS:
             self._prepare_table_for(name)
-        if len(self._open) > _DEEPEST or (name in HEADINGS and self._open[-1].name in HEADINGS):
+        if name in HEADINGS and self._open[-1].name in HEADINGS:
             self._pop()
         named = _ATTRIBUTE.findall(source) if source else ()
         element = Element(name, {key.lower(): "".join(value) for key, *value in reversed(named)})
-        self._open[-1].children.append(element)
-        if name in _VOID or (source.endswith("/") and (name in _FOREIGN or self._is_open(_FOREIGN))):
+        if name in _VOID or (source.endswith("/") and (name in _FOREIGN or self._depth_of(_FOREIGN))):
+            self._open[-1].children.append(element)
             return False
-        self._open.append(element)
-        self._open_names[name] += 1
+        self._push(element)
         return True
 
     def _prepare_table_for(self, name: str) -> None:
@@ -142,6 +148,8 @@ class Page:
             self._close({name}, _TABLE_SCOPES)
         elif name == "template":
             self._close({name}, frozenset())
+        elif name in _FORMATTING:
+            self._end_formatting(name)
         elif name not in _INLINE_SCOPES:
             self._close({name}, _INLINE_SCOPES)
         elif name == "li":
@@ -149,19 +157,58 @@ class Page:
         elif not self._close(HEADINGS if name in HEADINGS else {name}, _SCOPES) and name == "p":
             self._open[-1].children.append(Element("p"))
 
-    def _is_open(self, names: Set[str]) -> bool:
-        return any(map(self._open_names.get, names))
+    def _end_formatting(self, name: str) -> None:
+        """Close a formatting element but not the blocks in it, like the standard's adoption agency.
+
+        Each such block moves out of the element and stays open. What it holds so far goes into a copy of the element.
+        """
+        depth, blocks = self._depth_of({name}), self._block_depths
+        if depth <= self._depth_of(_SCOPES) or (len(blocks) > _ADOPTED_BLOCKS and blocks[-1 - _ADOPTED_BLOCKS] > depth):
+            return
+        closed, formats = self._open[depth:], []
+        self._pop_to(depth)
+        for parent, element in pairwise(closed):
+            if element.name in BLOCKS:
+                parent.children.pop()
+        for element in closed[1:]:
+            if element.name in _FORMATTING:
+                formats.append(element)
+            elif element.name in BLOCKS:
+                element.children = [Element(name, closed[0].attributes, element.children)]
+                self._reopen(formats)
+                self._push(element)
+                formats = []
+        self._reopen(formats)
+
+    def _reopen(self, formats: list[Element]) -> None:
+        for element in formats[-_REOPENED_FORMATS:]:
+            self._push(Element(element.name, element.attributes))
+
+    def _depth_of(self, names: Set[str]) -> int:
+        """How deep the innermost open element with one of the names lies; 0 if there is none."""
+        return max([depths[-1] for name in names if (depths := self._depths.get(name))], default=0)
 
     def _close(self, names: Set[str], scopes: Set[str]) -> bool:
         """Close the innermost open element with one of the names, if no scope lies between; say whether it was."""
-        if self._is_open(names):
-            innermost = next(one for one in reversed(self._open) if one.name in names or one.name in scopes)
-            if innermost.name in names:
-                while self._pop() is not innermost:
-                    continue
-                return True
-        return False
-
-    def _pop(self) -> Element:
-        self._open_names[self._open[-1].name] -= 1
-        return self._open.pop()
+        depth = self._depth_of(names)
+        if not depth or depth < self._depth_of(scopes):
+            return False
+        self._pop_to(depth)
+        return True
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.name].append(len(self._open))
+        if element.name in BLOCKS:
+            self._block_depths.append(len(self._open))
+        self._open[-1].children.append(element)
+        self._open.append(element)
+
+    def _pop(self) -> None:
+        name = self._open.pop().name
+        self._depths[name].pop()
+        if name in BLOCKS:
+            self._block_depths.pop()
+
+    def _pop_to(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._pop()
