@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, records, with_clashes, write_tables
 from yenbook.llm import queries, tokens
-from yenbook.llm.differencing import balanced_windows, fitting_windows
+from yenbook.llm.differencing import balanced_windows, fitting_windows, tight_windows
 from yenbook.llm.packing import assemble_sequences, pack_documents, place_pieces
 from yenbook.llm.tokens import Encoder
 from yenbook.workers import map_batches
@@ -80,19 +80,40 @@ def test_keeping_full_windows_saves_padding_where_short_pieces_are_scarce():
     assert sum(lengths) / len(fitting_windows(lengths, 2048)) > 0.98 * 2048
 
 
-def test_pieces_cover_every_id_once_with_little_padding(spark, tmp_path):
-    texts = ODD_TEXTS + [prose(seed, 5 + seed**3 // 20_000) for seed in range(300)]
-    folder = write_tables(tmp_path, documents=document_table(texts))
-    pieces = records(queries.packed_pieces(spark, folder), "doc_id", "start")
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=80), st.sampled_from([0, 0.01, 0.2]))
+def test_tight_windows_hold_every_token_once_and_keep_to_the_padding(lengths, most_padding):
+    windows = tight_windows(lengths, 50, most_padding)
+    pieces = sorted(piece for window in windows for piece in window)
+    held = [(item, at) for item, start, length in pieces for at in range(start, start + length)]
+    assert held == [(item, at) for item, length in enumerate(lengths) for at in range(length)]
+    assert {item for item, _, _ in pieces} == set(range(len(lengths))) and len(pieces) < len(lengths) + len(windows)
+    assert all(sum(length for _, _, length in window) <= 50 for window in windows)
+    assert 50 * len(windows) - sum(lengths) <= max(50 * len(windows) * most_padding + 1e-9, 50)
+
+
+def test_nothing_is_cut_where_whole_items_fit_well():
+    assert sorted(map(sorted, tight_windows([6, 4, 7, 3], 10, 0))) == [[(0, 0, 6), (1, 0, 4)], [(2, 0, 7), (3, 0, 3)]]
+
+
+def _of_middling_length(shortest: int, longest: int) -> list[str]:
+    draw = random.Random(0)
+    return ["".join(draw.choices([" a", " the", " of"], k=draw.randint(shortest, longest) - 1)) for _ in range(400)]
+
+
+@pytest.mark.parametrize("span", [None, (1_100, 1_100), (1_025, 1_500), (700, 900)])
+def test_pieces_cover_every_id_once_with_little_padding(spark, tmp_path, span):
+    texts = _of_middling_length(*span) if span else ODD_TEXTS + [prose(n, 5 + n**3 // 20_000) for n in range(300)]
+    pieces = records(queries.packed_pieces(spark, write_tables(tmp_path, documents=document_table(texts))), "start")
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
-    expected = [
-        (number, start, len(ids[start : start + 2048]), zlib.crc32(ids[start : start + 2048]), len(ids))
-        for number, ids in enumerate(np.array([*_ids(tokenizer, text), 1], "<u4") for text in texts)
-        for start in range(0, len(ids), 2048)
-    ]
-    assert [tuple(piece.values())[:5] for piece in pieces] == expected
+    ids, reached = [np.array([*_ids(tokenizer, text), 1], "<u4") for text in texts], [0] * len(texts)
+    for number, start, length, checksum, doc_tokens, *_ in (piece.values() for piece in pieces):
+        own = ids[number]
+        assert (start, checksum, doc_tokens) == (reached[number], zlib.crc32(own[start : start + length]), len(own))
+        reached[number] += length
+    assert reached == list(map(len, ids)) and all(piece["length"] for piece in pieces)
     lengths = _sequence_lengths(pieces)
-    assert max(lengths) == 2048 and np.mean(lengths) > 0.98 * 2048
+    assert max(lengths) == 2048 and np.mean(lengths) >= 0.99 * 2048
 
 
 def test_sequences_decode_to_the_documents(spark):
@@ -116,6 +137,8 @@ def test_a_key_with_half_of_the_pieces_is_spread_over_the_pools(spark):
     placed = records(place_pieces(pieces, capacity=20, pool_pieces=100))
     assert len(placed) == 2_000 and max(_sequence_lengths(placed)) <= 20
     assert max(Counter(piece["sequence_id"] >> 24 for piece in placed).values()) < 200
+    again = records(place_pieces(pieces.repartition(5), capacity=20, pool_pieces=100))
+    assert sorted(again, key=repr) == sorted(placed, key=repr)
 
 
 def test_long_texts_reach_the_workers_whole_and_a_few_at_a_time(spark):
@@ -135,4 +158,5 @@ def test_long_texts_reach_the_workers_whole_and_a_few_at_a_time(spark):
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert pack_documents(documents(spark, []), queries.tokenizer_file(), 1).count() == 0
+    pieces = pack_documents(documents(spark, []), queries.tokenizer_file(), 1)
+    assert pieces.count() == assemble_sequences(pieces.selectExpr("*", "1 AS parts", "1 AS tokens"), 0).count() == 0

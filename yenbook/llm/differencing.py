@@ -3,9 +3,12 @@
 import heapq
 import math
 from collections.abc import Sequence
+from itertools import takewhile
 
-# A window's total length, and the indices of its items.
-Window = tuple[int, list[int]]
+# A part of an item: the item's index, where in it the part starts, and the part's length.
+Piece = tuple[int, int, int]
+# A window's total length, and the indices of its items or else its pieces.
+Window = tuple[int, list]
 
 
 def balanced_windows(lengths: Sequence[int], count: int) -> list[Window]:
@@ -22,18 +25,23 @@ def balanced_windows(lengths: Sequence[int], count: int) -> list[Window]:
         _, _, other_fullest, others = heapq.heappop(partitions)
         if len(others) > len(windows):
             windows, others = others, windows
-        overlap = max(len(windows) + len(others) - count, 0)
-        emptiest = [heapq.heappop(windows) for _ in range(overlap)]
-        others.sort()
-        merged = [(a + b, items + more) for (a, items), (b, more) in zip(emptiest, reversed(others[:overlap]))]
-        for window in merged + others[overlap:]:
-            heapq.heappush(windows, window)
-        fullest = max(fullest, other_fullest, *(total for total, _ in merged))
+        fullest = max(fullest, other_fullest, *_merge(windows, others, count))
         spread = fullest - (windows[0][0] if len(windows) == count else 0)
         heapq.heappush(partitions, (-spread, name, fullest, windows))
     return partitions[0][3] if partitions else []
 
 
+def _merge(windows: list[Window], others: list[Window], count: int) -> list[int]:
+    """Merge a partition into a heap of windows, fullest with emptiest. Returns the totals of the windows that met."""
+    overlap = max(len(windows) + len(others) - count, 0)
+    emptiest = [heapq.heappop(windows) for _ in range(overlap)]
+    others.sort()
+    merged = [(a + b, items + more) for (a, items), (b, more) in zip(emptiest, reversed(others[:overlap]))]
+    for window in merged + others[overlap:]:
+        heapq.heappush(windows, window)
+    return [total for total, _ in merged]
+
+
 def fitting_windows(lengths: Sequence[int], capacity: int, full_share: float = 0.95) -> list[Window]:
     """Balanced windows within the capacity, which no single item may exceed.
 
@@ -57,3 +65,35 @@ def fitting_windows(lengths: Sequence[int], capacity: int, full_share: float = 0
                 full.append((total, items))
             else:
                 loose += items
+
+
+def tight_windows(lengths: Sequence[int], capacity: int, most_padding: float) -> list[list[Piece]]:
+    """``fitting_windows``, with items cut where whole ones would leave more than the share ``most_padding`` empty.
+
+    The emptiest windows are given up, and their items are cut into a partial partition whose imbalance mirrors that
+    of the other windows. Differencing the two then fills the widest gaps exactly, at the cost of one cut each. The
+    result keeps to the share, or else has the fewest windows that can hold the items.
+    """
+    windows = fitting_windows(lengths, capacity)
+    windows = sorted((total, [(item, 0, lengths[item]) for item in items]) for total, items in windows)
+    filled = sum(lengths) / capacity
+    count = max(math.ceil(filled), math.floor(filled / (1 - most_padding)), 1)
+    given_up, windows = windows[:-count], windows[-count:]
+    loose = [piece for _, pieces in given_up for piece in pieces]
+    _merge(windows, _cut_to_fit(loose, [capacity - total for total, _ in windows]), len(windows))
+    return [pieces for _, pieces in windows]
+
+
+def _cut_to_fit(pieces: list[Piece], gaps: list[int]) -> list[Window]:
+    """Use up the pieces in windows that are exactly as long as the first few gaps; the last may be shorter."""
+    windows = []
+    for gap in takewhile(lambda _: pieces, gaps):
+        room, members = gap, []
+        while pieces and (room or not pieces[-1][2]):
+            item, start, length = pieces.pop()
+            if length > room:
+                pieces.append((item, start + room, length - room))
+            members.append((item, start, min(length, room)))
+            room -= min(length, room)
+        windows.append((gap - room, members))
+    return windows

@@ -1,13 +1,14 @@
 """Packing documents into token sequences of near-equal length, by Karmarkar-Karp differencing.
 
-A document is cut only where it is longer than a sequence. The pieces are dealt at random to pools of bounded
-size, and each pool is partitioned into as few windows as differencing can make fit. Ids travel as little-endian
-unsigned 32-bit numbers in binary columns, and are shuffled once.
+A document longer than a sequence is cut into full ones and a remainder. The pieces are dealt at random to pools of
+bounded size, and each pool is partitioned into as few windows as differencing can make fit. Only if those need
+more than a set share of padding are some pieces cut again. Ids travel as little-endian unsigned 32-bit numbers in
+binary columns, and are shuffled once.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from yenbook.llm.arrow_texts import binary_array, steps_of
 from yenbook.llm.columns import packed, unpacked
-from yenbook.llm.differencing import fitting_windows
+from yenbook.llm.differencing import tight_windows
 from yenbook.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from yenbook.llm.workers import batches_of, map_groups, release_memory
-from yenbook.operators.joins import lookup
+from yenbook.operators.joins import broadcast_if_small, lookup
+from yenbook.operators.running import position, with_running
 from yenbook.sources.scratch import materialize
 from yenbook.workers import map_batches
 
@@ -48,26 +50,45 @@ def cut_pieces(
     return map_batches(texts, cut, layout).withColumnRenamed("key", key)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048, key: str = "doc_id", pool_pieces: int = 2048) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = 2048, key: str = "doc_id", pool_pieces: int = 2048, most_padding: float = 0.01
+) -> DataFrame:
     """The pieces with their ``sequence_id`` and their ``offset`` in it, gapless from 0.
 
-    Only the key, ``start`` and ``length`` are read; other columns pass through, unless they have one of the two
-    new names. Sequence ids have gaps. Pools hold about ``pool_pieces`` pieces, and the layout does not depend on
-    partitioning, except that a pool crowded by thousands of equal or null keys is dealt out again by row. If most
-    pieces are a little over half the capacity, cut them shorter to save padding.
+    Whatever the lengths, at most the share ``most_padding`` of the sequences stays empty, or less than one sequence per
+    pool. Where whole pieces do not allow that, some become several rows, each with its own ``start``, ``length`` and,
+    if there are any, ``ids``. Other columns pass through, unless they have one of the two new names.
+
+    Sequence ids have gaps. Pools hold about ``pool_pieces`` pieces, also where thousands have an equal or null key, and
+    the layout does not depend on partitioning. An empty table stays empty.
     """
-    rows = packed(pieces, key=F.col(key), start=F.col("start"), length=F.col("length"))
+    has_ids = ("ids", "binary") in pieces.dtypes
+    content = F.xxhash64("ids") if has_ids else F.lit(0)
+    rows = packed(pieces, key=F.col(key), start=F.col("start"), length=F.col("length"), content=content)
     with batches_of(pieces.sparkSession, _TEXT_BYTES_PER_BATCH):
         rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    pack = partial(_pack_pool, capacity=capacity, most_padding=most_padding)
+    places = "skipped bigint, length bigint, sequence_id bigint, offset bigint"
+    layout = f"{rows.select('row').schema.toNullable().toDDL()}, {places}"
+    cut = {"start": F.col("row.start") + F.col("skipped"), "length": F.col("length")}
+    if has_ids:
+        cut["ids"] = F.expr(f"substring(row.ids, skipped * {ID_TYPE.itemsize} + 1, length * {ID_TYPE.itemsize})")
+    row = reduce(lambda so_far, name: so_far.withField(name, cut[name]), cut, F.col("row"))
+    placed = map_groups(_in_pools(rows, pool_pieces), ["pool"], pack, layout)
+    return unpacked(placed.withColumn("row", row), "sequence_id", "offset")
+
+
+def _in_pools(rows: DataFrame, pool_pieces: int) -> DataFrame:
+    """Add each piece's ``pool``. In a pool that repeats of a key have crowded, those are numbered and dealt again."""
     pools = max(math.ceil(rows.count() / pool_pieces), 1)
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("key", "start"), pools))
-    crowded = materialize(pooled.groupBy("pool").count().where(F.col("count") > 2 * pool_pieces))
-    if not crowded.isEmpty():
-        dealt_again = F.when(F.isnotnull("count"), F.pmod(F.xxhash64("serial"), pools)).otherwise(F.col("pool"))
-        pooled = lookup(pooled, crowded, ["pool"]).withColumn("pool", dealt_again)
-    layout = f"{rows.select('row').schema.toNullable().toDDL()}, sequence_id bigint, offset bigint"
-    placed = map_groups(pooled, ["pool"], partial(_pack_pool, capacity=capacity), layout)
-    return unpacked(placed, "sequence_id", "offset")
+    crowded = materialize(pooled.groupBy("pool").count().where(F.col("count") > 2 * pool_pieces).select("pool"))
+    if crowded.isEmpty():
+        return pooled
+    repeats = materialize(lookup(pooled.drop("row"), crowded, ["pool"], "left_semi"))
+    numbered = with_running(repeats, ["key", "start"], ["length", "content", "serial"], {"repeat": position()})
+    moves = materialize(numbered.select("serial", F.pmod(F.xxhash64("key", "start", "repeat"), pools).alias("moved")))
+    return pooled.join(broadcast_if_small(moves), "serial", "left").withColumn("pool", F.coalesce("moved", "pool"))
 
 
 def pack_documents(
@@ -78,7 +99,11 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048, key: str = "doc_id") -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, padded to the capacity, its number of real ``tokens``, and its ``pieces``."""
+    """Per ``sequence_id``: its ``ids``, padded to the capacity, its number of real ``tokens``, and its ``pieces``.
+
+    It takes what ``pack_documents`` gives, null and repeated keys included, and reads no other column. An empty table
+    gives no sequences.
+    """
     piece = F.struct("offset", key, "start", "length")
     in_order = F.sort_array(F.collect_list(F.struct(piece.alias("piece"), "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("parts"), F.sum("length").alias("tokens"))
@@ -105,13 +130,20 @@ def _pieces_of(docs: pa.RecordBatch, encoder: Encoder, end_id: int, longest: int
     return pa.record_batch(columns, ["key", "start", "length", "doc_tokens", "ids"])
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+def _pack_pool(pool: pa.Table, capacity: int, most_padding: float) -> pa.Table:
     release_memory()
-    order = pc.sort_indices(pool, [("length", "descending"), ("key", "ascending"), ("start", "ascending")]).to_numpy()
-    lengths = pool["length"].to_numpy()[order]
-    totals, windows = zip(*fitting_windows(lengths.tolist(), capacity))
-    members = np.concatenate(windows)
+    ties = [(name, "ascending") for name in ("key", "start", "content")]
+    order = pc.sort_indices(pool, [("length", "descending"), *ties]).to_numpy()
+    windows = tight_windows(pool["length"].to_numpy()[order].tolist(), capacity, most_padding)
+    members, skipped, lengths = np.concatenate(windows).T
     numbers = np.repeat(np.arange(len(windows)), [len(window) for window in windows])
-    offsets = np.cumsum(lengths[members]) - lengths[members] - (np.cumsum(totals) - totals)[numbers]
-    sequence_ids = (pool["pool"][0].as_py() << _WINDOW_BITS) + numbers
-    return pa.table({"row": pool["row"].take(order[members]), "sequence_id": sequence_ids, "offset": offsets})
+    before = np.cumsum(lengths) - lengths
+    return pa.table(
+        {
+            "row": pool["row"].take(order[members]),
+            "skipped": skipped,
+            "length": lengths,
+            "sequence_id": (pool["pool"][0].as_py() << _WINDOW_BITS) + numbers,
+            "offset": before - before[np.searchsorted(numbers, numbers)],
+        }
+    )
