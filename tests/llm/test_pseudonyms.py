@@ -1,5 +1,8 @@
 """Format-preserving pseudonyms. Every number, address and key here is made up for the test."""
 
+import hashlib
+import json
+import random
 import re
 from datetime import date, datetime
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, physical_plan, records, runs_python, with_clashes
 from yenbook.llm import queries
+from yenbook.llm.__main__ import main
 from yenbook.llm.feistel import field, permuted
 from yenbook.llm.personal_formats import CARD
 from yenbook.llm.pseudonyms import pseudonymize, restore
@@ -15,6 +19,8 @@ from yenbook.llm.pseudonyms import pseudonymize, restore
 PERSONAL = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
+    "6011 0000 0000 0000 001": "card",
+    "6011000000000000001": "card",
     "3782-822463-10005": "card",
     "9792000000000003": "card",
     "8600 0000 0000 0007": "card",
@@ -25,6 +31,9 @@ PERSONAL = {
     "+1 (212) 555-0142": "phone",
     "212-555-0142": "phone",
     "+44 20 7946 0958": "phone",
+    "+44 (0)20 7946 0958": "phone",
+    "+81 90-1234-5678": "phone",
+    "+33 1 23 45 67 89": "phone",
     "Renée.Doe7@mail.example.com": "email",
     "RENÉE.DOE7@MAIL.EXAMPLE.COM": "email",
     "AKIA" + "EXAMPLE0" * 2: "access_key",
@@ -133,7 +142,8 @@ def test_another_secret_repeated_rows_and_clashing_columns(spark, replaced):
 
 
 def test_the_sample_loses_its_personal_values_and_nothing_else(spark, sample):
-    result = queries.pseudonymized_documents(spark, sample)
+    with pytest.warns(UserWarning, match="anyone can undo"):
+        result = queries.pseudonymized_documents(spark, sample)
     assert not runs_python(result) and "Exchange" not in physical_plan(result)
     originals = records(queries.read_corpus_table(spark, sample, "documents"), "doc_id")
     for old, new in zip(originals, records(result, "doc_id"), strict=True):
@@ -154,3 +164,97 @@ def test_unpadded_and_abbreviated_dates_stay_linked_with_the_same_day(spark):
     replaced = records(pseudonymize(documents(spark, list(layouts)), "secret"), "doc_id")
     [day] = {datetime.strptime(row["text"], layout).date() for row, layout in zip(replaced, layouts.values())}
     assert day != date(2024, 2, 29)
+
+
+def test_neighbouring_figures_neither_hide_a_value_nor_become_part_of_it(spark, replaced):
+    new = {value: row["text"] for value, row in replaced.items()}
+    card, phone, number, day = "4111 1111 1111 1111", "+44 20 7946 0958", "078-05-1120", "2024-02-29"
+    parts = [
+        ["order 5521", card],
+        [card, "123"],
+        [phone, "24 hours"],
+        [phone, number],
+        ["+33 1 23 45 67 89", "10", day],
+        [card, number, day, "212-555-0142"],
+        [card] * 3_000,
+    ]
+    texts = [*map(" ".join, parts), f"token={'ab12' * 33}"]
+    *found, token = (row["text"] for row in records(pseudonymize(documents(spark, texts), "made up"), "doc_id"))
+    assert found == [" ".join(new.get(part, part) for part in text) for text in parts]
+    assert re.fullmatch("token=[0-9a-f]{132}", token) and "ab12ab12" not in token
+    assert _digits(new["6011 0000 0000 0000 001"]) == new["6011000000000000001"]
+    assert new["+44 (0)20 7946 0958"].replace("(0)", "") == new[phone]
+
+
+def _permuted_by_hand(kind: str, numbers: list[int], ranges: list[range]) -> list[int]:
+    def digest(*parts) -> str:
+        texts = (json.dumps(part, separators=",:") if isinstance(part, list) else str(part) for part in parts)
+        return hashlib.sha256(":".join(texts).encode()).hexdigest()
+
+    subkey = digest(digest("made up") + kind, [span.start for span in ranges], list(map(len, ranges)))
+    digits = [span.index(number) for number, span in zip(numbers, ranges)]
+    for number in range(1, 13):
+        seed = digest(subkey, number, digits[1 - number % 2 :: 2])
+        for place in range(number % 2, len(digits), 2):
+            digits[place] = (digits[place] + int(digest(seed, place)[:15], 16)) % len(ranges[place])
+    return [span[digit] for digit, span in zip(digits, ranges)]
+
+
+def _with_check_digit(payload: str) -> str:
+    return next(payload + digit for digit in "0123456789" if _passes_luhn(payload + digit))
+
+
+def _card_by_hand(payload: list[int]) -> str:
+    def shifted(digits: list[int], direction: int) -> list[int]:
+        check = int(_with_check_digit("".join(map(str, digits[:15])))[-1])
+        return [(digit + direction * check * (at == 15)) % 10 for at, digit in enumerate(digits)]
+
+    numbers = shifted(payload, -1)
+    ranges = [range(number, number + 1) if at in (0, 15) else range(10) for at, number in enumerate(numbers)]
+    return _with_check_digit("".join(map(str, shifted(_permuted_by_hand("card", numbers, ranges), 1))))
+
+
+def _pseudonym_by_hand(groups: list[str]) -> str | None:
+    """The digits that replace these groups, if they are together one valid value."""
+    sizes, text = tuple(map(len, groups)), "".join(groups)
+    numbers = list(map(int, _digits(text)))
+    kept = [range(number, number + 1) for number in numbers]
+    if groups[0] == "+44" and sizes == (3, 2, 4, 4):
+        return "".join(map(str, _permuted_by_hand("phone", numbers, kept[:3] + [range(10)] * 9)))
+    if sizes == (11,):
+        parts, ranges = list(map(int, text.split("-"))), [range(1, 666), range(1, 100), range(1, 10_000)]
+        return "%03d%02d%04d" % tuple(_permuted_by_hand("social_security", parts, ranges))
+    is_long = sizes[:4] == (4,) * 4 and sizes[4:] in [(1,), (2,), (3,)] and text < "7"
+    if (sizes == (4,) * 4 or is_long) and text.isdigit() and text >= "22" and text[:2] not in ("28", "29"):
+        return _card_by_hand(numbers[:-1]) if _passes_luhn(text) else None
+    return None
+
+
+def _pseudonymized_by_hand(groups: list[str]) -> list[str]:
+    for count in range(1, min(len(groups), 5) + 1):
+        if new := _pseudonym_by_hand(groups[:count]):
+            written = re.sub(r"\d", "%s", " ".join(groups[:count])) % tuple(new)
+            return [written, *_pseudonymized_by_hand(groups[count:])]
+    return groups and [groups[0], *_pseudonymized_by_hand(groups[1:])]
+
+
+def test_values_among_random_groups_of_digits_equal_a_search_and_a_network_in_plain_python(spark):
+    draw = random.Random(4)
+
+    def digits(count: int) -> str:
+        return "".join(draw.choices("0123456789", k=count))
+
+    def part() -> str:
+        card = " ".join(re.findall(r"\d{1,4}", _with_check_digit(draw.choice("456") + digits(draw.choice([14, 17])))))
+        others = [f"+44 20 {digits(4)} {digits(4)}", f"1{digits(2)}-1{digits(1)}-1{digits(3)}", "word"]
+        return draw.choice([card, card, *others, digits(draw.randint(1, 3)), *[digits(4)] * 4])
+
+    texts = [" ".join(part() for _ in range(8)) for _ in range(400)]
+    found = records(pseudonymize(documents(spark, texts), "made up"), "doc_id")
+    assert [row["text"] for row in found] == [" ".join(_pseudonymized_by_hand(text.split())) for text in texts]
+
+
+def test_the_command_line_refuses_to_use_the_trial_secret(spark, sample, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["pseudonymized-documents", sample, str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()

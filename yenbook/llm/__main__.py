@@ -33,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("output", help="a new folder for the result")
         command.set_defaults(query=query)
     chosen = parser.parse_args(argv)
-    chosen.query(build_session(), chosen.tables).write.parquet(chosen.output)
+    spark = build_session()
+    if chosen.query is queries.pseudonymized_documents and not spark.conf.get(queries.PSEUDONYM_SECRET, None):
+        parser.error(f"set {queries.PSEUDONYM_SECRET}, or anyone could undo the pseudonyms")
+    chosen.query(spark, chosen.tables).write.parquet(chosen.output)
 
 
 if __name__ == "__main__":

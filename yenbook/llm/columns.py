@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yenbook.functions.text import ColumnOrName, null_to_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
+_RUN_STATES = 256
 
 
 def constant(value: list | dict, kind: str) -> Column:
@@ -27,6 +28,23 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 
+def scanned(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start``, and the state that ``step`` gives after each of the values.
+
+    Appending to an array copies it, so the states are gathered in short runs.
+    """
+
+    def with_run(runs: Column, first: Column) -> Column:
+        def with_state(states: Column, value: Column) -> Column:
+            return F.array_append(states, step(F.element_at(states, -1), value))
+
+        states = F.aggregate(F.slice(values, first, _RUN_STATES), F.slice(F.element_at(runs, -1), -1, 1), with_state)
+        return F.array_append(runs, F.slice(states, 2, _RUN_STATES))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_RUN_STATES))
+    return F.flatten(F.aggregate(firsts, F.array(F.array(start)), with_run))
+
+
 def uniform_draw(*values: ColumnOrName) -> Column:
     """A pseudo-random number strictly between 0 and 1 that depends on the values alone."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52

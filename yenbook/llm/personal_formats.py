@@ -12,6 +12,8 @@ from yenbook.llm.feistel import field, fixed_field
 
 _NOT_AFTER_WORD = "(?<![0-9A-Za-z])"
 _NOT_BEFORE_WORD = "(?![0-9A-Za-z])"
+# A space within a number. It is not one if a date, an address or another number with marks of its own follows.
+_GAP = r" (?!\d{3}-\d{2,3}-\d{4}(?!\d)|\d{4}-\d\d-\d\d(?!\d)|\d++(?:[./]\d++){2}|\d++年)"
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,8 @@ class Format:
 
     ``read`` gives the fields of a text that matches ``pattern``, or null if it fails validation. ``write``
     gives that text with other numbers in those fields. ``before`` and ``after`` assert what may surround it.
-    All formats of a kind read equal values as equal fields, which keeps their pseudonyms linked.
+    All formats of a kind read equal values as equal fields, which keeps their pseudonyms linked. What matches
+    ``optional_end`` may be a number of its own, and counts only if the value is not valid without it.
     """
 
     kind: str
@@ -29,6 +32,7 @@ class Format:
     write: Callable[[Column, Column], Column]
     before: str = _NOT_AFTER_WORD
     after: str = _NOT_BEFORE_WORD
+    optional_end: str | None = None
 
 
 def spliced(text: Column, pattern: str, replacements: Column) -> Column:
@@ -78,21 +82,46 @@ def _luhn_digit(payload: Column) -> Column:
     return F.pmod(-total(F.transform(F.reverse(payload), weighed)), 10)
 
 
+def _shifted_sixteenth(payload: Column, direction: int) -> Column:
+    """The digits, with the check digit of the first fifteen added to the sixteenth, or taken from it."""
+    shift = _luhn_digit(F.slice(payload, 1, 15)) * direction
+    return F.transform(payload, lambda digit, at: F.when(at == 15, F.pmod(digit + shift, 10)).otherwise(digit))
+
+
 def _read_card(text: Column) -> Column:
-    """The first digit, which names the network, stays. The check digit is worked out anew."""
-    payload = _digits(F.left(text, F.length(text) - 1))
-    fields = F.transform(payload, lambda digit, at: F.when(at == 0, fixed_field(digit)).otherwise(field(digit, 0, 10)))
-    return F.when(text.endswith(_luhn_digit(payload).cast("string")), fields)
+    """The first digit, which names the network, stays. The check digit is worked out anew.
+
+    A longer number keeps how far its sixteenth digit is from a check digit, so that its pseudonym is never taken for
+    a shorter card with a figure after it.
+    """
+
+    def read(digit: Column, place: Column) -> Column:
+        return F.when(place.isin(0, 15), fixed_field(digit)).otherwise(field(digit, 0, 10))
+
+    def checked(payload: Column) -> Column:
+        is_valid = text.endswith(_luhn_digit(payload).cast("string"))
+        return F.when(is_valid, F.transform(_shifted_sixteenth(payload, -1), read))
+
+    return let(_digits(F.left(text, F.length(text) - 1)), checked)
+
 
+def _write_card(text: Column, numbers: Column) -> Column:
+    digits = let(_shifted_sixteenth(numbers, 1), lambda payload: F.array_append(payload, _luhn_digit(payload)))
+    return _with_digits(text, digits)
+
+
+_CARD_GAP = f"(?:-|{_GAP})"
 
 # The international networks, and then fuel cards and national schemes, which have sixteen digits.
 CARD = Format(
     "card",
-    r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-    r"|[7-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3}(?![ -]\d{4}))",
+    r"(?:2[2-7]|[3-6]\d)\d\d"
+    rf"(?:\d{{9,15}}|(?:{_CARD_GAP}\d{{4}}){{3}}(?:{_CARD_GAP}\d{{1,3}})?|[ -]\d{{6}}{_CARD_GAP}\d{{4,5}})"
+    rf"|[7-9]\d{{3}}(?:\d{{12}}|(?:{_CARD_GAP}\d{{4}}){{3}})",
     _read_card,
-    lambda text, payload: _with_digits(text, F.array_append(payload, _luhn_digit(payload))),
+    _write_card,
     before=rf"{_NOT_AFTER_WORD}(?<!\d\.)",
+    optional_end=r"[ -]\d{1,3}",
 )
 
 # The countries whose international bank account numbers have each length.
@@ -186,14 +215,37 @@ AMERICAN_PHONE = Format(
     lambda text, digits: spliced(text, r"(?<!\+)[0-9]", digits),
 )
 
-# The first three digits, which hold the country code, stay.
+# The country codes after which a telephone number usually has so many digits. After all others, it has nine.
+_PHONE_COUNTRIES = {
+    7: "354|372",
+    8: "45|47|53|65|216|356|357|370|371|386|852|853|965|968|973|974",
+    10: "7|20|30|39|43|44|49|52|54|55|57|58|62|63|90|91|92|98|234|880",
+}
+# A digit, unless it is the "(0)" that is dialled only inside the country.
+_DIALLED_DIGIT = r"(?!(?<=\()0\))[0-9]"
+
+
+def _national_number(digits: int) -> str:
+    """Groups of digits, of which none begins after the usual number, so that the next figure is left alone."""
+    early, later = r"(?:[ ()-]{0,2}\d)", rf"(?:(?:{_GAP}|[()-]){{0,2}}\d)"
+    return rf"(?: ?\(0\))?+{early}{{5}}{later}{{1,{digits - 5}}}\d{{0,4}}"
+
+
+def _read_international_phone(text: Column) -> Column:
+    """The first three digits, which hold the country code, stay."""
+    digits = F.regexp_extract_all(text, F.lit(_DIALLED_DIGIT), 0).cast("array<bigint>")
+    return F.transform(digits, lambda digit, at: F.when(at < 3, fixed_field(digit)).otherwise(field(digit, 0, 10)))
+
+
 INTERNATIONAL_PHONE = Format(
     "phone",
-    r"\+[2-9](?:[ ()-]{0,2}\d){7,14}",
-    lambda text: F.transform(
-        _digits(text), lambda digit, at: F.when(at < 3, fixed_field(digit)).otherwise(field(digit, 0, 10))
+    r"\+(?:%s|%s)"
+    % (
+        "|".join(f"(?:{codes}){_national_number(digits)}" for digits, codes in _PHONE_COUNTRIES.items()),
+        r"(?:2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)" + _national_number(9),
     ),
-    _with_digits,
+    _read_international_phone,
+    lambda text, digits: spliced(text, _DIALLED_DIGIT, digits),
 )
 
 # The mailbox is replaced and the domain stays.
@@ -216,7 +268,7 @@ PREFIXED_KEY = Format(
 
 HEXADECIMAL_KEY = Format(
     "access_key",
-    "[0-9A-Fa-f]{32,128}",
+    "[0-9A-Fa-f]{32,}",
     lambda text: _character_fields(F.split(text, ""), ["09", "af"]),
     _with_characters,
     before=r"""(?=[0-9A-Fa-f]{32})(?<=(?i:token|secret|key|password)\W{1,16})""",

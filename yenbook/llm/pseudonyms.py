@@ -6,15 +6,19 @@ pseudonyms in every document, however they are punctuated, and no table of them
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.llm.columns import let, with_fields, words_of
+from yenbook.functions.text import null_to_empty
+from yenbook.llm.columns import let, scanned, with_fields
 from yenbook.llm.feistel import permuted
-from yenbook.llm.personal_formats import STANDARD_FORMATS, Format, spliced
+from yenbook.llm.personal_formats import STANDARD_FORMATS, Format
+
+_LISTING = "array<struct<kind: string, value: string>>"
 
 
 def pseudonymize(
@@ -22,9 +26,11 @@ def pseudonymize(
 ) -> DataFrame:
     """The documents with personal values replaced, and with ``pseudonyms``: each new ``value`` and its ``kind``.
 
-    Look-alikes that fail validation stay, as does everything else in the text. Texts are read whole; null and
-    empty ones stay so and have no pseudonyms. Rows do not affect each other, so repeated rows stay repeated and
-    an empty table stays empty. A column named ``pseudonyms`` is replaced.
+    Every place is tried, and of valid values that overlap, the one that starts first is replaced. Look-alikes that fail
+    validation stay, as does everything else in the text.
+
+    Texts are read whole; null and empty ones stay so and have no pseudonyms. Rows do not affect each other, so
+    repeated rows stay repeated and an empty table stays empty. A column named ``pseudonyms`` is replaced.
 
     Whoever knows the secret can undo the change. A key derived from it stands in the query plan, so plans and
     event logs need the same protection.
@@ -38,7 +44,8 @@ def restore(
     """Undo ``pseudonymize``, listing the ``originals``.
 
     A date whose pseudonym also fits an earlier format is read in that one: 3/5/2024 may come back as 03/05/2024.
-    For a corpus of day-first dates, leave the month-first formats out.
+    For a corpus of day-first dates, leave the month-first formats out. Likewise, a card number written in groups right
+    beside other groups of digits is misread if its pseudonym happens to form a valid number with those.
     """
     return with_fields(docs, _rewritten(text, secret, formats, "originals", inverse=True))
 
@@ -56,31 +63,72 @@ def _rewritten(text: str, secret: str, formats: Sequence[Format], listing: str,
         raise ValueError("pseudonyms need a secret")
     key, pattern = hashlib.sha256(secret.encode()).hexdigest(), _search_pattern(formats)
 
-    def result(changes: Column) -> Column:
-        changed = spliced(F.col(text), pattern, F.transform(changes, lambda change: change["value"]))
-        return F.struct(
-            F.when(F.size(changes) > 0, changed).otherwise(F.col(text)).alias(text),
-            F.filter(changes, lambda change: change["kind"].isNotNull()).alias(listing),
-        )
+    def with_values(readings: Column) -> Column:
+        # Without something before it, a text that starts with a candidate would lack its first, empty, piece.
+        pieces = F.split(F.concat(F.lit("\n"), text), f"(?={pattern})")
+        changed = let(pieces, lambda cut: _replaced(cut, readings, lambda one: _image(one, key, formats, inverse)))
+        unchanged = F.struct(F.col(text).alias("text"), F.array().cast(_LISTING).alias("listing"))
+        return F.when(F.exists(readings, lambda one: one.isNotNull()), changed).otherwise(unchanged)
 
-    return let(F.transform(words_of(text, pattern), lambda found: _replacement(found, key, formats, inverse)), result)
+    # Looking ahead uses up no text, so a look-alike cannot hide a value that starts inside it.
+    candidates = F.regexp_extract_all(null_to_empty(text), F.lit(f"(?=({pattern}))"))
+    result = let(F.transform(candidates, lambda found: _reading(found, formats)), with_values)
+    return let(result, lambda both: F.struct(both["text"].alias(text), both["listing"].alias(listing)))
 
 
-def _replacement(found: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
-    """The ``kind`` and new ``value`` of a candidate; no kind and the same value if no format validates it."""
+def _reading(candidate: Column, formats: Sequence[Format]) -> Column:
+    """The ``format``, ``kind``, ``value`` and ``fields`` of a candidate; null if no format validates it."""
 
-    def read_as(number: int, one: Format) -> Column:
-        described = F.lit(number).alias("format"), F.lit(one.kind).alias("kind")
-        fields = F.when(found.rlike(rf"\A(?:{one.pattern})\z"), one.read(found))
+    def read_as(number: int, one: Format, value: Column) -> Column:
+        described = F.lit(number).alias("format"), F.lit(one.kind).alias("kind"), value.alias("value")
+        fields = F.when(value.rlike(rf"\A(?:{one.pattern})\z"), one.read(value))
         return let(fields, lambda valid: F.when(valid.isNotNull(), F.struct(*described, valid.alias("fields"))))
 
-    def replaced(reading: Column) -> Column:
-        def written(numbers: Column) -> Column:
-            ways = (F.when(reading["format"] == at, one.write(found, numbers)) for at, one in enumerate(formats))
-            return F.coalesce(*ways)
+    ways = []
+    for number, one in enumerate(formats):
+        if one.optional_end:
+            ways.append(let(F.regexp_replace(candidate, rf"{one.optional_end}\z", ""), partial(read_as, number, one)))
+        ways.append(read_as(number, one, candidate))
+    return F.coalesce(*ways)
+
+
+def _image(reading: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
+    """The ``kind`` of a valid value, and the ``value`` that takes its place."""
+
+    def written(numbers: Column) -> Column:
+        old, chosen = reading["value"], reading["format"]
+        return F.coalesce(*(F.when(chosen == number, one.write(old, numbers)) for number, one in enumerate(formats)))
+
+    numbers = permuted(reading["fields"], F.concat(F.lit(key), reading["kind"]), inverse=inverse)
+    return F.struct(reading["kind"].alias("kind"), let(numbers, written).alias("value"))
+
+
+def _replaced(pieces: Column, readings: Column, image: Callable[[Column], Column]) -> Column:
+    """The new ``text`` and its ``listing``, from a text cut into pieces at the start of each candidate.
+
+    From left to right, a valid candidate is taken unless it starts inside one that was. So all that has to be carried
+    along is how many characters of the next piece are already ``covered``.
+    """
+    sizes = F.transform(
+        readings,
+        lambda one, at: F.struct(F.length(one["value"]).alias("value"), F.length(F.get(pieces, at + 1)).alias("piece")),
+    )
+
+    def left_over(covered: Column, size: Column) -> Column:
+        return F.greatest(F.when(covered > 0, covered).otherwise(size["value"]) - size["piece"], F.lit(0))
+
+    def changes(covers: Column) -> Column:
+        def change(reading: Column, at: Column) -> Column:
+            is_taken = (F.get(covers, at) == 0) & reading.isNotNull()
+            gone = F.when(is_taken, F.length(reading["value"])).otherwise(F.get(covers, at))
+            rest = F.substr(F.get(pieces, at + 1), gone + 1)
+            return F.struct(F.when(is_taken, image(reading)).alias("new"), rest.alias("rest"))
+
+        return F.transform(readings, change)
 
-        numbers = permuted(reading["fields"], F.concat(F.lit(key), reading["kind"]), inverse=inverse)
-        value = F.when(reading.isNotNull(), let(numbers, written)).otherwise(found)
-        return F.struct(reading["kind"].alias("kind"), value.alias("value"))
+    def joined(changed: Column) -> Column:
+        later = F.array_join(F.transform(changed, lambda one: F.concat_ws("", one["new"]["value"], one["rest"])), "")
+        text = F.concat(F.substr(F.get(pieces, 0), F.lit(2)), later)
+        return F.struct(text.alias("text"), F.filter(changed["new"], lambda new: new.isNotNull()).alias("listing"))
 
-    return let(F.coalesce(*(read_as(number, one) for number, one in enumerate(formats))), replaced)
+    return let(let(let(sizes, lambda bound: scanned(bound, F.lit(0), left_over)), changes), joined)

@@ -5,6 +5,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 """
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from yenbook.llm.manifests import Scheme, build_manifest, prove
 from yenbook.llm.mixing import Recipe, cycling_weights, plan_mix
 from yenbook.llm.near_copies import near_copy_groups
 from yenbook.llm.neighbours import build_index, search
-from yenbook.llm.packing import cut_pieces, place_pieces
+from yenbook.llm.packing import pack_documents
 from yenbook.llm.pseudonyms import pseudonymize
 from yenbook.llm.quality import ACCEPTING_SCORE, fit_quality_model, score_quality
 from yenbook.llm.repetitions import find_runs
@@ -83,6 +84,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with its personal values replaced, and the pseudonyms that it now holds."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    if not spark.conf.get(PSEUDONYM_SECRET, None):
+        warnings.warn(f"anyone can undo these pseudonyms, because {PSEUDONYM_SECRET} is not set", stacklevel=2)
     replaced = pseudonymize(docs, spark.conf.get(PSEUDONYM_SECRET, _TRIAL_SECRET))
     return replaced.withColumn("n_replaced", F.size("pseudonyms"))
 
@@ -103,9 +106,8 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_file(), END_ID, SEQUENCE_TOKENS)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digested, SEQUENCE_TOKENS)
+    pieces = pack_documents(read_corpus_table(spark, folder, "documents"), tokenizer_file(), END_ID, SEQUENCE_TOKENS)
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
