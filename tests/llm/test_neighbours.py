@@ -7,7 +7,8 @@ import pytest
 from tests.llm.corpus import records, with_clashes, write_tables
 from yenbook.llm import queries
 from yenbook.llm.dimension_scan import Vectors, rejection_factors, surviving_pairs
-from yenbook.llm.neighbours import build_index, measure_recall, search
+from yenbook.llm.neighbours import Layout, build_index, measure_recall, route_queries, search
+from yenbook.llm.vector_lists import fit_lists
 
 
 def _embeddings(vectors: list, ids: list | None = None) -> pa.Table:
@@ -67,5 +68,19 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     assert [tuple(row.values()) for row in found] == [(0, 1, 1, 5.0), (0, 2, 2, 5.0)]
 
 
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    rows = spark.createDataFrame(_embeddings([[1, 0], [1, 2], [4, 4], [1, 1, 1], [1, 1, 8], [5]]))
+    found = records(search(build_index(rows), rows, k=1), "query_id")
+    assert [(row["query_id"], row["vec_id"]) for row in found] == [(0, 1), (1, 0), (2, 1), (3, 4), (4, 3)]
+
+
+def test_with_ten_million_rows_a_query_travels_once_per_shelf():
+    vectors, rows = np.random.default_rng(2).standard_normal((5_000, 64)).astype(np.float32), 10_000_000
+    layout = Layout.plan(fit_lists(vectors, rows, 0.98, 0), rows, cores=4_000)
+    asking = pa.record_batch({"query_id": range(100), "vector": list(vectors[:100]), "radius": [1.0] * 100})
+    routed = route_queries(asking, layout, lambda some: layout.model.further_lists(some, 10))
+    assert 100 < sum(len(batch["query_ids"][0]) for batch in routed) <= 100 * 153
+
+
 def test_an_empty_table_has_no_neighbours(spark, tmp_path):
     assert queries.nearest_embeddings(spark, write_tables(tmp_path, embeddings=_embeddings([]))).count() == 0

@@ -24,6 +24,10 @@ class Vectors:
     originals: np.ndarray
     columns: list[np.ndarray]
 
+    def take(self, rows: np.ndarray) -> "Vectors":
+        """Some of the vectors, by their indices."""
+        return Vectors(self.ids[rows], self.originals[rows], [block[rows] for block in self.columns])
+
 
 def rejection_factors(widths: list[int], significance: float) -> np.ndarray:
     """After each column block, the share of the radius that a partial distance must exceed to be abandoned.
@@ -80,7 +84,12 @@ def nearest_in_block(
     """Query ids, candidate ids and exact distances of each query's ``k`` nearest survivors within its radius."""
     asking, found = surviving_pairs(queries, radii, block, k, factors)
     scores = _exact(queries.originals[asking], block.originals[found])
-    order = np.lexsort((block.ids[found], scores, asking))
-    asking, found, scores = asking[order], found[order], scores[order]
-    best = (np.arange(len(asking)) - np.searchsorted(asking, asking) < k) & (scores <= radii[asking])
-    return [queries.ids[asking[best]], block.ids[found[best]], scores[best]]
+    is_inside = scores <= radii[asking]
+    return k_best(queries.ids[asking[is_inside]], block.ids[found[is_inside]], scores[is_inside], k)
+
+
+def k_best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
+    """Of some scored pairs, each query's ``k`` nearest, with ties going to the smaller id."""
+    order = np.lexsort((ids, scores, query_ids))
+    best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+    return [query_ids[best], ids[best], scores[best]]

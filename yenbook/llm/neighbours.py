@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by Euclidean distance: inverted lists, each scanned with early abandoning.
 
 Every vector is rotated and filed in the list of its nearest centroid. Lists are stored in blocks of bounded size,
-however many vectors share a centroid. A search joins batches of queries to the blocks of the lists they probe, so
-neither side is broadcast. The nearest lists come first and give each query a radius; in the other lists,
-``dimension_scan`` abandons what is unlikely to lie within it. Distances in the result are always exact.
+however many vectors share a centroid, and as many blocks as one task can hold stand on a *shelf*. A search sends each
+query once to every shelf on which it probes a list, so neither side is broadcast. The nearest lists come first and give
+each query a radius; in the other lists, ``dimension_scan`` abandons what is unlikely to lie within it. Distances in the
+result are always exact.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yenbook.llm.columns import constant
-from yenbook.llm.dimension_scan import Vectors, nearest_in_block, rejection_factors
+from yenbook.llm.dimension_scan import Vectors, k_best, nearest_in_block, rejection_factors
 from yenbook.llm.samples import bounded_sample
 from yenbook.llm.vector_lists import ListModel, fit_lists
 from yenbook.llm.workers import map_groups, slices
@@ -26,21 +27,47 @@ from yenbook.sources.tables import empty_table
 from yenbook.workers import map_batches
 
 _RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
-# How many vector components make a block or a batch of queries, and how many differences one scan may hold.
+# How many vector components make a block or a batch of queries, and how many a shelf.
 _VALUES_PER_BLOCK = 65_536
+_VALUES_PER_SHELF = 4 * 2**20
+# How many differences one scan may hold.
 _VALUES_PER_SCAN = 4 * 2**20
+# A small index has a shelf per core, up to this number. Each further shelf costs another copy of the queries.
+_SHELVES_FOR_SPEED = 64
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """The fitted lists, each list's number of ``parts``, and a table with one block per ``list`` and ``part``.
+class Layout:
+    """The fitted lists, each list's number of ``parts``, and the ``shelves`` of those blocks, in list order."""
 
-    An index of no vectors has no model.
-    """
+    model: ListModel
+    parts: np.ndarray
+    shelves: np.ndarray
+
+    @classmethod
+    def plan(cls, model: ListModel, rows: int, cores: int) -> "Layout":
+        """Blocks and shelves for so many rows, going by the lists' shares of the sample."""
+        lengths = model.sizes * rows / model.sizes.sum()
+        parts = np.ceil(lengths / min(_VALUES_PER_BLOCK / model.dimensions, 2 * lengths.mean())).astype(int)
+        count = max(math.ceil(rows * model.dimensions / _VALUES_PER_SHELF), min(cores, _SHELVES_FOR_SPEED))
+        sizes = np.repeat(lengths / parts, parts)
+        return cls(model, parts, ((np.cumsum(sizes) - sizes) * count / rows).astype(np.int32))
+
+    @cached_property
+    def first_blocks(self) -> np.ndarray:
+        """The number of each list's first block."""
+        return np.cumsum(self.parts) - self.parts
+
+    @cached_property
+    def lists_by_shelf(self) -> dict[int, slice]:
+        """The consecutive lists that have a block on each shelf."""
+        lists = np.repeat(np.arange(len(self.parts)), self.parts)
+        shelves = zip(*np.unique(self.shelves, return_index=True, return_counts=True))
+        return {int(shelf): slice(lists[first], lists[first + count - 1] + 1) for shelf, first, count in shelves}
 
-    model: ListModel | None
-    parts: list[int]
-    blocks: DataFrame
+
+# For each length of vector, its layout and a table of its blocks.
+VectorIndex = list[tuple[Layout, DataFrame]]
 
 
 def build_index(
@@ -53,30 +80,20 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable row, with lists fitted to a sample of at most ``sample_rows`` of them.
 
-    Searches will probe as many lists as hold ``coverage`` of the true neighbours within the sample.
+    Searches will probe as many lists as hold ``coverage`` of the true neighbours within the sample. Vectors of
+    different lengths have no distance, so each length is indexed on its own.
 
-    Rows take no part if their whole-number key is null, or their vector is null, empty, zero, holds a null or
-    non-finite component, or is not of the most common length. Repeated rows count once. Other columns are not read.
+    Rows take no part if their whole-number key is null, or their vector is null, empty, zero, or holds a null or
+    non-finite component. Repeated rows count once. Other columns are not read.
     """
-    usable = _usable(vectors, key, vector)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return VectorIndex(None, [], usable)
-    dimensions, rows = commonest
-    usable = usable.where(F.size("vector") == dimensions)
-    sample = bounded_sample(usable, "id", sample_rows, seed).toArrow()["vector"].combine_chunks()
-    model = fit_lists(_matrix(sample), rows, coverage, seed)
-    lengths = model.sizes * rows / model.sizes.sum()
-    block_rows = min(_VALUES_PER_BLOCK / dimensions, 2 * lengths.mean())
-    parts = [math.ceil(length / block_rows) for length in lengths]
-
-    kind = usable.dtypes[1][1]
-    filed = map_batches(usable, partial(_file, model=model), f"id bigint, vector {kind}, list int")
-    part = F.pmod(F.xxhash64("id"), F.get(constant(parts, "array<int>"), "list")).cast("int")
-    distinct = filed.withColumn("part", part).repartition("list", "part").distinct()
-    layout = f"list int, part int, ids array<bigint>, originals {kind}, columns array<array<float>>"
-    blocks = map_groups(distinct, ["list", "part"], partial(_store_block, model=model), layout)
-    return VectorIndex(model, parts, materialize(blocks))
+    usable, index = _usable(vectors, key, vector), []
+    for dimensions, rows in sorted(usable.groupBy(F.size("vector")).count().collect()):
+        alike = usable.where(F.size("vector") == dimensions)
+        sample = bounded_sample(alike, "id", sample_rows, seed).toArrow()["vector"].combine_chunks()
+        model = fit_lists(_matrix(sample), rows, coverage, seed)
+        layout = Layout.plan(model, rows, vectors.sparkSession.sparkContext.defaultParallelism)
+        index.append((layout, _blocks(alike, layout)))
+    return index
 
 
 def search(
@@ -89,47 +106,57 @@ def search(
 ) -> DataFrame:
     """Per ``query_id``, the ``k`` nearest rows found: ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
-    Ties go to the smaller id. A query never finds its own id, and finds all other rows if there are at most ``k``.
-    Queries that the index would not accept as rows find nothing, and a repeated query id asks once, with its least
-    vector. An empty index or no queries give no rows. ``significance`` is the chance that one test abandons a
-    candidate right at a query's radius.
+    Ties go to the smaller id. A query never finds its own id, and finds all other rows of its length if there are at
+    most ``k``. Queries that the index would not accept as rows find nothing, and a repeated query id asks once, with
+    its least vector. An empty index or no queries give no rows. ``significance`` is the chance that one test abandons
+    a candidate right at a query's radius.
     """
-    model = index.model
-    if model is None:
-        return empty_table(queries.sparkSession, _RESULT)
-    asking = _usable(queries, key, vector).where(F.size("vector") == model.dimensions)
-    asking = materialize(asking.groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector")))
-    batches = max(math.ceil(asking.count() * model.dimensions / _VALUES_PER_BLOCK), 1)
-    scan = partial(_scan, model=model, k=k, factors=rejection_factors(model.widths, significance))
-
-    def found_in(lists_of, with_radii: DataFrame) -> DataFrame:
-        route = partial(_route, lists_of=partial(lists_of, k=k), rows=max(_VALUES_PER_BLOCK // model.dimensions, 1))
-        layout = f"list int, query_ids array<bigint>, queries {asking.dtypes[1][1]}, radii array<double>"
-        routed = map_batches(with_radii.repartition(batches), route, layout)
-        part = F.explode(F.sequence(F.lit(0), F.get(constant(index.parts, "array<int>"), "list") - 1))
-        # Spark cannot see that routing multiplies the queries, and would take them for small enough to broadcast.
-        meetings = routed.withColumn("part", part).join(index.blocks.hint("merge"), ["list", "part"])
-        return map_batches(meetings, scan, "query_id bigint, vec_id bigint, score double")
-
-    first = materialize(_best(found_in(model.nearest_lists, asking.withColumn("radius", F.lit(math.inf))), k))
-    radii = first.where(F.col("rank") == k).selectExpr("query_id", "score AS radius")
-    bounded = asking.join(radii, "query_id", "left").fillna({"radius": math.inf})
-    return _best(first.drop("rank").unionByName(found_in(model.further_lists, bounded)), k)
+    asking = _usable(queries, key, vector).groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    asking = materialize(asking)
+    found = (_search_length(layout, blocks, asking, k, significance) for layout, blocks in index)
+    return reduce(DataFrame.union, found, empty_table(queries.sparkSession, _RESULT))
 
 
 def measure_recall(
     index: VectorIndex, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding"
 ) -> float:
     """The share of the true neighbours that ``search`` finds, against a scan of all lists that abandons none."""
-    if index.model is None:
-        return 1.0
-    everywhere = replace(index, model=replace(index.model, probes=len(index.parts)))
+    everywhere = [(replace(one, model=replace(one.model, probes=len(one.parts))), blocks) for one, blocks in index]
     true = search(everywhere, queries, k, key, vector, significance=0)
     found = search(index, queries, k, key, vector).selectExpr("query_id", "vec_id", "1 AS is_found")
     [(share,)] = true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("is_found"))).collect()
     return 1.0 if share is None else share
 
 
+def _blocks(vectors: DataFrame, layout: Layout) -> DataFrame:
+    kind = vectors.dtypes[1][1]
+    filed = map_batches(vectors, partial(_file, model=layout.model), f"id bigint, vector {kind}, list int")
+    part = F.pmod(F.xxhash64("id"), F.get(constant(layout.parts.tolist(), "array<int>"), "list")).cast("int")
+    distinct = filed.withColumn("part", part).repartition("list", "part").distinct()
+    stored = f"shelf int, list int, ids array<bigint>, originals {kind}, columns array<array<float>>"
+    return materialize(map_groups(distinct, ["list", "part"], partial(_store_block, layout=layout), stored))
+
+
+def _search_length(layout: Layout, blocks: DataFrame, asking: DataFrame, k: int, significance: float) -> DataFrame:
+    model = layout.model
+    asking = asking.where(F.size("vector") == model.dimensions)
+    batches = max(math.ceil(asking.count() * model.dimensions / _VALUES_PER_BLOCK), 1)
+    scan = _ShelfScan(layout, k, rejection_factors(model.widths, significance))
+    described = f"shelf int, query_ids array<bigint>, queries {asking.dtypes[1][1]}, radii array<double>, probes binary"
+
+    def found_in(lists_of, with_radii: DataFrame) -> DataFrame:
+        route = partial(route_queries, layout=layout, lists_of=partial(lists_of, k=k))
+        routed = map_batches(with_radii.repartition(batches, "query_id"), route, described)
+        met = blocks.unionByName(routed, allowMissingColumns=True).repartitionById(int(layout.shelves[-1]) + 1, "shelf")
+        in_order = met.sortWithinPartitions(F.asc_nulls_last("list"), F.array_min("ids"))
+        return in_order.mapInArrow(scan.over_partition, "query_id bigint, vec_id bigint, score double")
+
+    first = materialize(_best(found_in(model.nearest_lists, asking.withColumn("radius", F.lit(math.inf))), k))
+    radii = first.where(F.col("rank") == k).selectExpr("query_id", "score AS radius")
+    bounded = asking.join(radii, "query_id", "left").fillna({"radius": math.inf})
+    return _best(first.drop("rank").unionByName(found_in(model.further_lists, bounded)), k)
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     named = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -149,33 +176,51 @@ def _file(batch: pa.RecordBatch, model: ListModel) -> Iterator[pa.RecordBatch]:
     yield batch.append_column("list", pa.array(model.list_of(_matrix(batch["vector"])), pa.int32()))
 
 
-def _store_block(rows: pa.Table, model: ListModel) -> pa.Table:
+def _store_block(rows: pa.Table, layout: Layout) -> pa.Table:
     originals = _matrix(rows["vector"].combine_chunks())
-    columns = [[block.ravel() for block in model.column_blocks(originals)]]
+    columns = [[block.ravel() for block in layout.model.column_blocks(originals)]]
+    shelf = layout.shelves[layout.first_blocks[rows["list"][0].as_py()] + rows["part"][0].as_py()]
     stored = {"ids": [rows["id"].to_numpy()], "originals": [originals.ravel()], "columns": columns}
-    return pa.table({"list": rows["list"][:1], "part": rows["part"][:1], **stored})
+    return pa.table({"shelf": [shelf], "list": rows["list"][:1], **stored})
 
 
-def _route(batch: pa.RecordBatch, lists_of, rows: int) -> Iterator[pa.RecordBatch]:
-    """Per list, the queries of the batch that probe it."""
-    for queries in slices(batch, rows):
+def route_queries(batch: pa.RecordBatch, layout: Layout, lists_of) -> Iterator[pa.RecordBatch]:
+    """Per shelf, the queries of the batch that probe any of its lists, with one bit per query and list."""
+    for queries in slices(batch, max(_VALUES_PER_BLOCK // layout.model.dimensions, 1)):
         ids, vectors, radii = queries["query_id"].to_numpy(), _matrix(queries["vector"]), queries["radius"].to_numpy()
         probes = lists_of(vectors)
-        for number in np.flatnonzero(probes.any(axis=0)):
-            asking = probes[:, number]
-            columns = [pa.array([number], pa.int32()), [ids[asking]], [vectors[asking].ravel()], [radii[asking]]]
-            yield pa.record_batch(columns, ["list", "query_ids", "queries", "radii"])
-
-
-def _scan(meetings: pa.RecordBatch, model: ListModel, k: int, factors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(meetings.num_rows):
-        ids, originals, query_ids, vectors, radii = (
-            meetings[name][at].values.to_numpy() for name in ("ids", "originals", "query_ids", "queries", "radii")
-        )
-        columns = [stored.values.to_numpy().reshape(len(ids), -1) for stored in meetings["columns"][at].values]
-        block, vectors = Vectors(ids, originals.reshape(len(ids), -1), columns), vectors.reshape(len(query_ids), -1)
-        step = max(_VALUES_PER_SCAN // len(originals), 1)
-        for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
-            queries = Vectors(query_ids[some], vectors[some], model.column_blocks(vectors[some]))
-            nearest = nearest_in_block(queries, radii[some], block, k, factors)
-            yield pa.record_batch(nearest, ["query_id", "vec_id", "score"])
+        for shelf, lists in layout.lists_by_shelf.items():
+            if (asking := probes[:, lists].any(axis=1)).any():
+                sent = {"query_ids": [ids[asking]], "queries": [vectors[asking].ravel()], "radii": [radii[asking]]}
+                bits = np.packbits(probes[asking, lists], axis=1).tobytes()
+                yield pa.record_batch({"shelf": [np.int32(shelf)], **sent, "probes": [bits]})
+
+
+@dataclass(frozen=True)
+class _ShelfScan:
+    layout: Layout
+    k: int
+    factors: np.ndarray
+
+    def over_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take up one shelf's blocks, which come first, and then answer any number of batches of queries from them."""
+        blocks = []
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            if row["list"].is_valid:
+                ids, originals = (row[name].values.to_numpy() for name in ("ids", "originals"))
+                columns = [stored.values.to_numpy().reshape(len(ids), -1) for stored in row["columns"].values]
+                blocks.append((row["list"].as_py(), Vectors(ids, originals.reshape(len(ids), -1), columns)))
+            else:
+                yield self._answers(row, blocks)
+
+    def _answers(self, row: pa.StructScalar, blocks: list[tuple[int, Vectors]]) -> pa.RecordBatch:
+        ids, vectors, radii = (row[name].values.to_numpy() for name in ("query_ids", "queries", "radii"))
+        vectors = vectors.reshape(len(ids), -1)
+        queries = Vectors(ids, vectors, self.layout.model.column_blocks(vectors))
+        probes = np.unpackbits(np.frombuffer(row["probes"].as_py(), np.uint8).reshape(len(ids), -1), axis=1)
+        first_list, found = self.layout.lists_by_shelf[row["shelf"].as_py()].start, []
+        for number, block in blocks:
+            asking, step = np.flatnonzero(probes[:, number - first_list]), _VALUES_PER_SCAN // block.originals.size + 1
+            for some in (asking[start : start + step] for start in range(0, len(asking), step)):
+                found.append(nearest_in_block(queries.take(some), radii[some], block, self.k, self.factors))
+        return pa.record_batch(k_best(*map(np.concatenate, zip(*found)), self.k), ["query_id", "vec_id", "score"])
