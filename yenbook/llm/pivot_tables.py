@@ -4,11 +4,11 @@ A pivot is a fixed reference fingerprint. By the triangle inequality, two finger
 differ by at most ``radius`` in their distance to every pivot. So each fingerprint gets a row of such distances,
 pairs whose rows differ by more in any coordinate are discarded, and only the survivors are compared bit by bit.
 
-Pivots also decide which fingerprints meet in a task. Take the pivots cut down to one band of bits. A bit flipped
-outside that band changes the distance to each of them, and to zero, by the same amount, so the band's *profile*
-(those distances less the distance to zero) stays. Of ``radius + 2`` bands, near fingerprints share at least two
-profiles, and so they share a *cell* named after some two. A crowded cell is split again in the same way, on the
-bits of the other bands. No pair is lost, and the work grows in proportion to the number of fingerprints.
+Distances to a pivot crowd around 32, so pivots alone cannot keep most pairs from ever meeting. Which fingerprints meet
+in a task is therefore decided by bands of bits, and that step rules out far more pairs than the pivots do. Of
+``radius + 2`` bands, near fingerprints agree in at least two, and so they share a *cell* named after some two. A
+crowded cell is split again in the same way, on the bits of the other bands. No pair is lost, and the work grows in
+proportion to the number of fingerprints.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.llm.columns import constant, let
+from yenbook.llm.columns import let
 from yenbook.llm.workers import slices
 from yenbook.operators.joins import lookup
 from yenbook.sources.scratch import materialize
@@ -47,7 +47,7 @@ def near_links(fingerprints: DataFrame, radius: int, pivot_count: int = 32, cell
     crowded = fingerprints.selectExpr("bigint(node) AS node", "fingerprint", "0L AS cell", "-1L AS open_bits")
     ready = []
     while not crowded.isEmpty():
-        rows = _shared_cells(materialize(_split_cells(crowded, radius, pivots)))
+        rows = _shared_cells(materialize(_split_cells(crowded, radius)))
         # With fewer open bits than bands, a cell holds at most 2 ** (radius + 1) fingerprints.
         is_crowded = (F.col("rows") > cell_rows) & (F.bit_count("open_bits") >= radius + 2)
         ready.append(rows.where(~is_crowded))
@@ -58,27 +58,23 @@ def near_links(fingerprints: DataFrame, radius: int, pivot_count: int = 32, cell
     return map_batches(members, scan, "node bigint, other bigint")
 
 
-def _split_cells(rows: DataFrame, radius: int, pivots: np.ndarray) -> DataFrame:
-    """Each row in every cell that two of its band profiles name. The other bands' bits stay ``open_bits``."""
-    numbers, fingerprint = range(radius + 2), F.col("fingerprint")
+def _split_cells(rows: DataFrame, radius: int) -> DataFrame:
+    """Each row in every cell that two of its bands name. The other bands' bits stay ``open_bits``."""
+    numbers = range(radius + 2)
 
     def band(bits: Column, number: int) -> Column:
         own = F.filter(bits, lambda _, place: place % len(numbers) == number)
         return F.aggregate(own, F.lit(0).cast("bigint"), lambda mask, bit: mask.bitwiseOR(bit))
 
-    def profiled(mask: Column) -> Column:
-        def beyond_zero(pivot: Column) -> Column:
-            return F.bit_count(fingerprint.bitwiseXOR(pivot.bitwiseAND(mask))) - F.bit_count(fingerprint)
-
-        profile = F.transform(constant(pivots.tolist(), "array<bigint>"), beyond_zero)
-        return F.struct(mask.alias("mask"), F.xxhash64(profile).alias("profile"))
+    def masked(mask: Column) -> Column:
+        return F.struct(mask.alias("mask"), F.col("fingerprint").bitwiseAND(mask).alias("bits"))
 
     def child(one: Column, other: Column) -> Column:
         still_open = F.col("open_bits").bitwiseXOR(one["mask"]).bitwiseXOR(other["mask"])
         return F.struct(F.xxhash64("cell", one, other).alias("cell"), still_open.alias("open_bits"))
 
     open_bits = F.expr("filter(transform(sequence(0, 63), at -> open_bits & shiftleft(1L, at)), bit -> bit != 0)")
-    bands = F.transform(let(open_bits, lambda bits: F.array(*(band(bits, number) for number in numbers))), profiled)
+    bands = F.transform(let(open_bits, lambda bits: F.array(*(band(bits, number) for number in numbers))), masked)
     children = let(bands, lambda found: F.array(*(child(found[a], found[b]) for a, b in combinations(numbers, 2))))
     return rows.select("node", "fingerprint", F.inline(children))
 
