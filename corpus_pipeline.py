@@ -16,27 +16,47 @@ from yenbook.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the rules learned from the folder's labels. Null texts are judged as empty ones."""
+    """The documents that pass the rules learned from the folder's labels.
+
+    Texts of any length are scored whole, and null as empty. Repeated rows stay or go together. Extra columns of any
+    name and type pass through, and an empty table stays empty.
+    """
     return drop_poor_texts(docs, queries.quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in white space, one row with the least id. Null equals empty."""
+    """Of texts that differ at most in white space, one row with the least id.
+
+    Texts of any length are compared whole, and null equals empty. Null ids come last, and of repeated rows one stays.
+    Extra columns of any name and type pass through, and an empty table stays empty.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by near fingerprints, one row with the least id. Texts without words form one group."""
+    """Of each group linked by near fingerprints, one row with the least id.
+
+    Texts of any length are fingerprinted whole, and null and wordless ones form one group. Of repeated rows one stays.
+    Extra columns of any name and type pass through, and an empty table stays empty.
+    """
     return drop_near_copies(docs, shingle_words=queries.SHINGLE_WORDS, radius=queries.NEAR_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document up to three times, under its own id, as its source's target asks. Texts without words go."""
+    """Each document up to three times, under its own id, as its source's target asks.
+
+    Texts of any length are taken whole, and null and wordless ones go. Null is a source, and repeated rows get equally
+    many copies. Extra columns of any name and type pass through, and an empty table stays empty.
+    """
     return mix(docs, queries.RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, repeats included, with their token ids and their places in the sequences."""
+    """The pieces of every row, repeats included, with their token ids and their places in the sequences.
+
+    A null or empty text is the end id alone, and a long one fills several sequences. Null ids are kept. Only the id and
+    the text are read, and an empty table gives no pieces.
+    """
     return pack_documents(docs, queries.tokenizer_file(), queries.END_ID, queries.SEQUENCE_TOKENS)
 
 

@@ -61,7 +61,9 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None, sources
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+    """The rows with columns of clashing names, and of types that Spark can neither hash nor order."""
+    unordered = {"tags": F.create_map(F.lit("a"), F.lit(1)), "extra": F.parse_json(F.lit('{"a": [1]}'))}
+    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")) | unordered)
 
 
 def write_tables(folder: Path, **tables: pa.Table) -> str:

@@ -1,5 +1,9 @@
 """The deduplicating stream."""
 
+import hashlib
+import random
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from tests.llm.corpus import (
 from tests.support import differences, tuples
 from yenbook.llm import queries
 from yenbook.llm.exact_copies import CopyFinder, drop_exact_copies
+from yenbook.session import BATCH_BYTES
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +46,19 @@ def test_equals_its_definition(spark, tmp_path):
     assert differences(found.toArrow(), expected) == "" and not runs_python(found)
 
 
+def test_a_table_taken_in_several_batches_equals_comparing_all_texts(spark, tmp_path, configure):
+    configure({BATCH_BYTES: "1"})
+    draw = random.Random(0)
+    texts = [None, *("".join(draw.choices("aé \t\n\xa0", k=draw.randrange(5))) for _ in range(299))]
+    table = document_table(texts).take(draw.sample(range(300), 300))
+    write_tables(tmp_path / "documents.parquet", first=table[:100], second=table[100:])
+    plain = [re.sub(r"[ \t\n]+", " ", text or "").encode() for text in texts]
+    assert tuples(queries.exact_copies(spark, str(tmp_path))) == [
+        (number, plain.index(text), plain.count(text), plain.index(text) == number, hashlib.sha256(text).hexdigest())
+        for number, text in enumerate(plain)
+    ]
+
+
 def test_state_on_disk_outlives_restarts_and_a_stopped_batch(spark, tmp_path, stopped_at_commit):
     write_tables(tmp_path / "in box", first=document_table(["a", "b", "a"], [5, 6, 7]))
     _finder(spark, tmp_path).catch_up()

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,30 @@ def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(mixed):
         assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], rel=0.01)
 
 
+def _rates_by_bisection(sizes: list[int], target: float) -> list[float]:
+    def rates(tilt: float) -> list[float]:
+        return [size and math.exp(min(tilt * size, math.log(3))) for size in sizes]
+
+    low, high = -50.0, 50.0
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.dot(rates(middle), sizes) < target else (low, middle)
+    return rates(high)
+
+
+def test_rates_and_copies_equal_bisection_and_rounding_by_hand(mixed):
+    for source in {row["source"] for row in mixed[1]}:
+        own = sorted((row for row in mixed[1] if row["source"] == source), key=lambda row: -row["size"])
+        sizes, rates = [row["size"] for row in own], [row["rate"] for row in own]
+        assert rates == pytest.approx(_rates_by_bisection(sizes, own[0]["target"]), rel=0.01, abs=1e-6)
+        owed = own[0]["target"] - np.dot(rates, sizes)
+        for (size, rate), count in Counter(zip(sizes, rates)).items():
+            nearest = round(rate * count + owed / size) if size else 0
+            copies = min(max(nearest, math.floor(rate) * count), math.ceil(rate) * count)
+            assert sum(row["copies"] for row in own if row["size"] == size) == copies
+            owed += (rate * count - copies) * size
+
+
 def test_plans_agree_however_the_rows_are_split(spark, request):
     docs = spark.range(200).selectExpr("id AS doc_id", "if(id % 4 = 0, NULL, 'big') AS source", "id % 5 + 1 AS tokens")
     recipe = Recipe(named_weights({"big": 1, None: 1}), budget=0.8, length_power=0)

@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import LONG_TEXT, document_table, junk, prose, records, write_tables
+from tests.llm.corpus import LONG_TEXT, document_table, documents, junk, prose, records, with_clashes, write_tables
 from yenbook.llm.queries import read_corpus_table
 from yenbook.sources.scratch import materialize
 
@@ -40,3 +41,23 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, documents=document_table([]), labels=_labels({})))
     assert pieces.columns == ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
     assert pieces.count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_classifier", {None, *range(1, 12)}),
+        ("exact_dedup", {None, 1, 3, *range(5, 12)}),
+        ("simhash_near_dedup", {None, 1, 3, *range(5, 12)}),
+        ("source_mixing", {None, *range(3, 12)}),
+        ("packing", {None, *range(1, 12)}),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_columns_on_the_ways_for_huge_tables(spark, tmp_path, as_if_huge, name, ids):
+    texts = [None, "", LONG_TEXT, LONG_TEXT, *map(prose, range(5, 12)), *[prose(11)] * 5, prose(12)]
+    docs = with_clashes(documents(spark, texts, [*range(1, 12), *[11] * 5, None], [None] * len(texts)))
+    folder = write_tables(tmp_path, documents=document_table([]), labels=_labels({}))
+    kept = records(dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), folder))
+    counts = Counter(row["doc_id"] for row in kept if name != "packing" or row["start"] == 0)
+    assert counts.keys() == ids and counts[11] == (1 if "dedup" in name else 6)
+    assert name == "packing" or set(map(repr, kept)) <= set(map(repr, records(docs)))

@@ -2,6 +2,8 @@
 
 import math
 import zlib
+from itertools import pairwise
+from unicodedata import category
 
 import pyarrow as pa
 import pytest
@@ -17,9 +19,10 @@ from tests.llm.corpus import (
     records,
     runs_python,
     with_clashes,
+    words,
     write_tables,
 )
-from yenbook.llm import queries
+from yenbook.llm import queries, rule_ensemble
 from yenbook.llm.quality import drop_poor_texts, fit_quality_model, score_quality, text_statistics
 from yenbook.llm.rule_ensemble import Condition, RuleEnsemble, tree_paths
 
@@ -87,6 +90,54 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     assert rates[1] >= 0.97 and rates[0] >= 0.9
 
 
+def _statistics_by_hand(text: str) -> dict[str, float]:
+    def repeated(items: list) -> float:
+        return (len(items) - len(set(items))) / max(len(items), 1)
+
+    found, lines = words(text), [line for line in text.split("\n") if line]
+    marks = [one for one in "".join(found) if category(one)[0] not in "LMN"]
+    per_character = {
+        "capital_share": sum(category(one) == "Lu" for one in text),
+        "digit_share": sum(category(one)[0] == "N" for one in text),
+        "stop_share": sum(one in ".,。、" for one in marks),
+        "symbol_share": sum(one not in ".,。、" for one in marks),
+    }
+    per_word = {
+        "characters_per_word": len(text),
+        "short_word_share": sum(len(word) in (2, 3) for word in found),
+        "lone_character_share": sum(len(word) == 1 for word in found),
+        "stutter_share": sum(one == other for one, other in pairwise(found)),
+    }
+    return {
+        "words": len(found),
+        "words_per_line": len(found) / max(len(lines), 1),
+        **{name: count / max(len(text), 1) for name, count in per_character.items()},
+        **{name: count / max(len(found), 1) for name, count in per_word.items()},
+        "repeated_word_share": repeated(found),
+        "repeated_triple_share": repeated([tuple(found[at : at + 3]) for at in range(len(found))]),
+        "repeated_line_share": repeated(lines),
+    }
+
+
+def test_scores_under_a_fitted_model_equal_plain_python(spark, sample):
+    def score(text: str | None) -> float:
+        figures, odds = _statistics_by_hand(text or ""), model.intercept
+        for rule, weight in model.weights.items():
+            odds += weight * all((figures[name] > limit) == (comparison == ">") for name, comparison, limit in rule)
+        return 1 / (1 + math.exp(-odds))
+
+    model = queries.quality_model(spark, sample)
+    docs = queries.read_corpus_table(spark, sample, "documents").union(documents(spark, ODD_TEXTS))
+    scored = records(score_quality(docs, model))
+    assert model.weights and [row["score"] for row in scored] == pytest.approx([score(row["text"]) for row in scored])
+
+
+def test_a_forest_whose_splits_cannot_be_read_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(rule_ensemble, "tree_paths", lambda *_: [])
+    with pytest.raises(RuntimeError, match="has splits"):
+        rule_ensemble.fit_rules(spark.range(40).selectExpr("double(id) AS size", "double(id < 20) AS label"))
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     ids = [number for number in range(60) if zlib.crc32(str(number).encode()) % 3 == 1][: len(ODD_TEXTS)]
     labels = pa.table({"doc_id": ids, "quality": [0] * len(ids)})

@@ -1,9 +1,11 @@
 """Rendezvous hashing over weighted shards."""
 
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, records, runs_python, with_clashes, write_tables
 from yenbook.llm import queries
@@ -17,6 +19,19 @@ def _has_gapless_slots(rows: list[dict]) -> bool:
     ]
 
 
+def test_the_winning_shard_is_the_highest_bidder(spark):
+    def bid(key: int | None, shard: int) -> float:
+        key_hash = xxhash.xxh64_intdigest(bytes(4), 42)
+        key_hash = key_hash if key is None else xxhash.xxh64_intdigest(b"%d" % key, key_hash)
+        mixed = xxhash.xxh64_intdigest(key_hash.to_bytes(8, "little"), 42)
+        draw = ((xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), mixed) >> 12) + 0.5) / 2**52
+        return weights[shard] / -math.log(draw)
+
+    weights, keys = {0: 1, 1: 2.5, 7: 0.5, 8: 1}, [*range(-500, 500), None]
+    found = records(assign_shards(documents(spark, [""] * len(keys), keys), weights), "doc_id")
+    assert [row["shard"] for row in found] == [max(weights, key=lambda shard: bid(key, shard)) for key in keys]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     counts = dict(spark.range(40_000).groupBy(shard_of("id", {0: 1, 1: 2, 5: 5, 9: 0})).count().collect())
     assert counts == pytest.approx({0: 5_000, 1: 10_000, 5: 25_000}, rel=0.05)
@@ -72,6 +87,17 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert records(spark.read.parquet(str(tmp_path / "shards")), "id") == records(expected, "id")
 
 
+def test_moving_and_writing_empty_tables_and_clashing_columns(spark, tmp_path):
+    docs = with_clashes(documents(spark, ["a"])).selectExpr("*", "'mine' AS new_shard")
+    [moved] = records(moved_rows(docs, {0: 1}, {1: 1}))
+    assert (moved["old_shard"], moved["new_shard"], moved["Shard"]) == (0, 1, "mine")
+    assert moved_rows(docs.limit(0), {0: 1}, {1: 1}).isEmpty()
+    with pytest.raises(ValueError, match="named shard"):
+        write_shards(docs, str(tmp_path / "shards"), equal_shards(3))
+    write_shards(documents(spark, []), str(tmp_path / "shards"), equal_shards(3))
+    assert not list((tmp_path / "shards").glob("shard=*"))
+
+
 @pytest.mark.parametrize("weights", [{}, {0: 0}, {0: -1, 1: 2}, {0: float("nan")}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError):

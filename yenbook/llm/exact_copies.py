@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from yenbook.functions.text import ColumnOrName, null_to_empty
 from yenbook.llm.columns import packed, unpacked, unused_name
 from yenbook.operators.joins import broadcast_if_small, last_per_key, lookup
+from yenbook.session import BATCH_BYTES, option
 from yenbook.sources import files
 from yenbook.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from yenbook.streaming.feeds import catch_up
@@ -180,7 +181,7 @@ def _streamed(docs: DataFrame, key: str, text: str) -> CopyFinder:
     spark = docs.sparkSession
     source = files.parquet_location(docs) or files.parquet_location(materialize(docs))
     finder = CopyFinder(spark, source, docs.schema, scratch_folder(spark, "copies"), key, text)
-    finder.catch_up()
+    finder.catch_up(option(spark, BATCH_BYTES))
     return finder
 
 

@@ -87,6 +87,8 @@ def fit_rules(
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=seed)
         grown = forest.fit(examples.select("label", array_to_vector(F.array(*statistics)).alias("features")))
         rules = sorted(set(tree_paths(grown.toDebugString, statistics)))
+        if grown.totalNumNodes > trees and not rules:
+            raise RuntimeError("the forest has splits, but Spark describes them in a form that is not known here")
     if not rules:
         return RuleEnsemble(math.log((ones + 1) / (zeros + 1)), {})
     held = F.expr(f"array({', '.join(f'double({_sql(rule)})' for rule in rules)})")

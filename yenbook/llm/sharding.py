@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.text import ColumnOrName, column
-from yenbook.llm.columns import constant, let, packed, uniform_draw, unpacked
+from yenbook.llm.columns import constant, let, packed, uniform_draw, unpacked, unused_name
 from yenbook.operators.running import position, with_running
 from yenbook.sources.scratch import materialize
 
@@ -60,13 +60,22 @@ def assign_shards(rows: DataFrame, weights: Weights, key: ColumnOrName = "doc_id
 def moved_rows(
     rows: DataFrame, before: Weights, after: Weights, key: ColumnOrName = "doc_id", seed: int = 0
 ) -> DataFrame:
-    """The rows that a change of shards moves, with their ``old_shard`` and ``new_shard``. Nothing is shuffled."""
+    """The rows that a change of shards moves, with their ``old_shard`` and ``new_shard``. Nothing is shuffled.
+
+    Keys count as in ``assign_shards``. Columns of these two names are replaced, and an empty table moves no rows.
+    """
     shards = {"old_shard": shard_of(key, before, seed), "new_shard": shard_of(key, after, seed)}
     return rows.withColumns(shards).where("old_shard != new_shard")
 
 
 def write_shards(rows: DataFrame, path: str, weights: Weights, key: ColumnOrName = "doc_id", seed: int = 0) -> None:
-    """Write the rows to a new folder, as evenly sized Parquet files under ``shard=<number>``."""
+    """Write the rows to a new folder, as evenly sized Parquet files under ``shard=<number>``.
+
+    Keys count as in ``assign_shards``. A column named ``shard`` is refused, since it would be lost. An empty table
+    gives a folder without shards.
+    """
+    if unused_name(rows, "shard") != "shard":
+        raise ValueError("the rows have a column named shard; rename or drop it first")
     sharded = rows.withColumn("shard", shard_of(key, weights, seed))
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
