@@ -11,7 +11,7 @@ from tests.support import table, tuples
 from yenbook.jobs.entries import publish_ledger
 from yenbook.session import MOST_FOLDERS
 from yenbook.sources.books import Append, Books, Replace, Step
-from yenbook.sources.scratch import materialize, materialize_all, shared_folder, short_lived_scratch
+from yenbook.sources.scratch import materialize, materialize_all, shared_folder, short_lived_scratch, through_stages
 from yenbook.sources.tables import LayoutError
 
 JUNE, JULY = date(2025, 6, 1), date(2025, 7, 1)
@@ -150,6 +150,16 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
     assert lasting.count() == materialize(lasting).count() == 1
 
 
+def test_stages_leave_only_their_input_and_their_last_result(spark):
+    def doubled(rows):
+        inputs.append([Path(path.removeprefix("file:")) for path in rows.inputFiles()])
+        return materialize(rows.selectExpr("id * 2 AS id"))
+
+    inputs = []
+    assert tuples(through_stages(materialize(spark.range(1, 2)), [doubled] * 3)) == [(8,)]
+    assert [all(path.exists() for path in paths) for paths in inputs] == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,8 +1,8 @@
 """Intermediate tables on shared storage, which outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
@@ -64,3 +64,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
+def through_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, materializing each result.
+
+    A stage's own intermediate tables go as soon as its result is written, and that result once the next one is.
+    """
+    spark = rows.sparkSession
+    with ExitStack() as everything:
+        before = ExitStack()
+        for number, stage in enumerate(stages, 1):
+            own = everything.enter_context(ExitStack())
+            if number < len(stages):
+                path = f"{own.enter_context(folder_for_block(spark, shared_folder(spark)))}/rows"
+            else:
+                path = scratch_folder(spark, "rows")
+            with before, short_lived_scratch(spark):
+                result = stage(rows)
+                result.write.parquet(path)
+            rows, before = spark.read.schema(result.schema).parquet(path), own
+    return rows
