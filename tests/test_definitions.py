@@ -113,7 +113,10 @@ class TestOnALedgerStoredByMonth:
     def _check_ledger(books, folder: str, name: str) -> None:
         assert differences(books.read("ledger").toArrow(), defined(folder, name).select(list(LEDGER))) == ""
 
-    def test_a_commit(self, books, awkward):
+    @pytest.mark.parametrize("is_huge", [False, True])
+    def test_a_commit(self, books, awkward, request, is_huge):
+        if is_huge:
+            request.getfixturevalue("as_if_huge")
         commit_staging(books)
         self._check_ledger(books, awkward, "statement_commit")
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import table, tuples
@@ -41,7 +42,8 @@ def large_books(spark, tmp_path_factory) -> Books:
     ledger = spark.range(1, ENTRIES + 1).toDF("number")
     ledger = ledger.select("number", F.inline(F.array(F.from_json(F.lit(entry), books.read("ledger").schema))))
     day = F.expr("add_months(DATE '2010-01-05', int(number % 100))")
-    publish_ledger(books, ledger.withColumns({"id": F.col("number"), "source_hash": F.hex("number"), "trade_date": day}))
+    keys = {"id": F.col("number"), "source_hash": F.hex("number")}
+    publish_ledger(books, ledger.withColumns(keys).withColumn("trade_date", day))
     load_requests(books, table(spark, "entry_requests", [{}]))
     apply_patches(books, table(spark, "entry_patches", [{"memo": "first"}]))
     return books
@@ -75,7 +77,6 @@ def _edit_clearing(books: Books) -> None:
 
 @pytest.mark.parametrize("small_job", [_add_entries, _commit, _load_twice, _edit, _edit_clearing])
 def test_a_small_batch_reads_far_fewer_rows_than_the_ledger_has(spark, large_books, small_job):
-    large_books.refresh()
     with counting_rows_read(spark) as read:
         small_job(Books(spark, large_books.root))
     assert 0 < read[0] < ENTRIES / 10
@@ -109,6 +110,30 @@ def test_a_large_batch_moves_to_the_keys_unless_it_dwarfs_them(
     assert tuples(found) == [(number,) for number in range(0, 10_000, 5)]
 
 
+def _is_shuffled_unmatched(node, is_moving: bool = False) -> bool:
+    """Whether a scan of the ledger's keys feeds a shuffle before any join has picked out the batch's entries."""
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    if not children:
+        is_stored = "FileSource" in node.getClass().getName()
+        place = node.relation().location().rootPaths().mkString() if is_stored else ""
+        return is_moving and bool(re.search("/(keys|ledger)/", place)) and "memo" not in node.schema().fieldNames()
+    is_moving = node.nodeName() == "Exchange" or (is_moving and "Join" not in node.nodeName())
+    return any(_is_shuffled_unmatched(child, is_moving) for child in children)
+
+
+def test_large_batches_never_shuffle_the_ledgers_keys(spark, large_books, as_if_huge, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
+    large_books.refresh()
+    load_requests(large_books, table(spark, "entry_requests", [{"amount": "77"}]))
+    load_uploads(large_books, table(spark, "statement_files", [{"upload_id": 7, "body": "date\n2011-01-09"}]))
+    apply_patches(large_books, table(spark, "entry_patches", [{"patch_id": 777, "memo": "late"}]))
+    plans = [rows._jdf.queryExecution().executedPlan() for rows in written]
+    plans = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan for plan in plans]
+    assert sum("Bucketed: true" in plan.toString() for plan in plans) == 3
+    assert not any(map(_is_shuffled_unmatched, plans))
+
+
 def _key_folders(books: Books) -> set[str]:
     return {path.rpartition("/")[0] for path in LedgerKeys(books).everything("source_hash").inputFiles()}
 

@@ -1,4 +1,7 @@
-"""Jobs that add, edit and store ledger entries."""
+"""Jobs that add, edit and store ledger entries.
+
+They find entries through ``keys``, by default the books' ``LedgerKeys``.
+"""
 
 from functools import partial
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yenbook.functions.dates import month_of, parse_month
 from yenbook.jobs.history import DECIDED_PATCHES, since_oldest, unseen
-from yenbook.jobs.ledger_keys import LedgerKeys, keys_unchanged
+from yenbook.jobs.ledger_keys import Keys, LedgerKeys, keys_unchanged
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
@@ -27,13 +30,13 @@ def publish_ledger(books: Books, ledger: DataFrame) -> DataFrame:
     return control_totals(books.read("ledger"))
 
 
-def load_requests(books: Books, requests: DataFrame, step: Step | None = None) -> DataFrame:
+def load_requests(books: Books, requests: DataFrame, step: Step | None = None, keys: Keys | None = None) -> DataFrame:
     """Book the typed entries whose hash the ledger does not hold yet, and return ``request_receipts``.
 
     Refused requests go to ``rejected_requests``, as typed. ``request_origins`` remembers which request made each
     entry. An entry is rewritten only if an earlier request with its hash arrives late and is worded otherwise.
     """
-    keys = LedgerKeys(books)
+    keys = keys or LedgerKeys(books)
     valued = materialize(typed_entries.value_requests(typed_entries.validate_requests(requests), stored_rates(books)))
     firsts = materialize(typed_entries.first_requests(valued, keys.find(valued, "source_hash")))
     created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, keys.last_id)
@@ -67,7 +70,9 @@ def _with_rewordings(books: Books, additions: Append, earlier: DataFrame) -> App
     return Replace(additions.rows.unionByName(entries), months, kept=kept)
 
 
-def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step: Step | None = None) -> DataFrame:
+def apply_patches(
+    books: Books, patches: DataFrame, clearing: bool = False, step: Step | None = None, keys: Keys | None = None
+) -> DataFrame:
     """Edit ledger entries, rewriting only the months they lie in, and return ``patch_report``.
 
     ``applied_patches`` keeps what took effect, and ``rejected_patches`` what was refused, with its status. A patch
@@ -78,7 +83,7 @@ def apply_patches(books: Books, patches: DataFrame, clearing: bool = False, step
     rules = patching.CLEARING_RULES if clearing else patching.CURRENT_RULES
     if books.has("applied_patches"):
         patches = materialize(unseen(books, DECIDED_PATCHES, patches, "patch_id"))
-    keys = LedgerKeys(books)
+    keys = keys or LedgerKeys(books)
     named = materialize(keys.find(patches.select(F.col("entry_id").alias("id")), "id"))
     if clearing:
         # These rules also need the figures as booked, which only the entries' own months have.

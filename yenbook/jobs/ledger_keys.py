@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import trade_month
-from yenbook.operators.joins import last_per_key
+from yenbook.operators.joins import last_per_key, likely_matches
+from yenbook.operators.running import highest_id
 from yenbook.session import side_by_side
 from yenbook.sources import files
 from yenbook.sources.books import Append, Books, Replace, Step
@@ -37,7 +38,7 @@ _LAYOUT = {"source_hash": "string", "id": "bigint", "month_start": "date"}
 
 @dataclass(frozen=True)
 class _Index:
-    """The ledger's highest id, and its tables by one key from the oldest to the newest. A key's newest row counts."""
+    """The ledger's highest id, and its tables by one key, oldest first. An entry's newest row counts."""
 
     last_id: int
     tables: list[KeyTable]
@@ -63,11 +64,11 @@ class LedgerKeys:
     def find(self, batch: DataFrame, key: str) -> DataFrame:
         """The ``source_hash``, ``id`` and ``month_start`` of each entry whose ``key`` occurs in the batch."""
         wanted, _ = side_by_side(self._spark, partial(KeyBatch, batch, key), partial(self._index, key))
-        return self._newest([wanted.rows_of(table, self._root(key)) for table in self._index(key).tables], key)
+        return self._newest([wanted.rows_of(table, self._root(key)) for table in self._index(key).tables])
 
     def everything(self, key: str) -> DataFrame:
         """What ``find`` would say of all entries."""
-        return self._newest([table.read(self._spark, self._root(key)) for table in self._index(key).tables], key)
+        return self._newest([table.read(self._spark, self._root(key)) for table in self._index(key).tables])
 
     def commit(self, placed: DataFrame, step: Step | None, /, **changes: Replace | Append) -> None:
         """Commit changes to the books. ``placed`` holds the entries that they insert or move to another month."""
@@ -118,13 +119,36 @@ class LedgerKeys:
         while tables and tables[-1].rows <= 2 * count:
             count += tables[-1].rows
             merged.insert(0, tables.pop().read(self._spark, self._root(key)))
-        return [*tables, KeyTable.write(self._newest(merged, key), key, count, self._root(key))]
+        return [*tables, KeyTable.write(self._newest(merged), key, count, self._root(key))]
 
-    def _newest(self, by_age: list[DataFrame], key: str) -> DataFrame:
+    def _newest(self, by_age: list[DataFrame]) -> DataFrame:
         if len(by_age) < 2:
             return by_age[0].select(*_LAYOUT) if by_age else empty_table(self._spark, _LAYOUT)
         numbered = (rows.select(*_LAYOUT, F.lit(number).alias("number")) for number, rows in enumerate(by_age))
-        return last_per_key(reduce(DataFrame.union, numbered), [key], ["number"]).select(*_LAYOUT)
+        return last_per_key(reduce(DataFrame.union, numbered), KEYS, ["number"]).select(*_LAYOUT)
+
+
+class ScannedKeys:
+    """What ``LedgerKeys`` offers, from scans of the ledger. For books that take a single load, this costs less."""
+
+    def __init__(self, books: Books):
+        self._books, self._ledger = books, books.read("ledger")
+
+    @property
+    def last_id(self) -> int:
+        """The highest id of any entry; 0 if there is none."""
+        return highest_id(self._ledger)
+
+    def find(self, batch: DataFrame, key: str) -> DataFrame:
+        """The ``source_hash``, ``id`` and ``month_start`` of at least the entries whose ``key`` occurs in the batch."""
+        return likely_matches(_keys_of(self._ledger), batch, key).select(*_LAYOUT)
+
+    def commit(self, placed: DataFrame, step: Step | None, /, **changes: Replace | Append) -> None:
+        """Commit changes to the books. Any key tables that they had are left behind."""
+        self._books.commit(step, **changes)
+
+
+Keys = LedgerKeys | ScannedKeys
 
 
 @contextmanager

@@ -1,4 +1,7 @@
-"""Jobs that take CSV statements into staging and on into the ledger."""
+"""Jobs that take CSV statements into staging and on into the ledger.
+
+They find entries through ``keys``, by default the books' ``LedgerKeys``.
+"""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -10,7 +13,7 @@ from yenbook.frames import spread
 from yenbook.functions.dates import month_of
 from yenbook.functions.numbers import yen_sum
 from yenbook.jobs.history import DECIDED_PATCHES, unseen, with_stored
-from yenbook.jobs.ledger_keys import LedgerKeys
+from yenbook.jobs.ledger_keys import Keys, LedgerKeys
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators.joins import broadcast_if_small, fits_broadcast, likely_matches, lookup
 from yenbook.operators.months import by_trade_month, distinct_months, join_by_month
@@ -61,16 +64,16 @@ def stage_uploads(books: Books, uploads: DataFrame, step: Step | None = None) ->
     return _records(parsed)
 
 
-def commit_staging(books: Books, step: Step | None = None) -> DataFrame:
+def commit_staging(books: Books, step: Step | None = None, keys: Keys | None = None) -> DataFrame:
     """Merge ``staged_rows`` into the ledger by content hash and, in the same commit, empty them.
 
     Rows with bad dates go to ``rejected_staged_rows`` and the counts to ``commit_report``. Returns the new
     ledger with the ``action`` taken on each entry: kept, updated or inserted.
     """
-    staged, keys = books.read("staged_rows"), LedgerKeys(books)
+    staged, keys = books.read("staged_rows"), keys or LedgerKeys(books)
     hashed = with_hash(spread(staged))
     matched = _match(books, keys, latest_copies(hashed, ["id"]), hashed)
-    ledger, written = _merge(books, bookable(matched), ["id"], keys.last_id)
+    ledger, written = _merge(books, bookable(matched), ["id"], keys)
     keys.commit(
         _placed(written),
         step,
@@ -96,14 +99,14 @@ def audit_staging(books: Books) -> DataFrame:
     return import_audit(staged, LedgerKeys(books).find(with_hash(spread(staged)), "source_hash"))
 
 
-def foresee_overwrites(books: Books, pending_patches: DataFrame | None = None) -> DataFrame:
+def foresee_overwrites(books: Books, pending_patches: DataFrame | None = None, keys: Keys | None = None) -> DataFrame:
     """The stored values that committing ``staged_rows`` would change, with the edits that would be lost.
 
     ``pending_patches`` count as if they had been applied first. Only the months that hold an entry to be updated are
     read, and nothing is changed.
     """
     hashed = with_hash(spread(books.read("staged_rows")))
-    matched = _match(books, LedgerKeys(books), bookable(latest_copies(hashed, ["id"])), hashed, "inner")
+    matched = _match(books, keys or LedgerKeys(books), bookable(latest_copies(hashed, ["id"])), hashed, "inner")
     updates = matched.select(F.col("ledger_id").alias("id"), F.col("id").alias("staged_id"), as_update())
     stored = books.read("ledger", distinct_months(matched, "ledger_month"))
     entries = materialize(stored.join(broadcast_if_small(updates), "id"))
@@ -117,18 +120,18 @@ def foresee_overwrites(books: Books, pending_patches: DataFrame | None = None) -
     return overwritten_values(edited, coming.unionByName(past, allowMissingColumns=True))
 
 
-def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None) -> DataFrame:
+def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None, keys: Keys | None = None) -> DataFrame:
     """Take uploads straight into the ledger, and return ``upload_report``, which accounts for each of them.
 
     ``entry_origins`` remembers which upload supplied each entry, so that an older upload arriving late
     cannot undo a correction. What is refused goes to ``rejected_uploads`` and ``rejected_records``.
     """
-    parsed, keys = materialize(parse_uploads(uploads)), LedgerKeys(books)
+    parsed, keys = materialize(parse_uploads(uploads)), keys or LedgerKeys(books)
     hashed = with_hash(_records(parsed))
     matched = _match(books, keys, bookable(latest_copies(hashed, UPLOAD_ORDER)), hashed)
     if books.has("entry_origins"):
         matched = _unless_superseded(matched, books.read("entry_origins"))
-    ledger, written = _merge(books, matched, _RECORD_ORDER, keys.last_id)
+    ledger, written = _merge(books, matched, _RECORD_ORDER, keys)
     keys.commit(
         _placed(written),
         step,
@@ -183,11 +186,11 @@ def _unless_superseded(matched: DataFrame, origins: DataFrame) -> DataFrame:
     return matched.where(F.isnull("ledger_id")).unionByName(current)
 
 
-def _booked(keys: LedgerKeys, hashed: DataFrame) -> DataFrame:
+def _booked(keys: Keys, hashed: DataFrame) -> DataFrame:
     return keys.find(hashed, "source_hash").toDF("source_hash", "ledger_id", "ledger_month")
 
 
-def _match(books: Books, keys: LedgerKeys, winners: DataFrame, hashed: DataFrame, how: str = "left") -> DataFrame:
+def _match(books: Books, keys: Keys, winners: DataFrame, hashed: DataFrame, how: str = "left") -> DataFrame:
     """Value one row per hash, and find the entry that it updates, if any."""
     valued, booked = side_by_side(
         books.spark,
@@ -197,7 +200,7 @@ def _match(books: Books, keys: LedgerKeys, winners: DataFrame, hashed: DataFrame
     return materialize(valued.join(booked, "source_hash", how))
 
 
-def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int) -> tuple[Replace, DataFrame]:
+def _merge(books: Books, matched: DataFrame, order: Sequence[str], keys: Keys) -> tuple[Replace, DataFrame]:
     """The change to the ledger, and the matched rows under the ``id`` of the entries that they write.
 
     Only the months that hold an updated entry are rewritten. New entries are simply added to theirs.
@@ -208,7 +211,7 @@ def _merge(books: Books, matched: DataFrame, order: Sequence[str], last_id: int)
         books.spark,
         partial(distinct_months, updates, "ledger_month"),
         partial(fits_broadcast, updates.select("id", "update.*")),
-        partial(inserted_entries, matched.where(F.isnull("ledger_id")), order, last_id),
+        lambda: inserted_entries(matched.where(F.isnull("ledger_id")), order, keys.last_id),
     )
     stored = books.read("ledger", months)
     joined = stored.join(F.broadcast(updates), "id", "left") if few_updates else join_by_month(stored, updates)

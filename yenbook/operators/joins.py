@@ -63,17 +63,19 @@ def likely_matches(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     table's keys shuffled. A small batch therefore picks out its rows first. Ids mostly rise with time, so their ranges
     go to the scan as well, which then skips most of a history.
     """
-    keys = batch.select(key).dropna()
-    [(count, least, greatest)] = keys.agg(F.count("*"), F.min(key), F.max(key)).collect()
-    if not count:
-        return table.limit(0)
-    if isinstance(least, int):
-        if count <= most_listed_keys(batch.sparkSession):
-            ids = {one for (one,) in keys.collect()}
-            return table.where(among(key, ids) & near(key, ids))
-        table = table.where(F.col(key).between(least, greatest))
-    is_small = count * (_KEY_BYTES + _ROW_OVERHEAD_BYTES) <= option(batch.sparkSession, BROADCAST_BYTES)
-    return table.join(F.broadcast(keys), key, "left_semi") if is_small else table
+    keys = batch.select(key)
+    if keys.dtypes[0][1] != "bigint":
+        return _narrowed_if_few(table, keys, keys.count())
+    [(count, least, greatest)] = keys.agg(F.count(key), F.min(key), F.max(key)).collect()
+    if count > most_listed_keys(batch.sparkSession):
+        return _narrowed_if_few(table.where(F.col(key).between(least, greatest)), keys, count)
+    ids = {one for (one,) in keys.dropna().collect()}
+    return table.where(among(key, ids) & near(key, ids))
+
+
+def _narrowed_if_few(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    is_small = count * (_KEY_BYTES + _ROW_OVERHEAD_BYTES) <= option(keys.sparkSession, BROADCAST_BYTES)
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if is_small else table
 
 
 def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -147,7 +147,7 @@ def updated_entries(joined: DataFrame) -> DataFrame:
 def inserted_entries(unmatched: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
     """Valued rows with the columns that new entries still lack. They get ids after ``last_id``, in ``order``."""
     defaults = {"source": F.lit("csv"), "category_id": F.lit(None).cast("bigint")}
-    return with_new_ids(unmatched, order, last_id).withColumns(defaults)
+    return with_new_ids(unmatched, [*order, "source_hash"], last_id).withColumns(defaults)
 
 
 def import_audit(staged: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yenbook.jobs import entries as jobs
 from yenbook.jobs.closing import close_books
-from yenbook.jobs.ledger_keys import audit_keys
+from yenbook.jobs.ledger_keys import ScannedKeys, audit_keys
 from yenbook.jobs.statements import commit_staging
 from yenbook.operators import patches, typed_entries
 from yenbook.operators.rate_tables import month_rates
@@ -50,7 +50,7 @@ def entry_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
 def manual_entry_load(spark: SparkSession, folder: str) -> DataFrame:
     """Book the typed entries. Returns one receipt per request."""
     books = trial_books(spark, folder, "ledger", "fx_monthly", "crypto_monthly")
-    return jobs.load_requests(books, read_table(spark, folder, "entry_requests"))
+    return jobs.load_requests(books, read_table(spark, folder, "entry_requests"), keys=ScannedKeys(books))
 
 
 def entry_patch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def entry_patch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def entry_patch_apply(spark: SparkSession, folder: str, clearing: bool = False) -> DataFrame:
     """Apply the edit requests. Returns the ledger with the number of patches that each entry took."""
     books = trial_books(spark, folder, "ledger")
-    jobs.apply_patches(books, read_table(spark, folder, "entry_patches"), clearing)
+    jobs.apply_patches(books, read_table(spark, folder, "entry_patches"), clearing, keys=ScannedKeys(books))
     return books.read_with_note("ledger", "patches", "bigint").fillna({"patches": 0})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.frames import spread
+from yenbook.jobs.ledger_keys import ScannedKeys
 from yenbook.jobs.statements import already_loaded, commit_staging, foresee_overwrites, load_uploads, stage_uploads
 from yenbook.operators import statements, upload_checks
 from yenbook.operators.rate_tables import month_rates
@@ -20,13 +21,13 @@ def statement_import(spark: SparkSession, folder: str) -> DataFrame:
 def statement_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Commit the staged rows. Returns the ledger, each entry marked kept, updated or inserted."""
     books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly")
-    return commit_staging(books)
+    return commit_staging(books, keys=ScannedKeys(books))
 
 
 def statement_files_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Load the uploads straight into the ledger. Returns what became of each upload's records."""
     books = trial_books(spark, folder, "ledger", "fx_monthly", "crypto_monthly")
-    return load_uploads(books, read_table(spark, folder, "statement_files"))
+    return load_uploads(books, read_table(spark, folder, "statement_files"), keys=ScannedKeys(books))
 
 
 def upload_rejections(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,7 @@ def already_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
 def commit_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Every value of the edited ledger that a commit would overwrite, with the edits lost and the entries revived."""
     books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly")
-    return foresee_overwrites(books, read_table(spark, folder, "entry_patches"))
+    return foresee_overwrites(books, read_table(spark, folder, "entry_patches"), ScannedKeys(books))
 
 
 def staging_preview(spark: SparkSession, folder: str, rows_per_file: int = 3) -> DataFrame:

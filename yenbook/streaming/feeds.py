@@ -76,7 +76,7 @@ def catch_up(writer: DataStreamWriter) -> None:
     try:
         query.awaitTermination()
         # Spark cannot ask a source written in Python how much it has, and ends its stream after a single batch.
-        if query.lastProgress and any("PythonMicroBatch" in source.description for source in query.lastProgress.sources):
+        if query.lastProgress and any("PythonMicroBatch" in one.description for one in query.lastProgress.sources):
             query = writer.trigger(processingTime="0 seconds").start()
             query.processAllAvailable()
     finally:
