@@ -6,6 +6,7 @@ window runs per group and slice, and a group that straddles a cut is then correc
 other slices. Where the cuts fall affects the balance of the work, never the result.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -121,14 +122,19 @@ def following(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *passes: Mapping[str, Running],
+    slice_rows: float = math.inf,
 ) -> DataFrame:
     """Add running values per group of ``keys``, in ascending ``order``, which must leave no ties.
 
     Each pass maps new column names to their rules and may use the columns of earlier passes. All passes
     share one shuffle of the rows. The input is read more than once, so materialize a costly one.
+    ``slice_rows`` allows smaller slices than ``spark.yenbook.sliceRows`` does.
     """
-    cuts = _sample_cuts(rows, keys, order)
+    cuts = _sample_cuts(rows, keys, order, slice_rows)
     if not cuts:
         window = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
         for rules in passes:
@@ -160,14 +166,15 @@ def _place(group: Column, order: Sequence[str]) -> Column:
     return F.struct(group.alias("group"), F.struct(*order).alias("order"))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float = math.inf) -> list[Row]:
     """Places that cut the large groups evenly, in order, each as ``json`` with its ``group_hash``.
 
     There are none if no group is worth splitting. The size of the sample follows from the number of
     slices, not from the number of rows.
     """
     spark, count = rows.sparkSession, rows.count()
-    slices = min(count // option(spark, SLICE_ROWS), _SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
+    slice_rows = min(slice_rows, option(spark, SLICE_ROWS))
+    slices = min(count // slice_rows, _SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
     if slices < 2:
         return []
     stride = min(_SAMPLES_PER_SLICE, count // slices)
