@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of i
 the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yenbook.llm import queries
@@ -12,7 +14,7 @@ from yenbook.llm.mixing import mix
 from yenbook.llm.near_copies import drop_near_copies
 from yenbook.llm.packing import pack_documents
 from yenbook.llm.quality import drop_poor_texts
-from yenbook.sources.scratch import materialize
+from yenbook.sources.scratch import through_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +72,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage and read back."""
+    """Apply all stages to the folder's documents. Each result lies on shared storage until the next is written."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return through_stages(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])

@@ -33,7 +33,7 @@ LAYOUTS = {
     "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a | b  | c | f\n  | dd | e",
     "<td>no<td> table</tr>": "no table",
     "<table><td>a<td><td>c<tr><td>dd<td><td>f</table>": "a  |  | c\ndd |  | f",
-    "<ul><li><table><td><p>a<p>b<tr><td>c</table><li><li><br><ol><li>d<br>e</ol></ul>": "- a\n\n  b\n  c\n- 1. d\n     e",
+    "<ul><li><table><td><p>a<p>b<tr><td>c</table><li><li><br><ol><li>d<br>e": "- a\n\n  b\n  c\n- 1. d\n     e",
     "<button>OK</button><button>No</button>": "OK No",
     "<p>first</p><a style='display:none'><div>ad</a></div><p>article body</p>": "first\n\narticle body",
     "<b hidden><p>x</b>seen</p>rest": "seen\n\nrest",

@@ -55,7 +55,8 @@ def _check(docs, shape: Shape) -> None:
 def _in_groups(spark, sizes: dict):
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
     docs = documents(spark, [f"text {number}" for number in range(len(langs))])
-    return docs.withColumns({"lang": F.get(F.lit(langs).cast("array<string>"), "doc_id"), "doc_id": 9 - F.col("doc_id")})
+    lang = F.get(F.lit(langs).cast("array<string>"), "doc_id")
+    return docs.withColumns({"lang": lang, "doc_id": 9 - F.col("doc_id")})
 
 
 @pytest.mark.parametrize("shape", [Shape(), Shape(2, 1), Shape(2, 2), Shape(3, 2)])
