@@ -83,8 +83,8 @@ def apply_patches(
     rules = patching.CLEARING_RULES if clearing else patching.CURRENT_RULES
     if books.has("applied_patches"):
         patches = materialize(unseen(books, DECIDED_PATCHES, patches, "patch_id"))
-    keys = keys or LedgerKeys(books)
-    named = materialize(keys.find(patches.select(F.col("entry_id").alias("id")), "id"))
+    keys, ids = keys or LedgerKeys(books), patches.select(F.col("entry_id").alias("id"))
+    named = materialize(keys.find(ids, "id").join(ids.distinct(), "id", "left_semi"))
     if clearing:
         # These rules also need the figures as booked, which only the entries' own months have.
         checked = patching.check_patches(patches, books.read("ledger", distinct_months(named, "month_start")), rules)
