@@ -20,6 +20,8 @@ from yenbook.sources import files
 from yenbook.sources.scratch import materialize
 
 _TABLES = ("leaves", "blocks", "groups", "top_blocks")
+# A dataset has only a few groups, so even a middling one must be ranked in slices to keep all cores busy.
+_SLICE_LEAVES = 1024
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Scheme:
     shape: Shape = Shape()
 
     def leaf(self) -> Column:
-        """The digest of a row's fields, each as ``-`` if null, else as its text's size in bytes, ``:`` and that text."""
+        """The digest of a row's fields, each as ``-`` if null, else as its size in bytes, ``:`` and its text."""
         texts = (F.col(name).cast("string") for name in self.fields)
         sized = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
         return digest_of(*(F.coalesce(field, F.lit("-")) for field in sized))
@@ -138,7 +140,8 @@ def _hashed(rows: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _in_trees(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
-    ranked = with_running(leaves, ["tree"], order, {"position": position(), "width": group_total(F.lit(1))})
+    places = {"position": position(), "width": group_total(F.lit(1))}
+    ranked = with_running(leaves, ["tree"], order, places, slice_rows=_SLICE_LEAVES)
     return materialize(ranked.withColumn("position", F.col("position") - 1))
 
 
