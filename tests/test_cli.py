@@ -51,6 +51,22 @@ def test_an_inbox_is_checked_loaded_and_audited(spark, tmp_path, capsys):
     assert folder.endswith("month_start=2025-07-01")
 
 
+def test_a_corrected_file_is_staged_and_its_effect_shown_before_the_commit(spark, tmp_path):
+    def result(*command: str) -> list[tuple]:
+        main([*command, books, "--output", str(tmp_path / command[0])])
+        return [tuple(row.values()) for row in pq.read_table(tmp_path / command[0]).to_pylist()]
+
+    books, inbox = str(tmp_path / "books"), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "july.csv").write_text("date,category2\n2025/7/3,fod\n")
+    main(["load-uploads", books, str(inbox)])
+    (inbox / "july.csv").write_text("date,category2\n2025/7/3,food\n")
+    main(["catch-up-statements", books, str(inbox), "--stage-only"])
+    assert [row[:3] for row in result("already-loaded")] == [(1, "july.csv", 1)]
+    assert result("overwrites") == [(1, "category2_name", "fod", "food", 1, None, False)]
+    assert [row[1:] for row in result("check-keys")] == [(1, 1, 1, 0)]
+
+
 def test_an_unknown_report_is_refused_with_the_choices(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["ledger-report", str(tmp_path), "twins"])

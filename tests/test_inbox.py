@@ -79,10 +79,11 @@ def test_hidden_empty_huge_and_misencoded_files_are_all_reported(spark, tmp_path
     assert tuples(books.read("ledger"), "category2_name") == [("資金移動",)] * 24
 
 
-def test_a_running_stream_reports_each_file_once_whenever_it_arrives(spark, tmp_path, inbox, configure):
+@pytest.mark.parametrize(("stream", "report"), [(stage_arrivals, "staged_uploads"), (book_uploads, "loaded_uploads")])
+def test_a_running_stream_reports_each_file_once_whenever_it_arrives(spark, tmp_path, inbox, configure, stream, report):
     configure({LARGEST_UPLOAD_BYTES: "100"})
     books = Books(spark, tmp_path / "books")
-    query = stage_arrivals(books, stream_statement_folder(spark, inbox, tmp_path / "spool")).start()
+    query = stream(books, stream_statement_folder(spark, inbox, tmp_path / "spool")).start()
     try:
         query.processAllAvailable()
         _land(inbox, FILES)
@@ -91,9 +92,9 @@ def test_a_running_stream_reports_each_file_once_whenever_it_arrives(spark, tmp_
     finally:
         query.stop()
     assert sum(progress.numInputRows for progress in query.recentProgress) == len(OUTCOMES)
-    assert tuples(books.read("staged_uploads"), "source_file", "status", "staged") == OUTCOMES
+    assert tuples(books.read(report), "source_file", "status", "staged") == OUTCOMES
     assert _rejections(books.read("rejected_uploads")) == REJECTIONS
-    assert tuples(books.read("staged_uploads"), "upload_id") == tuples(read_statement_folder(spark, inbox), "upload_id")
+    assert tuples(books.read(report), "upload_id") == tuples(read_statement_folder(spark, inbox), "upload_id")
 
 
 def test_a_stopped_stream_catches_up_in_bounded_batches(spark, tmp_path, inbox, stopped_at_commit):

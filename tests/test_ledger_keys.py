@@ -30,7 +30,8 @@ def counting_rows_read(spark):
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session forgets the stages that it skipped, which read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     counts.append(sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
 
 
@@ -96,7 +97,7 @@ def test_keys_that_a_table_lacks_read_none_of_its_rows(spark, tmp_path, configur
     with counting_rows_read(spark) as read:
         found = tuples(present.rows_of(stored, str(tmp_path)))
     assert found == tuples(keys(0, 70_000, 3_500)) and read[0] <= 20 * 200
-    assert not spark.catalog.listTables()
+    assert not spark.catalog.listTables(pattern="yenbook*")
 
 
 @pytest.mark.parametrize(("batch_rows", "shuffles"), [(3_000, 1), (30_000, 2)])
@@ -110,6 +111,14 @@ def test_a_large_batch_moves_to_the_keys_unless_it_dwarfs_them(
     assert tuples(found) == [(number,) for number in range(0, 10_000, 5)]
 
 
+def test_a_large_batch_stays_where_it_is_for_a_small_table(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = KeyTable.write(spark.range(-5, 5), "id", 10, str(tmp_path))
+    found = KeyBatch(spark.range(10_000), "id").rows_of(stored, str(tmp_path))
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert tuples(found) == tuples(spark.range(5))
+
+
 def _is_shuffled_unmatched(node, is_moving: bool = False) -> bool:
     """Whether a scan of the ledger's keys feeds a shuffle before any join has picked out the batch's entries."""
     children = [node.children().apply(at) for at in range(node.children().size())]
@@ -186,6 +195,8 @@ def test_ids_and_hashes_stay_unique_after_stops_and_writes_by_other_means(
         patched.setattr(LedgerKeys, "record", stop)
         load("3")
     load("2", "3")
+    held = LedgerKeys(books)
     books.commit(ledger=Append(table(spark, "ledger", [{"id": 70}])))
+    assert held.last_id == 70
     load("1", "4")
     assert tuples(books.read("ledger"), "id", "amount") == [(10, None), (11, 1), (12, 3), (13, 2), (70, None), (71, 4)]

@@ -42,6 +42,28 @@ def test_valuation_audit(run):
     assert found == list(enumerate(["incomplete", "bad_rate", "default_rate", "product_mismatch", "off_table"], 3))
 
 
+def test_stored_rate_audit(run):
+    quoted = [euro_snapshot("2025-07-09", JPY=yen, USD=2, EUR=5, TWD=0) for yen in (200, 200, 300, 800)]
+    payloads = [*quoted, {**quoted[3], "payload_id": 4}, euro_snapshot("2025-07-09", USD=9), chart({"2025-07-31": 7})]
+    stored = {"EUR": 808, "JPY": "1.02", "TWD": 5, "USD": 99, "USDC": None, "USDT": "98.9"}
+    found = run(
+        rates.stored_rate_audit,
+        "code observations low_rate median_rate high_rate status",
+        fx_monthly=[{"currency": code, "rate_month_avg": rate} for code, rate in stored.items()],
+        crypto_monthly=[{"symbol": "BTC", "usd_month_avg": 7}],
+        rate_payloads=payloads,
+    )
+    assert found == [
+        ("BTC", 1, 7, 7, 7, "ok"),
+        ("EUR", 4, 200, 250, 800, "ok"),
+        ("JPY", 4, 1, 1, 1, "too_high"),
+        ("TWD", 0, None, None, None, "unchecked"),
+        ("USD", 4, 100, 125, 400, "ok"),
+        ("USDC", 4, 100, 125, 400, "no_rate"),
+        ("USDT", 4, 100, 125, 400, "too_low"),
+    ]
+
+
 def test_double_booked_entries(run):
     ledger = [DELETED, {"memo": None}, {"content": ""}, {"source": "manual"}, {"content": " "}, {"amount": 0}]
     found = run(audits.double_booked_entries, "id original_id group_size same_source", ledger=ledger)

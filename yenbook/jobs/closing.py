@@ -5,13 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from yenbook.jobs.entries import apply_patches, load_requests
+from yenbook.jobs.ledger_keys import Keys
 from yenbook.jobs.rates import sync_rates
 from yenbook.jobs.statements import commit_staging
 from yenbook.operators import dashboard
 from yenbook.sources.books import Books, Replace, Step
 
 
-def close_books(books: Books, name: str, patches: DataFrame, requests: DataFrame, payloads: DataFrame) -> DataFrame:
+def close_books(
+    books: Books, name: str, patches: DataFrame, requests: DataFrame, payloads: DataFrame, keys: Keys | None = None
+) -> DataFrame:
     """Apply edits, commit staging, load typed entries and sync rates. Returns the dashboard before and after.
 
     Each job commits together with its number under the close's ``name``. Running the same name again
@@ -19,9 +22,9 @@ def close_books(books: Books, name: str, patches: DataFrame, requests: DataFrame
     """
     jobs = (
         partial(_note_opening_dashboard, books),
-        partial(apply_patches, books, patches),
-        partial(commit_staging, books),
-        partial(load_requests, books, requests),
+        partial(apply_patches, books, patches, keys=keys),
+        partial(commit_staging, books, keys=keys),
+        partial(load_requests, books, requests, keys=keys),
         partial(sync_rates, books, payloads),
         partial(_note_results, books),
     )

@@ -45,16 +45,12 @@ class _Index:
 
 
 class LedgerKeys:
-    """The keys of the books' ledger as it is now. They follow it through ``commit``."""
+    """The keys of the books' ledger, whatever it is when they are asked for."""
 
     def __init__(self, books: Books):
         self._books, self._spark = books, books.spark
         self._folder = files.absolute(books.spark, f"{books.root}/keys")
-        self._indexes: dict[str, _Index] = {}
-        for key in KEYS:
-            if files.exists(self._spark, self._path(key)):
-                stored = json.loads(files.read_text(self._spark, self._path(key)))
-                self._indexes[key] = _Index(stored["last_id"], [KeyTable(**table) for table in stored["tables"]])
+        self._load()
 
     @property
     def last_id(self) -> int:
@@ -72,12 +68,13 @@ class LedgerKeys:
 
     def commit(self, placed: DataFrame, step: Step | None, /, **changes: Replace | Append) -> None:
         """Commit changes to the books. ``placed`` holds the entries that they insert or move to another month."""
-        commit, extend = partial(self._books.commit, step, **changes), partial(self._extended, placed)
+        commit, extend = partial(self._books.commit, step, **changes), partial(self._extended, placed, self.last_id)
         _, self._indexes = side_by_side(self._spark, commit, extend)
         self.record()
 
     def record(self) -> None:
         """Note that these are the keys of the ledger's present folders."""
+        self._placement = self._books.placement("ledger")
         # Written folders never change, but a ledger that is merely adopted could be adopted again with other rows.
         for key, index in self._indexes.items() if self._books.folders("ledger") else ():
             with suppress(FileExistsError):
@@ -93,10 +90,19 @@ class LedgerKeys:
         return f"{self._folder}/{key}"
 
     def _path(self, key: str) -> str:
-        placement = json.dumps(asdict(self._books.placement("ledger")))
+        placement = json.dumps(asdict(self._placement))
         return f"{self._root(key)}/{hashlib.sha256(placement.encode()).hexdigest()}.json"
 
+    def _load(self) -> None:
+        self._placement, self._indexes = self._books.placement("ledger"), {}
+        for key in KEYS:
+            if files.exists(self._spark, self._path(key)):
+                stored = json.loads(files.read_text(self._spark, self._path(key)))
+                self._indexes[key] = _Index(stored["last_id"], [KeyTable(**table) for table in stored["tables"]])
+
     def _index(self, key: str) -> _Index:
+        if self._placement != self._books.placement("ledger"):
+            self._load()
         if key not in self._indexes:
             entries = _keys_of(self._books.read("ledger"))
             count, last_id = _count_and_last_id(entries)
@@ -105,13 +111,13 @@ class LedgerKeys:
             self.record()
         return self._indexes[key]
 
-    def _extended(self, placed: DataFrame) -> dict[str, _Index]:
+    def _extended(self, placed: DataFrame, last_old_id: int) -> dict[str, _Index]:
         entries = materialize(_keys_of(placed))
         count, last_id = _count_and_last_id(entries)
         if not count:
             return self._indexes
         grown = side_by_side(self._spark, *(partial(self._with_table, key, entries, count) for key in self._indexes))
-        return {key: _Index(max(self.last_id, last_id), tables) for key, tables in zip(self._indexes, grown)}
+        return {key: _Index(max(last_old_id, last_id), tables) for key, tables in zip(self._indexes, grown)}
 
     def _with_table(self, key: str, entries: DataFrame, count: int) -> list[KeyTable]:
         """A key's tables with a new one, which takes in those before it that are at most twice its size."""
@@ -129,19 +135,19 @@ class LedgerKeys:
 
 
 class ScannedKeys:
-    """What ``LedgerKeys`` offers, from scans of the ledger. For books that take a single load, this costs less."""
+    """What ``LedgerKeys`` offers, from scans of the ledger. For books that are used only once, this costs less."""
 
     def __init__(self, books: Books):
-        self._books, self._ledger = books, books.read("ledger")
+        self._books = books
 
     @property
     def last_id(self) -> int:
         """The highest id of any entry; 0 if there is none."""
-        return highest_id(self._ledger)
+        return highest_id(self._books.read("ledger"))
 
     def find(self, batch: DataFrame, key: str) -> DataFrame:
         """The ``source_hash``, ``id`` and ``month_start`` of at least the entries whose ``key`` occurs in the batch."""
-        return likely_matches(_keys_of(self._ledger), batch, key).select(*_LAYOUT)
+        return likely_matches(_keys_of(self._books.read("ledger")), batch, key).select(*_LAYOUT)
 
     def commit(self, placed: DataFrame, step: Step | None, /, **changes: Replace | Append) -> None:
         """Commit changes to the books. Any key tables that they had are left behind."""

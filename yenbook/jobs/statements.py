@@ -123,8 +123,9 @@ def foresee_overwrites(books: Books, pending_patches: DataFrame | None = None, k
 def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None, keys: Keys | None = None) -> DataFrame:
     """Take uploads straight into the ledger, and return ``upload_report``, which accounts for each of them.
 
-    ``entry_origins`` remembers which upload supplied each entry, so that an older upload arriving late
-    cannot undo a correction. What is refused goes to ``rejected_uploads`` and ``rejected_records``.
+    ``loaded_uploads`` keeps the reports of all runs. ``entry_origins`` remembers which upload supplied each entry, so
+    that an older upload arriving late cannot undo a correction. What is refused goes to ``rejected_uploads`` and
+    ``rejected_records``.
     """
     parsed, keys = materialize(parse_uploads(uploads)), keys or LedgerKeys(books)
     hashed = with_hash(_records(parsed))
@@ -132,6 +133,7 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None, key
     if books.has("entry_origins"):
         matched = _unless_superseded(matched, books.read("entry_origins"))
     ledger, written = _merge(books, matched, _RECORD_ORDER, keys)
+    report = _upload_report(parsed, matched)
     keys.commit(
         _placed(written),
         step,
@@ -139,7 +141,8 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None, key
         entry_origins=Append(written.select("id", *UPLOAD_ORDER)),
         rejected_uploads=Append(unseen(books, "rejected_uploads", _rejected_uploads(parsed), "upload_id")),
         rejected_records=Append(unseen(books, "rejected_records", undated_rows(_records(parsed)), "upload_id")),
-        upload_report=Replace(_upload_report(parsed, matched)),
+        upload_report=Replace(report),
+        loaded_uploads=Append(report),
     )
     return books.read("upload_report")
 

@@ -112,4 +112,5 @@ def ledger_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 def month_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close the books: edits, statements, typed entries, then rates. Returns the dashboard before and after."""
     books = trial_books(spark, folder, "ledger", "staged_rows", "fx_monthly", "crypto_monthly", "currency_master")
-    return close_books(books, "trial", *read_tables(spark, folder, "entry_patches", "entry_requests", "rate_payloads"))
+    logs = read_tables(spark, folder, "entry_patches", "entry_requests", "rate_payloads")
+    return close_books(books, "trial", *logs, ScannedKeys(books))

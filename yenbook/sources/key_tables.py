@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yenbook.functions.ranges import among, near
+from yenbook.operators.joins import fits_broadcast
 from yenbook.session import BUCKET_KEYS, most_listed_keys, option
 from yenbook.sources.scratch import materialize
 
@@ -78,6 +79,8 @@ class KeyBatch:
         rows = table.read(spark, root)
         if self._filter is not None:
             return rows.where(self._filter).drop("slot")
+        if table.rows < self._count and fits_broadcast(rows):
+            return F.broadcast(rows).join(self._keys, table.key).drop("slot")
         if self._count > 2 * table.buckets * option(spark, BUCKET_KEYS):
             # The buckets are too few to share this batch. The table is less than half its size, and moves instead.
             return rows.repartition(table.key).join(self._keys, table.key, "left_semi").drop("slot")
