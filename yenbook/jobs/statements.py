@@ -13,7 +13,7 @@ from yenbook.frames import spread
 from yenbook.functions.dates import month_of
 from yenbook.functions.numbers import yen_sum
 from yenbook.jobs.history import DECIDED_PATCHES, unseen, with_stored
-from yenbook.jobs.ledger_keys import Keys, LedgerKeys
+from yenbook.jobs.ledger_keys import KEYS, Keys, LedgerKeys
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators.joins import broadcast_if_small, fits_broadcast, likely_matches, lookup
 from yenbook.operators.months import by_trade_month, distinct_months, join_by_month
@@ -138,7 +138,7 @@ def load_uploads(books: Books, uploads: DataFrame, step: Step | None = None, key
         _placed(written),
         step,
         ledger=ledger,
-        entry_origins=Append(written.select("id", *UPLOAD_ORDER)),
+        entry_origins=Append(written.select(*KEYS, *UPLOAD_ORDER)),
         rejected_uploads=Append(unseen(books, "rejected_uploads", _rejected_uploads(parsed), "upload_id")),
         rejected_records=Append(unseen(books, "rejected_records", undated_rows(_records(parsed)), "upload_id")),
         upload_report=Replace(report),
@@ -180,10 +180,10 @@ def _rejected_uploads(parsed: DataFrame) -> DataFrame:
 
 
 def _unless_superseded(matched: DataFrame, origins: DataFrame) -> DataFrame:
-    """The records for whose entry no later upload has been loaded already."""
+    """The records for whose entry no later upload has been loaded already. Origins are picked out by their ids."""
     upload = F.struct(*UPLOAD_ORDER)
-    updates = matched.select(F.col("ledger_id").alias("id"), upload.alias("upload")).dropna()
-    superseded = likely_matches(origins, updates, "id").join(updates, "id").where(F.col("upload") < upload)
+    updates = matched.select(F.col("ledger_id").alias("id"), "source_hash", upload.alias("upload")).dropna()
+    superseded = likely_matches(origins, updates, "id").join(updates, list(KEYS)).where(F.col("upload") < upload)
     stale = broadcast_if_small(materialize(superseded.select(F.col("id").alias("ledger_id"))))
     current = matched.where(F.isnotnull("ledger_id")).join(stale, "ledger_id", "left_anti")
     return matched.where(F.isnull("ledger_id")).unionByName(current)

@@ -82,15 +82,15 @@ def wording() -> Column:
 
 def origins(requests: DataFrame) -> DataFrame:
     """What to remember of the valued requests that made entries."""
-    return requests.select("id", *REQUEST_ORDER, wording().alias("booked_wording"))
+    return requests.select("id", "source_hash", *REQUEST_ORDER, wording().alias("booked_wording"))
 
 
 def earlier_requests(known: DataFrame, stored_origins: DataFrame) -> DataFrame:
     """The requests received before the one that made their entry, with that one's ``booked_wording``."""
-    received = F.struct(*REQUEST_ORDER)
-    makers = first_per_key(likely_matches(stored_origins, known, "id"), ["id"], REQUEST_ORDER)
-    made = makers.select("id", received.alias("origin"), "booked_wording")
-    return known.join(made, "id").where(received < F.col("origin")).drop("origin")
+    received, entry = F.struct(*REQUEST_ORDER), ["id", "source_hash"]
+    makers = first_per_key(likely_matches(stored_origins, known, "id"), entry, REQUEST_ORDER)
+    made = makers.select(*entry, received.alias("origin"), "booked_wording")
+    return known.join(made, entry).where(received < F.col("origin")).drop("origin")
 
 
 def as_ledger_entries(created: DataFrame) -> DataFrame:
