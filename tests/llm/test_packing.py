@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, records, with_clashes, write_tables
 from yenbook.llm import queries, tokens
 from yenbook.llm.differencing import balanced_windows, fitting_windows, tight_windows
-from yenbook.llm.packing import assemble_sequences, pack_documents, place_pieces
+from yenbook.llm.packing import assemble_sequences, cut_pieces, pack_documents, place_pieces
 from yenbook.llm.tokens import Encoder
 from yenbook.workers import map_batches
 
@@ -132,6 +132,14 @@ def test_sequences_decode_to_the_documents(spark):
     assert decoded == {1: texts[0] + end, 2: f"Twice.{end}" * 2, 3: end, None: f"No id.{end}"}
 
 
+def test_narrow_and_wide_ids_come_out_alike(spark):
+    docs, tokenizer = documents(spark, ["Two words"]), Tokenizer.from_file(queries.tokenizer_file())
+    narrow, wide = (cut_pieces(docs, queries.tokenizer_file(), end_id, narrow=True) for end_id in (65_535, 65_536))
+    assert sorted(len(piece["ids"]) / piece["length"] for piece in records(narrow.union(wide))) == [2, 4]
+    placed = sorted(np.frombuffer(piece["ids"], "<u4").tolist() for piece in records(place_pieces(narrow.union(wide))))
+    assert placed == [[*_ids(tokenizer, "Two words"), end_id] for end_id in (65_535, 65_536)]
+
+
 def test_a_key_with_half_of_the_pieces_is_spread_over_the_pools(spark):
     pieces = spark.range(2_000).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id", "0 AS start", "id % 9 + 1 AS length")
     placed = records(place_pieces(pieces, capacity=20, pool_pieces=100))

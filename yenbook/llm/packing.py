@@ -2,8 +2,8 @@
 
 A document longer than a sequence is cut into full ones and a remainder. The pieces are dealt at random to pools of
 bounded size, and each pool is partitioned into as few windows as differencing can make fit. Only if those need
-more than a set share of padding are some pieces cut again. Ids travel as little-endian unsigned 32-bit numbers in
-binary columns, and are shuffled once.
+more than a set share of padding are some pieces cut again. Ids are little-endian unsigned 32-bit numbers in binary
+columns. They are stored once and shuffled once, and for that take only 16 bits where they fit.
 """
 
 import math
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yenbook.llm.arrow_texts import binary_array, steps_of
+from yenbook.llm.arrow_texts import binary_array, flat_bytes, steps_of
 from yenbook.llm.columns import packed, unpacked
 from yenbook.llm.differencing import tight_windows
 from yenbook.llm.tokens import ID_TYPE, Encoder, shared_encoder
@@ -35,17 +35,24 @@ _WINDOW_BITS = 24
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    longest: int = 2048,
+    key: str = "doc_id",
+    text: str = "text",
+    narrow: bool = False,
 ) -> DataFrame:
     """Each whole text's token ids, followed by ``end_id``, in pieces of ``longest`` ids and one remainder.
 
     A piece has its document's key, its ``start`` among the document's ``doc_tokens``, its ``length`` and its
     ``ids``. Null and empty texts are the end id alone. Every row is cut, also repeated rows and those with a null
     key. Other columns are not read, and an empty table gives no pieces. The tokenizer's file is needed only where
-    the application starts.
+    the application starts. ``narrow`` ids take 16 bits where all fit, until ``place_pieces`` widens them.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = partial(_cut, definition=Path(tokenizer_file).read_text(encoding="utf-8"), end_id=end_id, longest=longest)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    cut = partial(_cut, definition=definition, end_id=end_id, longest=longest, narrow=narrow)
     layout = f"key {texts.dtypes[0][1]}, start bigint, length bigint, doc_tokens bigint, ids binary"
     return map_batches(texts, cut, layout).withColumnRenamed("key", key)
 
@@ -63,16 +70,18 @@ def place_pieces(
     the layout does not depend on partitioning. An empty table stays empty.
     """
     has_ids = ("ids", "binary") in pieces.dtypes
-    content = F.xxhash64("ids") if has_ids else F.lit(0)
-    rows = packed(pieces, key=F.col(key), start=F.col("start"), length=F.col("length"), content=content)
+    ids = F.col("ids") if has_ids else F.lit(b"")
+    rows = packed(pieces, key=F.col(key), start=F.col("start"), length=F.col("length"), content=F.hash(ids), ids=ids)
+    if has_ids:
+        rows = rows.withColumn("row", F.col("row").withField("ids", F.lit(b"")))
     with batches_of(pieces.sparkSession, _TEXT_BYTES_PER_BATCH):
         rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     pack = partial(_pack_pool, capacity=capacity, most_padding=most_padding)
-    places = "skipped bigint, length bigint, sequence_id bigint, offset bigint"
+    places = "ids binary, skipped bigint, length bigint, sequence_id bigint, offset bigint"
     layout = f"{rows.select('row').schema.toNullable().toDDL()}, {places}"
     cut = {"start": F.col("row.start") + F.col("skipped"), "length": F.col("length")}
     if has_ids:
-        cut["ids"] = F.expr(f"substring(row.ids, skipped * {ID_TYPE.itemsize} + 1, length * {ID_TYPE.itemsize})")
+        cut["ids"] = F.expr(f"substring(ids, skipped * {ID_TYPE.itemsize} + 1, length * {ID_TYPE.itemsize})")
     row = reduce(lambda so_far, name: so_far.withField(name, cut[name]), cut, F.col("row"))
     placed = map_groups(_in_pools(rows, pool_pieces), ["pool"], pack, layout)
     return unpacked(placed.withColumn("row", row), "sequence_id", "offset")
@@ -85,7 +94,7 @@ def _in_pools(rows: DataFrame, pool_pieces: int) -> DataFrame:
     crowded = materialize(pooled.groupBy("pool").count().where(F.col("count") > 2 * pool_pieces).select("pool"))
     if crowded.isEmpty():
         return pooled
-    repeats = materialize(lookup(pooled.drop("row"), crowded, ["pool"], "left_semi"))
+    repeats = materialize(lookup(pooled.drop("row", "ids"), crowded, ["pool"], "left_semi"))
     numbered = with_running(repeats, ["key", "start"], ["length", "content", "serial"], {"repeat": position()})
     moves = materialize(numbered.select("serial", F.pmod(F.xxhash64("key", "start", "repeat"), pools).alias("moved")))
     return pooled.join(broadcast_if_small(moves), "serial", "left").withColumn("pool", F.coalesce("moved", "pool"))
@@ -95,7 +104,7 @@ def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``cut_pieces`` and then ``place_pieces``."""
-    return place_pieces(cut_pieces(docs, tokenizer_file, end_id, capacity, key, text), capacity, key)
+    return place_pieces(cut_pieces(docs, tokenizer_file, end_id, capacity, key, text, narrow=True), capacity, key)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048, key: str = "doc_id") -> DataFrame:
@@ -112,20 +121,21 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048, key
     return sequences.select("sequence_id", padded.alias("ids"), "tokens", F.col("parts.piece").alias("pieces"))
 
 
-def _cut(batch: pa.RecordBatch, definition: str, end_id: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _cut(batch: pa.RecordBatch, definition: str, end_id: int, longest: int, narrow: bool) -> Iterator[pa.RecordBatch]:
     for step in steps_of(batch["text"], _TEXT_BYTES_PER_STEP):
-        yield _pieces_of(batch[step], shared_encoder(definition), end_id, longest)
+        yield _pieces_of(batch[step], shared_encoder(definition), end_id, longest, narrow)
         release_memory()
 
 
-def _pieces_of(docs: pa.RecordBatch, encoder: Encoder, end_id: int, longest: int) -> pa.RecordBatch:
+def _pieces_of(docs: pa.RecordBatch, encoder: Encoder, end_id: int, longest: int, narrow: bool) -> pa.RecordBatch:
     ids, offsets = encoder.encode(docs["text"])
     doc_tokens = np.diff(offsets) + 1
     counts = -(-doc_tokens // longest)
     owners = np.repeat(np.arange(docs.num_rows), counts)
     starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * longest
     lengths = np.minimum(doc_tokens[owners] - starts, longest)
-    parts = binary_array(np.insert(ids, offsets[1:], end_id), np.concatenate([[0], np.cumsum(lengths)]))
+    ids = np.insert(ids, offsets[1:], end_id)
+    parts = binary_array(ids.astype("<u2") if narrow and ids.max() < 2**16 else ids, np.append(0, np.cumsum(lengths)))
     columns = [docs["key"].take(owners), starts, lengths, doc_tokens[owners], parts.cast(pa.binary())]
     return pa.record_batch(columns, ["key", "start", "length", "doc_tokens", "ids"])
 
@@ -137,13 +147,22 @@ def _pack_pool(pool: pa.Table, capacity: int, most_padding: float) -> pa.Table:
     windows = tight_windows(pool["length"].to_numpy()[order].tolist(), capacity, most_padding)
     members, skipped, lengths = np.concatenate(windows).T
     numbers = np.repeat(np.arange(len(windows)), [len(window) for window in windows])
-    before = np.cumsum(lengths) - lengths
+    taken, before = order[members], np.cumsum(lengths) - lengths
     return pa.table(
         {
-            "row": pool["row"].take(order[members]),
+            "row": pool["row"].take(taken),
+            "ids": _widened(pool["ids"].take(taken).combine_chunks(), pool["length"].to_numpy()[taken]),
             "skipped": skipped,
             "length": lengths,
             "sequence_id": (pool["pool"][0].as_py() << _WINDOW_BITS) + numbers,
             "offset": before - before[np.searchsorted(numbers, numbers)],
         }
     )
+
+
+def _widened(ids: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Pieces' ids in 32 bits each, whether they came in 16 or 32."""
+    data, offsets = flat_bytes(ids)
+    pieces = zip(np.split(data, offsets[1:-1]), lengths)
+    numbers = [own.view("<u2" if len(own) == 2 * length else ID_TYPE) for own, length in pieces]
+    return binary_array(np.concatenate(numbers, dtype=ID_TYPE), np.cumsum([0, *map(len, numbers)])).cast(pa.binary())
