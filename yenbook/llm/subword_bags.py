@@ -9,6 +9,7 @@ vectors with the word that was meant.
 import json
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import cached_property
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from yenbook.llm.arrow_texts import flat_bytes, split_words
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() or chr(byte) in "$*@" for byte in range(256)])
 # Every mean also covers so many blank words, so that one syllable does not decide a text of one word.
 BLANK_WORDS = 10
+# Many examples take turns, so that one step of training reads about this many of their subwords.
+_SHARES_PER_STEP = 250_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,6 +69,11 @@ class Bags:
     columns: np.ndarray
     shares: np.ndarray
 
+    def every(self, step: int, first: int) -> "Bags":
+        """Every so many texts, from the ``first`` on."""
+        is_own, texts = self.rows % step == first, len(range(first, self.texts, step))
+        return Bags(texts, self.rows[is_own] // step, self.columns[is_own], self.shares[is_own])
+
     def means(self, vectors: np.ndarray) -> np.ndarray:
         """Each text's vector, from the vectors of the subwords."""
         return _sums(self.rows, self.texts, self.shares, vectors, self.columns)
@@ -193,9 +201,11 @@ def train(
     if len(vectors):
         trust = (evidence / evidence.max())[:, None]
         optimizers = _Adam(vectors, trust, decay / trust), _Adam(weights, 0.01, decay), _Adam(biases, 0.05, 0)
-        for _ in range(steps):
-            shown = replace(bags, shares=bags.shares * (draw.random(len(bags.shares), np.float32) >= dropout))
-            for optimizer, gradient in zip(optimizers, loss_gradients(shown, labels, vectors, weights, biases)):
+        count = min(len(bags.shares) // _SHARES_PER_STEP + 1, bags.texts)
+        batches = [(bags.every(count, first), labels[first::count]) for first in range(count)]
+        for some, marks in islice(cycle(batches), steps):
+            shown = replace(some, shares=some.shares * (draw.random(len(some.shares), np.float32) >= dropout))
+            for optimizer, gradient in zip(optimizers, loss_gradients(shown, marks, vectors, weights, biases)):
                 optimizer.step(gradient)
     return SubwordModel(vocabulary, vectors, weights, biases)
 

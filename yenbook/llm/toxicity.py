@@ -40,7 +40,7 @@ def fit_toxicity_model(
     """Learn the ``label`` (1: toxic, 0: not) that ``labels`` gives to some keys, from their whole texts alone.
 
     At most ``most_examples`` labelled keys are used, drawn by a hash of the key, so the model does not depend on how
-    the tables are partitioned. The ``vocabulary_size`` subwords that depend most on the label get vectors, and the
+    the tables are partitioned. The ``vocabulary_size`` subwords that most mark toxic texts get vectors, and the
     driver holds at most that many numbers per example.
 
     Null keys, other labels and keys with contradicting labels are passed over. A repeated key counts once, with its
@@ -76,7 +76,7 @@ def _score(docs: DataFrame, model: SubwordModel, text: str) -> Column:
 
 
 def _telling_subwords(examples: DataFrame, subwords: Subwords, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the subwords whose presence depends most on the label, with their chi-squared statistics."""
+    """The hashes of the subwords that are most surely commoner in toxic texts, with their chi-squared statistics."""
     [(everyone, share)] = examples.agg(F.count("*"), F.avg("label")).collect()
     if share in (None, 0, 1):
         return np.zeros(0, np.int32), np.zeros(0)
@@ -85,7 +85,8 @@ def _telling_subwords(examples: DataFrame, subwords: Subwords, count: int) -> tu
     holders = F.sum("holders")
     # Two more holders than were seen keep the subwords of a single toxic text from looking telling.
     variance = (holders + 2) * (1 - holders / (everyone + 1)) * share * (1 - share)
-    rated = counted.groupBy("hash").agg(((F.sum("toxic") - holders * share) ** 2 / variance).alias("evidence"))
+    excess = F.greatest(F.sum("toxic") - holders * share, F.lit(0.0))
+    rated = counted.groupBy("hash").agg((excess**2 / variance).alias("evidence"))
     chosen = rated.where("evidence > 0").orderBy(F.desc("evidence"), "hash").limit(count).toArrow()
     return chosen["hash"].to_numpy(), chosen["evidence"].to_numpy()
 
@@ -101,10 +102,10 @@ def _count_holders(examples: pa.RecordBatch, subwords: Subwords) -> Iterator[pa.
 
 
 def _gathered(examples: DataFrame, vocabulary: Vocabulary) -> tuple[Bags, np.ndarray]:
-    """The bags and the labels of the examples, in the order of their keys."""
+    """The bags and the labels of the examples, in a pseudo-random order that follows from their keys."""
     listing = partial(_listed, vocabulary=vocabulary)
     bag = map_texts(examples.sparkSession, "text", listing, "array<struct<subword: int, share: float>>")
-    table = examples.select("key", "label", bag.alias("bag")).toArrow().sort_by("key")
+    table = examples.select(F.xxhash64("key").alias("draw"), "label", bag.alias("bag")).toArrow().sort_by("draw")
     lists = table["bag"].combine_chunks()
     parts = (part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten()))
     return Bags(len(lists), *parts), table["label"].to_numpy()
