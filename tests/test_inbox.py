@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -111,6 +113,23 @@ def test_a_stopped_stream_catches_up_in_bounded_batches(spark, tmp_path, inbox,
     assert len(books.folders("staged_uploads")) == 3
 
 
+def test_the_stream_runs_in_an_application_that_starts_outside_the_library(tmp_path, inbox):
+    _land(inbox, {"a.csv": b""})
+    application = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from yenbook.session import build_session
+from yenbook.sources.inbox import stream_statement_folder
+spark = build_session("local[1]")
+writer = stream_statement_folder(spark, {inbox.name!r}, "spool").writeStream.format("memory").queryName("seen")
+writer.trigger(availableNow=True).start().awaitTermination()
+print(spark.table("seen").first().source_file)
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", application], cwd=tmp_path, env=environment, capture_output=True)
+    assert run.stdout.split()[-1:] == [b"a.csv"], run.stderr[-2_000:]
+
+
 def test_the_source_logs_old_files_first_and_a_replaced_file_again(tmp_path, inbox):
     def start() -> ArrivalReader:
         return ArrivalReader(f"file:{inbox}", f"file:{tmp_path}/log", "*.csv", files_per_batch=3, bytes_per_batch=10)

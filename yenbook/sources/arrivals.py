@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from yenbook.sources.listings import FILE, list_files_here, resolve
-from yenbook.workers import ship_library
+from yenbook.workers import register_source
 
 
 def stream_arrivals(
@@ -32,8 +32,7 @@ def stream_arrivals(
     """
     if files_per_batch < 1:
         raise ValueError("a batch must have room for a file")
-    ship_library(spark)
-    spark.dataSource.register(Arrivals)
+    register_source(spark, Arrivals)
     limits = {"files": files_per_batch, "bytes": bytes_per_batch}
     return spark.readStream.load(format=Arrivals.name(), root=root, log=log, pattern=pattern, **limits)
 

@@ -80,7 +80,7 @@ def checked_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def _records(lines_before: Column) -> dict[str, Column]:
-    first = F.when(lines_before == 0, 2).otherwise(1)
+    first = F.when(lines_before > 0, 1).otherwise(2)
     records = F.when(F.isnull("upload_fault"), F.slice("lines", first, F.size("lines")))
     return {"records": records, "rows_before": F.greatest(lines_before - 1, F.lit(0)).cast("int")}
 

@@ -1,6 +1,7 @@
 """Running the library's Arrow functions on executors that need not have it installed."""
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 
 from yenbook.sources.files import absolute, create_file
 from yenbook.sources.scratch import lasting_folder
@@ -26,6 +28,22 @@ def map_batches(rows: DataFrame, apply: Callable[[pa.RecordBatch], Iterator[pa.R
     return rows.mapInArrow(over_partition, schema)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make one of the library's data sources known to the session.
+
+    A stream's offsets are worked out by a process beside the Spark driver, which is not given shipped files. It gets
+    the environment that the source was registered under, so for that moment the library is on its path.
+    """
+    ship_library(spark)
+    context, before = spark.sparkContext, spark.sparkContext.environment
+    paths = filter(None, [str(_LIBRARY.absolute().parent), before.get("PYTHONPATH")])
+    context.environment = before | {"PYTHONPATH": os.pathsep.join(paths)}
+    try:
+        spark.dataSource.register(source)
+    finally:
+        context.environment = before
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Hand the library's sources to the executors. If they come from an archive, ``--py-files`` has done so."""
