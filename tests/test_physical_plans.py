@@ -106,6 +106,11 @@ def test_a_response_is_parsed_once(spark, sample, plan, read):
     assert plan(read(read_table(spark, sample, "rate_payloads"))).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("read", [fiat_quotes, coin_ticks, unusable_payloads])
+def test_a_refused_response_is_tried_again_only_once(spark, sample, plan, read):
+    assert plan(read(read_table(spark, sample, "rate_payloads"))).count("from_json") == 1
+
+
 def test_cleaning_stays_in_the_jvm(spark, sample, plan):
     plan(parse_uploads(read_table(spark, sample, "statement_files")))
     plan(entries.entry_valuation(spark, sample))

@@ -1,6 +1,7 @@
 """From provider responses to revalued entries. All responses, the corrupted ones too, are made up."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -45,6 +46,56 @@ def test_what_makes_a_payload_unusable(spark):
     assert tuples(fiat_quotes(payloads), "payload_id", "quote") == [(1, 1.0), (2, 1.0), (3, 1.0)]
 
 
+def _repeating_object(draw: random.Random, names_by_level: list[list[str]]) -> str:
+    """A JSON object with few names to choose from, so that most are repeated."""
+    names, *deeper = names_by_level
+    leaves = ["1.5", "2", "3e2", "null", '"4"', r'"\":"', r'"\\"', '[{"a": 1, "a": 2}]', '{"b": {"b": 1, "b": 2}}']
+
+    def value() -> str:
+        return _repeating_object(draw, deeper) if deeper and draw.random() < 0.85 else draw.choice(leaves)
+
+    return "{" + ", ".join(f'"{draw.choice(names)}"\n: {value()}' for _ in range(draw.randrange(6))) + "}"
+
+
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_the_last_of_repeated_members_counts_and_the_session_stays_as_it_is(spark, configure, allowed):
+    def members(value) -> list:
+        return list(value.items()) if isinstance(value, dict) else []
+
+    setting, draw = "spark.sql.variant.allowDuplicateKeys", random.Random(3)
+    configure({setting: allowed})
+    names = [["rates", r"r\u0061tes", "note"], ["2025-07-01", "2025-07-02"], ["USD", r"\u0055SD", "円", "", r"\":"]]
+    bodies = [_repeating_object(draw, names) for _ in range(300)]
+    expected = [
+        (number, date.fromisoformat(day), code, quote)
+        for number, body in enumerate(bodies, 1)
+        for day, quoted in members(json.loads(body).get("rates"))
+        for code, quote in members(quoted)
+        if day in names[1] and isinstance(quote, int | float)
+    ]
+    found = fiat_quotes(table(spark, "rate_payloads", [{"kind": "timeseries", "body": body} for body in bodies]))
+    assert len(expected) > 100 and tuples(found, "payload_id", "quote_date", "currency", "quote") == sorted(expected)
+    assert spark.conf.get(setting) == allowed
+
+
+def test_a_repeated_member_excuses_no_fault(spark):
+    outcomes = {
+        '"success": false, "success": true}': "ok",
+        '"success": true, "success": false}': "refused",
+        '"result": null}': "no_samples",
+        '"a": NaN}': "bad_json",
+        '"a": 01}': "bad_json",
+        "'a': 1}": "bad_json",
+        '"a": "}': "bad_json",
+        "}": "bad_json",
+        '"a": 1}, {}': "bad_json",
+        '"a": 1}] {}': "bad_json",
+    }
+    rows = [{"kind": "convert", "symbol": "USD", "body": '{"result": 0, "result": 1, ' + end} for end in outcomes]
+    found = tuples(payload_outcomes(table(spark, "rate_payloads", rows)), "payload_id", "outcome")
+    assert [outcome for _, outcome in found] == [*outcomes.values()]
+
+
 def test_extracting_again_adds_nothing(spark, make_books):
     books = make_books()
     payloads = [_series("USD", 0.01, "n/a", 0), _series("EUR", 1, http_status=None), chart({"2025-07-01": 5})]

@@ -11,6 +11,7 @@ Bodies are read as variants rather than under a fixed schema, so that a text or
 skipped without spoiling its neighbours.
 """
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from yenbook.frames import spread, with_settled
 from yenbook.functions.dates import iso_date
 from yenbook.functions.text import mapped
+from yenbook.functions.variants import parse_array_with_repeats
 from yenbook.vocabulary import COIN_SYMBOLS
 
 QUOTE_KINDS = ("timeseries", "convert", "snapshot")
@@ -32,14 +34,24 @@ _END_MARK = uuid4().hex
 # Any sound body up to this size fits a variant. Of a larger one that does not parse, Spark cannot tell the cause.
 _SURELY_READABLE_BYTES = 32 * 2**20
 _MILLIS_UNTIL_YEAR_10000 = 253_402_300_800_000
+# The deepest objects that are read: a body, its rates, and one day of them.
+_OBJECT_LEVELS = 3
+
+
+@cache
+def _wrapped_body() -> Column:
+    """The ``body`` and the end mark as a variant array. Of a repeated member, the last one counts.
+
+    Spark ignores whatever follows the first JSON value. Inside an array, such a tail is an error. Only a body that
+    Spark refuses although it looks like a whole object is tried again, the slower way that allows repeats.
+    """
+    text = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
+    looks_whole = F.col("body").rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    return F.coalesce(F.try_parse_json(text), F.when(looks_whole, parse_array_with_repeats(text, _OBJECT_LEVELS)))
 
 
 def _opened(payloads: DataFrame) -> DataFrame:
     """Add the ``fault`` that makes a payload unusable, if any, and what ``_member`` needs to read it."""
-    # JSON allows a repeated member, and the last one counts. Spark refuses it unless told otherwise.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first JSON value. Inside an array, such a tail is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe(_END_MARK)
     unparsed = F.when(F.octet_length("body") > _SURELY_READABLE_BYTES, "too_large").otherwise("bad_json")
     fault = (
@@ -47,7 +59,7 @@ def _opened(payloads: DataFrame) -> DataFrame:
         .when(~(is_whole & F.col("body").rlike(r"\A\s*\{")), unparsed)
         .when(F.to_json(F.try_variant_get("wrapped", "$[0].success", "variant")) == "false", "refused")
     )
-    return spread(payloads).withColumn("wrapped", wrapped).withColumn("fault", fault)
+    return spread(payloads).withColumn("wrapped", _wrapped_body()).withColumn("fault", fault)
 
 
 def _member(name: str, data_type: str) -> Column:
