@@ -4,6 +4,7 @@ import os
 import random
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -146,6 +147,57 @@ def test_the_source_logs_old_files_first_and_a_replaced_file_again(tmp_path, inb
     assert names == [["a", "b"], ["c"], ["d", "e"], ["a"]]
 
 
+def test_the_source_remembers_only_files_that_are_still_there(tmp_path, inbox, monkeypatch):
+    def start() -> ArrivalReader:
+        return ArrivalReader(f"file:{inbox}", f"file:{tmp_path}/log", "*.csv", files_per_batch=1, bytes_per_batch=10)
+
+    monkeypatch.setattr("yenbook.sources.arrivals._LOGGED_FILES_PER_READ", 3)
+    reader = start()
+    for number in range(10):
+        _land(inbox, {f"{number}.csv": b"x"})
+        assert reader.latestOffset() == {"batches": number + 1} and reader._known.num_rows <= 2
+        if number:
+            (inbox / f"{number}.csv").rename(inbox / f"{number}.archived")
+    assert start().latestOffset() == {"batches": 10}
+    _land(inbox, {"new.csv": b"x"})
+    reader = start()
+    assert [reader.latestOffset()["batches"] for _ in range(2)] == [11, 11]
+
+
+@pytest.mark.parametrize(("stream", "report"), [(stage_arrivals, "staged_uploads"), (book_uploads, "loaded_uploads")])
+def test_a_file_that_is_taken_away_and_put_back_counts_once(spark, tmp_path, inbox, stream, report):
+    books = Books(spark, tmp_path / "books")
+    _land(inbox, {"a.csv": STATEMENT.encode()})
+    query = stream(books, stream_statement_folder(spark, inbox, tmp_path / "spool")).start()
+    try:
+        query.processAllAvailable()
+        for old, new in [("a.csv", "a.archived"), ("a.archived", "a.csv")]:
+            (inbox / old).rename(inbox / new)
+            for _ in range(2):
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(books.read(report), "source_file", "staged") == [("a.csv", 1)]
+    assert books.read("staged_rows").count() + books.read("ledger").count() == 1
+
+
+def test_a_file_still_being_written_waits_until_it_is_quiet(spark, tmp_path, inbox):
+    def staged() -> list[tuple]:
+        catch_up(stage_arrivals(books, stream_statement_folder(spark, inbox, tmp_path / "spool", quiet_seconds=600)))
+        return tuples(books.read("staged_rows"), "source_file", "amount")
+
+    def write(name: str, amount: str, age: int) -> None:
+        (inbox / name).write_text(f"date,amount\n2025-07-01,{amount}")
+        os.utime(inbox / name, (time.time() - age,) * 2)
+
+    books = Books(spark, tmp_path / "books")
+    write("slow.csv", "12", age=0)
+    write("wrong_clock.csv", "5", age=-86_400)
+    assert staged() == [("wrong_clock.csv", 5)]
+    write("slow.csv", "1200", age=601)
+    assert staged() == [("slow.csv", 1200), ("wrong_clock.csv", 5)]
+
+
 def _tangled_bodies(count: int) -> list[str]:
     draw, cells = random.Random(7), ["", "a", "円", ' "b,\r\n" ', '"""\n\n"""', "﻿", '"\r"']
     faults, ends = ['"', ",", 'x"y"', *[""] * 40], ["\n", "\r\n", "\r", "\n　 \n\n"]

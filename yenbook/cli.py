@@ -110,9 +110,11 @@ def _uploads(books: Books, path: str, parquet: bool) -> DataFrame:
     return _input(books, path, "statement_files") if parquet else read_statement_folder(books.spark, path)
 
 
-def _inbox_stream(books: Books, inbox: str, files_per_batch: int, stage_only: bool) -> DataStreamWriter:
-    spool = f"{books.root}/streams/inbox_log"
-    uploads = stream_statement_folder(books.spark, inbox, spool, files_per_batch=files_per_batch)
+def _inbox_stream(
+    books: Books, inbox: str, files_per_batch: int, quiet_seconds: int, stage_only: bool
+) -> DataStreamWriter:
+    limits = {"files_per_batch": files_per_batch, "quiet_seconds": quiet_seconds}
+    uploads = stream_statement_folder(books.spark, inbox, f"{books.root}/streams/inbox_log", **limits)
     return (bookings.stage_arrivals if stage_only else bookings.book_uploads)(books, uploads, name="inbox")
 
 
@@ -266,17 +268,24 @@ def catch_up(books: Books, table: str, folder: str, files_per_batch: int = 1000)
 
 
 @_command
-def catch_up_statements(books: Books, inbox: str, files_per_batch: int = 1000, stage_only: bool = False) -> None:
+def catch_up_statements(
+    books: Books, inbox: str, files_per_batch: int = 1000, stage_only: bool = False, quiet_seconds: int = 0
+) -> None:
     """Load, or only stage, the CSV statements that have arrived under a folder since the last run."""
-    feeds.catch_up(_inbox_stream(books, inbox, files_per_batch, stage_only))
+    feeds.catch_up(_inbox_stream(books, inbox, files_per_batch, quiet_seconds, stage_only))
 
 
 @_command
 def watch_statements(
-    books: Books, inbox: str, seconds: int = 60, files_per_batch: int = 1000, stage_only: bool = False
+    books: Books,
+    inbox: str,
+    seconds: int = 60,
+    files_per_batch: int = 1000,
+    stage_only: bool = False,
+    quiet_seconds: int = 0,
 ) -> None:
     """Like catch-up-statements, but look for new files every so many seconds, until stopped."""
-    writer = _inbox_stream(books, inbox, files_per_batch, stage_only)
+    writer = _inbox_stream(books, inbox, files_per_batch, quiet_seconds, stage_only)
     writer.trigger(processingTime=f"{seconds} seconds").start().awaitTermination()
 
 

@@ -3,15 +3,21 @@
 The source lists the folder itself whenever it has handed out all that it knew of. It describes each batch of new
 files in a numbered Parquet file, its *log*, and an offset is the number of batches logged. The log is written before
 Spark hears of the offset and never changes, so a batch that is replayed after a stop holds the very same files.
+
+The source keeps its last listing in mind, and of each batch only the span of its files' times. A file that is new to
+the listing is looked up in the batches whose span holds its time. So files that have left the folder take no memory.
 """
 
+import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
-from itertools import count
+from itertools import count, takewhile
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +28,28 @@ from pyspark.sql.types import StructType
 from yenbook.sources.listings import FILE, list_files_here, resolve
 from yenbook.workers import register_source
 
+# The log is read back in parts of about so many files.
+_LOGGED_FILES_PER_READ = 500_000
+
 
 def stream_arrivals(
-    spark: SparkSession, root: str, log: str, pattern: str, files_per_batch: int, bytes_per_batch: int
+    spark: SparkSession,
+    root: str,
+    log: str,
+    pattern: str,
+    files_per_batch: int,
+    bytes_per_batch: int,
+    quiet_seconds: int = 0,
 ) -> DataFrame:
     """One row for each file under ``root`` that matches the pattern, and another whenever its size or time changes.
 
-    Older files come first. A file of more than ``bytes_per_batch`` makes a batch of its own.
+    Older files come first. A file of more than ``bytes_per_batch`` makes a batch of its own. One that was written to
+    within the last ``quiet_seconds`` is left for a later listing.
     """
     if files_per_batch < 1:
         raise ValueError("a batch must have room for a file")
     register_source(spark, Arrivals)
-    limits = {"files": files_per_batch, "bytes": bytes_per_batch}
+    limits = {"files": files_per_batch, "bytes": bytes_per_batch, "quiet": quiet_seconds}
     return spark.readStream.load(format=Arrivals.name(), root=root, log=log, pattern=pattern, **limits)
 
 
@@ -48,42 +64,40 @@ class Arrivals(DataSource):
         return from_arrow_schema(FILE)
 
     def streamReader(self, schema: StructType) -> "ArrivalReader":
-        root, log, pattern, files, size = (self.options[name] for name in ("root", "log", "pattern", "files", "bytes"))
-        return ArrivalReader(root, log, pattern, int(files), int(size))
+        limits = (int(self.options[name]) for name in ("files", "bytes", "quiet"))
+        return ArrivalReader(self.options["root"], self.options["log"], self.options["pattern"], *limits)
 
 
 class ArrivalReader(DataSourceStreamReader):
     """Lists and logs beside the Spark driver, and reads the log in tasks."""
 
-    def __init__(self, root: str, log: str, pattern: str, files_per_batch: int, bytes_per_batch: int):
-        self._root, self._log, self._pattern = root, log, pattern
+    def __init__(
+        self, root: str, log: str, pattern: str, files_per_batch: int, bytes_per_batch: int, quiet_seconds: int = 0
+    ):
+        self._root, self._log, self._pattern, self._quiet_seconds = root, log, pattern, quiet_seconds
         self._files_per_batch, self._bytes_per_batch = files_per_batch, bytes_per_batch
         self._waiting = FILE.empty_table()
+        # The files of the last listing that are logged or waiting.
+        self._known = FILE.empty_table()
 
     @cached_property
-    def _batches(self) -> int:
+    def _spans(self) -> list[tuple[int, int]]:
+        """Per logged batch, the times of its oldest and its newest file."""
         file_system, log = resolve(self._log)
         names = {entry.base_name for entry in file_system.get_file_info(FileSelector(log, allow_not_found=True))}
-        return next(number for number in count() if _log_name(number) not in names)
-
-    @cached_property
-    def _known(self) -> pa.Table:
-        """The files that are logged or waiting. Like Spark's own file source, this one keeps them all in mind."""
-        file_system, log = resolve(self._log)
-        paths = [f"{log}/{_log_name(number)}" for number in range(self._batches)]
-        return pq.read_table(paths, schema=FILE, filesystem=file_system) if paths else FILE.empty_table()
+        numbers = takewhile(lambda number: _log_name(number) in names, count())
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(lambda number: _span(self._logged(number)), numbers))
 
     def initialOffset(self) -> dict:
         return {"batches": 0}
 
     def latestOffset(self) -> dict:
         if not self._waiting.num_rows:
-            arrived = list_files_here(self._root, self._pattern).join(self._known, FILE.names, join_type="left anti")
-            self._waiting = arrived.sort_by([("modified_millis", "ascending"), ("location", "ascending")])
-            self._known = pa.concat_tables([self._known, arrived]).combine_chunks()
+            self._look_for_arrivals()
         if self._waiting.num_rows:
             self._log_next_batch()
-        return {"batches": self._batches}
+        return {"batches": len(self._spans)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         if end["batches"] < start["batches"]:
@@ -91,8 +105,29 @@ class ArrivalReader(DataSourceStreamReader):
         return [InputPartition(number) for number in range(start["batches"], end["batches"])]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        file_system, path = resolve(f"{self._log}/{_log_name(partition.value)}")
-        yield from pq.read_table(path, schema=FILE, filesystem=file_system).to_batches()
+        yield from self._logged(partition.value).to_batches()
+
+    def _logged(self, *batches: int) -> pa.Table:
+        file_system, log = resolve(self._log)
+        return pq.read_table([f"{log}/{_log_name(number)}" for number in batches], schema=FILE, filesystem=file_system)
+
+    def _look_for_arrivals(self) -> None:
+        started, listed, ended = time.time(), list_files_here(self._root, self._pattern), time.time()
+        # A time far in the future comes from a wrong clock, and waiting would not help.
+        earliest, latest = int((started - self._quiet_seconds) * 1000), int((ended + self._quiet_seconds) * 1000)
+        modified = pc.field("modified_millis")
+        is_busy = (modified > earliest) & (modified < latest) & pc.scalar(self._quiet_seconds > 0)
+        new = self._unlogged(_without(listed, self._known))
+        self._waiting = new.filter(~is_busy).sort_by([("modified_millis", "ascending"), ("location", "ascending")])
+        self._known = _without(listed, new.filter(is_busy))
+
+    def _unlogged(self, files: pa.Table) -> pa.Table:
+        times, (oldest, newest) = np.sort(files["modified_millis"].to_numpy()), np.reshape(self._spans, (-1, 2)).T
+        batches = np.flatnonzero(np.searchsorted(times, oldest) < np.searchsorted(times, newest, side="right"))
+        step = max(_LOGGED_FILES_PER_READ // self._files_per_batch, 1)
+        for first in range(0, len(batches), step):
+            files = _without(files, self._logged(*batches[first : first + step]))
+        return files
 
     def _log_next_batch(self) -> None:
         sizes = np.cumsum(self._waiting["length"][: self._files_per_batch].to_numpy())
@@ -101,8 +136,17 @@ class ArrivalReader(DataSourceStreamReader):
         file_system.create_dir(log)
         draft = f"{log}/{uuid4().hex}.draft"
         pq.write_table(self._waiting[:taken], draft, filesystem=file_system)
-        file_system.move(draft, f"{log}/{_log_name(self._batches)}")
-        self._waiting, self._batches = self._waiting[taken:], self._batches + 1
+        file_system.move(draft, f"{log}/{_log_name(len(self._spans))}")
+        self._spans.append(_span(self._waiting[:taken]))
+        self._waiting = self._waiting[taken:]
+
+
+def _span(files: pa.Table) -> tuple[int, int]:
+    return tuple(pc.min_max(files["modified_millis"]).as_py().values())
+
+
+def _without(files: pa.Table, others: pa.Table) -> pa.Table:
+    return files.join(others, FILE.names, join_type="left anti") if files.num_rows and others.num_rows else files
 
 
 def _log_name(number: int) -> str:

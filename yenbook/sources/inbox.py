@@ -25,15 +25,24 @@ def read_statement_folder(spark: SparkSession, folder: str, pattern: str = _CSV_
 
 
 def stream_statement_folder(
-    spark: SparkSession, folder: str, spool: str, pattern: str = _CSV_FILES, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    spool: str,
+    pattern: str = _CSV_FILES,
+    files_per_batch: int = 1000,
+    quiet_seconds: int = 0,
 ) -> DataFrame:
     """The files arriving under a folder as a stream of uploads, with the ids that ``read_statement_folder`` gives.
 
     Each file comes once, and once more whenever it is replaced. The stream notes what it has seen in ``spool``, a
     folder that must last as long as its checkpoint. A batch also ends at ``spark.yenbook.batchBytes``.
+
+    A half-written file can be sound CSV whose last amount is cut short. Where files are written in place rather than
+    moved in, set ``quiet_seconds``: a file is then taken only once it has not changed for so long.
     """
     root, log = _existing(spark, folder), files.absolute(spark, str(spool))
-    return _as_uploads(stream_arrivals(spark, root, log, pattern, files_per_batch, option(spark, BATCH_BYTES)))
+    limits = files_per_batch, option(spark, BATCH_BYTES), quiet_seconds
+    return _as_uploads(stream_arrivals(spark, root, log, pattern, *limits))
 
 
 def _existing(spark: SparkSession, folder: str) -> str:
