@@ -1,6 +1,8 @@
 """Merkle manifests, against trees built level by level in memory."""
 
 import hashlib
+import random
+from collections import Counter
 from itertools import batched, groupby
 
 import pytest
@@ -89,6 +91,23 @@ def test_changed_missing_and_unlisted_rows_are_told_from_a_stored_manifest(spark
     assert [row["verified"] for row in checked] == [True, False, False, False, False]
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_within_a_repeated_key_only_the_rows_that_differ_are_blamed(spark, request, is_huge):
+    def table(rows: Counter):
+        keys, texts = map(list, zip(*rows.elements()))
+        return documents(spark, texts, keys, [None] * len(texts))
+
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    draw = random.Random(5)
+    old, new = (Counter((draw.choice([None, 1, 2, 3]), draw.choice("abcdefgh")) for _ in range(60)) for _ in range(2))
+    kept, gone, come = (Counter(key for key, _ in rows.elements()) for rows in (old & new, old - new, new - old))
+    expected = {"intact": kept, "changed": gone & come, "missing": gone - come, "unlisted": come - gone}
+    checked = records(verify(table(new), build_manifest(table(old), Scheme(FIELDS))))
+    for status, keys in expected.items():
+        assert keys and Counter(row["doc_id"] for row in checked if row["status"] == status) == keys
+
+
 def test_a_few_rows_are_checked_with_only_their_proofs_and_the_root(spark):
     docs = _in_groups(spark, {"de": 5, "en": 20})
     manifest = build_manifest(docs, Scheme(FIELDS))

@@ -105,14 +105,15 @@ def verify(rows: DataFrame, manifest: Manifest) -> DataFrame:
     proof, whether that is the root (``verified``), and a ``status``: ``intact``, ``changed``, ``missing`` for a leaf
     without a row, or ``unlisted`` for a row without a leaf.
 
-    Rows meet leaves by key, null included. Those of a repeated key are paired in the order of their digests, so one
-    change there may show in several of them. Other columns are not read, and two empty sides give no rows.
+    Rows meet leaves by key, null included. Within a repeated key, a row meets a leaf with its own digest if there is
+    one, so an intact row is never blamed for another; the rest are paired in the order of their digests. Other columns
+    are not read, and two empty sides give no rows.
     """
-    recorded = _numbered(manifest.leaves, ["digest", "tree", "position"]).withColumnRenamed("digest", "leaf")
-    found = _numbered(_hashed(rows, manifest.scheme), ["digest", "serial"]).selectExpr("identity", "digest AS found")
-    paired = recorded.join(found, "identity", "full").select("tree", "position", "identity.key", "leaf", "found")
-    paired = materialize(paired)
-    listed, unlisted = paired.where("leaf IS NOT NULL"), paired.where("leaf IS NULL")
+    exact = _paired(manifest.leaves, _hashed(rows, manifest.scheme), ["key", "digest"])
+    lone_leaves = exact.where("found IS NULL").selectExpr("tree", "position", "key", "leaf AS digest")
+    lone_rows = exact.where("leaf IS NULL").selectExpr("serial", "key", "found AS digest")
+    paired = exact.where("leaf = found").union(_paired(lone_leaves, lone_rows, ["key"]))
+    listed, unlisted = paired.where("leaf IS NOT NULL").drop("serial"), paired.where("leaf IS NULL")
     checked = with_settled(_proved(manifest, listed), folded_root=folded("found", "proof"))
     verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
     status = (
@@ -145,10 +146,18 @@ def _in_trees(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranked.withColumn("position", F.col("position") - 1))
 
 
-def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add an ``identity`` that no two rows share: the key, and the row's place among those with that key."""
-    numbered = with_running(leaves, ["key"], order, {"repeat": position()})
-    return numbered.withColumn("identity", F.struct("key", "repeat"))
+def _paired(leaves: DataFrame, hashed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Leaves and hashed rows that agree in some columns, one to one. What stays alone lacks ``leaf`` or ``found``."""
+    recorded = _numbered(leaves, by, ["digest", "tree", "position"]).withColumnRenamed("digest", "leaf")
+    found = _numbered(hashed, by, ["digest", "serial"]).selectExpr("identity", "serial", "digest AS found")
+    met = recorded.join(found, "identity", "full")
+    return materialize(met.select("tree", "position", "serial", "identity.key", "leaf", "found"))
+
+
+def _numbered(leaves: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add an ``identity`` that no two rows share: some columns, and the row's place among those that agree in them."""
+    numbered = with_running(leaves, by, [name for name in order if name not in by], {"repeat": position()})
+    return numbered.withColumn("identity", F.struct(*by, "repeat"))
 
 
 def _proved(manifest: Manifest, leaves: DataFrame) -> DataFrame:
