@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from yenbook.plans.audits import queries as audits
 from yenbook.plans.entries import queries as entries
 from yenbook.plans.holdings import queries as holdings
+from yenbook.plans.rates import queries as rates
 from yenbook.plans.reports import queries as reports
 from yenbook.plans.statements import queries as statements
 from yenbook.sources.payloads import coin_ticks, fiat_quotes, unusable_payloads
@@ -111,6 +112,24 @@ def test_a_refused_response_is_tried_again_only_once(spark, sample, plan, read):
     assert plan(read(read_table(spark, sample, "rate_payloads"))).count("from_json") == 1
 
 
+@pytest.mark.parametrize("extract", [rates.fx_quote_extract, rates.coin_tick_extract])
+def test_an_extract_parses_bodies_in_one_pass_where_they_lie(spark, sample, monkeypatch, extract):
+    def recording(write):
+        def record(self, *arguments):
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+            write(self, *arguments)
+
+        return record
+
+    plans = []
+    monkeypatch.setattr("yenbook.frames.count_inputs", lambda rows: 10_000)
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    extract(spark, sample)
+    [parsing] = [text for text in plans if "parseJson" in text]
+    assert parsing.count("parseJson") == 1 and "Exchange" not in parsing
+
+
 def test_cleaning_stays_in_the_jvm(spark, sample, plan):
     plan(parse_uploads(read_table(spark, sample, "statement_files")))
     plan(entries.entry_valuation(spark, sample))

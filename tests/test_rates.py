@@ -117,6 +117,17 @@ def test_a_later_extract_parses_only_new_payloads(spark, make_books, extract, so
     assert tuples(books.read("rejected_payloads"), "payload_id") == [(2,), (4,)]
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_an_extract_counts_a_payload_once_however_often_it_was_delivered(spark, make_books, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    books, sound = make_books(), chart({"2025-07-01": 5, "2025-07-02": 6})
+    rows = [{**sound, "payload_id": 1}] * 90 + [{**sound, "payload_id": 2, "body": "{"}] * 3
+    stored = jobs.extract_ticks(books, table(spark, "rate_payloads", [*rows, {**sound, "payload_id": 3}]))
+    assert tuples(stored, "payload_id", "usd_price") == [(1, 5), (1, 6), (3, 5), (3, 6)]
+    assert tuples(books.read("rejected_payloads"), "payload_id", "body", "reject_reason") == [(2, "{", "bad_json")]
+
+
 def test_a_long_body_is_too_large_only_if_it_does_not_parse(spark, monkeypatch):
     monkeypatch.setattr("yenbook.sources.payloads._SURELY_READABLE_BYTES", 10)
     bodies = ['{"result":', '{"result": 1', '{"result": 1}']

@@ -1,6 +1,6 @@
 """Jobs that refresh the rate tables from provider responses and revalue the ledger."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,13 @@ from yenbook.jobs.history import since_oldest, unseen, with_stored
 from yenbook.jobs.ledger_keys import keys_unchanged
 from yenbook.operators import quotes, rate_tables
 from yenbook.operators.currencies import currency_universe
-from yenbook.operators.joins import lookup
+from yenbook.operators.joins import lookup, stored_once
 from yenbook.operators.months import fill_months, narrowed
 from yenbook.operators.rate_reports import backfill_gaps
 from yenbook.operators.rate_revisions import rate_revisions
 from yenbook.operators.valuation import has_rate, revaluation_summary, revalue, with_month_rate
 from yenbook.sources.books import Append, Books, Replace, Step
-from yenbook.sources.payloads import QUOTE_KINDS, TICK_KIND, coin_ticks, fiat_quotes, unusable_payloads
+from yenbook.sources.payloads import QUOTE_KINDS, TICK_KIND, coin_ticks, parse_payloads, parsed_quotes, parsed_ticks
 from yenbook.sources.scratch import materialize, materialize_all
 from yenbook.vocabulary import COIN_SYMBOLS, SOURCE_DAILY_AVERAGE, SOURCE_MONTH_END
 
@@ -34,20 +34,23 @@ def stored_rates(books: Books) -> DataFrame:
 
 def extract_quotes(books: Books, payloads: DataFrame) -> DataFrame:
     """Add the payloads' daily fiat quotes to ``fx_quotes``, and return that table. No payload counts twice."""
-    fiat = _new_payloads(books, payloads.where(F.col("kind").isin(*QUOTE_KINDS)), "fx_quotes", "rejected_payloads")
-    flat = fiat_quotes(fiat.distinct()).selectExpr(
-        "payload_id", "quote_date", "currency", "kind", "base", "quote", "quote > 0 AS is_positive"
-    )
-    books.commit(fx_quotes=Append(flat), rejected_payloads=_rejected(fiat))
-    return books.read("fx_quotes")
+    columns = ("payload_id", "quote_date", "currency", "kind", "base", "quote", "quote > 0 AS is_positive")
+    fiat = payloads.where(F.col("kind").isin(*QUOTE_KINDS))
+    return _extract(books, fiat, "fx_quotes", lambda parsed: parsed_quotes(parsed).selectExpr(*columns))
 
 
 def extract_ticks(books: Books, payloads: DataFrame) -> DataFrame:
     """Add the payloads' price ticks to ``coin_ticks``, and return that table. No payload counts twice."""
-    charts = _new_payloads(books, payloads.where(F.col("kind") == TICK_KIND), "coin_ticks", "rejected_payloads")
-    flat = coin_ticks(charts.distinct()).drop("fetched_at")
-    books.commit(coin_ticks=Append(flat), rejected_payloads=_rejected(charts))
-    return books.read("coin_ticks")
+    charts = payloads.where(F.col("kind") == TICK_KIND)
+    return _extract(books, charts, "coin_ticks", lambda parsed: parsed_ticks(parsed).drop("fetched_at"))
+
+
+def _extract(books: Books, payloads: DataFrame, name: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bodies are parsed where they lie, and that one pass feeds both the named table and the quarantine."""
+    parsed = stored_once(parse_payloads(_new_payloads(books, payloads, name, "rejected_payloads")), "payload_id")
+    rejected = parsed.where(F.isnotnull("reject_reason")).select(*payloads.columns, "reject_reason")
+    books.commit(**{name: Append(flatten(parsed))}, rejected_payloads=Append(rejected))
+    return books.read(name)
 
 
 def backfill_fx(
@@ -222,7 +225,3 @@ def _sync_report(usage: DataFrame, rates: DataFrame, written: DataFrame, univers
         .withColumn("needed", universe.agg(F.sort_array(F.collect_set("code"))).scalar())
         .select("month_start", "refreshed", F.array_except("needed", "refreshed").alias("not_refreshed"), "revalued")
     )
-
-
-def _rejected(payloads: DataFrame) -> Append:
-    return Append(unusable_payloads(payloads), key=["payload_id"])

@@ -112,6 +112,18 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     return spread_facts.join(repeated_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def stored_once(rows: DataFrame, key: str) -> DataFrame:
+    """Store a log in which rows with an equal ``key``, never null, are copies, and give one row of each.
+
+    The copies are found from the keys alone. The rows themselves are shuffled only if the repeated keys are too many
+    to broadcast.
+    """
+    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    deliveries = stored.groupBy(key).agg(F.min("_serial").alias("_first"), F.count("*").alias("_copies"))
+    repeated = materialize(deliveries.where("_copies > 1").drop("_copies"))
+    return lookup(stored, repeated, [key]).where("_first IS NULL OR _first = _serial").select(*rows.columns)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Per key, the row that comes last in ``order``, with any ``extra`` aggregates over all its rows.
 

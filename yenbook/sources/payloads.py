@@ -11,6 +11,7 @@ Bodies are read as variants rather than under a fixed schema, so that a text or
 skipped without spoiling its neighbours.
 """
 
+from collections.abc import Callable
 from functools import cache
 from uuid import uuid4
 
@@ -103,12 +104,15 @@ def _as_numbers(element: Column) -> Column:
 
 def fiat_quotes(payloads: DataFrame) -> DataFrame:
     """One row per payload row, day and currency. ``quote`` is units of ``currency`` per one ``base``."""
+    return _flat_quotes(_opened(payloads.where(F.col("kind").isin(*QUOTE_KINDS))), _values_by_day(), _quotes_of)
+
+
+def _flat_quotes(payloads: DataFrame, by_day: Column, as_quotes: Callable[[Column], Column]) -> DataFrame:
     request = (*FETCH_ORDER, "kind", "base")
     return (
-        _opened(payloads.where(F.col("kind").isin(*QUOTE_KINDS)))
-        .select(*request, F.explode(_values_by_day()).alias("day", "values"))
+        payloads.select(*request, F.explode(by_day).alias("day", "values"))
         .withColumn("quote_date", iso_date("day"))
-        .select(*request, "quote_date", F.explode(_quotes_of(F.col("values"))).alias("currency", "quote"))
+        .select(*request, "quote_date", F.explode(as_quotes(F.col("values"))).alias("currency", "quote"))
         .dropna(subset=["quote_date", "quote"])
     )
 
@@ -122,10 +126,12 @@ def snapshot_quotes(payloads: DataFrame) -> DataFrame:
 
 def coin_ticks(payloads: DataFrame) -> DataFrame:
     """One row per payload row and chart element that is a tick. ``symbol`` is null for unmapped coins."""
-    pairs = F.transform(_chart_elements(), _as_numbers)
+    return _flat_ticks(_opened(payloads.where(F.col("kind") == TICK_KIND)), F.transform(_chart_elements(), _as_numbers))
+
+
+def _flat_ticks(payloads: DataFrame, pairs: Column) -> DataFrame:
     return (
-        _opened(payloads.where(F.col("kind") == TICK_KIND))
-        .select(*FETCH_ORDER, F.col("symbol").alias("coin_id"), F.posexplode(pairs).alias("index", "tick"))
+        payloads.select(*FETCH_ORDER, F.col("symbol").alias("coin_id"), F.posexplode(pairs).alias("index", "tick"))
         .select(
             *FETCH_ORDER,
             (F.col("index") + 1).alias("element_no"),
@@ -138,6 +144,31 @@ def coin_ticks(payloads: DataFrame) -> DataFrame:
     )
 
 
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Each payload row with all that one parse yields, for a job that stores it and needs it in several ways.
+
+    An unusable payload has its ``reject_reason`` and keeps its body. A usable one has its numbers instead of the body,
+    for ``parsed_quotes`` and ``parsed_ticks`` to flatten.
+    """
+    return _opened(payloads).select(
+        *payloads.drop("body").columns,
+        F.when(F.isnotnull("fault"), F.col("body")).alias("body"),
+        F.col("fault").alias("reject_reason"),
+        F.transform_values(_values_by_day(), lambda _, values: _quotes_of(values)).alias("quotes_by_day"),
+        F.transform(_chart_elements(), _as_numbers).alias("pairs"),
+    )
+
+
+def parsed_quotes(parsed: DataFrame) -> DataFrame:
+    """The ``fiat_quotes`` of the payloads that ``parse_payloads`` was given."""
+    return _flat_quotes(parsed, F.col("quotes_by_day"), lambda quotes: quotes)
+
+
+def parsed_ticks(parsed: DataFrame) -> DataFrame:
+    """The ``coin_ticks`` of the payloads that ``parse_payloads`` was given."""
+    return _flat_ticks(parsed, F.col("pairs"))
+
+
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that cannot be used, once each, with their ``reject_reason``."""
     checked = with_settled(_opened(payloads), reject_reason=F.col("fault"))
