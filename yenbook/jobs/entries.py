@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yenbook.functions.dates import month_of, parse_month
-from yenbook.jobs.history import DECIDED_PATCHES, since_oldest, unseen
+from yenbook.jobs.history import DECIDED_PATCHES, since_oldest, stored_months, unseen
 from yenbook.jobs.ledger_keys import Keys, LedgerKeys, keys_unchanged
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators import patches as patching
 from yenbook.operators import typed_entries
 from yenbook.operators.joins import broadcast_if_small, fits_broadcast, lookup
-from yenbook.operators.months import distinct_months, join_by_month
+from yenbook.operators.months import distinct_months, join_by_month, join_in_place
 from yenbook.operators.periods import control_totals
 from yenbook.operators.running import with_new_ids
 from yenbook.schemas import ENTRY_PATCHES
@@ -39,7 +39,7 @@ def load_requests(books: Books, requests: DataFrame, step: Step | None = None, k
     keys = keys or LedgerKeys(books)
     valued = materialize(typed_entries.value_requests(typed_entries.validate_requests(requests), stored_rates(books)))
     firsts = materialize(typed_entries.first_requests(valued, keys.find(valued, "source_hash")))
-    created = with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, keys.last_id)
+    created = materialize(with_new_ids(firsts.where(F.isnull("id")), typed_entries.REQUEST_ORDER, keys.last_id))
     known, makers = firsts.where(F.isnotnull("id")), created
     change = Append(typed_entries.as_ledger_entries(created))
     if books.has("request_origins"):
@@ -106,19 +106,20 @@ def apply_patches(
 
 
 def _edited_months(books: Books, edits: DataFrame, folded: DataFrame) -> Replace:
-    """The months of the edited entries, after the edits. Few edits leave the other entries out of every shuffle."""
+    """The months of the edited entries, after the edits. Other entries move only if they are scattered."""
     months, few_edits = side_by_side(
         books.spark,
         partial(distinct_months, edits, "booked.month_start"),
         partial(fits_broadcast, edits.select(*ENTRY_PATCHES)),
     )
-    stored = books.read("ledger", months)
+    stored, is_grouped = stored_months(books, months)
     if not few_edits:
-        entries = patching.edited_entries(join_by_month(stored, folded))
+        join = join_in_place if is_grouped else join_by_month
+        entries = patching.edited_entries(join(stored, folded))
         return Replace(entries, months, regroup=False, grouped=True, note="patches")
     untouched = stored.join(F.broadcast(edits.selectExpr("entry_id AS id")), "id", "left_anti")
     entries = patching.edited_entries(stored.join(F.broadcast(folded), "id"))
-    return Replace(entries, months, kept=untouched, note="patches")
+    return Replace(entries, months, kept=untouched, grouped=is_grouped, note="patches")
 
 
 def _applied_to(books: Books, edits: DataFrame) -> DataFrame | None:

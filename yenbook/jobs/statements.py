@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from yenbook.frames import spread
 from yenbook.functions.dates import month_of
 from yenbook.functions.numbers import yen_sum
-from yenbook.jobs.history import DECIDED_PATCHES, unseen, with_stored
+from yenbook.jobs.history import DECIDED_PATCHES, stored_months, unseen, with_stored
 from yenbook.jobs.ledger_keys import KEYS, Keys, LedgerKeys
 from yenbook.jobs.rates import stored_rates
 from yenbook.operators.joins import broadcast_if_small, fits_broadcast, likely_matches, lookup
-from yenbook.operators.months import by_trade_month, distinct_months, join_by_month
+from yenbook.operators.months import by_trade_month, distinct_months, join_by_month, join_in_place
 from yenbook.operators.overwrites import overwritten_values
 from yenbook.operators.patches import applied, check_patches, edited_entries, fold_edits, read_edits
 from yenbook.operators.running import highest_id, with_new_ids
@@ -216,11 +216,12 @@ def _merge(books: Books, matched: DataFrame, order: Sequence[str], keys: Keys) -
         partial(fits_broadcast, updates.select("id", "update.*")),
         lambda: inserted_entries(matched.where(F.isnull("ledger_id")), order, keys.last_id),
     )
-    stored = books.read("ledger", months)
-    joined = stored.join(F.broadcast(updates), "id", "left") if few_updates else join_by_month(stored, updates)
+    stored, is_grouped = stored_months(books, months)
+    join = join_in_place if is_grouped else join_by_month
+    joined = stored.join(F.broadcast(updates), "id", "left") if few_updates else join(stored, updates)
     old = updated_entries(joined).select(*LEDGER, F.when(F.isnotnull("update"), "updated").alias("action"))
     new = inserted.select(*LEDGER, F.lit("inserted").alias("action"))
-    is_scattered = few_updates and books.placement("ledger").has_adopted(months)
+    is_scattered = few_updates and not is_grouped
     entries = by_trade_month(old.union(new)) if is_scattered else old.union(by_trade_month(new))
     written = known.unionByName(inserted, allowMissingColumns=True)
     return Replace(entries, months, regroup=False, grouped=True, note="action"), written
