@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.stages import recorded_stages
 from tests.support import connect, table, tuples
 from yenbook.jobs import models
 from yenbook.operators import account_models, estimates, label_prediction
 from yenbook.plans.definitions import definition
 from yenbook.plans.insights import queries
+from yenbook.session import BROADCAST_BYTES, TASK_CLUES
 from yenbook.sources.books import trial_books
 from yenbook.sources.tables import read_table
 
@@ -129,6 +131,19 @@ def test_an_unheard_of_entry_gets_the_commonest_label_and_nothing_learned_gives_
     assert tuples(untrained, "predicted_segment", "confidence") == [(None, None)] * 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_many_clues_get_more_tasks_rather_than_larger_ones(spark, configure, broadcast_bytes):
+    configure({TASK_CLUES: "2000", BROADCAST_BYTES: str(broadcast_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    payees = ["the north rail company", "a corner tea shop"]
+    examples = [{"trade_date": "2025-01-01", "content": text, "category_id": n} for n, text in enumerate(payees)]
+    ledger = table(spark, "ledger", [*examples, *({"content": text} for text in payees * 2_500)])
+    predictions = label_prediction.predict_categories(ledger, JULY)
+    with recorded_stages(spark) as stages:
+        proposals = tuples(predictions, "id", "predicted_id", "confidence")
+    assert proposals == [(number + 3, number % 2, 1 / 3) for number in range(5_000)]
+    assert max(stage.rows_received / stage.tasks for stage in stages if stage.rows_received > 20_000) < 2_500
+
+
 def test_clusters_are_tight_and_settled(spark, folder):
     accounts = tuples(queries.account_clusters(spark, folder))
     exact = connect(folder).sql(

@@ -6,6 +6,7 @@ most reliable clue decides. The model is a table that is joined to the entries,
 payees and accounts as the ledger does, where a vector model would have to hash them into a fixed width.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from yenbook.frames import spread
 from yenbook.functions.dates import date_literal
 from yenbook.functions.text import ColumnOrName, null_to_empty
 from yenbook.operators.joins import lookup
+from yenbook.session import TASK_CLUES, option
 from yenbook.sources.scratch import materialize
 
 # The clue that every entry has, so that even an entry unlike any other gets the commonest label.
@@ -66,12 +68,20 @@ def predict_labels(ledger: DataFrame, label: str, predicted: str, clues: Column,
         F.min_by(label, F.struct(F.negative("count"), label)).alias("proposal"),
         (F.max("count") / (F.sum("count") + _ASSUMED_MISSES)).alias("confidence"),
     )
-    evidence = lookup(spread(ledger.where(~is_example)).select("id", label, each_clue), materialize(rules), ["clue"])
+    given = spread(ledger.where(~is_example)).select("id", label, each_clue)
+    tasks = _tasks_for(given)
+    # Clues are sorted to meet their rules and to pick an entry's best, so both steps get tasks of a bounded size.
+    evidence = lookup(given, materialize(rules), ["clue"], tasks=tasks).repartition(tasks, "id")
     decided = evidence.groupBy("id", label).agg(F.max(F.struct("confidence", "proposal")).alias("rule"))
     usage = F.when(F.isnull(label), "fill").otherwise("test").alias("usage")
     return decided.select("id", usage, label, F.col("rule.proposal").alias(predicted), "rule.confidence")
 
 
+def _tasks_for(clues: DataFrame) -> int:
+    spark = clues.sparkSession
+    return max(math.ceil(clues.count() / option(spark, TASK_CLUES)), spark.sparkContext.defaultParallelism)
+
+
 def _is_example(label: str, train_before: date) -> Column:
     return F.isnotnull(label) & (F.col("trade_date") < date_literal(train_before))
 
