@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.stages import recorded_stages
 from tests.support import table, tuples
 from yenbook.functions.fingerprints import packed_hash, unpacked_hash
-from yenbook.jobs.entries import apply_patches
-from yenbook.jobs.ledger_keys import KEYS, LedgerKeys, audit_keys
+from yenbook.jobs.entries import apply_patches, load_requests
+from yenbook.jobs.ledger_keys import KEYS, LedgerKeys, ScannedKeys, audit_keys
 from yenbook.jobs.statements import commit_staging
 from yenbook.operators.months import lies_by_month
 from yenbook.operators.sieves import sift
@@ -52,6 +52,17 @@ def test_edits_updates_and_the_audit_shuffle_no_more_than_they_need(spark, books
     assert sum(stage.rows_sent for stage in auditing) < 3.1 * ENTRIES
 
 
+def test_the_jobs_of_a_close_do_not_shuffle_the_keys_that_they_scan(spark, books):
+    keys, requests = ScannedKeys(books), table(spark, "entry_requests", [{"amount": str(n + 1)} for n in range(BATCH)])
+    with recorded_stages(spark) as stages:
+        report = apply_patches(books, table(spark, "entry_patches", EDITS), keys=keys)
+        actions = tuples(commit_staging(books, keys=keys).groupBy("action").count())
+        receipts = load_requests(books, requests, keys=keys)
+    assert sum(stage.rows_sent for stage in stages) < ENTRIES / 2
+    assert tuples(report) == [("applied", BATCH)] and actions == [("kept", ENTRIES - BATCH), ("updated", BATCH)]
+    assert tuples(receipts, "entry_id", "status") == [(ENTRIES + 1 + n, "created") for n in range(BATCH)]
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "most_passing"), [(10_000, 1_500), (1_000, 5_000), (0, 20_000)])
 def test_a_sieve_loses_no_row_and_misses_no_key(spark, configure, broadcast_bytes, most_passing):
     configure({BROADCAST_BYTES: str(broadcast_bytes)})
