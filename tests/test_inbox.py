@@ -15,6 +15,7 @@ from tests.support import table, tuples
 from yenbook.jobs.statements import load_uploads
 from yenbook.operators.upload_checks import header_usage, upload_rejections
 from yenbook.session import LARGEST_RECORD_BYTES, LARGEST_UPLOAD_BYTES
+from yenbook.sources import listings
 from yenbook.sources.arrivals import ArrivalReader
 from yenbook.sources.books import Books
 from yenbook.sources.file_parts import split_files, with_bodies
@@ -131,6 +132,17 @@ print(spark.table("seen").first().source_file)
     assert run.stdout.split()[-1:] == [b"a.csv"], run.stderr[-2_000:]
 
 
+def test_a_folder_for_each_file_costs_neither_a_listing_nor_a_batch_each(inbox, monkeypatch):
+    names = [f"{'_.'[number % 2]}{number % 20}/{number}/a {number}%.csv" for number in range(600)] + ["top.csv"]
+    _land(inbox, {**dict.fromkeys(names, b"xy"), "_0/notes.txt": b"", "_0/folder.csv/notes.txt": b""})
+    asked, resolve = [], listings.resolve
+    monkeypatch.setattr(listings, "resolve", lambda folder: asked.append(folder) or resolve(folder))
+    listed = listings.list_files_here(f"file:{inbox}", "*.csv")
+    expected = [(f"file:{inbox}/{name}", 2, (inbox / name).stat().st_mtime_ns // 10**6) for name in names]
+    assert sorted(zip(*listed.to_pydict().values())) == sorted(expected)
+    assert len(asked) == 21 and listed["location"].num_chunks <= 21
+
+
 def test_the_source_logs_old_files_first_and_a_replaced_file_again(tmp_path, inbox):
     def start() -> ArrivalReader:
         return ArrivalReader(f"file:{inbox}", f"file:{tmp_path}/log", "*.csv", files_per_batch=3, bytes_per_batch=10)

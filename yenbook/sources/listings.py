@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from functools import cache, partial, reduce
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +27,7 @@ FILE = pa.schema({"location": pa.string(), "length": pa.int64(), "modified_milli
 
 _ENTRY = FILE.append(pa.field("is_folder", pa.bool_()))
 _LISTING_THREADS = 16
+_ENTRIES_PER_BATCH = 10_000
 
 
 def resolve(location: str) -> tuple[FileSystem, str]:
@@ -65,30 +67,42 @@ def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 
 def list_files_here(root: str, pattern: str) -> pa.Table:
-    """Like ``list_files``, but by threads of this process, for a caller that has no session."""
+    """Like ``list_files``, but by threads of this process, for a caller that has no session.
+
+    Once there are folders enough for all threads, the file system walks each of them to the bottom in a single call.
+    """
+
+    def listed(share: list[str], recursive: bool) -> list[pa.RecordBatch]:
+        return list(_list_folders(share, pattern, recursive))
+
     folders, levels = [root], []
     with ThreadPoolExecutor(_LISTING_THREADS) as pool:
         while folders:
-            levels.append(pa.Table.from_batches(pool.map(partial(_entries, pattern=pattern), folders)))
+            shares = [folders[first::_LISTING_THREADS] for first in range(min(len(folders), _LISTING_THREADS))]
+            batches = pool.map(partial(listed, recursive=len(shares) == _LISTING_THREADS), shares)
+            levels.append(pa.Table.from_batches(chain.from_iterable(batches), _ENTRY))
             folders = levels[-1].filter(pc.field("is_folder"))["location"].to_pylist()
     return pa.concat_tables(levels).filter(~pc.field("is_folder")).drop_columns("is_folder")
 
 
 def _list_batch(folders: pa.RecordBatch, pattern: str) -> Iterator[pa.RecordBatch]:
-    return (_entries(folder, pattern) for folder in folders["location"].to_pylist())
+    return _list_folders(folders["location"].to_pylist(), pattern)
+
+
+def _list_folders(folders: list[str], pattern: str, recursive: bool = False) -> Iterator[pa.RecordBatch]:
+    """The entries of several folders. Every later step pays for each batch, so small folders share one."""
+    entries = chain.from_iterable(_entries(folder, pattern, recursive) for folder in folders)
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRY)
 
 
-def _entries(folder: str, pattern: str) -> pa.RecordBatch:
-    """A folder's own subfolders and matching files; none if it has just been taken away."""
+def _entries(folder: str, pattern: str, recursive: bool) -> Iterator[tuple]:
+    """A folder's matching files, and the subfolders still to be listed; none if it has just been taken away."""
     file_system, path = resolve(folder)
-    entries = [
-        {
-            "location": f"{folder.rstrip('/')}/{entry.base_name}",
-            "length": entry.size,
-            "modified_millis": (entry.mtime_ns or 0) // 10**6,
-            "is_folder": not entry.is_file,
-        }
-        for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))
-        if entry.type == FileType.Directory or (entry.is_file and fnmatchcase(entry.base_name, pattern))
-    ]
-    return pa.RecordBatch.from_pylist(entries, _ENTRY)
+    location, start = folder.rstrip("/"), len(path.rstrip("/"))
+    for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive)):
+        if entry.is_file:
+            if fnmatchcase(entry.base_name, pattern):
+                yield location + entry.path[start:], entry.size, (entry.mtime_ns or 0) // 10**6, False
+        elif not recursive and entry.type == FileType.Directory:
+            yield f"{location}/{entry.base_name}", None, None, True
